@@ -1,0 +1,91 @@
+"""Choosing splits and leaves from a cube of row counts and residual sums.
+
+For squared error these sums are sufficient: trees over the cube's columns come out exactly as if
+they had been grown on all the rows behind it.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+
+from paylens.models.trees import Question
+
+_MAX_HISTOGRAM_LEVELS = 128
+
+# Scores this close count as a tie, so that the order in which Spark summed cannot pick the split.
+_TIE = 1 - 1e-9
+
+
+@dataclass(frozen=True, eq=False)
+class Axis:
+    """An input column reduced to a few levels, with each level's answer to each question."""
+
+    questions: Sequence[Question]
+    answers: np.ndarray
+
+    @property
+    def size(self) -> int:
+        """The number of levels."""
+        return len(self.answers)
+
+    def crossed(self, other: "Axis") -> "Axis":
+        """One axis whose levels are the pairs of levels of two."""
+        answers = [self.answers.repeat(other.size, axis=0), np.tile(other.answers, (self.size, 1))]
+        return Axis([*self.questions, *other.questions], np.hstack(answers))
+
+
+class Cube:
+    """The occupied cells of a cube. Questions are numbered in the order of its axes."""
+
+    def __init__(self, axes: Sequence[Axis], cells: np.ndarray, row_counts: np.ndarray):
+        # Small neighbouring axes share a histogram, which saves passes over the cells.
+        self.axes = [axes[0]]
+        for axis in axes[1:]:
+            if self.axes[-1].size * axis.size <= _MAX_HISTOGRAM_LEVELS:
+                axis = self.axes.pop().crossed(axis)
+            self.axes.append(axis)
+        self.size = math.prod(axis.size for axis in axes)
+        levels = np.unravel_index(cells, [axis.size for axis in self.axes])
+        self.levels = np.ascontiguousarray(levels)
+        answers = np.hstack([axis.answers[at] for axis, at in zip(self.axes, self.levels)])
+        self.answers = np.ascontiguousarray(answers.T, np.uint8)
+        self.row_counts = row_counts.astype(float)
+
+    def grow_tree(
+        self, residuals: np.ndarray, depth: int, leaf_penalty: float, symmetric: bool
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Fit one tree level by level; returns its splits, its leaves and each cell's leaf."""
+
+        def shrunk(counts: np.ndarray) -> np.ndarray:
+            return np.maximum(counts + leaf_penalty, 1)
+
+        cells = np.arange(len(residuals))
+        node, splits = np.zeros_like(cells), []
+        for level in range(depth):
+            nodes = 2**level
+            slots = [node * axis.size + at for axis, at in zip(self.axes, self.levels)]
+            counts = self._sides(slots, nodes, self.row_counts)
+            sums = self._sides(slots, nodes, residuals)
+            scores = (sums**2 / shrunk(counts)).sum(axis=0)
+            if symmetric:
+                scores = scores.sum(axis=0, keepdims=True)
+            best = (scores >= _TIE * scores.max(axis=1, keepdims=True)).argmax(axis=1)
+            splits.append(best)
+            if symmetric:
+                answer = self.answers[best[0]]
+            else:
+                answer = self.answers.take((best * len(cells)).take(node) + cells)
+            node += answer * np.intp(nodes)
+        counts, sums = (np.bincount(node, of, 2**depth) for of in (self.row_counts, residuals))
+        return np.concatenate(splits), sums / shrunk(counts), node
+
+    def _sides(self, slots: Sequence[np.ndarray], nodes: int, amounts: np.ndarray) -> np.ndarray:
+        """Sum ``amounts`` by answer, node and question."""
+        histograms = [
+            np.bincount(slot, amounts, nodes * axis.size).reshape(nodes, axis.size)
+            for axis, slot in zip(self.axes, slots)
+        ]
+        yes = np.hstack([sums @ axis.answers for axis, sums in zip(self.axes, histograms)])
+        return np.array([histograms[0].sum(axis=1, keepdims=True) - yes, yes])
