@@ -107,19 +107,19 @@ def split_fields(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     The reason is ``quoting``, ``too_many_fields`` or null. Headers and empty lines are dropped.
     """
     names = [identifier(column) for column in layout.columns]
-    fields = F.from_csv("line_text", ", ".join(f"{n} string" for n in names), _RFC_4180_OPTIONS)
     line = F.col("line_text")
-    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(names) - 1}}}+\z")
     reason = (
-        F.when(well_formed, None)
+        F.when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(names) - 1}}}+\z"), None)
         .when(line.rlike(_RFC_4180_RECORD), "too_many_fields")
         .otherwise("quoting")
     )
+    schema = ", ".join(f"{name} string" for name in names)
+    fields = F.from_csv(F.when(F.isnull("reason"), line), schema, _RFC_4180_OPTIONS)
     missing = ", ".join(map(text_literal, layout.missing_tokens))
     return (
         lines.where(~line.isin("", layout.header))
-        # A generator's output is computed once, whereas later filters would repeat a projection.
-        .select("*", F.inline(F.array(F.struct(fields.alias("fields"), reason.alias("reason")))))
+        .withColumn("reason", _computed_once(reason))
+        .withColumn("fields", _computed_once(fields))
         .selectExpr(
             *map(identifier, lines.columns),
             *[f"if(fields.{n} IN ({missing}), NULL, fields.{n}) AS {n}" for n in names],
@@ -128,6 +128,11 @@ def split_fields(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     )
 
 
+def _computed_once(value: Column) -> Column:
+    """Pass a costly value through a generator, since later filters would repeat a projection."""
+    return F.explode(F.array(value))
+
+
 def _with_numbers(fields: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``NAME_number`` for each column: its finite decimal value, or else null."""
     decimals = {
