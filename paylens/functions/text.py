@@ -3,17 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with the Unicode property White_Space. Spark's own trim removes only the space.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
-    "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
-)
 NULL_SPELLING = "nan"
 
+# With (?U), \s is all Unicode white space; Spark's own trim removes only the plain space. Both
+# patterns look around a space only once they have found one, which keeps them fast and linear.
+_AT_EITHER_END = r"(?U)\s(?:(?<=\A\s)\s*+|(?<!\s\s)\s*+\z)"
+_AROUND_ITEMS = r"(?U)\s(?:(?<![^,]\s)\s*+|(?<!\s\s)\s*+(?![^,]))"
+
 
 def strip(text: Column | str) -> Column:
     """Remove Unicode white space from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_replace(text, _AT_EITHER_END, "")
 
 
 def normalize_text(text: Column | str) -> Column:
@@ -21,11 +21,7 @@ def normalize_text(text: Column | str) -> Column:
     return F.coalesce(F.lower(strip(text)), F.lit(NULL_SPELLING))
 
 
-def comma_pieces(text: Column | str) -> Column:
-    """Cut a text at every comma, keeping empty pieces and their white space."""
-    return F.split(text, ",", -1)
-
-
 def comma_tokens(text: Column | str) -> Column:
-    """Cut a text at every comma and strip each piece."""
-    return F.transform(comma_pieces(text), strip)
+    """Cut a text at every comma and strip each piece. Empty pieces stay."""
+    mostly_stripped = F.replace(text, F.lit(", "), F.lit(","))
+    return F.split(F.regexp_replace(mostly_stripped, _AROUND_ITEMS, ""), ",", -1)

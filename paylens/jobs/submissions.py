@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.sources.catalog import SCHEMAS
-from paylens.sources.tables import KeyedTable
+from paylens.sources.tables import KeyedTable, SnapshotTable, latest_per_key
 
 # Of the reports for one row, the one sent last counts; a report that was never submitted is oldest.
 NEWEST_REPORT = ("submitted_at", "submission_id")
@@ -16,6 +16,17 @@ def report_table(spark: SparkSession, out_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{out_dir}/reports", schema, "row_id", NEWEST_REPORT)
 
 
+def with_submissions(reports: DataFrame, submissions: DataFrame, out_dir: str) -> DataFrame:
+    """Each row's latest report, as a view that leaves ``reports`` where they are.
+
+    Only the winning submissions are stored, so that the feed is reduced once, however often the
+    view is read, and Spark knows their size when it chooses how to join them.
+    """
+    winners = latest_per_key(submissions, "row_id", NEWEST_REPORT).select(*reports.columns)
+    stored = SnapshotTable(reports.sparkSession, f"{out_dir}/latest_submissions").write(winners)
+    return reports.join(stored.select("row_id"), "row_id", "left_anti").unionByName(stored)
+
+
 def by_arrival(feed: DataFrame, batches: int) -> list[DataFrame]:
     """Cut a feed into equal spans of ``received_at``, as filters that the scan can apply."""
     arrival = F.unix_micros("received_at")

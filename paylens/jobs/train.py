@@ -1,14 +1,13 @@
 """The training jobs: compare, tune and export a model, or retrain one and promote it."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paylens.execution import concurrently, local_table, scratch_table, spread
+from paylens.execution import concurrently, local_table
 from paylens.jobs.ingest import ingest_csv
 from paylens.models import scoring
 from paylens.models.boosting import BoostedModel, BoostedTrees
@@ -22,12 +21,12 @@ from paylens.models.comparison import (
     fit_and_evaluate,
 )
 from paylens.models.release import Release, new_release
-from paylens.models.search import STANDARD_SPACES, SearchSpace, tune
+from paylens.models.search import STANDARD_SPACES, Folds, SearchSpace, folds_of, tune
 from paylens.operators.categories import RuleSet, class_counts
 from paylens.operators.cleaning import FillValues, clean, fill_gaps, labelled, missing_by_stage
 from paylens.operators.features import report_features
 from paylens.operators.metrics import best_of
-from paylens.operators.sampling import Split, held_out_rows, train_rows
+from paylens.operators.sampling import Split, held_out_rows
 from paylens.sources import model_store
 from paylens.sources.tables import SnapshotTable, TextLog
 
@@ -56,12 +55,6 @@ class TrainingData:
         rows = split.assign(report_features(clean(reports, fills, rules), "row_id"))
         return cls(rows, split, fills, rules)
 
-    @contextmanager
-    def stored(self) -> Iterator[Self]:
-        """The same data, cleaned once and kept as a narrow table for a block of many fits."""
-        with scratch_table(spread(self.rows)) as rows:
-            yield replace(self, rows=rows)
-
     def metrics_table(self, tested: Mapping[str, Evaluation], selected: str = "") -> DataFrame:
         """One row per model with the sizes of the split and its errors on the test rows."""
         sizes = {"train_rows": self.split.train_rows, "test_rows": self.split.test_rows}
@@ -105,26 +98,26 @@ def train_and_export(
     that is started again on the same data takes up the searches where they stopped.
     """
     out_dir = f"{model_dir}/training"
+    reports = ingest_csv(spark, csv_dir, out_dir).reports()
+    data = TrainingData.prepare(reports, rules)
 
     def report(name: str, table: DataFrame) -> DataFrame:
         return SnapshotTable(spark, f"{out_dir}/{name}").write(table)
 
-    def report_on_data(data: TrainingData) -> None:
+    def report_on_data() -> None:
         report("missing_values", missing_by_stage(reports, data.fills))
         report("class_counts", class_counts(fill_gaps(reports, data.fills), rules))
 
-    def tune_and_report(data: TrainingData, name: str) -> Evaluation:
-        tuning = tune(data.rows, spaces[name], f"{out_dir}/{name}/scores")
+    def tune_and_report(folds: Folds, name: str) -> Evaluation:
+        tuning = tune(folds, held_out_rows(data.rows), spaces[name], f"{out_dir}/{name}/scores")
         report(f"{name}/candidates", tuning.to_table(spark).coalesce(1))
-        write_loss_log(tuning.best.model, train_rows(data.rows), f"{out_dir}/{name}/loss")
+        write_loss_log(tuning.best.model, folds.inputs, f"{out_dir}/{name}/loss")
         return tuning.best
 
-    reports = ingest_csv(spark, csv_dir, out_dir).reports()
-    with TrainingData.prepare(reports, rules).stored() as data:
-        searches = [partial(tune_and_report, data, name) for name in spaces]
-        *winners, compared, _ = concurrently(
-            spark, [*searches, partial(compare, data.rows, learners), partial(report_on_data, data)]
-        )
+    with folds_of(data.rows) as folds:
+        searches = [partial(tune_and_report, folds, name) for name in spaces]
+        comparison = partial(compare, data.rows, learners)
+        *winners, compared, _ = concurrently(spark, [*searches, comparison, report_on_data])
     tuned = dict(zip(spaces, winners))
     selected = _best(tuned)
     data.export(selected, tuned[selected], model_dir)

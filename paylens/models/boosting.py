@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from paylens.domain import SEED
 from paylens.execution import collect_bounded, concurrently, scratch_table
+from paylens.functions.moments import total_weight, weighted_sum
 from paylens.functions.numbers import (
     MAX_MAGNITUDE_BUCKETS,
     edges_reached,
@@ -103,7 +104,10 @@ def fit_together(
     spark = train.sparkSession
     encoding, thresholds = concurrently(
         spark,
-        [lambda: Encoding.fit(train, spec), lambda: [_thresholds(train, n) for n in spec.numbers]],
+        [
+            lambda: Encoding.fit(train, spec),
+            lambda: [_thresholds(train, name, spec.weight) for name in spec.numbers],
+        ],
     )
     if not encoding.row_count:
         raise ValueError("There are no rows to train on.")
@@ -113,7 +117,7 @@ def fit_together(
     first_question = np.cumsum([0, *(len(axis.questions) for axis in axes)])
 
     splits, leaves, effects = [[] for _ in fits], [[] for _ in fits], []
-    with scratch_table(_patterns(train, spec.label, levels, shape)) as patterns:
+    with scratch_table(_patterns(train, spec, levels, shape)) as patterns:
         intercept = patterns.selectExpr("sum(label_sum) / sum(row_count)").first()[0]
         for block_no, view in enumerate(views):
             shares = [
@@ -144,10 +148,10 @@ def fit_together(
     ]
 
 
-def _thresholds(train: DataFrame, column: str) -> list[float]:
+def _thresholds(train: DataFrame, column: str, weight: str | None) -> list[float]:
     """Cut a number column into bins of observed values, narrower ones towards its tails."""
     counts = train.where(is_finite(column)).groupBy(magnitude_bucket(column).alias("bucket"))
-    summary = counts.agg(F.max(column).alias("high"), F.count("*").alias("weight"))
+    summary = counts.agg(F.max(column).alias("high"), total_weight(weight).alias("weight"))
     buckets = sorted(collect_bounded(summary, MAX_MAGNITUDE_BUCKETS, "buckets"))
     if not buckets:
         return [0.0]
@@ -174,17 +178,19 @@ def _axes(encoding: Encoding, thresholds: Sequence[list[float]]) -> tuple[list[A
 
 
 def _patterns(
-    train: DataFrame, label: str, levels: Sequence[Column], shape: Sequence[int]
+    train: DataFrame, spec: FeatureSpec, levels: Sequence[Column], shape: Sequence[int]
 ) -> DataFrame:
     """Group the rows by their levels on all axes, which are the digits of one number."""
     if math.prod(shape) >= 2**63:
         raise ValueError("The input columns have too many combinations of values.")
     digits = " + ".join(f"level_{no} * {math.prod(shape[no + 1 :])}L" for no in range(len(shape)))
     return (
-        train.select(label, *levels)
-        .toDF("label", *[f"level_{no}" for no in range(len(shape))])
+        train.withColumns({f"level_{no}": level for no, level in enumerate(levels)})
         .groupBy(F.expr(f"{digits} AS pattern"))
-        .agg(F.expr("count(*) AS row_count"), F.expr("sum(double(label)) AS label_sum"))
+        .agg(
+            total_weight(spec.weight).alias("row_count"),
+            weighted_sum(spec.label, spec.weight).alias("label_sum"),
+        )
     )
 
 

@@ -47,45 +47,48 @@ class Cube:
                 axis = self.axes.pop().crossed(axis)
             self.axes.append(axis)
         self.size = math.prod(axis.size for axis in axes)
-        levels = np.unravel_index(cells, [axis.size for axis in self.axes])
-        self.levels = np.ascontiguousarray(levels)
-        answers = np.hstack([axis.answers[at] for axis, at in zip(self.axes, self.levels)])
-        self.answers = np.ascontiguousarray(answers.T, np.uint8)
+        self.levels = np.array(np.unravel_index(cells, [axis.size for axis in self.axes]))
+        self.answers = np.vstack(
+            [(axis.answers.T > 0).take(at, axis=1) for axis, at in zip(self.axes, self.levels)]
+        )
         self.row_counts = row_counts.astype(float)
+        self._root_counts = self._sum_by_answer(self.levels, 1, self.row_counts)
 
     def grow_tree(
         self, residuals: np.ndarray, depth: int, leaf_penalty: float, symmetric: bool
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Fit one tree level by level; returns its splits, its leaves and each cell's leaf."""
-
-        def shrunk(counts: np.ndarray) -> np.ndarray:
-            return np.maximum(counts + leaf_penalty, 1)
-
         cells = np.arange(len(residuals))
         node, splits = np.zeros_like(cells), []
+        totals = np.array([self._root_counts, self._sum_by_answer(self.levels, 1, residuals)])
         for level in range(depth):
-            nodes = 2**level
-            slots = [node * axis.size + at for axis, at in zip(self.axes, self.levels)]
-            counts = self._sides(slots, nodes, self.row_counts)
-            sums = self._sides(slots, nodes, residuals)
-            scores = (sums**2 / shrunk(counts)).sum(axis=0)
-            if symmetric:
-                scores = scores.sum(axis=0, keepdims=True)
+            counts, sums = totals
+            means = sums * (counts > 0) / np.maximum(counts + leaf_penalty, 1)
+            scores = (sums * means).sum(axis=(0, 1) if symmetric else 0).reshape(-1, sums.shape[-1])
             best = (scores >= _TIE * scores.max(axis=1, keepdims=True)).argmax(axis=1)
             splits.append(best)
-            if symmetric:
-                answer = self.answers[best[0]]
-            else:
-                answer = self.answers.take((best * len(cells)).take(node) + cells)
-            node += answer * np.intp(nodes)
-        counts, sums = (np.bincount(node, of, 2**depth) for of in (self.row_counts, residuals))
-        return np.concatenate(splits), sums / shrunk(counts), node
-
-    def _sides(self, slots: Sequence[np.ndarray], nodes: int, amounts: np.ndarray) -> np.ndarray:
-        """Sum ``amounts`` by answer, node and question."""
+
+            asked = None if symmetric else (best * len(cells))[node] + cells
+            yes = np.flatnonzero(self.answers[best[0]] if symmetric else self.answers.take(asked))
+            if level + 1 < depth:
+                # Only the cells that answered yes are summed again; the rest is the difference.
+                of_yes = self._totals(yes, node[yes], 2**level, residuals)
+                totals = np.concatenate([totals - of_yes, of_yes], axis=2)
+            node[yes] += 2**level
+        return np.concatenate(splits), means[:, np.arange(2**level), best].ravel(), node
+
+    def _totals(
+        self, cells: np.ndarray, node: np.ndarray, nodes: int, residuals: np.ndarray
+    ) -> np.ndarray:
+        slots = [node * axis.size + at[cells] for axis, at in zip(self.axes, self.levels)]
+        amounts = self.row_counts[cells], residuals[cells]
+        return np.array([self._sum_by_answer(slots, nodes, amount) for amount in amounts])
+
+    def _sum_by_answer(self, slots: Sequence[np.ndarray], nodes: int, amount: np.ndarray):
+        """Sum an amount by answer, node and question; a slot is a node and a level of an axis."""
         histograms = [
-            np.bincount(slot, amounts, nodes * axis.size).reshape(nodes, axis.size)
+            np.bincount(slot, amount, nodes * axis.size).reshape(nodes, axis.size)
             for axis, slot in zip(self.axes, slots)
         ]
         yes = np.hstack([sums @ axis.answers for axis, sums in zip(self.axes, histograms)])
-        return np.array([histograms[0].sum(axis=1, keepdims=True) - yes, yes])
+        return histograms[0].sum(axis=1, keepdims=True) - yes, yes

@@ -7,17 +7,16 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from paylens.domain import SEED
-from paylens.execution import concurrently
+from paylens.functions.moments import weighted_variance
+from paylens.operators.condensing import condensed
 from paylens.operators.encoding import Encoding
 from paylens.operators.features import REPORT_FEATURES, FeatureSpec
 
 _FOREST_BINS = 32
-_FOREST_NODE_MEMORY_MB = 512
-_FOREST_ROWS_PER_TASK = 500_000
-_MIN_FOREST_TASKS = 8
+_FOREST_ROWS_PER_TASK = 250_000
+_MIN_FOREST_TASKS = 4
 
 
 def _encoded(df: DataFrame, encoding: Encoding) -> DataFrame:
@@ -55,27 +54,24 @@ class ElasticNet:
     l1_share: float = 0.7
 
     def fit(self, train: DataFrame, spec: FeatureSpec = REPORT_FEATURES) -> EncodedModel:
-        """Fit the encoding, then solve from the moments that one scan of the rows gives."""
-        encoding, label_deviation = concurrently(
-            train.sparkSession,
-            [
-                lambda: Encoding.fit(train, spec),
-                lambda: train.agg(F.stddev_pop(spec.label)).first()[0],
-            ],
-        )
-        # MLlib divides its L2 term by the label's deviation; multiplying by it undoes that.
-        l1 = self.penalty * self.l1_share
-        l2 = self.penalty * (1 - self.l1_share) * (label_deviation or 1)
-        learner = LinearRegression(
-            labelCol=spec.label,
-            regParam=l1 + l2,
-            elasticNetParam=l1 / (l1 + l2) if l1 else 0.0,
-            standardization=False,
-            solver="normal",
-            tol=1e-15,
-            maxIter=2_000,
-        )
-        return EncodedModel(encoding, PipelineModel([learner.fit(_encoded(train, encoding))]))
+        """Fit the encoding and the weights from one scan of the given rows."""
+        with condensed(train, spec) as (inputs, weighted):
+            encoding = Encoding.fit(inputs, weighted)
+            variance = inputs.agg(weighted_variance(spec.label, weighted.weight)).first()[0]
+            # MLlib divides its L2 term by the label's deviation; multiplying by it undoes that.
+            l1 = self.penalty * self.l1_share
+            l2 = self.penalty * (1 - self.l1_share) * math.sqrt(variance)
+            learner = LinearRegression(
+                labelCol=spec.label,
+                weightCol=weighted.weight,
+                regParam=l1 + l2,
+                elasticNetParam=l1 / (l1 + l2) if l1 else 0.0,
+                standardization=False,
+                solver="normal",
+                tol=1e-15,
+                maxIter=2_000,
+            )
+            return EncodedModel(encoding, PipelineModel([learner.fit(_encoded(inputs, encoding))]))
 
 
 @dataclass(frozen=True)
@@ -98,7 +94,7 @@ class RandomForest:
             maxDepth=self.max_depth,
             featureSubsetStrategy="all",
             maxBins=_FOREST_BINS,
-            maxMemoryInMB=_FOREST_NODE_MEMORY_MB,
+            cacheNodeIds=True,
             seed=self.seed,
         )
         return EncodedModel(encoding, PipelineModel([learner.fit(_encoded(placed, encoding))]))

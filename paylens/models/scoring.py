@@ -6,18 +6,16 @@ numbers. Written as a Spark expression, an ensemble would outgrow what the JVM c
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paylens.functions.bits import in_words, pack_bits
 from paylens.models.trees import Ensemble, Features, Scenario
 from paylens.operators.features import FeatureSpec
 
-_WORD_BITS = 63
-
 
 @dataclass(frozen=True)
 class _Packing:
@@ -26,12 +24,6 @@ class _Packing:
     numbers: list[str]
     words: list[list[str]]
 
-    @classmethod
-    def of(cls, features: Sequence[str], numbers: Sequence[str]) -> Self:
-        bits = [name for name in dict.fromkeys(features) if name not in numbers]
-        starts = range(0, len(bits) + 1, _WORD_BITS)
-        return cls(list(numbers), [bits[start : start + _WORD_BITS] for start in starts])
-
     def unpack(self, columns: Sequence[pa.Array]) -> dict[str, np.ndarray]:
         arrays = [column.to_numpy(zero_copy_only=False) for column in columns]
         features = dict(zip(self.numbers, arrays))
@@ -41,20 +33,13 @@ class _Packing:
 
 
 def _pack(ensembles: Sequence[Ensemble], spec: FeatureSpec) -> tuple[_Packing, list[Column]]:
-    packing = _Packing.of([name for trees in ensembles for name in trees.features], spec.numbers)
-    columns = [F.col(name).cast("double") for name in packing.numbers]
-    for no, names in enumerate(packing.words):
-        bits = [f"if({spec.condition(name)}, {1 << bit}L, 0L)" for bit, name in enumerate(names)]
-        columns.append(F.expr(f"{_union_of(bits)} AS word_{no}"))
-    return packing, columns
-
-
-def _union_of(bits: Sequence[str]) -> str:
-    """A balanced tree of ORs, since Spark's analyzer takes one pass per level of an expression."""
-    if len(bits) < 2:
-        return bits[0] if bits else "0L"
-    half = len(bits) // 2
-    return f"({_union_of(bits[:half])} | {_union_of(bits[half:])})"
+    """The columns that hold all features of some ensembles, and how to unpack them."""
+    asked = dict.fromkeys(name for ensemble in ensembles for name in ensemble.features)
+    words = in_words([name for name in asked if name not in spec.numbers])
+    columns = [F.col(name).cast("double") for name in spec.numbers]
+    for no, names in enumerate(words):
+        columns.append(pack_bits([spec.condition(name) for name in names]).alias(f"word_{no}"))
+    return _Packing(list(spec.numbers), words), columns
 
 
 def _list_column(
@@ -104,19 +89,24 @@ def loss_by_round(df: DataFrame, ensembles: Sequence[Ensemble], spec: FeatureSpe
     model_no, tree_no = np.array(numbers, np.int32).reshape(-1, 2).T
 
     def sum_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        squared, row_count = np.zeros(len(tree_no)), np.zeros(len(tree_no), np.int64)
+        squared, row_count = np.zeros((2, len(tree_no)))
         for batch in batches:
-            label, features = batch.column(0).to_numpy(), packing.unpack(batch.columns[1:])
+            label, weight, variance = (column.to_numpy() for column in batch.columns[:3])
+            features = packing.unpack(batch.columns[3:])
             stages = (stage for e in ensembles for stage in e.stages(features, len(label)))
-            squared += [np.square(label - stage).sum() for stage in stages]
-            row_count += len(label)
+            squared += np.array([weight @ (label - stage) ** 2 for stage in stages])
+            squared += weight @ variance
+            row_count += weight.sum()
         yield pa.record_batch(
             {"model_no": model_no, "tree_no": tree_no, "squared": squared, "row_count": row_count}
         )
 
+    if not spec.weight:
+        df = df.withColumns({"weight": F.lit(1), "label_variance": F.lit(0)})
+    labels = [spec.label, spec.weight or "weight", "label_variance"]
     return (
-        df.select(spec.label, *inputs)
-        .mapInArrow(sum_errors, "model_no int, tree_no int, squared double, row_count bigint")
+        df.select(*[F.col(name).cast("double") for name in labels], *inputs)
+        .mapInArrow(sum_errors, "model_no int, tree_no int, squared double, row_count double")
         .where("row_count > 0")
         .groupBy("model_no", "tree_no")
         .agg(F.expr("sqrt(sum(squared) / sum(row_count)) AS rmse"))

@@ -4,7 +4,8 @@ import hashlib
 import itertools
 import random
 import statistics
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
@@ -12,17 +13,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.domain import SEED
-from paylens.execution import collect_bounded, concurrently, local_table
+from paylens.execution import collect_bounded, concurrently, local_table, spread
 from paylens.models import scoring
 from paylens.models.boosting import BoostedTrees, fit_together
-from paylens.models.comparison import (
-    BOOSTED_TREES,
-    SLOW_BOOSTED_TREES,
-    Evaluation,
-    fit_and_evaluate,
-)
+from paylens.models.comparison import BOOSTED_TREES, SLOW_BOOSTED_TREES, Evaluation, evaluate
+from paylens.operators.condensing import condensed, condensed_r2
 from paylens.operators.features import REPORT_FEATURES, FeatureSpec
-from paylens.operators.metrics import best_of, regression_metrics
+from paylens.operators.metrics import best_of
 from paylens.operators.sampling import train_rows
 from paylens.sources.tables import BatchTable
 
@@ -76,27 +73,42 @@ STANDARD_SPACES = {
 }
 
 
+@dataclass(frozen=True)
+class Folds:
+    """The training rows of a split table, condensed per fold, with a digest of each fold."""
+
+    inputs: DataFrame
+    spec: FeatureSpec
+    digests: dict[int, tuple[int, int]]
+
+
+@contextmanager
+def folds_of(rows: DataFrame, spec: FeatureSpec = REPORT_FEATURES) -> Iterator[Folds]:
+    """Scan the training rows once, for any number of searches in the block."""
+    digest = F.bit_xor(F.xxhash64(*rows.columns)).alias("digest")
+    with condensed(train_rows(rows), spec, ["fold_no"], [digest]) as (inputs, weighted):
+        contents = inputs.groupBy("fold_no").agg(F.sum(weighted.weight), F.bit_xor("digest"))
+        found = sorted(collect_bounded(contents, MAX_FOLDS, "folds"))
+        if len(found) < 2:
+            raise ValueError("Cross-validation needs rows in at least two folds.")
+        yield Folds(inputs, weighted, {no: (size, digest) for no, size, digest in found})
+
+
 class Search:
-    """Cross-validation of a space's candidates on the training rows of a split table.
+    """Cross-validation of a space's candidates.
 
     Scores are added to a ledger in ``folder`` as their fits finish. They are filed under a digest
-    of the candidates and of the rows with their folds, so a restart finds the work that is done,
-    and scores from other data are never mistaken for it.
+    of the candidates and of the folds, so a restart finds the work that is done, and scores from
+    other data are never mistaken for it.
     """
 
-    def __init__(
-        self, rows: DataFrame, space: SearchSpace, folder: str, spec: FeatureSpec = REPORT_FEATURES
-    ):
-        self.train = train_rows(rows)
-        self.spec = spec
+    def __init__(self, folds: Folds, space: SearchSpace, folder: str):
+        self.spark = folds.inputs.sparkSession
+        self.folds = folds
+        self.fold_nos = list(folds.digests)
         self.candidates = space.candidates()
-        self.ledger = BatchTable(rows.sparkSession, folder)
-        contents = F.expr("count(*)"), F.expr("bit_xor(xxhash64(*))")
-        folds = collect_bounded(self.train.groupBy("fold_no").agg(*contents), MAX_FOLDS, "folds")
-        if len(folds) < 2:
-            raise ValueError("Cross-validation needs rows in at least two folds.")
-        self.fold_nos = sorted(fold.fold_no for fold in folds)
-        identity = repr((self.candidates, spec, sorted(map(tuple, folds))))
+        self.ledger = BatchTable(self.spark, folder)
+        identity = repr((self.candidates, folds.spec, folds.digests))
         self.search_id = hashlib.sha256(identity.encode()).hexdigest()
 
     def scores(self) -> DataFrame:
@@ -119,7 +131,7 @@ class Search:
             for fold_no, numbers in lacking.items()
             if numbers
         ]
-        concurrently(self.train.sparkSession, folds)
+        concurrently(self.spark, folds)
         return sum(map(len, lacking.values()))
 
     def fold_scores(self) -> list[list[float | None]]:
@@ -133,14 +145,12 @@ class Search:
         return {(score.candidate_no, score.fold_no): score for score in scores}
 
     def _score_fold(self, fold_no: int, numbers: Sequence[int], run_no: int, batch: int) -> None:
-        held_out = F.col("fold_no") == fold_no
+        inputs, spec, held_out = self.folds.inputs, self.folds.spec, F.col("fold_no") == fold_no
         fits = [self.candidates[no] for no in numbers]
-        models = fit_together(self.train.where(~held_out), fits, self.spec)
-        predictions = scoring.predictions([model.ensemble for model in models], self.spec)
-        predicted = self.train.where(held_out).select(
-            self.spec.label, F.posexplode(predictions).alias("fit_no", "prediction")
-        )
-        metrics = regression_metrics(predicted, self.spec.label, "prediction", ["fit_no"])
+        models = fit_together(inputs.where(~held_out), fits, spec)
+        predictions = scoring.predictions([model.ensemble for model in models], spec)
+        each_fit = F.posexplode(predictions).alias("fit_no", "prediction")
+        metrics = condensed_r2(spread(inputs.where(held_out)).select("*", each_fit), spec, ["fit_no"])
         shared = {"search_id": self.search_id, "fold_no": fold_no, "run_no": run_no}
         scores = [
             shared
@@ -148,7 +158,7 @@ class Search:
             | {"candidate_no": numbers[found.fit_no], "fold_rows": found.row_count, "r2": found.r2}
             for found in collect_bounded(metrics, len(fits), "scores in one fold")
         ]
-        table = local_table(self.train.sparkSession, scores, SCORES_SCHEMA)
+        table = local_table(self.spark, scores, SCORES_SCHEMA)
         self.ledger.write(table.coalesce(1), batch)
 
 
@@ -176,13 +186,11 @@ def _mean(scores: Sequence[float | None]) -> float | None:
     return None if None in scores else statistics.fmean(scores)
 
 
-def tune(
-    rows: DataFrame, space: SearchSpace, folder: str, spec: FeatureSpec = REPORT_FEATURES
-) -> Tuning:
+def tune(folds: Folds, test: DataFrame, space: SearchSpace, folder: str) -> Tuning:
     """Run or resume a search, then refit its best candidate and measure it on the test rows."""
-    search = Search(rows, space, folder, spec)
+    search = Search(folds, space, folder)
     search.run()
     fold_scores = search.fold_scores()
     best_no = best_of([_mean(scores) for scores in fold_scores])
-    best = fit_and_evaluate(rows, search.candidates[best_no], spec)
-    return Tuning(search.candidates, fold_scores, best_no, best)
+    refitted = search.candidates[best_no].fit(folds.inputs, folds.spec)
+    return Tuning(search.candidates, fold_scores, best_no, evaluate(refitted, test, folds.spec))

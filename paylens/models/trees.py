@@ -14,6 +14,8 @@ import numpy as np
 Features = Mapping[str, np.ndarray]
 Scenario = Mapping[str, float]
 
+_ALL_YES = 0xFF
+
 
 class Question(NamedTuple):
     """Is ``feature`` above ``threshold``?"""
@@ -22,20 +24,24 @@ class Question(NamedTuple):
     threshold: float
 
 
-def tree_values(splits: np.ndarray, leaves: np.ndarray, answers: np.ndarray) -> np.ndarray:
-    """One tree's value for each row, given a 0/1 matrix of questions by rows."""
+def _tree_values(
+    splits: np.ndarray, leaves: np.ndarray, answers: np.ndarray, row_count: int
+) -> np.ndarray:
+    """One tree's value for each row. ``answers`` has a bitmap of the rows for each question."""
     depth = len(leaves).bit_length() - 1
-    row_count = answers.shape[1]
+    by_level = answers[splits[:depth]]
+    if len(splits) > depth:
+        in_node = np.full_like(answers[:1], _ALL_YES)
+        for level in range(depth):
+            yes = in_node & answers[splits[2**level - 1 : 2 ** (level + 1) - 1]]
+            by_level[level] = np.bitwise_or.reduce(yes)
+            if level + 1 < depth:
+                in_node = np.concatenate([in_node ^ yes, yes])
     leaf = np.zeros(row_count, np.min_scalar_type(len(leaves) - 1))
-    rows = None if len(splits) == depth else np.arange(row_count)
-    for level in range(depth):
-        if rows is None:
-            answer = answers[splits[level]]
-        else:
-            asked = splits[2**level - 1 : 2 ** (level + 1) - 1].astype(np.intp)
-            answer = answers.take((asked * row_count).take(leaf) + rows)
-        leaf += answer * leaf.dtype.type(2**level)
-    return leaves.take(leaf)
+    for answer in np.unpackbits(by_level[::-1], axis=1, count=row_count):
+        leaf += leaf
+        leaf += answer
+    return leaves.take(leaf, mode="wrap")
 
 
 @dataclass(frozen=True, eq=False)
@@ -52,42 +58,51 @@ class Ensemble:
         """The features that the questions ask about."""
         return list(dict.fromkeys(question.feature for question in self.questions))
 
-    def stages(self, features: Features, row_count: int) -> Iterator[np.ndarray]:
-        """The prediction after each tree, in one array that is updated in place."""
-        answers = self._answer(features, row_count)
-        prediction = np.full(row_count, self.intercept)
-        for splits, leaves in zip(self.splits, self.leaves):
-            prediction += tree_values(splits, leaves, answers)
-            yield prediction
-
     def predict(self, features: Features, row_count: int) -> np.ndarray:
         """The prediction of all trees together."""
-        *_, prediction = np.full(row_count, self.intercept), *self.stages(features, row_count)
-        return prediction
+        return sum(self._values(features, row_count), np.full(row_count, self.intercept))
+
+    def stages(self, features: Features, row_count: int) -> Iterator[np.ndarray]:
+        """The prediction after each tree."""
+        prediction = self.intercept
+        for values in self._values(features, row_count):
+            prediction = prediction + values
+            yield prediction
 
     def what_if(
         self, features: Features, row_count: int, scenarios: Sequence[Scenario]
     ) -> np.ndarray:
         """The prediction as it is, and then under each scenario, which overrides some features.
 
-        A scenario passes again only through the trees that ask about one of its features.
+        A scenario passes again only through the trees that ask about one of its features, and
+        scenarios that give a tree the same answers share that pass.
         """
         answers = self._answer(features, row_count)
-        changed = [self._answer({**features, **scenario}, row_count) for scenario in scenarios]
-        overrides = np.array(
-            [[question.feature in scenario for scenario in scenarios] for question in self.questions]
-        ).reshape(len(self.questions), len(scenarios))
+        # What each scenario answers for all rows to each question, or -1 where it has no say.
+        forced = np.full((len(scenarios), len(self.questions)), -1, np.int16)
+        for no, (feature, threshold) in enumerate(self.questions):
+            for of_scenario, scenario in zip(forced, scenarios):
+                if feature in scenario:
+                    of_scenario[no] = _ALL_YES * (scenario[feature] > threshold)
+        changed = [np.where(of[:, None] < 0, answers, of[:, None].astype(np.uint8)) for of in forced]
+
         prediction = np.full(row_count, self.intercept)
         shifts = np.zeros((1 + len(scenarios), row_count))
         for splits, leaves in zip(self.splits, self.leaves):
-            values = tree_values(splits, leaves, answers)
+            values, known = _tree_values(splits, leaves, answers, row_count), {}
             prediction += values
-            for no in np.flatnonzero(overrides[splits].any(axis=0)):
-                shifts[1 + no] += tree_values(splits, leaves, changed[no]) - values
+            for no in np.flatnonzero((forced[:, splits] >= 0).any(axis=1)):
+                key = forced[no, splits].tobytes()
+                if key not in known:
+                    known[key] = _tree_values(splits, leaves, changed[no], row_count) - values
+                shifts[1 + no] += known[key]
         return prediction + shifts
 
+    def _values(self, features: Features, row_count: int) -> Iterator[np.ndarray]:
+        answers = self._answer(features, row_count)
+        for splits, leaves in zip(self.splits, self.leaves):
+            yield _tree_values(splits, leaves, answers, row_count)
+
     def _answer(self, features: Features, row_count: int) -> np.ndarray:
-        answers = np.empty((len(self.questions), row_count), np.uint8)
-        for answer, (feature, threshold) in zip(answers, self.questions):
-            answer[:] = features[feature] > threshold
-        return answers
+        answers = [features[feature] > threshold for feature, threshold in self.questions]
+        return np.packbits(np.array(answers, bool).reshape(len(answers), row_count), axis=1)

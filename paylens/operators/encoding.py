@@ -1,5 +1,6 @@
 """Turning model input into numbers: scaled numbers, then one-hot classes, then flags."""
 
+import math
 from dataclasses import dataclass
 from typing import Self
 
@@ -7,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.execution import collect_bounded, local_table
+from paylens.functions.moments import total_weight, weighted_mean, weighted_variance
 from paylens.functions.sql import identifier, number_literal, text_literal
 from paylens.operators.features import REPORT_FEATURES, FeatureSpec, indicator
 
@@ -36,18 +38,22 @@ class Encoding:
     @classmethod
     def fit(cls, train: DataFrame, spec: FeatureSpec = REPORT_FEATURES) -> Self:
         """Fit in one scan, which is grouped by each class column and by nothing."""
-        measures = [F.expr("grouping_id() AS grouped_by"), F.expr("count(*) AS row_count")]
-        for name in map(identifier, spec.numbers):
-            deviation = f"if(min({name}) < max({name}), stddev_pop({name}), 1)"
-            measures.append(F.expr(f"array(coalesce(avg({name}), 0), {deviation}) AS {name}"))
+        measures = [F.grouping_id().alias("grouped_by"), total_weight(spec.weight).alias("rows")]
+        for name in spec.numbers:
+            moments = weighted_mean(name, spec.weight), weighted_variance(name, spec.weight)
+            measures.append(F.array(*moments).alias(name))
         sets = [[name] for name in spec.classes]
         summary = train.groupingSets([*sets, []], *spec.classes).agg(*measures)
         rows = collect_bounded(summary, MAX_CLASSES, "classes to encode")
 
         overall = max(rows, key=lambda row: row.grouped_by, default=None)
+        scales = {}
+        for name in spec.numbers:
+            mean, variance = overall[name] if overall else (None, 0)
+            scales[name] = mean or 0.0, math.sqrt(variance) or 1.0
         return cls(
-            row_count=overall.row_count if overall else 0,
-            scales={name: tuple(overall[name]) if overall else (0.0, 1.0) for name in spec.numbers},
+            row_count=overall.rows if overall else 0,
+            scales=scales,
             classes={name: sorted({row[name] for row in rows} - {None}) for name in spec.classes},
             flags=dict(spec.flags),
         )

@@ -27,7 +27,8 @@ class FeatureSpec:
 
     A number column is a feature as it is, and a class column gives one ``column=value`` feature
     per class. ``flags`` maps a feature to its 0/1 column. ``lists`` maps a prefix to a list
-    column, which gives a ``prefix=item`` feature per item.
+    column, which gives a ``prefix=item`` feature per item. If there is a ``weight`` column, each
+    row stands for that many, and its label is their mean.
     """
 
     label: str | None = None
@@ -35,6 +36,7 @@ class FeatureSpec:
     classes: tuple[str, ...] = ()
     flags: Mapping[str, str] = field(default_factory=dict)
     lists: Mapping[str, str] = field(default_factory=dict)
+    weight: str | None = None
 
     def condition(self, feature: str) -> str:
         """SQL for when a 0/1 feature is 1. One that the table does not offer never is."""

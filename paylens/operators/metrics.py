@@ -8,27 +8,23 @@ from pyspark.sql import functions as F
 from paylens.functions.sql import identifier
 
 
+def r_squared(row_count: Column, mse: Column, variance: Column) -> Column:
+    """R², which is null for one row and, if all labels are equal, 1 for a perfect fit or else 0."""
+    explained = F.coalesce(1 - F.try_divide(mse, variance), (mse == 0).cast("double"))
+    return F.when(row_count > 1, explained).alias("r2")
+
+
 def error_measures(label: str, prediction: str) -> list[Column]:
-    """The aggregates ``row_count``, ``mean_residual``, ``mae``, ``rmse`` and ``r2``.
-
-    R² is null for a single row. If all labels are equal, it is 1 for a perfect fit and else 0.
-    """
-    actual = identifier(label)
-    error = f"({actual} - {identifier(prediction)})"
-    mse = f"avg({error} * {error})"
-    r2 = (
-        "CASE WHEN count(*) < 2 THEN NULL"
-        f" WHEN min({actual}) = max({actual}) THEN double({mse} = 0)"
-        f" ELSE 1 - try_divide({mse}, var_pop({actual})) END"
-    )
-    measures = {
-        "row_count": "count(*)",
-        "mean_residual": f"avg({error})",
-        "mae": f"avg(abs({error}))",
-        "rmse": f"sqrt({mse})",
-        "r2": r2,
-    }
-    return [F.expr(f"{formula} AS {name}") for name, formula in measures.items()]
+    """The aggregates ``row_count``, ``mean_residual``, ``mae``, ``rmse`` and ``r2``."""
+    error = f"({identifier(label)} - {identifier(prediction)})"
+    row_count, mse = F.count("*"), F.expr(f"avg({error} * {error})")
+    return [
+        row_count.alias("row_count"),
+        F.expr(f"avg({error}) AS mean_residual"),
+        F.expr(f"avg(abs({error})) AS mae"),
+        F.sqrt(mse).alias("rmse"),
+        r_squared(row_count, mse, F.var_pop(label)),
+    ]
 
 
 def regression_metrics(

@@ -7,15 +7,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylens.execution import local_table
-from paylens.functions.sql import identifier
-from paylens.functions.text import comma_pieces, comma_tokens, strip
+from paylens.functions.sql import identifier, text_literal
+from paylens.functions.text import comma_tokens
 
 _SKETCH_MERGERS = 256
 
 
 def _tokens(df: DataFrame, text: str) -> DataFrame:
-    pieces = df.select(F.explode(comma_pieces(text)).alias("piece"))
-    return pieces.select(strip("piece").alias("token"))
+    return df.select(F.explode(comma_tokens(text)).alias("token"))
 
 
 def token_counts(df: DataFrame, text: str) -> DataFrame:
@@ -53,19 +52,21 @@ def frequent_tokens(df: DataFrame, text: str, one_in: int = 1_000) -> DataFrame:
 
 def top_tokens(df: DataFrame, by: str, text: str, value: str, top: int = 10) -> DataFrame:
     """Each group's most mentioned tokens, with the rows that name them and their mean ``value``."""
-    # Listing a row's distinct tokens ahead of all its tokens yields both counts in one aggregate.
+    # A row that repeats a token lists its distinct tokens ahead of all of them, so that a single
+    # aggregate can count both rows and mentions.
     listed = (
         df.select(by, value, comma_tokens(text).alias("tokens"))
         .withColumn("once", F.array_distinct("tokens"))
-        .select(by, value, F.size("once").alias("once"), F.posexplode(F.concat("once", "tokens")))
+        .withColumn("lead", F.expr("if(size(once) < size(tokens), size(once), 0)"))
+        .selectExpr("*", "posexplode(if(lead > 0, concat(once, tokens), tokens)) AS (pos, token)")
     )
     ranking = Window.partitionBy(by).orderBy(F.desc("mentions"), "token")
     return (
-        listed.groupBy(by, F.col("col").alias("token"))
+        listed.groupBy(by, "token")
         .agg(
-            F.expr("count_if(pos >= once) AS mentions"),
-            F.expr("count_if(pos < once) AS row_count"),
-            F.expr(f"avg({identifier(value)}) FILTER (WHERE pos < once) AS mean"),
+            F.expr("count_if(pos >= lead) AS mentions"),
+            F.expr("count_if(pos < size(once)) AS row_count"),
+            F.expr(f"avg({identifier(value)}) FILTER (WHERE pos < size(once)) AS mean"),
         )
         .withColumn("rank_no", F.row_number().over(ranking))
         .where(F.col("rank_no") <= top)
@@ -78,17 +79,16 @@ def substring_mismatches(df: DataFrame, text: str, terms: Sequence[str]) -> Data
     ``top_token`` is the token behind most of these rows, such as ``JavaScript`` for ``Java``.
     """
     listed = local_table(df.sparkSession, [{"term": term} for term in terms], "term string")
-    lowered_terms = [
-        F.struct(F.lit(term).alias("term"), F.lit(term.lower()).alias("needle")) for term in terms
-    ]
-    culprits = "array_distinct(filter(tokens, token -> contains(lower(token), needle)))"
+    needles = ", ".join(f"({text_literal(term)}, {text_literal(term.lower())})" for term in terms)
     # Each row that holds a term is counted once under a null token, and once under each culprit.
     tallies = (
         df.select(F.lower(text).alias("lowered"), comma_tokens(text).alias("tokens"))
-        .select("*", F.inline(F.array(*lowered_terms)))
+        .selectExpr("lowered", "array_append(array_distinct(tokens), string(NULL)) AS tokens")
+        .selectExpr("*", f"inline(array({needles})) AS (term, needle)")
         .where("contains(lowered, needle)")
-        .withColumn("exact", F.expr("array_contains(tokens, term)"))
-        .withColumn("token", F.expr(f"explode(array(NULL) || if(exact, array(), {culprits}))"))
+        .selectExpr("*", "array_contains(tokens, term) IS TRUE AS exact")
+        .selectExpr("*", "explode(if(exact, array(NULL), tokens)) AS token")
+        .where("token IS NULL OR contains(lower(token), needle)")
         .groupBy("term", "token")
         .agg(F.expr("count(*) AS row_count"), F.expr("count_if(exact) AS exact_rows"))
     )

@@ -9,7 +9,7 @@ from paylens.jobs.submissions import merge_submissions
 from paylens.operators import categories, profiling
 from paylens.operators.categories import RuleSet
 from paylens.operators.cleaning import FillValues, fill_gaps, missing_by_stage
-from paylens.plans.inputs import class_rules, fills_and_rules, raw_reports
+from paylens.plans.inputs import class_rules, current_reports, fills_and_rules, raw_reports
 from paylens.sources.catalog import read_table
 from paylens.sources.folders import new_run_folder
 from paylens.sources.tables import SnapshotTable
@@ -76,7 +76,7 @@ def refresh_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     merged, _ = concurrently(
         spark,
         [
-            lambda: merge_salary_submissions(spark, data_dir),
+            lambda: current_reports(spark, data_dir),
             lambda: table.build(raw_reports(spark, data_dir), rules),
         ],
     )

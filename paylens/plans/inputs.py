@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paylens.domain import FORM_COLUMNS, SALARY
 from paylens.execution import concurrently, spread
+from paylens.jobs.submissions import with_submissions
 from paylens.jobs.train import TrainingData
 from paylens.models.release import Metadata, Release
 from paylens.operators.advice import score
@@ -28,6 +29,12 @@ def raw_reports(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return reports.select("row_id", *(columns or FORM_COLUMNS), SALARY)
 
 
+def current_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw reports as the submissions have added to them and corrected them."""
+    submissions = read_table(spark, data_dir, "salary_submissions")
+    return with_submissions(raw_reports(spark, data_dir), submissions, new_run_folder(spark, "feed"))
+
+
 def filled_reports(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The labelled reports with their gaps filled, still as free text."""
     reports = raw_reports(spark, data_dir, *columns)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.domain import SALARY
-from paylens.execution import concurrently, local_table, scratch_table
+from paylens.execution import local_table
 from paylens.jobs import serve, train
 from paylens.models.comparison import (
     BOOSTED_TREES,
@@ -19,12 +19,18 @@ from paylens.models.search import (
     SLOW_BOOSTED_TREES_SPACE,
     Search,
     SearchSpace,
+    folds_of,
     tune,
 )
 from paylens.operators.metrics import error_measures, rank_models
 from paylens.operators.sampling import held_out_rows, train_rows
-from paylens.plans.cleaning import merge_salary_submissions
-from paylens.plans.inputs import class_rules, clean_features, csv_folder, training_data
+from paylens.plans.inputs import (
+    class_rules,
+    clean_features,
+    csv_folder,
+    current_reports,
+    training_data,
+)
 from paylens.sources import model_store
 from paylens.sources.catalog import read_table
 from paylens.sources.folders import new_run_folder
@@ -68,14 +74,15 @@ def slow_boosted_trees_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the four regressors on one split, and rank them by their test R²."""
-    with training_data(spark, data_dir).stored() as data:
-        metrics = data.metrics_table(compare(data.rows))
+    data = training_data(spark, data_dir)
+    metrics = data.metrics_table(compare(data.rows))
     return rank_models(metrics, "model_no").drop("model_no", "selected")
 
 
 def _tuned(spark: SparkSession, data_dir: str, space: SearchSpace) -> DataFrame:
-    with training_data(spark, data_dir).stored() as data:
-        return tune(data.rows, space, new_run_folder(spark, "search")).to_table(spark)
+    rows, folder = training_data(spark, data_dir).rows, new_run_folder(spark, "search")
+    with folds_of(rows) as folds:
+        return tune(folds, held_out_rows(rows), space, folder).to_table(spark)
 
 
 def tune_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,9 +98,9 @@ def tune_slow_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a search after half of its candidates, start it again, and list which run fit what."""
     folder = new_run_folder(spark, "search")
-    with training_data(spark, data_dir).stored() as data:
-        Search(data.rows, BOOSTED_TREES_SPACE, folder).run(BOOSTED_TREES_SPACE.draws // 2)
-        resumed = Search(data.rows, BOOSTED_TREES_SPACE, folder)
+    with folds_of(training_data(spark, data_dir).rows) as folds:
+        Search(folds, BOOSTED_TREES_SPACE, folder).run(stop_after=BOOSTED_TREES_SPACE.draws // 2)
+        resumed = Search(folds, BOOSTED_TREES_SPACE, folder)
         resumed.run()
     return resumed.scores().drop("leaf_penalty")
 
@@ -153,14 +160,6 @@ def retrain_and_advise(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain with the submissions merged in, and release only if that beats the deployed model."""
-    merged, deployed, rules = concurrently(
-        spark,
-        [
-            lambda: merge_salary_submissions(spark, data_dir),
-            lambda: model_store.load_deployed(spark, data_dir),
-            lambda: class_rules(spark, data_dir),
-        ],
-    )
-    with scratch_table(merged) as reports:
-        data = train.TrainingData.prepare(reports, rules)
-        return train.retrain_and_promote(data, deployed, new_run_folder(spark, "model"))
+    deployed = model_store.load_deployed(spark, data_dir)
+    data = train.TrainingData.prepare(current_reports(spark, data_dir), class_rules(spark, data_dir))
+    return train.retrain_and_promote(data, deployed, new_run_folder(spark, "model"))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 
+from paylens.execution import cached
 from paylens.models import boosting, scoring
 from paylens.models.boosting import BoostedTrees, fit_together, plan_cubes
 from paylens.models.comparison import evaluate
@@ -100,10 +101,10 @@ def test_one_row_without_features_is_predicted_as_it_is(spark):
 
 
 def test_held_out_accuracy_is_on_a_par_with_mllib(spark, medium_dir):
-    with training_data(spark, medium_dir).stored() as data:
-        model = BoostedTrees(rounds=30, learning_rate=0.3, max_depth=4).fit(train_rows(data.rows))
-        rows = data.rows.withColumn("features", array_to_vector(model.encoding.features()))
+    with cached(training_data(spark, medium_dir).rows) as rows:
+        model = BoostedTrees(rounds=30, learning_rate=0.3, max_depth=4).fit(train_rows(rows))
+        encoded = rows.withColumn("features", array_to_vector(model.encoding.features()))
         # MLlib fits each tree to twice the residual, so its step is half the learning rate.
         mllib = GBTRegressor(labelCol="salary_inr", maxIter=30, stepSize=0.15, maxDepth=4)
-        yardstick = evaluate(mllib.fit(train_rows(rows)), held_out_rows(rows))
-        assert evaluate(model, held_out_rows(data.rows)).r2 > yardstick.r2 - 0.01
+        yardstick = evaluate(mllib.fit(train_rows(encoded)), held_out_rows(encoded))
+        assert evaluate(model, held_out_rows(rows)).r2 > yardstick.r2 - 0.01

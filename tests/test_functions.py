@@ -41,6 +41,16 @@ def test_comma_tokens_keep_empty_and_repeated_items(spark):
     assert found == [["Go", "go", "", "Go", ""], [""], ["a;b"]]
 
 
+def test_comma_tokens_match_splitting_and_stripping(spark):
+    chance = random.Random(0)
+    alphabet = "a,,  \t\n\N{NO-BREAK SPACE}\N{EM SPACE}🚀"
+    texts = ["".join(chance.choices(alphabet, k=chance.randrange(9))) for _ in range(5_000)]
+    texts.append("a" + " " * 300_000 + "b ,c")
+    expected = [[piece.strip() for piece in value.split(",")] for value in texts]
+    assert evaluate(spark, "string", texts, text.comma_tokens("x")) == expected
+    assert evaluate(spark, "string", texts, text.strip("x")) == [value.strip() for value in texts]
+
+
 def test_finite_or_null(spark):
     values = [1.5, None, math.nan, math.inf, -math.inf, -1e308]
     found = evaluate(spark, "double", values, numbers.finite_or_null("x"))

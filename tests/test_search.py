@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from paylens.models.boosting import BoostedTrees
 from paylens.models.comparison import evaluate
-from paylens.models.search import STANDARD_SPACES, Search, SearchSpace, tune
+from paylens.models.search import STANDARD_SPACES, Search, SearchSpace, folds_of, tune
 from paylens.operators.features import FeatureSpec
 from paylens.operators.sampling import Split
 from tests.support import mapping
@@ -20,6 +20,12 @@ def rows(spark):
     return Split.draw(rows, "id").assign(rows)
 
 
+@pytest.fixture(scope="module")
+def folds(rows):
+    with folds_of(rows, SPEC) as folds:
+        yield folds
+
+
 @pytest.mark.parametrize("space", STANDARD_SPACES.values())
 def test_candidates_differ_and_come_from_the_space(space):
     candidates = space.candidates()
@@ -29,9 +35,9 @@ def test_candidates_differ_and_come_from_the_space(space):
         assert {getattr(candidate, name) for candidate in candidates} <= set(values)
 
 
-def test_a_stopped_search_fits_only_what_is_lacking(rows, tmp_path):
+def test_a_stopped_search_fits_only_what_is_lacking(folds, tmp_path):
     def search(name):
-        return Search(rows, SPACE, str(tmp_path / name), SPEC)
+        return Search(folds, SPACE, str(tmp_path / name))
 
     assert search("stopped").run(stop_after=1) == 3
     assert search("stopped").run() == 6
@@ -44,14 +50,19 @@ def test_a_stopped_search_fits_only_what_is_lacking(rows, tmp_path):
 
 
 def test_scores_on_other_data_are_not_taken_for_finished_work(rows, tmp_path):
-    assert Search(rows, SPACE, str(tmp_path), SPEC).run(stop_after=1) == 3
-    corrected = rows.withColumn("y", F.expr("if(id < 9, 0, y)"))
-    assert Search(corrected, SPACE, str(tmp_path), SPEC).run(stop_after=1) == 3
+    def fits_made(data):
+        with folds_of(data, SPEC) as folds:
+            return Search(folds, SPACE, str(tmp_path)).run(stop_after=1)
+
+    assert fits_made(rows) == 3
+    assert fits_made(rows.repartition(7)) == 0
+    assert fits_made(rows.withColumn("y", F.expr("if(id < 9, 0, y)"))) == 3
 
 
 def test_tuning_scores_each_fold_on_the_others_and_never_sees_test_rows(rows, tmp_path):
     spoiled = rows.withColumn("y", F.expr("if(split = 'test', 1e9 * id, y)"))
-    tuning = tune(spoiled, SPACE, str(tmp_path), SPEC)
+    with folds_of(spoiled, SPEC) as folds:
+        tuning = tune(folds, spoiled.where("split = 'test'"), SPACE, str(tmp_path))
     best = tuning.candidates[tuning.best_no]
     assert sum(tuning.fold_scores[tuning.best_no]) == max(map(sum, tuning.fold_scores))
 
