@@ -1,3 +1 @@
 """Clean, explore, model and score salary data on Apache Spark."""
-
-__version__ = "0.1.0"

@@ -12,17 +12,33 @@ from paylens.jobs.explore import explore
 from paylens.jobs.ingest import ingest_csv
 from paylens.jobs.submissions import merge_submissions
 from paylens.operators.categories import RuleSet
+from paylens.plans import streams
 from paylens.session import cluster_session
 from paylens.sources import model_store
 from paylens.sources.catalog import SCHEMAS
+from paylens.sources.csv_files import stream_lines
+from paylens.streaming.files import CsvIngestStream
+
+_STREAMS = {
+    "clean-submissions": streams.stream_clean_submissions,
+    "city-means": streams.stream_city_salary_means,
+    "daily-error": streams.stream_daily_model_error,
+    "answers": streams.stream_score_requests,
+    "latest-scores": streams.stream_latest_scores,
+    "hourly-stats": streams.stream_hourly_serving_stats,
+}
 
-_PATHS = {
-    "csv": "folder of salary CSV files",
-    "reports": "table of typed, uncleaned salary reports",
-    "submissions": "table of new and corrected reports",
-    "profiles": "table of saved forms",
-    "model": "model folder",
-    "out": "output folder",
+_ARGUMENTS = {
+    "--csv": {"required": True, "help": "folder of salary CSV files"},
+    "--reports": {"required": True, "help": "table of typed, uncleaned salary reports"},
+    "--submissions": {"required": True, "help": "table of new and corrected reports"},
+    "--profiles": {"required": True, "help": "table of saved forms"},
+    "--data": {"required": True, "help": "folder with the feeds and the other input tables"},
+    "--model": {"required": True, "help": "model folder"},
+    "--out": {"required": True, "help": "output folder"},
+    "--rules": {"help": "table of class rules (default: the built-in rules)"},
+    "--tuning-rows": {"type": int, "help": "tune on so many training rows (default: all)"},
+    "name": {"choices": list(_STREAMS), "help": "the stream to run"},
 }
 
 
@@ -63,7 +79,8 @@ def _explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compare four regressors, tune the boosted ones and export the winner."""
-    return train.train_and_export(spark, args.csv, args.model, _rules(spark, args))
+    rules = _rules(spark, args)
+    return train.train_and_export(spark, args.csv, args.model, rules, tuning_rows=args.tuning_rows)
 
 
 def _promote(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -79,15 +96,26 @@ def _advise(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return serve.advise_profiles(profiles, args.model, args.out).drop("curve_lpa")
 
 
-# Each command's job and arguments. All are required paths, except for the optional rules.
+def _ingest_new(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load only the CSV files that have arrived since the last run."""
+    return CsvIngestStream(spark, args.out).catch_up(stream_lines(spark, args.csv)).result()
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Work off the submissions or requests that have arrived since the last run."""
+    return _STREAMS[args.name](spark, args.data, args.out)
+
+
 _COMMANDS = {
-    "ingest": (_ingest, ["csv", "out"]),
-    "clean": (_clean, ["reports", "out", "rules"]),
-    "refresh": (_refresh, ["reports", "submissions", "out", "rules"]),
-    "explore": (_explore, ["csv", "out", "rules"]),
-    "train": (_train, ["csv", "model", "rules"]),
-    "promote": (_promote, ["reports", "model", "rules"]),
-    "advise": (_advise, ["profiles", "model", "out"]),
+    "ingest": (_ingest, ["--csv", "--out"]),
+    "ingest-new": (_ingest_new, ["--csv", "--out"]),
+    "clean": (_clean, ["--reports", "--out", "--rules"]),
+    "refresh": (_refresh, ["--reports", "--submissions", "--out", "--rules"]),
+    "explore": (_explore, ["--csv", "--out", "--rules"]),
+    "train": (_train, ["--csv", "--model", "--rules", "--tuning-rows"]),
+    "promote": (_promote, ["--reports", "--model", "--rules"]),
+    "advise": (_advise, ["--profiles", "--model", "--out"]),
+    "stream": (_stream, ["name", "--data", "--out"]),
 }
 
 
@@ -98,10 +126,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         for argument in arguments:
-            if argument == "rules":
-                command.add_argument("--rules", help="table of class rules (default: built in)")
-            else:
-                command.add_argument(f"--{argument}", required=True, help=_PATHS[argument])
+            command.add_argument(argument, **_ARGUMENTS[argument])
     return parser
 
 

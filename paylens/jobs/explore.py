@@ -1,9 +1,10 @@
 """The exploration job: from dirty CSV files to the numbers behind the salary charts."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paylens.execution import concurrently
 from paylens.jobs.clean_table import CleanTable
@@ -46,24 +47,23 @@ def explore(
 
 def write_charts(clean: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Compute and store all charts side by side; returns the stored tables by name."""
-    spark = clean.sparkSession
+    spark, stored = clean.sparkSession, {}
 
-    def store(name: str, chart: Callable[[], DataFrame]) -> dict[str, DataFrame]:
-        return {name: SnapshotTable(spark, f"{out_dir}/{name}").write(chart())}
+    def store(name: str, chart: DataFrame) -> None:
+        stored[name] = SnapshotTable(spark, f"{out_dir}/{name}").write(chart)
 
-    def store_all(jobs: list[Callable[[], dict[str, DataFrame]]]) -> dict[str, DataFrame]:
-        return reduce(dict.__or__, concurrently(spark, jobs))
+    def store_plain_chart(name: str) -> None:
+        store(name, _PLAIN_CHARTS[name](clean))
 
-    def store_boxes() -> dict[str, DataFrame]:
+    def store_box_plots() -> None:
         plots = charts.SalaryBoxes(clean, list(_BOX_CHARTS.values()))
-        boxes = {
-            name: partial(plots.boxes().where, f"column_name = '{column}'")
-            for name, column in _BOX_CHARTS.items()
-        }
-        return store_all([partial(store, *of) for of in [*boxes.items(), ("outliers", plots.outliers)]])
-
-    plain = [partial(store, name, partial(chart, clean)) for name, chart in _PLAIN_CHARTS.items()]
-    return store_all([store_boxes, *plain])
+        tables = {"outliers": plots.outliers()}
+        for name, column in _BOX_CHARTS.items():
+            tables[name] = plots.boxes().where(F.col("column_name") == column)
+        concurrently(spark, [partial(store, name, chart) for name, chart in tables.items()])
+
+    concurrently(spark, [store_box_plots, *(partial(store_plain_chart, n) for n in _PLAIN_CHARTS)])
+    return stored
 
 
 def overview(tables: Mapping[str, DataFrame]) -> DataFrame:

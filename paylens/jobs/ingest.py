@@ -30,7 +30,8 @@ class IngestedReports:
 
     def reports(self) -> DataFrame:
         """The loaded reports, each with the unique ``row_id`` that was stored with it."""
-        return self._batches.read(f"row_id bigint, file_id bigint, {REPORT_SCHEMA}", "outcome=loaded")
+        schema = f"row_id bigint, file_id bigint, {REPORT_SCHEMA}"
+        return self._batches.read(schema, "outcome=loaded")
 
     def quarantine(self) -> DataFrame:
         """The rejected lines, unchanged, each with its reason."""

@@ -26,7 +26,7 @@ from paylens.operators.categories import RuleSet, class_counts
 from paylens.operators.cleaning import FillValues, clean, fill_gaps, labelled, missing_by_stage
 from paylens.operators.features import report_features
 from paylens.operators.metrics import best_of
-from paylens.operators.sampling import Split, held_out_rows
+from paylens.operators.sampling import Split, held_out_rows, sample_exact, train_rows
 from paylens.sources import model_store
 from paylens.sources.tables import SnapshotTable, TextLog
 
@@ -90,12 +90,15 @@ def train_and_export(
     rules: RuleSet,
     learners: Mapping[str, Learner] = STANDARD_LEARNERS,
     spaces: Mapping[str, SearchSpace] = STANDARD_SPACES,
+    tuning_rows: int | None = None,
 ) -> DataFrame:
     """Compare the learners, tune in each space, and export the tuned model with the best test R².
 
     Returns the test errors of all models. They are stored under ``training`` in the model folder,
     with reports on the data, each search's candidates and each tuned model's training loss. A job
     that is started again on the same data takes up the searches where they stopped.
+
+    Tuning uses all training rows, unless ``tuning_rows`` asks for a random sample of that size.
     """
     out_dir = f"{model_dir}/training"
     reports = ingest_csv(spark, csv_dir, out_dir).reports()
@@ -114,7 +117,10 @@ def train_and_export(
         write_loss_log(tuning.best.model, folds.inputs, f"{out_dir}/{name}/loss")
         return tuning.best
 
-    with folds_of(data.rows) as folds:
+    to_tune_on = train_rows(data.rows)
+    if tuning_rows is not None:
+        to_tune_on = sample_exact(to_tune_on, "row_id", tuning_rows)
+    with folds_of(to_tune_on) as folds:
         searches = [partial(tune_and_report, folds, name) for name in spaces]
         comparison = partial(compare, data.rows, learners)
         *winners, compared, _ = concurrently(spark, [*searches, comparison, report_on_data])

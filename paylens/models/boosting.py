@@ -3,14 +3,14 @@
 MLlib's boosting scans the training rows once per level of every tree, which for a search over
 long fits comes to more than a hundred thousand scans. Here the trees are grown in blocks:
 
-1. The rows are grouped once into *patterns*: distinct inputs with a row count and a label sum.
+1. The rows are grouped once into patterns: distinct inputs with a row count and a label sum.
 2. For each block, Spark sums the residuals of all patterns into a *cube* over some of the input
    columns. A cube has at most ``MAX_CUBE_CELLS`` cells, however many rows there are.
 3. The block's trees take their splits and leaves from that cube, and are exact for all rows.
 
 The leading columns, experience and job title, are in every cube. The others take turns, so this
 is boosting with the columns subsampled per block. Rows are never sampled. Fits that are asked for
-together share every scan.
+together share every scan, and executors keep no state, so losing one only repeats its tasks.
 """
 
 import math
@@ -22,28 +22,20 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylens.domain import SEED
-from paylens.execution import collect_bounded, concurrently, scratch_table
-from paylens.functions.moments import total_weight, weighted_sum
-from paylens.functions.numbers import (
-    MAX_MAGNITUDE_BUCKETS,
-    edges_reached,
-    is_finite,
-    magnitude_bucket,
-)
-from paylens.functions.sql import identifier
+from paylens.execution import scratch_table
 from paylens.models import scoring
-from paylens.models.cubes import Axis, Cube
-from paylens.models.trees import Ensemble, Question
+from paylens.models.cubes import Cube, TreeSettings
+from paylens.models.patterns import PatternSpace
+from paylens.models.trees import Ensemble
 from paylens.operators.encoding import Encoding
-from paylens.operators.features import REPORT_FEATURES, FeatureSpec, indicator
+from paylens.operators.features import REPORT_FEATURES, FeatureSpec
 
 MAX_CUBE_CELLS = 65_536
 MAX_LEADING_CELLS = 512
-NUMBER_BINS = 32
 SWEEPS = 2
 
 
@@ -62,9 +54,10 @@ class BoostedModel:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """The settings of a fit. A leaf is its residual sum over its rows plus ``leaf_penalty``.
+    """The settings of a fit of ``rounds`` trees.
 
-    A ``symmetric`` tree asks the same question in all nodes of a level.
+    A leaf is its sum of residuals divided by its number of rows plus ``leaf_penalty``. A
+    ``symmetric`` tree asks the same question in all nodes of a level.
     """
 
     rounds: int = 100
@@ -84,16 +77,6 @@ class BoostedTrees:
         return fit_together(train, [self], spec)[0]
 
 
-class _Growth(NamedTuple):
-    """What a task needs to know to grow one fit's share of a block."""
-
-    trees: int
-    learning_rate: float
-    max_depth: int
-    leaf_penalty: float
-    symmetric: bool
-
-
 def fit_together(
     train: DataFrame,
     fits: Sequence[BoostedTrees],
@@ -101,191 +84,138 @@ def fit_together(
     seed: int = SEED,
 ) -> list[BoostedModel]:
     """Fit several settings on the same rows. Each model is the one that it would be alone."""
-    spark = train.sparkSession
-    encoding, thresholds = concurrently(
-        spark,
-        [
-            lambda: Encoding.fit(train, spec),
-            lambda: [_thresholds(train, name, spec.weight) for name in spec.numbers],
-        ],
-    )
-    if not encoding.row_count:
-        raise ValueError("There are no rows to train on.")
-    axes, levels = _axes(encoding, thresholds)
-    shape = [axis.size for axis in axes]
-    views = plan_cubes(shape, seed)
-    first_question = np.cumsum([0, *(len(axis.questions) for axis in axes)])
-
-    splits, leaves, effects = [[] for _ in fits], [[] for _ in fits], []
-    with scratch_table(_patterns(train, spec, levels, shape)) as patterns:
-        intercept = patterns.selectExpr("sum(label_sum) / sum(row_count)").first()[0]
-        for block_no, view in enumerate(views):
-            shares = [
-                _Growth(
-                    len(range(block_no, fit.rounds, len(views))),
-                    *(fit.learning_rate, fit.max_depth, fit.leaf_penalty, fit.symmetric),
-                )
-                for fit in fits
-            ]
-            cubes = _residual_cubes(patterns, shape, view, len(fits), intercept, effects)
-            grown = _grow_block(cubes, [axes[no] for no in view], shares)
-            asked = np.concatenate([np.arange(*first_question[no : no + 2]) for no in view])
-            for fit_no in range(len(fits)):
-                splits[fit_no].append(asked[grown["splits"][fit_no]])
-                leaves[fit_no].append(grown["leaves"][fit_no])
-            effects.append(spark.sparkContext.broadcast((view, np.array(grown["effect"]))))
-    for effect in effects:
-        effect.destroy()
-
-    questions = [question for axis in axes for question in axis.questions]
-    return [
-        BoostedModel(
-            encoding,
-            Ensemble(intercept, questions, *(np.hstack(of).reshape(fit.rounds, -1) for of in parts)),
-            spec,
-        )
-        for fit, *parts in zip(fits, splits, leaves)
-    ]
-
-
-def _thresholds(train: DataFrame, column: str, weight: str | None) -> list[float]:
-    """Cut a number column into bins of observed values, narrower ones towards its tails."""
-    counts = train.where(is_finite(column)).groupBy(magnitude_bucket(column).alias("bucket"))
-    summary = counts.agg(F.max(column).alias("high"), total_weight(weight).alias("weight"))
-    buckets = sorted(collect_bounded(summary, MAX_MAGNITUDE_BUCKETS, "buckets"))
-    if not buckets:
-        return [0.0]
-    through = np.cumsum([bucket.weight for bucket in buckets])
-    shares = (1 - np.cos(np.pi * np.arange(1, NUMBER_BINS) / NUMBER_BINS)) / 2
-    return sorted({float(buckets[at].high) for at in np.searchsorted(through, shares * through[-1])})
-
-
-def _axes(encoding: Encoding, thresholds: Sequence[list[float]]) -> tuple[list[Axis], list[Column]]:
-    """Each input column as an axis, and the expression for a row's level on it."""
-    axes, levels = [], []
-    for name, cuts in zip(encoding.scales, thresholds):
-        questions = [Question(name, cut) for cut in cuts]
-        axes.append(Axis(questions, np.tri(len(cuts) + 1, len(cuts), -1)))
-        levels.append(edges_reached(name, [math.nextafter(cut, math.inf) for cut in cuts]))
-    for name, seen in encoding.classes.items():
-        questions = [Question(indicator(name, value), 0.5) for value in seen]
-        axes.append(Axis(questions, np.eye(len(seen) + 1, len(seen), -1)))
-        levels.append(F.nvl(F.array_position(F.lit(seen), F.col(name)), F.lit(0)))
-    for name, flag in encoding.flags.items():
-        axes.append(Axis([Question(name, 0.5)], np.eye(2, 1, -1)))
-        levels.append(F.expr(f"if({identifier(flag)} = 1, 1, 0)"))
-    return axes, levels
-
-
-def _patterns(
-    train: DataFrame, spec: FeatureSpec, levels: Sequence[Column], shape: Sequence[int]
-) -> DataFrame:
-    """Group the rows by their levels on all axes, which are the digits of one number."""
-    if math.prod(shape) >= 2**63:
-        raise ValueError("The input columns have too many combinations of values.")
-    digits = " + ".join(f"level_{no} * {math.prod(shape[no + 1 :])}L" for no in range(len(shape)))
-    return (
-        train.withColumns({f"level_{no}": level for no, level in enumerate(levels)})
-        .groupBy(F.expr(f"{digits} AS pattern"))
-        .agg(
-            total_weight(spec.weight).alias("row_count"),
-            weighted_sum(spec.label, spec.weight).alias("label_sum"),
-        )
-    )
+    space = PatternSpace.fit(train, spec)
+    cubes = plan_cubes(space.shape, seed)
+    with scratch_table(space.patterns(train, spec)) as patterns:
+        booster = _Booster(patterns, space, fits)
+        for block_no, axis_nos in enumerate(cubes):
+            # Each fit's trees are dealt out evenly over the blocks.
+            booster.add_block(axis_nos, [len(range(block_no, f.rounds, len(cubes))) for f in fits])
+    return [BoostedModel(space.encoding, ensemble, spec) for ensemble in booster.finish()]
 
 
 def plan_cubes(shape: Sequence[int], seed: int = SEED) -> list[list[int]]:
     """The axes of each block's cube. Every sweep deals all axes out anew, as evenly as it can."""
 
-    def cells(view: Sequence[int]) -> int:
-        return math.prod(shape[no] for no in view)
+    def cells(axis_nos: Sequence[int]) -> int:
+        return math.prod(shape[no] for no in axis_nos)
 
     room = min(MAX_LEADING_CELLS, MAX_CUBE_CELLS // max(shape))
     leading = max(count for count in range(len(shape) + 1) if cells(range(count)) <= room)
     others = range(leading, len(shape))
     shuffler, planned = random.Random(seed), []
     for _ in range(SWEEPS):
-        order = sorted(shuffler.sample(others, len(others)), key=lambda no: -shape[no])
+        largest_first = sorted(shuffler.sample(others, len(others)), key=lambda no: -shape[no])
         for count in range(1, len(shape) + 1):
-            views = [list(range(leading)) for _ in range(count)]
-            for no in order:
-                min(views, key=cells).append(no)
-            if max(map(cells, views)) <= MAX_CUBE_CELLS:
+            cubes = [list(range(leading)) for _ in range(count)]
+            for no in largest_first:
+                min(cubes, key=cells).append(no)
+            if max(map(cells, cubes)) <= MAX_CUBE_CELLS:
                 break
-        planned += views
+        planned += cubes
     return planned
 
 
-def _residual_cubes(
-    patterns: DataFrame,
-    shape: Sequence[int],
-    view: Sequence[int],
-    fit_count: int,
-    intercept: float,
-    effects: Sequence[Broadcast],
-) -> DataFrame:
-    """Each fit's cube as ``(fit_no, cell, row_count, residual)``.
-
-    An earlier block's ``effect`` is what its trees add to each cell of its cube, so a residual
-    costs one lookup per block and not one per tree. Tasks sum their patterns before the shuffle.
-    """
-    size = math.prod(shape[no] for no in view)
-    residuals = [f"residual_{no}" for no in range(fit_count)]
-
-    def cells_in(axes: Sequence[int], levels: Sequence[np.ndarray]) -> np.ndarray:
-        return np.ravel_multi_index([levels[no] for no in axes], [shape[no] for no in axes])
-
-    def sum_residuals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((1 + fit_count, size))
-        for batch in batches:
-            pattern, row_count, label_sum = (column.to_numpy() for column in batch.columns)
-            levels = np.unravel_index(pattern, shape)
-            predicted = np.full((fit_count, len(pattern)), intercept)
-            for axes, effect in (broadcast.value for broadcast in effects):
-                predicted += effect.take(cells_in(axes, levels), axis=1)
-            cells = cells_in(view, levels)
-            for total, amounts in zip(sums, [row_count, *(label_sum - row_count * predicted)]):
-                total += np.bincount(cells, amounts, size)
-        occupied = np.flatnonzero(sums[0])
-        yield pa.record_batch([occupied, *sums[:, occupied]], ["cell", "row_count", *residuals])
-
-    schema = ", ".join(["cell bigint", *(f"{name} double" for name in ["row_count", *residuals])])
-    return (
-        patterns.mapInArrow(sum_residuals, schema)
-        .groupBy("cell")
-        .agg(*[F.expr(f"sum({name}) AS {name}") for name in ["row_count", *residuals]])
-        .selectExpr(
-            "cell", "row_count", f"posexplode(array({', '.join(residuals)})) AS (fit_no, residual)"
+class _Block(NamedTuple):
+    """One fit's trees of one block, laid end to end, and what they add to each cell of the cube."""
+
+    splits: np.ndarray
+    leaves: np.ndarray
+    effect: np.ndarray
+
+
+class _Booster:
+    """Several fits in progress on one table of patterns."""
+
+    def __init__(self, patterns: DataFrame, space: PatternSpace, fits: Sequence[BoostedTrees]):
+        self.patterns, self.space, self.fits = patterns, space, fits
+        self.intercept = patterns.selectExpr("sum(label_sum) / sum(row_count)").first()[0]
+        self.questions = [question for axis in space.axes for question in axis.questions]
+        self._blocks: list[list[_Block]] = []
+        # Per block, its cube's axes and every fit's effect: at most MAX_CUBE_CELLS numbers a fit.
+        self._effects: list[Broadcast] = []
+
+    def add_block(self, axis_nos: Sequence[int], trees: Sequence[int]) -> None:
+        """Give each fit its number of ``trees`` over some of the axes."""
+        grown = self._grow(axis_nos, trees)
+        asked = [question for no in axis_nos for question in self.space.axes[no].questions]
+        question_nos = np.array([self.questions.index(question) for question in asked])
+        self._blocks.append([block._replace(splits=question_nos[block.splits]) for block in grown])
+        effects = np.array([block.effect for block in grown])
+        self._effects.append(self.patterns.sparkSession.sparkContext.broadcast((axis_nos, effects)))
+
+    def finish(self) -> list[Ensemble]:
+        """Each fit's ensemble."""
+        for broadcast in self._effects:
+            broadcast.destroy()
+        return [
+            Ensemble(
+                self.intercept,
+                self.questions,
+                np.concatenate([block.splits for block in blocks]).reshape(fit.rounds, -1),
+                np.concatenate([block.leaves for block in blocks]).reshape(fit.rounds, -1),
+            )
+            for fit, *blocks in zip(self.fits, *self._blocks)
+        ]
+
+    def _residual_cubes(self, axis_nos: Sequence[int]) -> DataFrame:
+        """Each fit's cube as ``(cell, row_count, fit_no, residual)``.
+
+        A residual costs one lookup per earlier block, not one per tree. Each task sums its own
+        patterns, so it sends no more than one cube into the shuffle.
+        """
+        shape, intercept, effects = self.space.shape, self.intercept, self._effects
+        size = math.prod(shape[no] for no in axis_nos)
+        residuals = [f"residual_{no}" for no in range(len(self.fits))]
+        amounts = ["row_count", *residuals]
+
+        def cells_of(levels: Sequence[np.ndarray], nos: Sequence[int]) -> np.ndarray:
+            return np.ravel_multi_index([levels[no] for no in nos], [shape[no] for no in nos])
+
+        def sum_residuals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros((len(amounts), size))
+            for batch in batches:
+                pattern, row_count, label_sum = (column.to_numpy() for column in batch.columns)
+                levels = np.unravel_index(pattern, shape)
+                predicted = np.full((len(residuals), len(pattern)), intercept)
+                for earlier_axes, effect in (broadcast.value for broadcast in effects):
+                    predicted += effect.take(cells_of(levels, earlier_axes), axis=1)
+                cells = cells_of(levels, axis_nos)
+                for total, amount in zip(sums, [row_count, *(label_sum - row_count * predicted)]):
+                    total += np.bincount(cells, amount, size)
+            occupied = np.flatnonzero(sums[0])
+            yield pa.record_batch([occupied, *sums[:, occupied]], ["cell", *amounts])
+
+        schema = ", ".join(["cell bigint", *(f"{name} double" for name in amounts)])
+        each_fit = F.posexplode(F.array(residuals)).alias("fit_no", "residual")
+        return (
+            self.patterns.mapInArrow(sum_residuals, schema)
+            .groupBy("cell")
+            .agg(*[F.expr(f"sum({name}) AS {name}") for name in amounts])
+            .select("cell", "row_count", each_fit)
         )
-    )
-
-
-def _grow_block(
-    cubes: DataFrame, axes: Sequence[Axis], shares: Sequence[_Growth]
-) -> dict[str, list[np.ndarray]]:
-    """Grow each fit's trees in a task of its own; returns splits, leaves and effect by fit."""
-
-    def grow(table: pa.Table) -> pa.Table:
-        table = table.sort_by("cell")
-        fit_no = table["fit_no"][0].as_py()
-        trees, learning_rate, *tree_shape = shares[fit_no]
-        cells, residuals = table["cell"].to_numpy(), table["residual"].to_numpy()
-        cube = Cube(axes, cells, table["row_count"].to_numpy())
-        splits, leaves, added = [np.zeros(0, np.int64)], [np.zeros(0)], np.zeros(len(cells))
-        for _ in range(trees):
-            asked, means, leaf = cube.grow_tree(residuals - cube.row_counts * added, *tree_shape)
-            splits.append(asked)
-            leaves.append(learning_rate * means)
-            added += leaves[-1][leaf]
-        grown = {
-            "fit_no": pa.array([fit_no], pa.int32()),
-            "splits": [np.hstack(splits)],
-            "leaves": [np.hstack(leaves)],
-            "effect": [np.bincount(cells, added, cube.size)],
-        }
-        return pa.table(grown)
-
-    schema = "fit_no int, splits array<bigint>, leaves array<double>, effect array<double>"
-    by_fit = cubes.repartitionById(len(shares), "fit_no").groupBy("fit_no")
-    grown = by_fit.applyInArrow(grow, schema).toArrow().sort_by("fit_no").drop_columns("fit_no")
-    return {name: [row.values.to_numpy() for row in grown[name]] for name in grown.column_names}
+
+    def _grow(self, axis_nos: Sequence[int], trees: Sequence[int]) -> list[_Block]:
+        """Grow the fits side by side, each from its own cube of bounded size."""
+        axes = [self.space.axes[no] for no in axis_nos]
+        size = math.prod(axis.size for axis in axes)
+        settings = [
+            TreeSettings(fit.learning_rate, fit.max_depth, fit.leaf_penalty, fit.symmetric)
+            for fit in self.fits
+        ]
+
+        def grow(table: pa.Table) -> pa.Table:
+            cells, row_counts, fit_nos, residuals = (c.to_numpy() for c in table.columns)
+            no = fit_nos[0]
+            cube = Cube(axes, cells, row_counts)
+            splits, leaves, added = cube.boost(residuals, trees[no], settings[no])
+            block = splits.ravel(), leaves.ravel(), np.bincount(cells, added, size)
+            return pa.table([[no], *([part] for part in block)], ["fit_no", *_Block._fields])
+
+        schema = "fit_no int, splits array<bigint>, leaves array<double>, effect array<double>"
+        cubes = self._residual_cubes(axis_nos).repartitionById(len(trees), "fit_no")
+        grown = cubes.groupBy("fit_no").applyInArrow(grow, schema).toArrow().sort_by("fit_no")
+        return [
+            _Block(*(grown[name][no].values.to_numpy() for name in _Block._fields))
+            for no in range(len(trees))
+        ]

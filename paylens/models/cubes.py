@@ -4,9 +4,9 @@ For squared error these sums are sufficient: trees over the cube's columns come
 they had been grown on all the rows behind it.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -18,9 +18,18 @@ _MAX_HISTOGRAM_LEVELS = 128
 _TIE = 1 - 1e-9
 
 
+class TreeSettings(NamedTuple):
+    """How each tree of a fit is grown."""
+
+    learning_rate: float
+    depth: int
+    leaf_penalty: float
+    symmetric: bool
+
+
 @dataclass(frozen=True, eq=False)
 class Axis:
-    """An input column reduced to a few levels, with each level's answer to each question."""
+    """An input column reduced to a few levels, with each level's 0/1 answer to each question."""
 
     questions: Sequence[Question]
     answers: np.ndarray
@@ -30,7 +39,7 @@ class Axis:
         """The number of levels."""
         return len(self.answers)
 
-    def crossed(self, other: "Axis") -> "Axis":
+    def joined(self, other: "Axis") -> "Axis":
         """One axis whose levels are the pairs of levels of two."""
         answers = [self.answers.repeat(other.size, axis=0), np.tile(other.answers, (self.size, 1))]
         return Axis([*self.questions, *other.questions], np.hstack(answers))
@@ -44,51 +53,70 @@ class Cube:
         self.axes = [axes[0]]
         for axis in axes[1:]:
             if self.axes[-1].size * axis.size <= _MAX_HISTOGRAM_LEVELS:
-                axis = self.axes.pop().crossed(axis)
-            self.axes.append(axis)
-        self.size = math.prod(axis.size for axis in axes)
+                self.axes[-1] = self.axes[-1].joined(axis)
+            else:
+                self.axes.append(axis)
         self.levels = np.array(np.unravel_index(cells, [axis.size for axis in self.axes]))
         self.answers = np.vstack(
             [(axis.answers.T > 0).take(at, axis=1) for axis, at in zip(self.axes, self.levels)]
         )
-        self.row_counts = row_counts.astype(float)
-        self._root_counts = self._sum_by_answer(self.levels, 1, self.row_counts)
+        self.row_counts = row_counts
+        self._root_counts = self._sum_by_answer(self.levels, 1, row_counts)
 
-    def grow_tree(
-        self, residuals: np.ndarray, depth: int, leaf_penalty: float, symmetric: bool
+    def boost(
+        self, residuals: np.ndarray, trees: int, settings: TreeSettings
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Grow trees in turn; returns their splits, their leaves and what they add to each cell."""
+        splits, leaves, added = [], [], np.zeros(len(residuals))
+        for _ in range(trees):
+            asked, means, leaf = self._grow_tree(residuals - self.row_counts * added, settings)
+            splits.append(asked)
+            leaves.append(settings.learning_rate * means)
+            added += leaves[-1][leaf]
+        return np.array(splits, np.int64), np.array(leaves), added
+
+    def _grow_tree(
+        self, residuals: np.ndarray, settings: TreeSettings
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Fit one tree level by level; returns its splits, its leaves and each cell's leaf."""
-        cells = np.arange(len(residuals))
-        node, splits = np.zeros_like(cells), []
-        totals = np.array([self._root_counts, self._sum_by_answer(self.levels, 1, residuals)])
-        for level in range(depth):
-            counts, sums = totals
-            means = sums * (counts > 0) / np.maximum(counts + leaf_penalty, 1)
-            scores = (sums * means).sum(axis=(0, 1) if symmetric else 0).reshape(-1, sums.shape[-1])
+        node, splits = np.zeros(len(residuals), np.intp), []
+        counts, sums = self._root_counts, self._sum_by_answer(self.levels, 1, residuals)
+        for level in range(settings.depth):
+            nodes = 2**level
+            means = sums * (counts > 0) / np.maximum(counts + settings.leaf_penalty, 1)
+            scores = (sums * means).sum(axis=0)
+            if settings.symmetric:
+                scores = scores.sum(axis=0, keepdims=True)
             best = (scores >= _TIE * scores.max(axis=1, keepdims=True)).argmax(axis=1)
             splits.append(best)
 
-            asked = None if symmetric else (best * len(cells))[node] + cells
-            yes = np.flatnonzero(self.answers[best[0]] if symmetric else self.answers.take(asked))
-            if level + 1 < depth:
-                # Only the cells that answered yes are summed again; the rest is the difference.
-                of_yes = self._totals(yes, node[yes], 2**level, residuals)
-                totals = np.concatenate([totals - of_yes, of_yes], axis=2)
-            node[yes] += 2**level
-        return np.concatenate(splits), means[:, np.arange(2**level), best].ravel(), node
-
-    def _totals(
-        self, cells: np.ndarray, node: np.ndarray, nodes: int, residuals: np.ndarray
+            yes = self._cells_answering_yes(best, node)
+            if level + 1 < settings.depth:
+                parent = node[yes]
+                slots = [parent * axis.size + at[yes] for axis, at in zip(self.axes, self.levels)]
+                counts = _children(counts, self._sum_by_answer(slots, nodes, self.row_counts[yes]))
+                sums = _children(sums, self._sum_by_answer(slots, nodes, residuals[yes]))
+            node[yes] += nodes
+        return np.concatenate(splits), means[:, np.arange(nodes), best].ravel(), node
+
+    def _cells_answering_yes(self, questions: np.ndarray, node: np.ndarray) -> np.ndarray:
+        if len(questions) == 1:
+            return np.flatnonzero(self.answers[questions[0]])
+        starts = questions * len(node)
+        return np.flatnonzero(self.answers.ravel()[starts[node] + np.arange(len(node))])
+
+    def _sum_by_answer(
+        self, slots: Sequence[np.ndarray], nodes: int, amounts: np.ndarray
     ) -> np.ndarray:
-        slots = [node * axis.size + at[cells] for axis, at in zip(self.axes, self.levels)]
-        amounts = self.row_counts[cells], residuals[cells]
-        return np.array([self._sum_by_answer(slots, nodes, amount) for amount in amounts])
-
-    def _sum_by_answer(self, slots: Sequence[np.ndarray], nodes: int, amount: np.ndarray):
-        """Sum an amount by answer, node and question; a slot is a node and a level of an axis."""
+        """Sum amounts by answer, node and question. A slot is a node and a level of one axis."""
         histograms = [
-            np.bincount(slot, amount, nodes * axis.size).reshape(nodes, axis.size)
+            np.bincount(slot, amounts, nodes * axis.size).reshape(nodes, axis.size)
             for axis, slot in zip(self.axes, slots)
         ]
         yes = np.hstack([sums @ axis.answers for axis, sums in zip(self.axes, histograms)])
-        return histograms[0].sum(axis=1, keepdims=True) - yes, yes
+        return np.array([histograms[0].sum(axis=1, keepdims=True) - yes, yes])
+
+
+def _children(of_parents: np.ndarray, of_yes_children: np.ndarray) -> np.ndarray:
+    """The sums of the next level's nodes. Those that answered no need no pass over their cells."""
+    return np.concatenate([of_parents - of_yes_children, of_yes_children], axis=1)

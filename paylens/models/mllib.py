@@ -1,12 +1,14 @@
 """The elastic net and the random forest: MLlib's learners behind a fitted encoding."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paylens.domain import SEED
 from paylens.functions.moments import weighted_variance
@@ -14,9 +16,12 @@ from paylens.operators.condensing import condensed
 from paylens.operators.encoding import Encoding
 from paylens.operators.features import REPORT_FEATURES, FeatureSpec
 
-_FOREST_BINS = 32
-_FOREST_ROWS_PER_TASK = 250_000
-_MIN_FOREST_TASKS = 4
+_BUNDLES_PER_INPUT = 8
+
+# Each task of a forest sends statistics for every node into a shuffle, so tasks should be few.
+_MIN_ROWS_PER_TASK = 20_000
+_MAX_ROWS_PER_TASK = 500_000
+_MIN_TASKS_OF_LARGE_FIT = 8
 
 
 def _encoded(df: DataFrame, encoding: Encoding) -> DataFrame:
@@ -83,18 +88,30 @@ class RandomForest:
     seed: int = SEED
 
     def fit(self, train: DataFrame, spec: FeatureSpec = REPORT_FEATURES) -> EncodedModel:
-        """Fit the encoding and the forest on all of the given rows."""
-        encoding = Encoding.fit(train, spec)
-        # MLlib resamples by a row's position, so rows get positions that their values decide.
-        tasks = max(_MIN_FOREST_TASKS, math.ceil(encoding.row_count / _FOREST_ROWS_PER_TASK))
-        placed = train.repartition(tasks, *train.columns).sortWithinPartitions(*train.columns)
-        learner = RandomForestRegressor(
-            labelCol=spec.label,
-            numTrees=self.trees,
-            maxDepth=self.max_depth,
-            featureSubsetStrategy="all",
-            maxBins=_FOREST_BINS,
-            cacheNodeIds=True,
-            seed=self.seed,
-        )
-        return EncodedModel(encoding, PipelineModel([learner.fit(_encoded(placed, encoding))]))
+        """Fit the encoding and the forest on all of the given rows.
+
+        Rows with equal inputs are merged into a few random bundles, and a bundle's rows share
+        their bootstrap draws. So MLlib's many passes grow with the inputs, not with the rows.
+        """
+        bundle = F.pmod(F.xxhash64(*train.columns), F.lit(_BUNDLES_PER_INPUT))
+        with condensed(train.withColumn("bundle", bundle), spec, ["bundle"]) as (inputs, weighted):
+            encoding = Encoding.fit(inputs, weighted).rounded()
+            learner = RandomForestRegressor(
+                labelCol=spec.label,
+                weightCol=weighted.weight,
+                numTrees=self.trees,
+                maxDepth=self.max_depth,
+                featureSubsetStrategy="all",
+                cacheNodeIds=True,
+                seed=self.seed,
+            )
+            placed = _in_fixed_order(inputs, [*spec.columns, "bundle"])
+            return EncodedModel(encoding, PipelineModel([learner.fit(_encoded(placed, encoding))]))
+
+
+def _in_fixed_order(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Place rows by their key alone, since MLlib resamples them by their position."""
+    row_count = df.count()
+    few_tasks = min(math.ceil(row_count / _MIN_ROWS_PER_TASK), _MIN_TASKS_OF_LARGE_FIT)
+    tasks = max(few_tasks, math.ceil(row_count / _MAX_ROWS_PER_TASK))
+    return df.repartition(tasks or 1, *key).sortWithinPartitions(*key)

@@ -1,0 +1,113 @@
+"""Reducing training rows to *patterns*: the inputs that a tree can tell apart.
+
+Each input column becomes an axis with a few levels: bins for a number, one level per class, and
+two for a flag. A pattern is a level on every axis. The number of patterns is bounded by the axes,
+not by the rows.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from paylens.execution import collect_bounded, concurrently
+from paylens.functions.moments import total_weight, weighted_sum
+from paylens.functions.numbers import (
+    MAX_MAGNITUDE_BUCKETS,
+    edges_reached,
+    is_finite,
+    magnitude_bucket,
+)
+from paylens.functions.sql import identifier, text_list_literal
+from paylens.models.cubes import Axis
+from paylens.models.trees import Question
+from paylens.operators.encoding import Encoding
+from paylens.operators.features import FeatureSpec, indicator
+
+NUMBER_BINS = 32
+
+
+@dataclass(frozen=True)
+class PatternSpace:
+    """The axes that were fitted on some training rows, and each row's level on them."""
+
+    encoding: Encoding
+    axes: Sequence[Axis]
+    levels: Sequence[Column]
+
+    @classmethod
+    def fit(cls, train: DataFrame, spec: FeatureSpec) -> Self:
+        """Fit the encoding and the bins on the given rows."""
+        encoding, thresholds = concurrently(
+            train.sparkSession,
+            [
+                lambda: Encoding.fit(train, spec),
+                lambda: {name: _thresholds(train, name, spec.weight) for name in spec.numbers},
+            ],
+        )
+        if not encoding.row_count:
+            raise ValueError("There are no rows to train on.")
+        axes, levels = zip(
+            *[_number_axis(name, cuts) for name, cuts in thresholds.items()],
+            *[_class_axis(name, seen) for name, seen in encoding.classes.items()],
+            *[_flag_axis(name, flag) for name, flag in encoding.flags.items()],
+        )
+        if math.prod(axis.size for axis in axes) >= 2**63:
+            raise ValueError("The input columns have too many combinations of values.")
+        return cls(encoding, axes, levels)
+
+    @property
+    def shape(self) -> list[int]:
+        """The number of levels on each axis."""
+        return [axis.size for axis in self.axes]
+
+    def patterns(self, train: DataFrame, spec: FeatureSpec) -> DataFrame:
+        """Group rows into ``(pattern, row_count, label_sum)``. The levels are the digits."""
+        shape = self.shape
+        places = [math.prod(shape[no + 1 :]) for no in range(len(shape))]
+        pattern = " + ".join(f"level_{no} * {place}L" for no, place in enumerate(places))
+        return (
+            train.withColumns({f"level_{no}": level for no, level in enumerate(self.levels)})
+            .groupBy(F.expr(pattern).alias("pattern"))
+            .agg(
+                total_weight(spec.weight).alias("row_count"),
+                weighted_sum(spec.label, spec.weight).alias("label_sum"),
+            )
+        )
+
+
+def _thresholds(train: DataFrame, column: str, weight: str | None) -> list[float]:
+    """Cut a number column at observed values, into bins that hold fewer rows towards its tails."""
+    summary = (
+        train.where(is_finite(column))
+        .groupBy(magnitude_bucket(column).alias("bucket"))
+        .agg(F.max(column).cast("double").alias("high"), total_weight(weight).alias("weight"))
+    )
+    buckets = sorted(collect_bounded(summary, MAX_MAGNITUDE_BUCKETS, "buckets"))
+    if not buckets:
+        return [0.0]
+    through = np.cumsum([bucket.weight for bucket in buckets])
+    shares = (1 - np.cos(np.pi * np.arange(1, NUMBER_BINS) / NUMBER_BINS)) / 2
+    return sorted({buckets[at].high for at in np.searchsorted(through, shares * through[-1])})
+
+
+def _number_axis(name: str, cuts: Sequence[float]) -> tuple[Axis, Column]:
+    """A number's level is how many thresholds it exceeds."""
+    axis = Axis([Question(name, cut) for cut in cuts], np.tri(len(cuts) + 1, len(cuts), k=-1))
+    return axis, edges_reached(name, [math.nextafter(cut, math.inf) for cut in cuts])
+
+
+def _class_axis(name: str, seen: Sequence[str]) -> tuple[Axis, Column]:
+    """Classes are the levels from 1 on, and level 0 is for a row without a class."""
+    questions = [Question(indicator(name, value), 0.5) for value in seen]
+    level = F.expr(f"coalesce(array_position({text_list_literal(seen)}, {identifier(name)}), 0)")
+    return Axis(questions, np.eye(len(seen) + 1, len(seen), k=-1)), level
+
+
+def _flag_axis(name: str, flag: str) -> tuple[Axis, Column]:
+    axis = Axis([Question(name, 0.5)], np.array([[0.0], [1.0]]))
+    return axis, F.expr(f"if({identifier(flag)} = 1, 1, 0)")

@@ -141,8 +141,9 @@ def greedy_steps(
                 if not len(going):
                     break
                 keys, best = keys.take(going), gains.argmax(axis=0)[going].astype(np.int32)
-                step = [np.full_like(best, step_no), best, gains[best, going], scores[best + 1, going]]
-                yield pa.record_batch([keys, *step], names)
+                gain, reached = gains[best, going], scores[1 + best, going]
+                step_nos = np.full_like(best, step_no)
+                yield pa.record_batch([keys, step_nos, best, gain, reached], names)
                 features = {name: values[going] for name, values in features.items()}
                 for no, name in enumerate(choices):
                     features[name] = features.get(name, False) | (best == no)

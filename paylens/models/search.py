@@ -150,7 +150,8 @@ class Search:
         models = fit_together(inputs.where(~held_out), fits, spec)
         predictions = scoring.predictions([model.ensemble for model in models], spec)
         each_fit = F.posexplode(predictions).alias("fit_no", "prediction")
-        metrics = condensed_r2(spread(inputs.where(held_out)).select("*", each_fit), spec, ["fit_no"])
+        predicted = spread(inputs.where(held_out)).select("*", each_fit)
+        metrics = condensed_r2(predicted, spec, by=["fit_no"])
         shared = {"search_id": self.search_id, "fold_no": fold_no, "run_no": run_no}
         scores = [
             shared
@@ -175,10 +176,10 @@ class Tuning:
         """One row per candidate with its settings and scores."""
         rows = [
             asdict(candidate)
-            | {"candidate_no": no, "fold_r2": scores, "mean_r2": _mean(scores)}
-            | {"is_best": no == self.best_no, "test_r2": self.best.r2 if no == self.best_no else None}
+            | {"candidate_no": no, "fold_r2": scores, "mean_r2": _mean(scores), "is_best": False}
             for no, (candidate, scores) in enumerate(zip(self.candidates, self.fold_scores))
         ]
+        rows[self.best_no] |= {"is_best": True, "test_r2": self.best.r2}
         return local_table(spark, rows, CANDIDATES_SCHEMA)
 
 

@@ -78,14 +78,8 @@ class Ensemble:
         scenarios that give a tree the same answers share that pass.
         """
         answers = self._answer(features, row_count)
-        # What each scenario answers for all rows to each question, or -1 where it has no say.
-        forced = np.full((len(scenarios), len(self.questions)), -1, np.int16)
-        for no, (feature, threshold) in enumerate(self.questions):
-            for of_scenario, scenario in zip(forced, scenarios):
-                if feature in scenario:
-                    of_scenario[no] = _ALL_YES * (scenario[feature] > threshold)
-        changed = [np.where(of[:, None] < 0, answers, of[:, None].astype(np.uint8)) for of in forced]
-
+        forced = self._forced_answers(scenarios)
+        changed = np.where(forced[..., None] < 0, answers, forced[..., None].astype(np.uint8))
         prediction = np.full(row_count, self.intercept)
         shifts = np.zeros((1 + len(scenarios), row_count))
         for splits, leaves in zip(self.splits, self.leaves):
@@ -98,6 +92,15 @@ class Ensemble:
                 shifts[1 + no] += known[key]
         return prediction + shifts
 
+    def _forced_answers(self, scenarios: Sequence[Scenario]) -> np.ndarray:
+        """What each scenario answers to each question for all rows, or -1 where it has no say."""
+        forced = np.full((len(scenarios), len(self.questions)), -1, np.int16)
+        for of_scenario, scenario in zip(forced, scenarios):
+            for no, (feature, threshold) in enumerate(self.questions):
+                if feature in scenario:
+                    of_scenario[no] = _ALL_YES if scenario[feature] > threshold else 0
+        return forced
+
     def _values(self, features: Features, row_count: int) -> Iterator[np.ndarray]:
         answers = self._answer(features, row_count)
         for splits, leaves in zip(self.splits, self.leaves):

@@ -1,11 +1,11 @@
 """Mapping free text to standard classes by ordered substring rules, and auditing the rules."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paylens.domain import CLASS_NEEDLES, DEFAULT_CLASSES
@@ -103,10 +103,12 @@ def classify(df: DataFrame, rules: RuleSet) -> DataFrame:
     return lowered.withColumns({c: F.expr(_class_of(c, rules, c)) for c in columns})
 
 
-def _decided_values(df: DataFrame, rules: RuleSet, spell=F.lower) -> DataFrame:
+def _decided_values(
+    df: DataFrame, rules: RuleSet, spell: Callable[[str], Column] = F.lower
+) -> DataFrame:
     """One row per column and distinct text, with its ``row_count`` and the rule that decides it."""
 
-    def per_column(decide) -> str:
+    def per_column(decide: Callable[[str, RuleSet, str], str]) -> str:
         branches = {
             f"column_name = {text_literal(column)}": decide("spelling", rules, column)
             for column in rules.defaults

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.domain import CLASS_COLUMNS, EXPERIENCE, INR_PER_LPA, SALARY
@@ -16,7 +16,7 @@ HISTOGRAM_BINS = 30
 CLASS_KEY = ("column_name", "class_name")
 
 
-def _in_lpa(*columns: str):
+def _in_lpa(*columns: str) -> list[Column]:
     return [to_lpa(name).alias(f"{name}_lpa") for name in columns]
 
 
@@ -45,7 +45,8 @@ def density_by_class(clean: DataFrame, column: str) -> DataFrame:
 
 def experience_scatter(clean: DataFrame) -> DataFrame:
     """Reports counted in cells one year wide and one LPA high."""
-    return distributions.scatter_cells(clean, {"whole_years": EXPERIENCE, "whole_lpa": "salary_lpa"})
+    axes = {"whole_years": EXPERIENCE, "whole_lpa": "salary_lpa"}
+    return distributions.scatter_cells(clean, axes)
 
 
 def experience_trend(clean: DataFrame) -> DataFrame:

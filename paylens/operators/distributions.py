@@ -105,7 +105,9 @@ def density_curve(
         "point_no",
         position.alias("position"),
         F.expr(f"mass / row_count * {peak} AS density"),
-        *("row_count", "low", "high"),
+        "row_count",
+        "low",
+        "high",
     )
 
 

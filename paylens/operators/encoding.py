@@ -1,7 +1,7 @@
 """Turning model input into numbers: scaled numbers, then one-hot classes, then flags."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -75,6 +75,14 @@ class Encoding:
         }
         return local_table(spark, [row], self.SCHEMA)
 
+    def rounded(self) -> Self:
+        """The encoding without the last digits of its scales, which depend on summation order."""
+        scales = {
+            name: (float(f"{mean:.9g}"), float(f"{deviation:.9g}"))
+            for name, (mean, deviation) in self.scales.items()
+        }
+        return replace(self, scales=scales)
+
     @property
     def feature_names(self) -> list[str]:
         """The name of each slot, in order."""

@@ -38,6 +38,11 @@ class FeatureSpec:
     lists: Mapping[str, str] = field(default_factory=dict)
     weight: str | None = None
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns that features are taken from."""
+        return [*self.numbers, *self.classes, *self.flags.values(), *self.lists.values()]
+
     def condition(self, feature: str) -> str:
         """SQL for when a 0/1 feature is 1. One that the table does not offer never is."""
         prefix, separator, value = feature.partition("=")

@@ -1,7 +1,7 @@
 """Dropping and filling missing values. Fitting fill values is separate from applying them."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 import numpy as np
@@ -18,7 +18,7 @@ MAX_TALLIED_NUMBERS = 50_000
 
 @dataclass(frozen=True)
 class ColumnStatistics:
-    """Medians and modes by column name. A column that has no value at all has no entry."""
+    """Medians and modes by column name. They are None for a column without any value."""
 
     row_count: int
     values: dict[str, Any]
@@ -39,22 +39,20 @@ def fit_statistics(
     columns = [*medians, *modes]
     if not columns:
         return ColumnStatistics(df.count(), {}, {})
-    tallies = _tally(df, medians, modes)
-    found = tallies.orderBy(F.asc_nulls_first("number")).take(len(columns) + max_tallied + 1)
-    whole = len(found) <= len(columns) + max_tallied
-    by_column = {name: [r for r in found if r.column_no == no] for no, name in enumerate(columns)}
-
-    values, mode_rows = {}, {}
-    for name in medians:
-        median = _tallied_median(by_column[name]) if whole else _selected_median(df, name)
-        if median is not None:
-            values[name] = median
-    for name in modes:
-        for tally in by_column[name]:
-            if tally.commonest is not None:
-                values[name], mode_rows[name] = tally.commonest.text, -tally.commonest.rarity
-    row_count = sum(r.weight for r in by_column[columns[-1]]) if whole or modes else df.count()
-    return ColumnStatistics(row_count, values, mode_rows)
+    max_rows = len(columns) + max_tallied
+    found = _tally(df, medians, modes).take(max_rows + 1)
+    if not found:
+        return ColumnStatistics(0, dict.fromkeys(columns), dict.fromkeys(modes, 0))
+    if len(found) > max_rows:
+        of_texts = fit_statistics(df, modes=modes)
+        selected = {name: _selected_median(df, name) for name in medians}
+        return replace(of_texts, values=selected | of_texts.values)
+
+    tallies = {name: [r for r in found if r.column_no == no] for no, name in enumerate(columns)}
+    values = {name: _tallied_median(tallies[name]) for name in medians}
+    values |= {name: tallies[name][0].mode for name in modes}
+    row_count = sum(tally.weight for tally in tallies[columns[0]])
+    return ColumnStatistics(row_count, values, {name: tallies[name][0].mode_rows for name in modes})
 
 
 def _tally(df: DataFrame, numbers: Sequence[str], texts: Sequence[str]) -> DataFrame:
@@ -74,16 +72,18 @@ def _tally(df: DataFrame, numbers: Sequence[str], texts: Sequence[str]) -> DataF
         .count()
         .groupBy("column_no", "number")
         .agg(F.expr("sum(count) AS weight"), F.expr(commonest))
+        .selectExpr("*", "commonest.text AS mode", "coalesce(-commonest.rarity, 0) AS mode_rows")
     )
 
 
 def _tallied_median(tallies: Sequence[Row]) -> float | None:
-    tallies = [tally for tally in tallies if tally.number is not None]
-    if not tallies:
+    counted = sorted((tally.number, tally.weight) for tally in tallies if tally.number is not None)
+    if not counted:
         return None
-    through = np.cumsum([tally.weight for tally in tallies])
+    numbers, weights = zip(*counted)
+    through = np.cumsum(weights)
     lower, upper = np.searchsorted(through, [(through[-1] - 1) // 2, through[-1] // 2], "right")
-    return (tallies[lower].number + tallies[upper].number) / 2
+    return (numbers[lower] + numbers[upper]) / 2
 
 
 def _selected_median(df: DataFrame, column: str) -> float | None:

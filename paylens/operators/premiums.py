@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylens.domain import AI_TITLES, BASE_DEGREE, EXPERIENCE, SALARY, SKILL_FLAGS
-from paylens.execution import join_groups, lookup_table
+from paylens.execution import join_groups, local_table, lookup_table
 from paylens.functions.numbers import to_lpa
 from paylens.functions.sql import identifier, text_literal
 from paylens.operators.quantiles import MEDIAN, exact_quantiles, interpolate, weight_below
@@ -99,6 +99,7 @@ def degree_premium(clean: DataFrame, base_degree: str = BASE_DEGREE) -> DataFram
 
 def skill_premium(features: DataFrame, flags: Mapping[str, str] = SKILL_FLAGS) -> DataFrame:
     """Mean pay with and without each skill, and the gap among peers, weighted by its holders."""
+    listed = local_table(features.sparkSession, [{"skill": name} for name in flags], "skill string")
     per_skill = ", ".join(
         f"struct({text_literal(skill)} AS skill, sum({identifier(flag)}) AS holders,"
         f" sum({identifier(flag)} * {SALARY}) AS holder_pay)"
@@ -115,9 +116,10 @@ def skill_premium(features: DataFrame, flags: Mapping[str, str] = SKILL_FLAGS) -
         .selectExpr("row_count", "pay", "inline(skills)")
         .selectExpr("*", "row_count - holders AS others", "pay - holder_pay AS other_pay")
         .selectExpr("*", "try_divide(holder_pay, holders) - try_divide(other_pay, others) AS gap")
+        .unionByName(listed, allowMissingColumns=True)
         .groupBy("skill")
         .agg(
-            F.sum("holders").alias("holder_rows"),
+            F.expr("coalesce(sum(holders), 0) AS holder_rows"),
             F.expr("try_divide(sum(holder_pay), sum(holders)) AS mean_with"),
             F.expr("try_divide(sum(other_pay), sum(others)) AS mean_without"),
             F.expr("sum(holders * gap) / sum(if(gap IS NULL, NULL, holders)) AS peer_premium"),

@@ -7,7 +7,7 @@ looked at more closely.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylens.execution import checkpointed, join_groups, lookup_table
@@ -42,12 +42,12 @@ def exact_quantiles(
     buckets = (
         rows.groupBy(*by, "bucket")
         .agg(*_range_measures(), F.sum("value").alias("total"))
-        .select(
-            *by,
-            *("bucket", "low", "high", "weight"),
-            (F.sum("weight").over(group.orderBy("low")) - F.col("weight")).alias("below"),
-            F.sum("weight").over(group).alias("row_count"),
-            F.sum("total").over(group).alias("total"),
+        .withColumns(
+            {
+                "below": F.sum("weight").over(group.orderBy("low")) - F.col("weight"),
+                "row_count": F.sum("weight").over(group),
+                "total": F.sum("total").over(group),
+            }
         )
     )
     ranges = lookup_table(buckets.where(wanted))
@@ -61,7 +61,7 @@ def exact_quantiles(
     )
 
 
-def _range_measures():
+def _range_measures() -> tuple[Column, ...]:
     return F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("weight")
 
 

@@ -21,7 +21,7 @@ _POISSON_STEPS = [
 
 
 def _points(df: DataFrame, x: str, y: str, *kept: str) -> DataFrame:
-    """Rename to ``x`` and ``y``. Both are null where either is missing, so the fit skips the row."""
+    """Rename to ``x`` and ``y``. Both are null where either is missing, so fits skip the row."""
     whole = is_finite(x) & is_finite(y)
     return df.select(*kept, F.when(whole, F.col(x)).alias("x"), F.when(whole, F.col(y)).alias("y"))
 

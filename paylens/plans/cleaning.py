@@ -66,8 +66,8 @@ def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_salary_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the submissions into a stored copy of the raw table, so each row has its latest."""
     submissions = read_table(spark, data_dir, "salary_submissions")
-    out_dir = new_run_folder(spark, "merge")
-    return merge_submissions(raw_reports(spark, data_dir), submissions, out_dir).drop("submitted_at")
+    reports, out_dir = raw_reports(spark, data_dir), new_run_folder(spark, "merge")
+    return merge_submissions(reports, submissions, out_dir).drop("submitted_at")
 
 
 def refresh_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,9 @@ WITH extent AS (
         min(salary_inr) - margin AS low, max(salary_inr) + margin AS high
     FROM clean HAVING count(*) > 0
 ),
-placed AS (SELECT least(floor((salary_inr - low) * 30 / (high - low)), 29) AS bin FROM clean, extent)
+placed AS (
+    SELECT least(floor((salary_inr - low) * 30 / (high - low)), 29) AS bin FROM clean, extent
+)
 SELECT bin_no::INT AS bin_no,
     (low + (high - low) * bin_no / 30) / 100000 AS low_lpa,
     (low + (high - low) * (bin_no + 1) / 30) / 100000 AS high_lpa,
@@ -62,7 +64,9 @@ extent AS (
     SELECT count(*) AS n, min(x) AS low, max(x) AS high, stddev_samp(x) * pow(n, -0.2) AS h
     FROM salaries HAVING low < high
 ),
-grid AS (SELECT *, low + point_no * (high - low) / 199 AS spot FROM extent, range(200) AS g(point_no))
+grid AS (
+    SELECT *, low + point_no * (high - low) / 199 AS spot FROM extent, range(200) AS g(point_no)
+)
 SELECT point_no::INT AS point_no, spot AS salary_lpa,
     avg(exp(-pow((spot - x) / h, 2) / 2)) / (h * sqrt(2 * pi())) AS density,
     density * n * (high - low) / 30 AS scaled_count

@@ -32,7 +32,8 @@ def raw_reports(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 def current_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw reports as the submissions have added to them and corrected them."""
     submissions = read_table(spark, data_dir, "salary_submissions")
-    return with_submissions(raw_reports(spark, data_dir), submissions, new_run_folder(spark, "feed"))
+    reports, out_dir = raw_reports(spark, data_dir), new_run_folder(spark, "feed")
+    return with_submissions(reports, submissions, out_dir)
 
 
 def filled_reports(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -52,7 +53,9 @@ def titled_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(reports, FillValues(), class_rules(spark, data_dir))
 
 
-def fills_and_rules(spark: SparkSession, data_dir: str, *columns: str) -> tuple[FillValues, RuleSet]:
+def fills_and_rules(
+    spark: SparkSession, data_dir: str, *columns: str
+) -> tuple[FillValues, RuleSet]:
     """What it takes to clean all or the named columns."""
     reports = raw_reports(spark, data_dir, *columns)
     loads = [lambda: FillValues.fit(reports), lambda: class_rules(spark, data_dir)]
@@ -61,7 +64,8 @@ def fills_and_rules(spark: SparkSession, data_dir: str, *columns: str) -> tuple[
 
 def clean_reports(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The clean reports. Naming the columns that are needed spares the scan of the others."""
-    return clean(raw_reports(spark, data_dir, *columns), *fills_and_rules(spark, data_dir, *columns))
+    fills, rules = fills_and_rules(spark, data_dir, *columns)
+    return clean(raw_reports(spark, data_dir, *columns), fills, rules)
 
 
 def clean_features(spark: SparkSession, data_dir: str) -> DataFrame:

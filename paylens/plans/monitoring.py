@@ -1,5 +1,8 @@
 """Queries that watch the released models."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +12,13 @@ from paylens.operators import monitoring
 from paylens.operators.wording import describe_models
 from paylens.plans.inputs import clean_features, valid_profiles
 from paylens.sources.catalog import read_table
-from paylens.sources.model_store import load_deployed, load_releases
+from paylens.sources.model_store import MissingModelError, load_deployed, load_releases
 
 
-def _features_and(load, spark: SparkSession, data_dir: str) -> list:
-    return concurrently(spark, [lambda: clean_features(spark, data_dir), lambda: load(spark, data_dir)])
+def _features_and(load_models: Callable, spark: SparkSession, data_dir: str) -> list:
+    """The clean reports' model input, and the models that are loaded while it is being fitted."""
+    loads = [partial(load, spark, data_dir) for load in (clean_features, load_models)]
+    return concurrently(spark, loads)
 
 
 def predict_reported_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +45,8 @@ def stored_model_loss_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_release_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the deployed model moves predictions from the release before it, if there is one."""
     releases = load_releases(spark, data_dir, last=2)
+    if not releases:
+        raise MissingModelError(f"The model_metadata in {data_dir} lists no model.")
     old, new = releases[0], releases[-1]
     profiles = valid_profiles(spark, data_dir, new.metadata).where(F.lit(old is not new))
     return monitoring.release_shift(profiles, old, new, by=["job_title", "location"])

@@ -4,7 +4,9 @@ from paylens.domain import AI_TITLES
 from paylens.plans.inputs_sql import CLEAN_REPORTS, SKILL_LIST, TOKENS
 from paylens.plans.serving_sql import PROFILE_TABLES
 
-_CLEAN = f"clean AS (SELECT *, floor(experience_years)::BIGINT AS whole_years FROM ({CLEAN_REPORTS}))"
+_CLEAN = f"""
+clean AS (SELECT *, floor(experience_years)::BIGINT AS whole_years FROM ({CLEAN_REPORTS}))
+"""
 
 AI_ROLE_PREMIUM = f"""
 WITH {_CLEAN}
@@ -56,7 +58,7 @@ flagged AS (
     SELECT *, contains(lower(skills), lower(skill)) AS holds,
         avg(salary_lpa) FILTER (NOT holds) OVER (PARTITION BY skill, job_title, whole_years)
             AS peers_without
-    FROM clean, unnest({SKILL_LIST}) AS known(skill)
+    FROM unnest({SKILL_LIST}) AS known(skill) LEFT JOIN clean ON true
 )
 SELECT skill, count(*) FILTER (holds) AS holder_rows,
     avg(salary_lpa) FILTER (holds) AS mean_with_lpa,
@@ -77,7 +79,8 @@ SELECT job_title, location, count(*) AS row_count, slope, intercept,
     CASE
         WHEN NOT has_line THEN NULL
         WHEN count(DISTINCT salary_lpa) = 1 THEN 1
-        ELSE 1 - avg(pow(salary_lpa - intercept - slope * experience_years, 2)) / var_pop(salary_lpa)
+        ELSE 1 - avg(pow(salary_lpa - intercept - slope * experience_years, 2))
+            / var_pop(salary_lpa)
     END AS r2
 FROM clean JOIN lines USING (job_title, location)
 GROUP BY job_title, location, has_line, slope, intercept

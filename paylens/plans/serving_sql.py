@@ -63,7 +63,7 @@ def advice_tables(forms: str, key: str) -> str:
             learned.prediction_inr AS new_prediction_inr,
             learned.prediction_inr - scores.prediction_inr AS gain_inr,
             gain_inr > 1000 AS worthwhile,
-            (row_number() OVER (PARTITION BY {key} ORDER BY gain_inr DESC, skill_no))::INT AS rank_no
+            row_number() OVER (PARTITION BY {key} ORDER BY gain_inr DESC, skill_no)::INT AS rank_no
         FROM scores JOIN ({predicted(one_more_skill, key + ", skill")}) AS learned USING ({key})
     ),
     advice AS (

@@ -1,4 +1,7 @@
-"""Queries that run a streaming job over everything its feed holds, and return what it stored."""
+"""Queries that run a streaming job over everything its feed holds, and return what it stored.
+
+Called again with the same ``out_dir``, a query works off only the files that are new.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,42 +21,58 @@ def stream_ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(stream_lines(spark, csv_folder(spark, data_dir))).result()
 
 
-def stream_clean_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_submissions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Clean incoming reports with the fill values of the training data."""
-    out_dir = new_run_folder(spark, "clean-submissions")
+    out_dir = out_dir or new_run_folder(spark, "clean-submissions")
     job = CleanSubmissionsStream(spark, out_dir, *fills_and_rules(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "salary_submissions")).result()
 
 
-def stream_city_salary_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_city_salary_means(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep each city's mean salary current while reports arrive and corrections replace them."""
-    out_dir, reports = new_run_folder(spark, "city-means"), raw_reports(spark, data_dir)
-    job = CityMeansStream(spark, out_dir, reports, *fills_and_rules(spark, data_dir, "location"))
+    out_dir = out_dir or new_run_folder(spark, "city-means")
+    fills, rules = fills_and_rules(spark, data_dir, "location")
+    job = CityMeansStream(spark, out_dir, raw_reports(spark, data_dir), fills, rules)
     return job.catch_up(stream_table(spark, data_dir, "salary_submissions")).result()
 
 
-def stream_daily_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_model_error(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Watch the deployed model's error on incoming reports day by day."""
-    out_dir, release = new_run_folder(spark, "daily-error"), load_deployed(spark, data_dir)
-    job = DailyErrorStream(spark, out_dir, release, *fills_and_rules(spark, data_dir))
+    out_dir = out_dir or new_run_folder(spark, "daily-error")
+    fills, rules = fills_and_rules(spark, data_dir)
+    job = DailyErrorStream(spark, out_dir, load_deployed(spark, data_dir), fills, rules)
     return job.catch_up(stream_table(spark, data_dir, "salary_submissions")).result()
 
 
-def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Answer each scoring request with a salary, its range and the best skills to learn next."""
-    release = load_for_serving(spark, data_dir)
-    job = AnswerRequestsStream(spark, new_run_folder(spark, "answers"), release)
+    out_dir = out_dir or new_run_folder(spark, "answers")
+    job = AnswerRequestsStream(spark, out_dir, load_for_serving(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "profile_requests")).result()
 
 
-def stream_latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_scores(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep one current predicted salary per profile, from its latest valid form."""
-    release, profiles = load_deployed(spark, data_dir), read_table(spark, data_dir, "profiles")
-    job = LatestScoresStream(spark, new_run_folder(spark, "latest-scores"), release, profiles)
+    out_dir = out_dir or new_run_folder(spark, "latest-scores")
+    profiles = read_table(spark, data_dir, "profiles")
+    job = LatestScoresStream(spark, out_dir, load_deployed(spark, data_dir), profiles)
     return job.catch_up(stream_table(spark, data_dir, "profile_requests")).result()
 
 
-def stream_hourly_serving_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_serving_stats(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Monitor serving hour by hour: requests, invalid forms, floored and mean predictions."""
-    job = HourlyServingStream(spark, new_run_folder(spark, "hourly"), load_deployed(spark, data_dir))
+    out_dir = out_dir or new_run_folder(spark, "hourly-stats")
+    job = HourlyServingStream(spark, out_dir, load_deployed(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "profile_requests")).result()

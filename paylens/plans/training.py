@@ -123,14 +123,16 @@ def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         loaded.transform(before)
         .agg(*error_measures(SALARY, "prediction"), changed.alias("changed_rows"))
-        .withColumnsRenamed({"row_count": "test_rows", "mae": "reloaded_mae", "r2": "reloaded_r2"})
         .select(
             F.lit(stated.model_name).alias("model_name"),
             F.lit(len(stated.feature_columns)).alias("feature_count"),
             F.lit(stated.median_exp).cast("double").alias("median_exp"),
             F.lit(stated.mae).alias("mae"),
             F.lit(stated.r2).cast("double").alias("r2"),
-            *("test_rows", "reloaded_mae", "reloaded_r2", "changed_rows"),
+            F.col("row_count").alias("test_rows"),
+            F.col("mae").alias("reloaded_mae"),
+            F.col("r2").alias("reloaded_r2"),
+            "changed_rows",
         )
     )
 
@@ -152,7 +154,10 @@ def retrain_and_advise(spark: SparkSession, data_dir: str) -> DataFrame:
         form=model_store.deployed_metadata(spark, data_dir),
     )
     return advised.selectExpr(
-        *("profile_id", "prediction_inr", "low_inr", "high_inr"),
+        "profile_id",
+        "prediction_inr",
+        "low_inr",
+        "high_inr",
         "get(top_skills, 0) AS best_skill",
         "get(top_gains_inr, 0) AS best_gain_inr",
     )
@@ -160,6 +165,6 @@ def retrain_and_advise(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain with the submissions merged in, and release only if that beats the deployed model."""
-    deployed = model_store.load_deployed(spark, data_dir)
-    data = train.TrainingData.prepare(current_reports(spark, data_dir), class_rules(spark, data_dir))
+    deployed, rules = model_store.load_deployed(spark, data_dir), class_rules(spark, data_dir)
+    data = train.TrainingData.prepare(current_reports(spark, data_dir), rules)
     return train.retrain_and_promote(data, deployed, new_run_folder(spark, "model"))

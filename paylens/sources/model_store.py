@@ -50,7 +50,7 @@ def registry_folder(spark: SparkSession, folder: str) -> str:
 
 def _registry_table(spark: SparkSession, registry: str, name: str) -> DataFrame:
     if not folders.exists(spark, table_path(registry, name)):
-        raise MissingModelError(f"There is no {name} in {registry}. Train and export a model first.")
+        raise MissingModelError(f"No {name} in {registry}. Train and export a model first.")
     return read_table(spark, registry, name)
 
 

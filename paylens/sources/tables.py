@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from paylens.sources import folders
 
+_WRITE_NAME = "[0-9]" * 10 + "-" + "[0-9]" * 4
 _MARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -37,7 +38,7 @@ class NumberedWrites:
 
     def finished(self) -> dict[int, str]:
         """The folder of each finished write, by rising number."""
-        markers = folders.find(self.spark, f"{self.path}/[0-9]*-[0-9]*/{self.marker}")
+        markers = folders.find(self.spark, f"{self.path}/{_WRITE_NAME}/{self.marker}")
         paths = [marker.removesuffix(f"/{self.marker}") for marker in markers]
         return {int(path.rpartition("/")[2].partition("-")[0]): path for path in paths}
 
@@ -143,7 +144,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> None:
         """Add rows for new keys, and replace stored rows that are older."""
         batches = self._batches(self._base.finished())
-        batches.write(self._conform(rows))
+        batches.write(latest_per_key(self._conform(rows), self.key, self.order))
         if len(batches.finished()) >= self.max_batches:
             self.compact()
 
@@ -163,7 +164,8 @@ class KeyedTable:
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows of just the keys in ``keys``."""
         base, changes = self._parts()
-        versions = base.unionByName(changes).join(keys.select(self.key), self.key, "left_semi")
+        wanted = keys.select(self.key).distinct()
+        versions = base.unionByName(changes).join(wanted, self.key, "left_semi")
         return latest_per_key(versions, self.key, self.order)
 
     @property

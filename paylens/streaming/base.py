@@ -1,8 +1,11 @@
 """What all streaming jobs share: a checkpoint, a trigger and a sink that tolerates replays."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +16,14 @@ def first_deliveries(feed: DataFrame, message_id: str) -> DataFrame:
     There is no watermark, because a message counts however late it or its copy arrives. The state
     store keeps only the ids, spread evenly over the executors.
     """
-    return feed.dropDuplicates([message_id])
+
+    # A stream's dropDuplicates shuffles every copy, so a flood of one message is thinned out first.
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[message_id], return_index=True)
+            yield batch.take(firsts)
+
+    return feed.mapInArrow(drop_nearby_copies, feed.schema).dropDuplicates([message_id])
 
 
 class StreamJob(ABC):

@@ -8,8 +8,8 @@ from paylens.sources.tables import BatchTable
 from paylens.streaming.base import StreamJob
 
 _LEDGER_SCHEMA = (
-    "batch_no bigint, file_id bigint, loaded_rows bigint, rejected_lines bigint, "
-    "labelled_rows bigint, salary_sum double, last_row_id bigint"
+    "file_id bigint, loaded_rows bigint, rejected_lines bigint, labelled_rows bigint, "
+    "salary_sum double, last_row_id bigint"
 )
 
 
@@ -22,11 +22,8 @@ class CsvIngestStream(StreamJob):
         self._ledger = BatchTable(spark, f"{out_dir}/ledger")
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        earlier = self._ledger.read(_LEDGER_SCHEMA).where(F.col("batch_no") < batch_no)
-        last_row_id = earlier.agg(F.max("last_row_id")).first()[0] or 0
-        stored = self.ingested.store(batch, batch_no, first_row_id=last_row_id + 1)
+        stored = self.ingested.store(batch, batch_no, self._last_row_id_before(batch_no) + 1)
         entries = stored.groupBy("file_id").agg(
-            F.lit(batch_no).cast("bigint").alias("batch_no"),
             F.expr("count_if(reason IS NULL) AS loaded_rows"),
             F.expr("count(reason) AS rejected_lines"),
             F.expr("count(salary_inr) FILTER (WHERE reason IS NULL) AS labelled_rows"),
@@ -40,3 +37,12 @@ class CsvIngestStream(StreamJob):
         counts = [F.sum(c).alias(c) for c in ("loaded_rows", "rejected_lines", "labelled_rows")]
         mean = F.expr("try_divide(sum(salary_sum), sum(labelled_rows)) AS mean_salary_inr")
         return self._ledger.read(_LEDGER_SCHEMA).groupBy("file_id").agg(*counts, mean)
+
+    def _last_row_id_before(self, batch_no: int) -> int:
+        """Ids rise from batch to batch, so the last earlier batch with any line has the highest."""
+        earlier = [path for no, path in self._ledger.finished().items() if no < batch_no]
+        for path in reversed(earlier):
+            entries = self.spark.read.schema(_LEDGER_SCHEMA).parquet(path)
+            if last_row_id := entries.agg(F.max("last_row_id")).first()[0]:
+                return last_row_id
+        return 0

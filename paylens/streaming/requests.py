@@ -13,6 +13,9 @@ from paylens.sources.catalog import SCHEMAS
 from paylens.sources.tables import BatchTable, KeyedTable
 from paylens.streaming.base import StreamJob, first_deliveries
 
+# An update sums up all of its key's requests so far, so the one that counts most is the newest.
+_NEWEST_UPDATE = ("request_count",)
+
 
 class AnswerRequestsStream(StreamJob):
     """Answer each valid request once with a salary, its range and skills to learn."""
@@ -58,8 +61,7 @@ class LatestScoresStream(StreamJob):
             "profile_id bigint, request_id bigint, requested_at timestamp, prediction_inr double, "
             "request_count bigint"
         )
-        # Each update sums up all of a profile's requests so far, so the highest count is newest.
-        self._scores = KeyedTable(spark, f"{out_dir}/scores", schema, "profile_id", ("request_count",))
+        self._scores = KeyedTable(spark, f"{out_dir}/scores", schema, "profile_id", _NEWEST_UPDATE)
 
     def create_tables(self) -> None:
         if not self._scores.exists():
@@ -98,7 +100,7 @@ class HourlyServingStream(StreamJob):
             "hour_start timestamp, request_count bigint, invalid_count bigint, "
             "floored_count bigint, mean_prediction_inr double"
         )
-        self._hours = KeyedTable(spark, f"{out_dir}/hours", schema, "hour_start", ("request_count",))
+        self._hours = KeyedTable(spark, f"{out_dir}/hours", schema, "hour_start", _NEWEST_UPDATE)
 
     def transform(self, feed: DataFrame) -> DataFrame:
         scored = advice.score(check_forms(feed, self.release.metadata), self.release)

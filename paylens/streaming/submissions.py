@@ -59,7 +59,12 @@ class CityMeansStream(StreamJob):
     )
 
     def __init__(
-        self, spark: SparkSession, out_dir: str, reports: DataFrame, fills: FillValues, rules: RuleSet
+        self,
+        spark: SparkSession,
+        out_dir: str,
+        reports: DataFrame,
+        fills: FillValues,
+        rules: RuleSet,
     ):
         super().__init__(spark, out_dir)
         self.reports, self.fills, self.rules = reports, fills, rules
@@ -92,7 +97,7 @@ class CityMeansStream(StreamJob):
         return self._means.read(self._MEANS_SCHEMA).drop("totals")
 
     def _placed(self, reports: DataFrame, *kept: str) -> DataFrame:
-        """Assign the city. A report without a salary stays, since it still replaces an older one."""
+        """Assign the city. A report without a salary stays, as it still replaces an older one."""
         filled = impute(reports.select(*kept, "location", SALARY), self.fills.by_column())
         return classify(filled, self.rules)
 
@@ -138,7 +143,8 @@ class DailyErrorStream(StreamJob):
         self._days = KeyedTable(spark, f"{out_dir}/days", schema, "report_date", ("row_count",))
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        dated = clean(feed, self.fills, self.rules).withColumn("report_date", utc_date("submitted_at"))
+        reports = clean(feed, self.fills, self.rules)
+        dated = reports.withColumn("report_date", utc_date("submitted_at"))
         features = report_features(dated, "submission_id", "report_date")
         predicted = self.release.transform(first_deliveries(features, "submission_id"))
         errors = regression_metrics(predicted, SALARY, "prediction", ["report_date"]).drop("r2")

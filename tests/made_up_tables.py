@@ -96,7 +96,8 @@ def form(chance):
         skills,
     ]
     refused = [["", "qa engineer"], YEARS, ["PhD "], ["Goa"], [[None], ["go"], ["Go", "COBOL"]]]
-    return tuple(chance.choice(b if chance.random() < 0.1 else a) for a, b in zip(admitted, refused))
+    choices = [bad if chance.random() < 0.1 else good for good, bad in zip(admitted, refused)]
+    return tuple(map(chance.choice, choices))
 
 
 def feed(chance, count, keys, content):
@@ -114,7 +115,8 @@ def feed(chance, count, keys, content):
 
 def _configuration():
     chance = random.Random(7)
-    rules = [(10 * r.rule_id, r.column_name, r.needle, r.class_name) for r in RuleSet.standard().rules]
+    standard = RuleSet.standard().rules
+    rules = [(10 * r.rule_id, r.column_name, r.needle, r.class_name) for r in standard]
     rules += [(-5, "job_title", "o'b\\", ODD_TITLE), (7, "job_title", "c++ (", "C++ Engineer")]
     rules += [(999, "job_title", "qa", "Tester"), (998, "location", "मुंबई", "Mumbai")]
     options = (

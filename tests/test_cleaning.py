@@ -23,7 +23,8 @@ def test_profiling_counts_nan_and_infinity_as_missing_but_not_blank_text(spark):
 
 @pytest.mark.parametrize("max_tallied", [1_000, 4, 3, 0])
 def test_median_and_mode_are_exact_on_either_side_of_the_size_check(spark, max_tallied):
-    values = [(1.0, "b"), (2.0, "a"), (3.0, "b"), (10.0, "a"), (None, None), (nan, None), (inf, None)]
+    values = [(1.0, "b"), (2.0, "a"), (3.0, "b"), (10.0, "a")]
+    values += [(None, None), (nan, None), (inf, None)]
     rows = table(spark, "x double, t string", values)
     found = fit_statistics(rows, ["x"], ["t"], max_tallied)
     assert (found.row_count, found.values, found.mode_rows) == (7, {"x": 2.5, "t": "a"}, {"t": 2})
@@ -77,16 +78,19 @@ def test_a_thousand_rules_classify_like_a_few(spark):
 
 
 def test_rule_coverage_tells_words_from_parts_of_words(spark):
-    rules = RuleSet((Rule(1, "t", "qa", "QA"), Rule(2, "t", "pm", "PM"), Rule(3, "t", "z", "Z")), {"t": ""})
+    listed = Rule(1, "t", "qa", "QA"), Rule(2, "t", "pm", "PM"), Rule(3, "t", "z", "Z")
+    rules = RuleSet(listed, {"t": "Other"})
     titles = table(spark, "t string", ["Development", "PM development", "pm2", "QA PM", None])
     expected = [(1, "t", "qa", 1, 1, 0, 0), (2, "t", "pm", 4, 3, 1, 1), (3, "t", "z", 0, 0, 0, 0)]
     assert_same_rows(rule_coverage(titles, rules), expected)
 
 
 def test_changes_turn_the_old_table_into_the_new_one(spark):
-    old = table(spark, "id int, v string", [(1, "same"), (2, None), (3, "gone"), (4, "a"), (6, None)])
-    new = table(spark, "id int, v string", [(1, "same"), (2, None), (4, None), (5, None)])
+    same = [(1, "same"), (2, None)]
+    old = table(spark, "id int, v string", [*same, (3, "gone"), (4, "a"), (6, None)])
+    new = table(spark, "id int, v string", [*same, (4, None), (5, None)])
     changes = find_changes(old, new, "id", ["v"])
-    expected = [(3, "delete", "gone"), (4, "update", None), (5, "insert", None), (6, "delete", None)]
+    expected = [(3, "delete", "gone"), (6, "delete", None)]
+    expected += [(4, "update", None), (5, "insert", None)]
     assert_same_rows(changes, expected)
     assert_same_rows(apply_changes(old, changes, "id"), new)

@@ -71,7 +71,11 @@ def test_whiskers_never_enter_the_box_and_a_value_on_the_fence_is_inside(spark):
 
 
 def test_lines_need_two_distinct_positions(spark):
-    groups = {"line": [(1, 2), (2, 4), (3, 7)], "level": [(1, 5), (2, 5)], "upright": [(1, 1), (1, 2)]}
+    groups = {
+        "line": [(1, 2), (2, 4), (3, 7)],
+        "level": [(1, 5), (2, 5)],
+        "upright": [(1, 1), (1, 2)],
+    }
     rows = [(g, float(x), float(y)) for g in groups for x, y in groups[g]]
     lines = trends.fit_lines(table(spark, "g string, a double, b double", rows), "a", "b", ["g"])
     expected = [("line", 2.5, -2 / 3, 75 / 76), ("level", 0.0, 5.0, 1.0), ("upright", *[None] * 3)]

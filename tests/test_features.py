@@ -16,7 +16,8 @@ def test_text_sets_flags_by_substring_and_lists_by_exact_item(spark):
     expected = [{"has_java", "has_javascript", "has_go", "has_sql"}, set(), set()]
     assert flags_set(features.substring_flags(texts, "skills", SKILL_FLAGS)) == expected
     lists = table(spark, "skills array<string>", [["JavaScript", "python", None]])
-    assert flags_set(features.membership_flags(lists, "skills", SKILL_FLAGS)) == [{"has_javascript"}]
+    flagged = features.membership_flags(lists, "skills", SKILL_FLAGS)
+    assert flags_set(flagged) == [{"has_javascript"}]
 
 
 def test_columns_come_in_the_order_of_the_model(spark):

@@ -58,9 +58,8 @@ def test_finite_or_null(spark):
 
 
 def test_edges_reached(spark):
-    found = evaluate(
-        spark, "double", [None, 0.9, 1.0, 2.5, 3.0, 9.0], numbers.edges_reached("x", [1.0, 2.0, 3.0])
-    )
+    values = [None, 0.9, 1.0, 2.5, 3.0, 9.0]
+    found = evaluate(spark, "double", values, numbers.edges_reached("x", [1.0, 2.0, 3.0]))
     assert found == [0, 0, 1, 2, 3, 3]
 
 
@@ -77,8 +76,10 @@ def test_money_rounds_the_exact_value_with_halves_to_even(spark):
     chance = random.Random(2)
     values = [0.125, 2.675, 0.5, 1.5, 2.5, -0.3, 1_234_567.9]
     values += [chance.randrange(-(10**8), 10**8) / chance.choice([2, 8, 200]) for _ in range(500)]
-    assert evaluate(spark, "double", values, money.rupee_text("x")) == [f"₹ {v:,.0f}" for v in values]
-    assert evaluate(spark, "double", values, money.lpa_text("x")) == [f"{v:.2f} LPA" for v in values]
+    rupees = evaluate(spark, "double", values, money.rupee_text("x"))
+    assert rupees == [f"₹ {v:,.0f}" for v in values]
+    lakhs = evaluate(spark, "double", values, money.lpa_text("x"))
+    assert lakhs == [f"{v:.2f} LPA" for v in values]
     cut_off = evaluate(spark, "double", values, money.whole_rupee_text(F.col("x")))
     assert cut_off == [f"₹ {int(v):,}" for v in values]
 

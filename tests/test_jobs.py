@@ -103,7 +103,8 @@ def test_only_a_better_model_is_released(spark, small_dir, tmp_path):
     assert not Path(model_dir).exists()
     drifted = replace(deployed, ensemble=replace(deployed.ensemble, intercept=0.0))
     assert selected(drifted, BoostedTrees(rounds=1)) == ["retrained"]
-    assert model_store.deployed_metadata(spark, model_dir).model_id == deployed.metadata.model_id + 1
+    released = model_store.deployed_metadata(spark, model_dir)
+    assert released.model_id == deployed.metadata.model_id + 1
 
 
 def test_every_profile_is_advised_or_quarantined(spark, awkward_dir, tmp_path):
@@ -120,7 +121,7 @@ def test_every_profile_is_advised_or_quarantined(spark, awkward_dir, tmp_path):
 @pytest.mark.parametrize(
     ("present", "absent"), [("model_trees", "model_metadata"), ("model_metadata", "model_trees")]
 )
-def test_serving_stops_if_part_of_the_model_is_absent(spark, awkward_dir, tmp_path, present, absent):
+def test_serving_stops_without_the_whole_model(spark, awkward_dir, tmp_path, present, absent):
     shutil.copy(table_path(awkward_dir, present), tmp_path)
     profiles = read_table(spark, awkward_dir, "profiles")
     with pytest.raises(model_store.MissingModelError, match=absent):
@@ -132,8 +133,9 @@ def test_command_line_cleans_refreshes_and_advises(spark, small_dir, tmp_path, m
     monkeypatch.setattr(cli, "cluster_session", lambda name: spark)
     reports, out = f"--reports={table_path(small_dir, 'salary_raw')}", f"--out={tmp_path}"
     profiles = f"--profiles={table_path(small_dir, 'profiles')}"
+    submissions = f"--submissions={table_path(small_dir, 'salary_submissions')}"
     cli.main(["clean", reports, out, f"--rules={table_path(small_dir, 'category_rules')}"])
-    cli.main(["refresh", reports, out, f"--submissions={table_path(small_dir, 'salary_submissions')}"])
+    cli.main(["refresh", reports, submissions, out])
     cli.main(["advise", profiles, f"--model={small_dir}", out])
     printed = capsys.readouterr().out
     assert all(word in printed for word in ["rows_dropped", "insert", "top_skills"])

@@ -32,13 +32,14 @@ def test_elastic_net_on_one_feature_has_a_closed_form(spark):
 def test_elastic_net_reaches_the_minimum_of_its_objective(spark, request, tables):
     data_dir = request.getfixturevalue(f"{tables}_dir")
     rows = run_sql(ENCODE_TRAINING_ROWS, data_dir)
-    exact = coordinate_descent(np.array(rows["features"].to_pylist()), rows["salary_inr"].to_numpy())
+    vectors = np.array(rows["features"].to_pylist())
+    exact = coordinate_descent(vectors, rows["salary_inr"].to_numpy())
     found = column(elastic_net_coefficients(spark, data_dir), "coefficient")
     assert found == pytest.approx(exact, abs=0.5)
 
 
 def test_forest_finds_a_step_however_rows_are_stored(spark):
-    rows = spark.range(400).selectExpr("double(id % 8) AS x", "if(id % 8 > 2, 9D, 1D) + id / 1e4 AS y")
+    rows = spark.range(400).selectExpr("double(id % 8) AS x", "if(x > 2, 9, 1) + id / 1e4 AS y")
     forest = RandomForest(trees=5, max_depth=2)
     predicted = forest.fit(rows, SPEC).transform(rows)
     assert column(predicted, "prediction") == pytest.approx(column(rows, "y"), abs=0.05)

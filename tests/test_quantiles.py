@@ -34,7 +34,8 @@ def test_exact_quantiles_match_numpy(values, monkeypatch, max_sorted_rows, max_b
     for row in found:
         expected = np.quantile(GROUPS[row.g], list(wanted.values()))
         assert [row[name] for name in wanted] == pytest.approx(expected, rel=1e-15, abs=0)
-        assert (row.row_count, row.mean) == (len(GROUPS[row.g]), pytest.approx(GROUPS[row.g].mean()))
+        assert row.row_count == len(GROUPS[row.g])
+        assert row.mean == pytest.approx(GROUPS[row.g].mean())
 
 
 def test_approximate_quantiles_stay_within_their_rank_error(spark):

@@ -45,8 +45,8 @@ def test_a_stopped_search_fits_only_what_is_lacking(folds, tmp_path):
     assert mapping(search("stopped").scores(), "candidate_no", "run_no") == {0: 1, 1: 2, 2: 2}
 
     assert search("unstopped").run() == 9
-    for resumed, straight in zip(search("stopped").fold_scores(), search("unstopped").fold_scores()):
-        assert resumed == pytest.approx(straight, rel=1e-9)
+    unstopped = [pytest.approx(scores, rel=1e-9) for scores in search("unstopped").fold_scores()]
+    assert search("stopped").fold_scores() == unstopped
 
 
 def test_scores_on_other_data_are_not_taken_for_finished_work(rows, tmp_path):

@@ -11,7 +11,7 @@ SCHEMA = "key bigint, value string, version int"
 
 
 def failing(rows):
-    return rows.withColumn("id", F.when(F.col("id") < 1, F.col("id")).otherwise(F.raise_error("lost")))
+    return rows.withColumn("id", F.expr("if(id < 1, id, raise_error('lost'))"))
 
 
 def test_snapshot_is_replaced_whole_or_not_at_all(spark, tmp_path):
@@ -27,12 +27,12 @@ def test_snapshot_is_replaced_whole_or_not_at_all(spark, tmp_path):
 
 
 def test_writing_leaves_other_files_in_the_folder_alone(spark, tmp_path):
-    (tmp_path / "2025-notes").mkdir()
-    (tmp_path / "2025-notes" / "_SUCCESS").touch()
+    (tmp_path / "2025-01").mkdir()
+    (tmp_path / "2025-01" / "_SUCCESS").touch()
     snapshot = SnapshotTable(spark, str(tmp_path))
     snapshot.write(spark.range(1))
     snapshot.write(spark.range(2))
-    assert (tmp_path / "2025-notes" / "_SUCCESS").exists()
+    assert (tmp_path / "2025-01" / "_SUCCESS").exists()
     assert snapshot.read().count() == 2
 
 

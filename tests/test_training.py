@@ -107,7 +107,8 @@ def test_advice_from_a_retrained_model_follows_reported_pay(spark, medium_dir):
 
     reports = run_sql(TRAINING_FEATURES, medium_dir).to_pandas()
     means = reports.groupby(["job_title", reports.experience_years // 1]).salary_inr.mean()
-    peers = advised.assign(experience_years=advised.experience_years // 1).merge(means.reset_index())
+    advised["experience_years"] //= 1
+    peers = advised.merge(means.reset_index())
     assert peers.prediction_inr.corr(peers.salary_inr) > 0.9
 
 
