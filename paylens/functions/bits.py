@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from paylens.functions.sql import combined
+
 WORD_BITS = 63
 
 
@@ -15,12 +17,5 @@ def in_words(names: list[str]) -> list[list[str]]:
 
 def pack_bits(conditions: Sequence[str]) -> Column:
     """A bigint whose bit i is set if SQL condition i holds."""
-
-    def union(first: int, end: int) -> str:
-        # The tree of ORs is balanced, because Spark's analyzer takes a pass for each level.
-        if end - first == 1:
-            return f"if({conditions[first]}, {1 << first}L, 0L)"
-        middle = (first + end) // 2
-        return f"({union(first, middle)} | {union(middle, end)})"
-
-    return F.expr(union(0, len(conditions)) if conditions else "0L")
+    bits = [f"if({condition}, {1 << bit}L, 0L)" for bit, condition in enumerate(conditions)]
+    return F.expr(combined("|", bits or ["0L"]))

@@ -5,7 +5,7 @@ as one string. Building them node by node would cost a round trip to the JVM for
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 
 def identifier(name: str) -> str:
@@ -26,3 +26,11 @@ def number_literal(number: float) -> str:
 def text_list_literal(texts: Iterable[str]) -> str:
     """Write a list of texts, which may be empty."""
     return f"CAST(array({', '.join(map(text_literal, texts))}) AS array<string>)"
+
+
+def combined(operator: str, terms: Sequence[str]) -> str:
+    """Join one or more terms as a balanced tree, since Spark's analyzer takes a pass per level."""
+    if len(terms) == 1:
+        return terms[0]
+    half = len(terms) // 2
+    return f"({combined(operator, terms[:half])} {operator} {combined(operator, terms[half:])})"

@@ -41,8 +41,17 @@ class EncodedModel:
         """Add ``prediction``."""
         return self.regressor.transform(_encoded(df, self.encoding)).drop("features")
 
+
+class LinearModel(EncodedModel):
+    """A linear regressor, whose prediction is a plain expression that needs no vectors."""
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Add ``prediction``."""
+        intercept, *weights = self.coefficients().values()
+        return df.withColumn("prediction", self.encoding.dot(weights) + intercept)
+
     def coefficients(self) -> dict[str, float]:
-        """The intercept and the weight of each feature, if the model is linear."""
+        """The intercept, and then the weight of each feature."""
         (linear,) = self.regressor.stages
         weights = zip(self.encoding.feature_names, linear.coefficients.toArray().tolist())
         return {"intercept": linear.intercept, **dict(weights)}
@@ -58,7 +67,7 @@ class ElasticNet:
     penalty: float = 0.4
     l1_share: float = 0.7
 
-    def fit(self, train: DataFrame, spec: FeatureSpec = REPORT_FEATURES) -> EncodedModel:
+    def fit(self, train: DataFrame, spec: FeatureSpec = REPORT_FEATURES) -> LinearModel:
         """Fit the encoding and the weights from one scan of the given rows."""
         with condensed(train, spec) as (inputs, weighted):
             encoding = Encoding.fit(inputs, weighted)
@@ -76,7 +85,7 @@ class ElasticNet:
                 tol=1e-15,
                 maxIter=2_000,
             )
-            return EncodedModel(encoding, PipelineModel([learner.fit(_encoded(inputs, encoding))]))
+            return LinearModel(encoding, PipelineModel([learner.fit(_encoded(inputs, encoding))]))
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,7 @@
 """Turning model input into numbers: scaled numbers, then one-hot classes, then flags."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from paylens.execution import collect_bounded, local_table
 from paylens.functions.moments import total_weight, weighted_mean, weighted_variance
-from paylens.functions.sql import identifier, number_literal, text_literal
+from paylens.functions.sql import combined, identifier, number_literal, text_literal
 from paylens.operators.features import REPORT_FEATURES, FeatureSpec, indicator
 
 MAX_CLASSES = 2_000
@@ -92,6 +93,12 @@ class Encoding:
         """A row's slots as an array of doubles. A number that is null stands at its mean."""
         return F.expr(f"CAST(array({', '.join(self._slots().values())}) AS array<double>)")
 
+    def dot(self, weights: Sequence[float]) -> Column:
+        """The sum of a row's slots times their weights."""
+        pairs = zip(self._slots().values(), weights, strict=True)
+        terms = [f"{slot} * {number_literal(weight)}" for slot, weight in pairs]
+        return F.expr(combined("+", terms))
+
     def unseen_classes(self) -> Column:
         """How many of a row's classes did not occur in training."""
         unseen = [F.when(F.col(c).isin(seen), 0).otherwise(1) for c, seen in self.classes.items()]

@@ -12,6 +12,7 @@ from paylens.execution import join_groups, lookup_table
 from paylens.functions.numbers import edges_reached, grid_point, is_finite
 
 BOOTSTRAP_BUNDLES = 4_096
+_RESAMPLING_TASKS = 8
 
 # Where the Poisson(1) distribution steps up, on the scale of a uniform 64-bit hash.
 _POISSON_STEPS = [
@@ -93,7 +94,8 @@ def trend_band(
         )
     )
     refits = (
-        bundles.withColumn("resample", F.expr(f"explode(sequence(1, {resamples}))"))
+        bundles.repartition(_RESAMPLING_TASKS, "bundle")
+        .withColumn("resample", F.expr(f"explode(sequence(1, {resamples}))"))
         .withColumn("draw", F.xxhash64(F.lit(seed), "resample", "bundle"))
         .withColumn("times", edges_reached("draw", _POISSON_STEPS))
         .groupBy("resample")

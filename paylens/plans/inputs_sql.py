@@ -76,18 +76,34 @@ def by_class(rows: str) -> str:
 
 def leaf_values(rows: str, has_skill: str) -> str:
     """Each row with each tree of its ``model_id``, and the ``leaf`` that it reaches there."""
-    feature = f"""CASE split_part(split.feature, '=', 1)
-        WHEN 'experience_years' THEN if(split.feature = 'experience_years', experience_years, 0)
-        WHEN 'job_title' THEN (split.feature = 'job_title=' || job_title)::INT
-        WHEN 'location' THEN (split.feature = 'location=' || location)::INT
-        WHEN 'education_level' THEN (split.feature = 'education_level=' || education_level)::INT
-        WHEN 'skill' THEN ({has_skill.format(skill="split.feature[7:]")})::INT
+    value = f"""CASE split_part(feature, '=', 1)
+        WHEN 'experience_years' THEN if(feature = 'experience_years', experience_years, 0)
+        WHEN 'job_title' THEN (feature = 'job_title=' || job_title)::INT
+        WHEN 'location' THEN (feature = 'location=' || location)::INT
+        WHEN 'education_level' THEN (feature = 'education_level=' || education_level)::INT
+        WHEN 'skill' THEN ({has_skill.format(skill="feature[7:]")})::INT
         ELSE 0 END"""
     return f"""
+    WITH asked AS (
+        SELECT list_sort(list(DISTINCT split.feature)) AS features
+        FROM (SELECT unnest(splits) AS split FROM model_trees)
+    ),
+    trees AS (
+        SELECT model_id, round_no, leaves, list_transform(splits, lambda split, place: struct_pack(
+            slot := list_position(features, split.feature),
+            threshold := split.threshold,
+            worth := 1 << (place - 1)
+        )) AS tests
+        FROM model_trees, asked
+    ),
+    scored AS (
+        SELECT given.*, list_transform(features, lambda feature: {value}) AS slots
+        FROM ({rows}) AS given, asked
+    )
     SELECT scored.*, round_no, leaves[1 + coalesce(list_sum(list_transform(
-        splits, lambda split, at_level: if({feature} > split.threshold, 1 << (at_level - 1), 0)
+        tests, lambda test: (slots[test.slot] > test.threshold)::INT * test.worth
     )), 0)::INT] AS leaf
-    FROM ({rows}) AS scored LEFT JOIN model_trees USING (model_id)
+    FROM scored LEFT JOIN trees USING (model_id)
     """
 
 

@@ -13,6 +13,9 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the call site of every column operation takes longer than the operation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job runs many small queries, whose generated code should be compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -30,6 +33,7 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
         .config(map=SETTINGS)
         .config("spark.sql.shuffle.partitions", cores)
         .config("spark.driver.memory", memory)
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
