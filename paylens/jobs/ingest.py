@@ -34,8 +34,8 @@ class IngestedReports:
         return self._batches.read(schema, "outcome=loaded")
 
     def quarantine(self) -> DataFrame:
-        """The rejected lines, unchanged, each with its reason."""
-        schema = "file_id bigint, line_text string, reason string"
+        """The rejected lines, unchanged, each with its file and its reason."""
+        schema = "file_id bigint, file_path string, line_text string, reason string"
         return self._batches.read(schema, "outcome=rejected")
 
 

@@ -5,16 +5,29 @@ Called again with the same ``out_dir``, a query works off only the files that ar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paylens.plans.inputs import csv_folder, fills_and_rules, raw_reports
+from paylens.operators.categories import RuleSet
+from paylens.operators.cleaning import FillValues
+from paylens.plans.inputs import class_rules, csv_folder, fills_and_rules, raw_reports
 from paylens.sources.catalog import read_table, stream_table
 from paylens.sources.csv_files import stream_lines
 from paylens.sources.folders import new_run_folder
 from paylens.sources.model_store import load_deployed, load_for_serving
+from paylens.sources.tables import SnapshotTable
 from paylens.streaming.files import CsvIngestStream
 from paylens.streaming.requests import AnswerRequestsStream, HourlyServingStream, LatestScoresStream
 from paylens.streaming.submissions import CityMeansStream, CleanSubmissionsStream, DailyErrorStream
 
 
+def _cleaning(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[FillValues, RuleSet]:
+    """The rules, and the fill values that were fitted and stored when the stream first started."""
+    stored = SnapshotTable(spark, f"{out_dir}/fill_values")
+    if stored.exists():
+        return FillValues.from_table(stored.read()), class_rules(spark, data_dir)
+    fills, rules = fills_and_rules(spark, data_dir)
+    stored.write(fills.to_table(spark))
+    return fills, rules
+
+
 def stream_ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each CSV file exactly once as it arrives, and keep a ledger of its lines."""
     job = CsvIngestStream(spark, new_run_folder(spark, "ingest"))
@@ -26,7 +39,7 @@ def stream_clean_submissions(
 ) -> DataFrame:
     """Clean incoming reports with the fill values of the training data."""
     out_dir = out_dir or new_run_folder(spark, "clean-submissions")
-    job = CleanSubmissionsStream(spark, out_dir, *fills_and_rules(spark, data_dir))
+    job = CleanSubmissionsStream(spark, out_dir, *_cleaning(spark, data_dir, out_dir))
     return job.catch_up(stream_table(spark, data_dir, "salary_submissions")).result()
 
 
@@ -35,7 +48,7 @@ def stream_city_salary_means(
 ) -> DataFrame:
     """Keep each city's mean salary current while reports arrive and corrections replace them."""
     out_dir = out_dir or new_run_folder(spark, "city-means")
-    fills, rules = fills_and_rules(spark, data_dir, "location")
+    fills, rules = _cleaning(spark, data_dir, out_dir)
     job = CityMeansStream(spark, out_dir, raw_reports(spark, data_dir), fills, rules)
     return job.catch_up(stream_table(spark, data_dir, "salary_submissions")).result()
 
@@ -45,7 +58,7 @@ def stream_daily_model_error(
 ) -> DataFrame:
     """Watch the deployed model's error on incoming reports day by day."""
     out_dir = out_dir or new_run_folder(spark, "daily-error")
-    fills, rules = fills_and_rules(spark, data_dir)
+    fills, rules = _cleaning(spark, data_dir, out_dir)
     job = DailyErrorStream(spark, out_dir, load_deployed(spark, data_dir), fills, rules)
     return job.catch_up(stream_table(spark, data_dir, "salary_submissions")).result()
 

@@ -39,7 +39,7 @@ MISSING_TOKENS = (
 )
 
 # Possessive quantifiers keep matching linear and off the stack, however long the line is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_FIELD = r'(?:"[^"]*+"(?:"[^"]*+")*+|[^",]*+)'
 _RFC_4180_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
@@ -71,7 +71,7 @@ SALARY_CSV = CsvLayout(
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every file under a folder as ``(file_id, line_text)``.
+    """Read every file under a folder as ``(file_id, file_path, line_text)``.
 
     Files in a subfolder ``file_id=N`` are the parts of file N. Any other file is identified by
     a hash of its path.
@@ -89,14 +89,16 @@ def stream_lines(
 
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Write ``(file_id, line_text)`` to a new folder. Each task writes its own part of a file."""
-    lines.select("file_id", "line_text").write.partitionBy("file_id").text(folder, lineSep="\r\n")
+    # Reading takes a final carriage return for part of the line end, so such a line gets a second.
+    text = r"if(endswith(line_text, '\r'), line_text || '\r', line_text)"
+    lines.selectExpr("file_id", text).write.partitionBy("file_id").text(folder)
 
 
 def _identify(text: DataFrame) -> DataFrame:
-    path = "_metadata.file_path"
-    stated_id = f"substring_index(substring_index({path}, '/file_id=', -1), '/', 1)"
-    return text.selectExpr(
-        f"if(contains({path}, '/file_id='), bigint({stated_id}), xxhash64({path})) AS file_id",
+    stated_id = "substring_index(substring_index(file_path, '/file_id=', -1), '/', 1)"
+    return text.select("_metadata.file_path", "value").selectExpr(
+        f"if(contains(file_path, '/file_id='), bigint({stated_id}), xxhash64(file_path)) file_id",
+        "file_path",
         r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
     )
 

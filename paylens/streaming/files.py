@@ -8,8 +8,8 @@ from paylens.sources.tables import BatchTable
 from paylens.streaming.base import StreamJob
 
 _LEDGER_SCHEMA = (
-    "file_id bigint, loaded_rows bigint, rejected_lines bigint, labelled_rows bigint, "
-    "salary_sum double, last_row_id bigint"
+    "file_id bigint, file_path string, loaded_rows bigint, rejected_lines bigint, "
+    "labelled_rows bigint, salary_sum double, last_row_id bigint"
 )
 
 
@@ -23,7 +23,7 @@ class CsvIngestStream(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         stored = self.ingested.store(batch, batch_no, self._last_row_id_before(batch_no) + 1)
-        entries = stored.groupBy("file_id").agg(
+        entries = stored.groupBy("file_id", "file_path").agg(
             F.expr("count_if(reason IS NULL) AS loaded_rows"),
             F.expr("count(reason) AS rejected_lines"),
             F.expr("count(salary_inr) FILTER (WHERE reason IS NULL) AS labelled_rows"),
@@ -32,11 +32,15 @@ class CsvIngestStream(StreamJob):
         )
         self._ledger.write(entries, batch_no)
 
+    def ledger(self) -> DataFrame:
+        """One row for each file or part of a file that has been loaded, with its path."""
+        return self._ledger.read(_LEDGER_SCHEMA)
+
     def result(self) -> DataFrame:
         """Each file's loaded, rejected and labelled lines, and its mean salary."""
         counts = [F.sum(c).alias(c) for c in ("loaded_rows", "rejected_lines", "labelled_rows")]
         mean = F.expr("try_divide(sum(salary_sum), sum(labelled_rows)) AS mean_salary_inr")
-        return self._ledger.read(_LEDGER_SCHEMA).groupBy("file_id").agg(*counts, mean)
+        return self.ledger().groupBy("file_id").agg(*counts, mean)
 
     def _last_row_id_before(self, batch_no: int) -> int:
         """Ids rise from batch to batch, so the last earlier batch with any line has the highest."""

@@ -40,7 +40,7 @@ def test_any_text_survives_quoting_writing_reading_and_parsing(spark, tmp_path):
     write_lines(table(spark, LINES, lines), str(tmp_path / "csv"))
     parsed = parse_lines(read_lines(spark, str(tmp_path / "csv")), CsvLayout("A,B,C", {}))
     expected = [(no % 3, *(f or None for f in record), None) for no, record in enumerate(records)]
-    assert_same_rows(parsed.drop("line_text"), expected)
+    assert_same_rows(parsed.drop("file_path", "line_text"), expected)
 
 
 def test_missing_tokens_are_null_only_when_spelt_exactly(spark):
@@ -100,3 +100,4 @@ def test_ingesting_a_plain_folder_twice_adds_no_rows(spark, tmp_path):
     assert len(first["row_id"].unique()) == 3
     assert len(first["file_id"].unique()) == 2
     assert mapping(again.quarantine(), "line_text", "reason") == {"QA,one": "bad_experience"}
+    assert column(again.quarantine(), "file_path")[0].endswith("/a.csv")

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from paylens.plans import streams_sql
+from paylens.plans import streams, streams_sql
 from paylens.plans.ingestion_sql import INGEST_SALARY_CSV, REJECTED_CSV_LINES
 from paylens.plans.inputs import fills_and_rules, raw_reports
 from paylens.sources.catalog import read_table, stream_table
@@ -103,6 +103,17 @@ def test_city_means_recover_from_half_a_batch_and_from_an_absurd_salary(
     assert_same_rows(job.catch_up(submit(4, "Chennai", None)).result(), before)
 
 
+def test_a_restarted_stream_keeps_its_first_fill_values(spark, deliver, tmp_path):
+    tables = made_up_tables.bare()
+    blank_report = tables.pop("salary_submissions")[0][1:-1]
+    for submission_id, city in enumerate(["Pune", "Noida"]):
+        tables["salary_raw"] = [(1, None, None, None, city, None, 1.0)]
+        data_dir = made_up_tables.write(tmp_path, tables)
+        deliver("salary_submissions", [(submission_id, *blank_report, 1.0)])
+        cleaned = streams.stream_clean_submissions(spark, data_dir, str(tmp_path / "out"))
+    assert column(cleaned, "location") == ["Pune", "Pune"]
+
+
 def test_csv_files_are_loaded_exactly_once(spark, new_job, awkward_dir, tmp_path):
     lines = made_up_tables.awkward()["salary_csv_lines"]
 
@@ -118,7 +129,8 @@ def test_csv_files_are_loaded_exactly_once(spark, new_job, awkward_dir, tmp_path
     crash_after_writing(new_job(CsvIngestStream), arrive(-3, 7))
     job = new_job(CsvIngestStream).catch_up(arrive(6))
     assert_same_rows(job.result(), run_sql(streams_sql.STREAM_INGEST_CSV_FILES, awkward_dir))
-    assert_same_rows(job.ingested.quarantine(), run_sql(REJECTED_CSV_LINES, awkward_dir))
+    quarantined = job.ingested.quarantine().drop("file_path")
+    assert_same_rows(quarantined, run_sql(REJECTED_CSV_LINES, awkward_dir))
     assert_same_rows(job.ingested.reports().drop("row_id"), run_sql(INGEST_SALARY_CSV, awkward_dir))
     row_ids = column(job.ingested.reports(), "row_id")
     assert len(set(row_ids)) == len(row_ids)
