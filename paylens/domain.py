@@ -84,6 +84,24 @@ AI_TITLES = (
 )
 BASE_DEGREE = "Bachelor's"
 
+# The job titles in the order in which the salary form lists them.
+FORM_TITLES = (
+    "Software Engineer",
+    "Frontend Developer",
+    "Backend Developer",
+    "Full Stack Developer",
+    "Data Scientist",
+    "Machine Learning Engineer",
+    "AI Researcher",
+    "NLP Engineer",
+    "Computer Vision Engineer",
+    "Deep Learning Engineer",
+    "DevOps Engineer",
+    "Data Engineer",
+    "QA Engineer",
+    "Product Manager",
+)
+
 # What the salary form shows before a person changes a field.
 FORM_DEFAULTS = {
     "job_title": "Data Scientist",

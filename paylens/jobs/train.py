@@ -24,7 +24,7 @@ from paylens.models.release import Release, new_release
 from paylens.models.search import STANDARD_SPACES, Folds, SearchSpace, folds_of, tune
 from paylens.operators.categories import RuleSet, class_counts
 from paylens.operators.cleaning import FillValues, clean, fill_gaps, labelled, missing_by_stage
-from paylens.operators.features import report_features
+from paylens.operators.features import REPORT_FEATURES, FeatureSpec, report_features
 from paylens.operators.metrics import best_of
 from paylens.operators.sampling import Split, held_out_rows, sample_exact, train_rows
 from paylens.sources import model_store
@@ -76,9 +76,11 @@ def _best(tested: Mapping[str, Evaluation]) -> str:
     return list(tested)[best_of([result.r2 for result in tested.values()])]
 
 
-def write_loss_log(model: BoostedModel, rows: DataFrame, log_dir: str) -> DataFrame:
+def write_loss_log(
+    model: BoostedModel, rows: DataFrame, log_dir: str, spec: FeatureSpec = REPORT_FEATURES
+) -> DataFrame:
     """Log the error on ``rows`` after each tree as tab-separated ``iter`` and ``RMSE``."""
-    losses = scoring.loss_by_round(rows, [model.ensemble], model.spec)
+    losses = scoring.loss_by_round(rows, [model.ensemble], spec)
     lines = losses.selectExpr("tree_no AS iter", "rmse AS RMSE")
     return TextLog(rows.sparkSession, log_dir).write(lines, order="iter")
 
@@ -114,7 +116,7 @@ def train_and_export(
     def tune_and_report(folds: Folds, name: str) -> Evaluation:
         tuning = tune(folds, held_out_rows(data.rows), spaces[name], f"{out_dir}/{name}/scores")
         report(f"{name}/candidates", tuning.to_table(spark).coalesce(1))
-        write_loss_log(tuning.best.model, folds.inputs, f"{out_dir}/{name}/loss")
+        write_loss_log(tuning.best.model, folds.inputs, f"{out_dir}/{name}/loss", folds.spec)
         return tuning.best
 
     to_tune_on = train_rows(data.rows)
@@ -127,7 +129,8 @@ def train_and_export(
     tuned = dict(zip(spaces, winners))
     selected = _best(tuned)
     data.export(selected, tuned[selected], model_dir)
-    return report("metrics", data.metrics_table(compared | tuned, selected).drop("model_no"))
+    metrics = data.metrics_table(compared | tuned, selected).drop("model_no")
+    return report("metrics", metrics.coalesce(1))
 
 
 def retrain(

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from paylens.domain import SKILLS
+from paylens.domain import FORM_TITLES, SKILLS
 from paylens.models import scoring
 from paylens.models.comparison import Evaluation
 from paylens.models.trees import Ensemble
@@ -63,6 +63,10 @@ class Preprocessing:
     encoding: Encoding
 
 
+def _place_on_form(title: str) -> int:
+    return FORM_TITLES.index(title) if title in FORM_TITLES else len(FORM_TITLES)
+
+
 def new_release(
     name: str, tested: Evaluation, fills: FillValues, rules: RuleSet, model_id: int = 1
 ) -> tuple[Release, Preprocessing]:
@@ -77,7 +81,7 @@ def new_release(
         r2=tested.r2,
         feature_columns=list(FEATURE_COLUMNS),
         all_skills=list(SKILLS),
-        job_titles=rules.classes("job_title"),
+        job_titles=sorted(rules.classes("job_title"), key=_place_on_form),
         locations=rules.classes("location"),
         education_levels=rules.classes("education_level"),
     )

@@ -27,8 +27,8 @@ class FeatureSpec:
 
     A number column is a feature as it is, and a class column gives one ``column=value`` feature
     per class. ``flags`` maps a feature to its 0/1 column. ``lists`` maps a prefix to a list
-    column, which gives a ``prefix=item`` feature per item. If there is a ``weight`` column, each
-    row stands for that many, and its label is their mean.
+    column, which gives a ``prefix=item`` feature per item. The ``label`` must be finite in every
+    row. ``weight`` is set for a condensed table, in which a row stands for that many.
     """
 
     label: str | None = None

@@ -17,7 +17,7 @@ from paylens.functions.sql import identifier, number_literal
 MEDIAN = {"median": 0.5}
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-MAX_SORTED_ROWS = 1_000_000
+MAX_SORTED_VALUES = 1_000_000
 _SLICES_PER_RANGE = 4_096
 
 
@@ -26,13 +26,13 @@ def exact_quantiles(
     by: Sequence[str],
     value: str,
     quantiles: Mapping[str, float],
-    max_sorted_rows: int = MAX_SORTED_ROWS,
+    max_sorted: int = MAX_SORTED_VALUES,
 ) -> DataFrame:
     """One row per group: ``row_count``, ``mean`` and each named quantile of the finite values.
 
     The first scan counts values in buckets one percent wide. The second sorts the distinct values
-    of the few buckets that matter. A bucket with more than ``max_sorted_rows`` rows is first cut
-    into slices by further scans, so no task sorts more than that, whatever the distribution.
+    of the few buckets that matter. A bucket that may hold more than ``max_sorted`` of them is
+    first cut into slices by further scans, so no sort is larger, whatever the distribution.
     """
     rows = df.where(is_finite(value)).select(
         *by, F.col(value).cast("double").alias("value"), magnitude_bucket(value).alias("bucket")
@@ -51,9 +51,9 @@ def exact_quantiles(
         )
     )
     ranges = lookup_table(buckets.where(wanted))
-    while not ranges.where(f"low < high AND weight > {max_sorted_rows}").isEmpty():
-        ranges = lookup_table(_split_ranges(rows, ranges, by, max_sorted_rows).where(wanted))
-    values = _split_ranges(rows, ranges, by, max_sorted_rows)
+    while not ranges.where(f"most_values > {max_sorted}").isEmpty():
+        ranges = lookup_table(_split_ranges(rows, ranges, by, max_sorted).where(wanted))
+    values = _split_ranges(rows, ranges, by, max_sorted)
     return (
         interpolate(values, [*by, "total"], "low", quantiles)
         .withColumn("mean", F.expr("total / row_count"))
@@ -61,8 +61,18 @@ def exact_quantiles(
     )
 
 
-def _range_measures() -> tuple[Column, ...]:
-    return F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("weight")
+def _range_measures() -> list[Column]:
+    """A range's ends, its rows, and the most distinct values that it can hold.
+
+    These are the whole numbers between its ends and one more for each row that has a fraction.
+    """
+    room = "max(value) - min(value) + 1 + count_if(value != rint(value))"
+    return [
+        F.expr("min(value) AS low"),
+        F.expr("max(value) AS high"),
+        F.expr("count(*) AS weight"),
+        F.expr(f"if(min(value) = max(value), 1, least(count(*), {room})) AS most_values"),
+    ]
 
 
 def _position(probability: float) -> str:
@@ -74,12 +84,12 @@ def _covers(probability: float, rounding: str) -> str:
 
 
 def _split_ranges(
-    rows: DataFrame, ranges: DataFrame, by: Sequence[str], max_sorted_rows: int
+    rows: DataFrame, ranges: DataFrame, by: Sequence[str], max_sorted: int
 ) -> DataFrame:
     """Replace each range by its distinct values or, if it is crowded, by slices of equal width."""
     parent = [*by, "bucket", "below", "row_count", "total"]
     part = F.expr(
-        f"if(low = high OR weight <= {max_sorted_rows}, value,"
+        f"if(most_values <= {max_sorted}, value,"
         f" floor((value - low) / (high - low) * {_SLICES_PER_RANGE}))"
     )
     through = F.sum("weight").over(Window.partitionBy(*parent).orderBy("low"))

@@ -5,12 +5,13 @@ quoting silently and cannot say why it refuses a line. Large files are split bet
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.domain import EXPERIENCE, SALARY
+from paylens.execution import collect_bounded
 from paylens.functions.numbers import finite_or_null
 from paylens.functions.sql import identifier, text_literal
 from paylens.sources.catalog import MAX_BATCH_BYTES
@@ -187,3 +188,24 @@ def infer_types(lines: DataFrame, layout: CsvLayout) -> DataFrame:
         .agg(F.array(*map(describe, layout.columns)).alias("described"))
         .select("file_id", F.inline("described"))
     )
+
+
+def read_csv(spark: SparkSession, folder: str, layout: CsvLayout | None = None) -> DataFrame:
+    """Read and parse the files under a folder, as :func:`parse_lines` does.
+
+    Without a layout, the header is a file's first line, and a column is a number if it is one in
+    every line of every file. That takes an extra scan.
+    """
+    return parse_lines(read_lines(spark, folder), layout or _infer_layout(spark, folder))
+
+
+def _infer_layout(spark: SparkSession, folder: str) -> CsvLayout:
+    text = spark.read.text(folder, recursiveFileLookup=True)
+    first_line = text.where("_metadata.file_block_start = 0").first()
+    if first_line is None:
+        raise ValueError(f"There is no header line under {folder}.")
+    untyped = CsvLayout(first_line.value, numbers={})
+    types = infer_types(read_lines(spark, folder), untyped)
+    by_column = types.groupBy("column_name").agg(F.expr("every(inferred_type != 'string')"))
+    is_number = dict(collect_bounded(by_column, len(untyped.columns), "columns"))
+    return replace(untyped, numbers={c: f"bad_{c}" for c in untyped.columns if is_number.get(c)})

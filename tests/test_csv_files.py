@@ -3,6 +3,7 @@
 import gzip
 import random
 
+import pandas as pd
 import pytest
 
 from paylens.jobs.ingest import ingest_csv
@@ -12,6 +13,7 @@ from paylens.sources.csv_files import (
     CsvLayout,
     infer_types,
     parse_lines,
+    read_csv,
     read_lines,
     write_lines,
 )
@@ -85,6 +87,14 @@ def test_types_are_inferred_from_every_line(spark):
     assert mapping(types, "column_name", "inferred_type") == expected
 
 
+def test_without_a_layout_files_are_read_as_pandas_reads_them(spark, tmp_path):
+    path = tmp_path / "pay.csv"
+    path.write_text('Name,Years In Job,Pay\n"Rao, ""K""",1.5,10\nNone,N/A,12 LPA\n NA ,2,\n')
+    expected = pd.read_csv(path).rename(columns=str.lower).replace({float("nan"): None})
+    found = read_csv(spark, str(tmp_path)).select(*expected.columns)
+    assert_same_rows(found, list(expected.itertuples(index=False)))
+
+
 def test_ingesting_a_plain_folder_twice_adds_no_rows(spark, tmp_path):
     csv_dir = tmp_path / "csv"
     csv_dir.mkdir()

@@ -13,6 +13,7 @@ GROUPS = {
     "hot value": np.concatenate([np.full(2_000, 5e5), CHANCE.lognormal(13, 0.01, 1_000)]),
     "one bucket": 1e6 + CHANCE.random(2_001),
     "nested": 1e6 + np.concatenate([CHANCE.random(900) * 1e-7, CHANCE.random(99)]),
+    "whole numbers": np.append(1e6 + CHANCE.integers(4, size=500), 1e6 + 1.5),
     "signed": CHANCE.normal(0, 1, 1_000),
 }
 
@@ -24,12 +25,12 @@ def values(spark):
     return table(spark, "g string, x double", rows).repartition(3)
 
 
-@pytest.mark.parametrize("max_sorted_rows", [1_000_000, 5])
+@pytest.mark.parametrize("max_sorted", [1_000_000, 5])
 @pytest.mark.parametrize("max_broadcast_rows", [100_000, 2])
-def test_exact_quantiles_match_numpy(values, monkeypatch, max_sorted_rows, max_broadcast_rows):
+def test_exact_quantiles_match_numpy(values, monkeypatch, max_sorted, max_broadcast_rows):
     monkeypatch.setattr(execution, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     wanted = {"least": 0.0, **QUARTILES, "most": 1.0}
-    found = exact_quantiles(values, ["g"], "x", wanted, max_sorted_rows).collect()
+    found = exact_quantiles(values, ["g"], "x", wanted, max_sorted).collect()
     assert len(found) == len(GROUPS)
     for row in found:
         expected = np.quantile(GROUPS[row.g], list(wanted.values()))

@@ -103,6 +103,14 @@ def test_city_means_recover_from_half_a_batch_and_from_an_absurd_salary(
     assert_same_rows(job.catch_up(submit(4, "Chennai", None)).result(), before)
 
 
+def test_a_flood_of_copies_is_answered_once(new_job, deliver):
+    times, blank_form = [made_up_tables.START] * 2, [None] * 5
+    request_ids = [7] * 30_000 + [8, 7, 9]
+    feed = deliver("profile_requests", [(no, None, *times, *blank_form) for no in request_ids])
+    answers = new_job(AnswerRequestsStream).catch_up(feed).result()
+    assert sorted(column(answers, "request_id")) == [7, 8, 9]
+
+
 def test_a_restarted_stream_keeps_its_first_fill_values(spark, deliver, tmp_path):
     tables = made_up_tables.bare()
     blank_report = tables.pop("salary_submissions")[0][1:-1]
