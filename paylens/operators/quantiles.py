@@ -7,7 +7,7 @@ looked at more closely.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paylens.execution import checkpointed, join_groups, lookup_table
@@ -129,27 +129,30 @@ def weight_below(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> Data
     large group into as many slices as it needs; each slice is summed on its own and then shifted
     by the totals of the slices before it.
     """
+    slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def earlier_weight(window: WindowSpec) -> Column:
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum("weight").over(so_far) - F.col("weight")
+
     # Range boundaries come from a sample, so they are fixed before two branches rely on them.
     sliced = checkpointed(
-        df.repartitionByRange(*by, *order).withColumn("slice_no", F.spark_partition_id())
+        df.repartitionByRange(slices, *by, *order)
+        .withColumn("slice_no", F.spark_partition_id())
+        .repartitionById(slices, "slice_no")
+        .withColumn("below", earlier_weight(Window.partitionBy("slice_no", *by).orderBy(*order)))
     )
     group = Window.partitionBy(*by)
-    earlier = (Window.unboundedPreceding, -1)
     offsets = (
         sliced.groupBy(*by, "slice_no")
         .agg(F.sum("weight").alias("weight"))
-        .select(
-            *by,
-            "slice_no",
-            F.sum("weight").over(group.orderBy("slice_no").rowsBetween(*earlier)).alias("offset"),
-            F.sum("weight").over(group).alias("row_count"),
-        )
+        .withColumn("offset", earlier_weight(group.orderBy("slice_no")))
+        .withColumn("row_count", F.sum("weight").over(group))
+        .drop("weight")
     )
-    in_slice = Window.partitionBy(*by, "slice_no").orderBy(*order).rowsBetween(*earlier)
-    summed = sliced.withColumn("below", F.sum("weight").over(in_slice))
     return (
-        join_groups(summed, lookup_table(offsets), [*by, "slice_no"])
-        .withColumn("below", F.expr("coalesce(below, 0) + coalesce(offset, 0)"))
+        join_groups(sliced, lookup_table(offsets), [*by, "slice_no"])
+        .withColumn("below", F.expr("below + offset"))
         .drop("slice_no", "offset")
     )
 

@@ -28,10 +28,10 @@ def cluster_session(app_name: str = "paylens") -> SparkSession:
 
 
 def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
-    """Start Spark on this machine, with one shuffle partition per core."""
+    """Start Spark on this machine, with one shuffle partition per core and one retry per task."""
     return (
         SparkSession.builder.appName("paylens")
-        .master(f"local[{cores}]")
+        .master(f"local[{cores},2]")
         .config(map=SETTINGS)
         .config("spark.sql.shuffle.partitions", cores)
         .config("spark.driver.memory", memory)

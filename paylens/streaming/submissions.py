@@ -85,17 +85,20 @@ class CityMeansStream(StreamJob):
         # the replaced reports could no longer be looked up; repeating the upsert changes nothing.
         with cached(batch):
             if batch_no + 1 not in self._means.finished():
-                replaced = self._current.lookup(batch)
-                winners = latest_per_key(replaced.unionByName(batch), "row_id", NEWEST_REPORT)
-                totals = self._means.read(self._MEANS_SCHEMA).select("location", F.inline("totals"))
-                entries = totals.union(self._entries(replaced, -1)).union(self._entries(winners, 1))
-                self._means.write(self._summed(entries), batch_no + 1)
+                self._update_means(batch, batch_no + 1)
             self._current.upsert(batch)
 
     def result(self) -> DataFrame:
         """Each city's number of current reports and their mean salary."""
         return self._means.read(self._MEANS_SCHEMA).drop("totals")
 
+    def _update_means(self, batch: DataFrame, version: int) -> None:
+        totals = self._means.read(self._MEANS_SCHEMA).select("location", F.inline("totals"))
+        with cached(self._current.lookup(batch)) as replaced:
+            winners = latest_per_key(replaced.unionByName(batch), "row_id", NEWEST_REPORT)
+            entries = totals.union(self._entries(replaced, -1)).union(self._entries(winners, 1))
+            self._means.write(self._summed(entries), version)
+
     def _placed(self, reports: DataFrame, *kept: str) -> DataFrame:
         """Assign the city. A report without a salary stays, as it still replaces an older one."""
         filled = impute(reports.select(*kept, "location", SALARY), self.fills.by_column())

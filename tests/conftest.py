@@ -10,7 +10,7 @@ pytest.register_assert_rewrite("tests.support")
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=4, memory="4g")
+    session = local_session(cores=6, memory="4g")
     session.sparkContext.setLogLevel("OFF")
     # Far from UTC, so that any dependence on the session's time zone shows.
     session.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
@@ -40,17 +40,3 @@ def bare_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return made_up_tables.write(tmp_path_factory.mktemp("empty"), made_up_tables.empty())
-
-
-@pytest.fixture
-def session_setting(spark):
-    """Change settings of the shared session for the length of one test."""
-    earlier = {}
-
-    def change(name, value):
-        earlier.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in earlier.items():
-        spark.conf.set(name, value)

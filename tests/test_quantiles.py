@@ -46,8 +46,7 @@ def test_approximate_quantiles_stay_within_their_rank_error(spark):
         assert abs(found[name] - share * 200_000) <= 0.00025 * 200_000 + 1
 
 
-def test_weight_below_runs_through_a_group_that_spans_many_slices(spark, session_setting):
-    session_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_weight_below_runs_through_a_group_that_spans_many_slices(spark):
     rows = [(None if x % 10 else "rare", x, x % 3) for x in range(1_000)]
     found = weight_below(table(spark, "g string, x int, weight int", rows), ["g"], ["x"])
 

@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -19,10 +20,26 @@ def stated_queries():
                 yield pytest.param(query, sql, id=query.__name__)
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected queries' results. They run side by side, as one alone leaves most cores idle."""
+
+    def run(query, data_dir):
+        return query(spark, data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool, futures = ThreadPoolExecutor(max_workers=4), {}
+    for case in cases:
+        data_dir = request.getfixturevalue(f"{case['tables']}_dir")
+        futures[case["query"], data_dir] = pool.submit(run, case["query"], data_dir)
+    yield futures
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["small", "awkward", "bare", "empty"])
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_matches_sql(spark, request, query, sql, tables):
+def test_query_matches_sql(results, request, query, sql, tables):
     data_dir = request.getfixturevalue(f"{tables}_dir")
-    actual, expected = query(spark, data_dir), run_sql(sql, data_dir)
-    assert actual.columns == expected.column_names
+    actual, expected = results[query, data_dir].result(), run_sql(sql, data_dir)
+    assert actual.column_names == expected.column_names
     assert_same_rows(actual, expected)
