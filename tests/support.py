@@ -3,6 +3,7 @@
 import math
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql.types import StructType
 
@@ -32,6 +33,13 @@ def run_sql(sql, data_dir):
         return connection.sql(sql).to_arrow_table()
 
 
+def brute_force_density(values):
+    """A Gaussian density at 200 points, summed over every value."""
+    width = values.std(ddof=1) * len(values) ** -0.2
+    z = (np.linspace(values.min(), values.max(), 200)[:, None] - values) / width
+    return np.exp(-z * z / 2).mean(axis=1) / (width * np.sqrt(2 * np.pi))
+
+
 def _ordered(rows):
     if hasattr(rows, "toArrow"):
         rows = rows.toArrow()

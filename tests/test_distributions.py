@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from paylens.operators import distributions, tokens, trends
-from tests.support import assert_same_rows, column, mapping, table
+from tests.support import assert_same_rows, brute_force_density, column, mapping, table
 
 
 def numbers(spark, values):
@@ -31,12 +31,6 @@ def test_histogram_places_values_at_the_edges_by_exact_arithmetic(spark):
     assert mapping(found, "bin_no", "row_count") == expected
 
 
-def brute_force_density(values):
-    width = values.std(ddof=1) * len(values) ** -0.2
-    z = (np.linspace(values.min(), values.max(), 200)[:, None] - values) / width
-    return np.exp(-z * z / 2).mean(axis=1) / (width * np.sqrt(2 * np.pi))
-
-
 @pytest.mark.parametrize("bins_per_bandwidth", [None, 64])
 def test_density_matches_the_sum_over_all_values(spark, bins_per_bandwidth):
     chance = np.random.default_rng(5)

@@ -1,13 +1,17 @@
 """The training queries with their full settings, held to their accuracy on unseen rows."""
 
+import shutil
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from paylens.models.search import BOOSTED_TREES_SPACE
 from paylens.plans import training
 from paylens.plans.features import holdout_split
 from paylens.plans.features_sql import ENCODE_TRAINING_ROWS, PROFILE_FEATURES, TRAINING_FEATURES
-from tests.support import run_sql
+from paylens.sources.catalog import read_table, table_path
+from tests.support import assert_same_rows, run_sql
 
 
 def r2(actual, predicted):
@@ -46,6 +50,21 @@ def test_tree_models_beat_a_linear_fit_on_unseen_rows(spark, medium_dir, reports
     assert r2(test.salary_inr, test.prediction_inr) > linear_r2 + 0.05
 
 
+@pytest.mark.parametrize(
+    "query",
+    [training.elastic_net_holdout, training.random_forest_holdout, training.boosted_trees_holdout],
+)
+def test_predictions_ignore_test_salaries_and_storage(spark, small_dir, tmp_path, query):
+    original = query(spark, small_dir)
+    reports = read_table(spark, small_dir, "salary_raw")
+    spoiled = reports.join(original.select("row_id", "split"), "row_id", "left").withColumn(
+        "salary_inr", F.expr("if(split = 'test', 9 * salary_inr, salary_inr)")
+    )
+    spoiled.repartition(3).write.parquet(table_path(tmp_path, "salary_raw"))
+    shutil.copy(table_path(small_dir, "category_rules"), tmp_path)
+    assert_same_rows(query(spark, str(tmp_path)).drop("salary_inr"), original.drop("salary_inr"))
+
+
 def test_models_are_compared_on_the_same_test_rows(spark, small_dir):
     compared = training.compare_models(spark, small_dir).toPandas().set_index("model")
     test = training.elastic_net_holdout(spark, small_dir).where("split = 'test'").toPandas()
