@@ -98,7 +98,8 @@ def train_and_export(
 
     Returns the test errors of all models. They are stored under ``training`` in the model folder,
     with reports on the data, each search's candidates and each tuned model's training loss. A job
-    that is started again on the same data takes up the searches where they stopped.
+    that is started again takes up the searches where they stopped, provided that the rows get the
+    same ids: they do if the files and the number of cores are the same.
 
     Tuning uses all training rows, unless ``tuning_rows`` asks for a random sample of that size.
     """

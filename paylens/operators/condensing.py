@@ -28,6 +28,8 @@ def condensed(
 
     A row has its mean label, ``label_variance``, the ``weight`` of its rows and any ``measures``.
     """
+    if spec.weight:
+        raise ValueError("The rows are condensed already.")
     words = {f"flags_{no}": flags for no, flags in enumerate(in_words(list(spec.flags.values())))}
     packed = [pack_bits([f"{identifier(f)} = 1" for f in of]).alias(w) for w, of in words.items()]
     label = identifier(spec.label)
