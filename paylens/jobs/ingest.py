@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylens.sources import folders
 from paylens.sources.catalog import REPORT_SCHEMA
 from paylens.sources.csv_files import SALARY_CSV, parse_lines, read_lines
 from paylens.sources.tables import BatchTable
@@ -41,6 +42,8 @@ class IngestedReports:
 
 def ingest_csv(spark: SparkSession, csv_dir: str, out_dir: str) -> IngestedReports:
     """Load all files of a folder. A rerun replaces the earlier load, so it adds no rows."""
+    if folders.exists(spark, folders.stream_checkpoint(out_dir)):
+        raise ValueError(f"A stream writes to {out_dir}; a full load there would repeat rows.")
     ingested = IngestedReports(spark, out_dir)
     ingested.store(read_lines(spark, csv_dir))
     return ingested

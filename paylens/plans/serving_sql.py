@@ -40,7 +40,8 @@ def checked(forms: str) -> str:
 def predicted(forms: str, keys: str) -> str:
     """The raw and floored prediction for each of a query's forms, which ``keys`` tell apart."""
     return f"""
-    SELECT {keys}, any_value(intercept) + coalesce(sum(leaf), 0) AS raw_inr,
+    SELECT {keys}, any_value(skills) AS scored_skills,
+        any_value(intercept) + coalesce(sum(leaf), 0) AS raw_inr,
         greatest(raw_inr, 300000) AS prediction_inr
     FROM ({leaf_values(forms, "list_contains(skills, {skill})")}) GROUP BY {keys}
     """
@@ -95,7 +96,7 @@ _MOVES = " UNION ALL ".join(
 )
 
 _NEXT_SKILLS = """
-SELECT * REPLACE (list_append(held, skill) AS skills)
+SELECT * REPLACE (list_append(held, skill) AS skills), list_position(all_skills, skill) AS skill_no
 FROM (
     SELECT valid.*, held, step_no, path.prediction_inr AS so_far, unnest(all_skills) AS skill
     FROM path JOIN valid USING (profile_id)
@@ -140,12 +141,10 @@ WITH RECURSIVE {PROFILE_TABLES},
 path(profile_id, step_no, skill, gain_inr, prediction_inr, held) AS (
     SELECT profile_id, 0, NULL::VARCHAR, NULL::DOUBLE, prediction_inr, skills FROM scores
     UNION ALL
-    SELECT profile_id, step_no + 1, skill, prediction_inr - so_far, prediction_inr, skills
-    FROM ({predicted(_NEXT_SKILLS, "profile_id, step_no, so_far, skill, skills, all_skills")})
+    SELECT profile_id, step_no + 1, skill, prediction_inr - so_far, prediction_inr, scored_skills
+    FROM ({predicted(_NEXT_SKILLS, "profile_id, step_no, so_far, skill, skill_no")})
     WHERE prediction_inr - so_far > 1000
-    QUALIFY 1 = row_number() OVER (
-        PARTITION BY profile_id ORDER BY prediction_inr DESC, list_position(all_skills, skill)
-    )
+    QUALIFY 1 = row_number() OVER (PARTITION BY profile_id ORDER BY prediction_inr DESC, skill_no)
 )
 SELECT * EXCLUDE (held) FROM path WHERE step_no > 0
 """

@@ -26,6 +26,11 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or ())
 
 
+def stream_checkpoint(out_dir: str) -> str:
+    """Where the stream that writes to an output folder records its progress."""
+    return f"{out_dir}/checkpoint"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from paylens.sources.folders import stream_checkpoint
+
 
 def first_deliveries(feed: DataFrame, message_id: str) -> DataFrame:
     """Pass each message once.
@@ -61,7 +63,7 @@ class StreamJob(ABC):
         return (
             self.transform(feed)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.out_dir}/checkpoint")
+            .option("checkpointLocation", stream_checkpoint(self.out_dir))
             .foreachBatch(self.write_batch)
             .trigger(**trigger)
             .start()

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from paylens.jobs.ingest import ingest_csv
 from paylens.plans import streams, streams_sql
 from paylens.plans.ingestion_sql import INGEST_SALARY_CSV, REJECTED_CSV_LINES
 from paylens.plans.inputs import fills_and_rules, raw_reports
@@ -142,3 +143,5 @@ def test_csv_files_are_loaded_exactly_once(spark, new_job, awkward_dir, tmp_path
     assert_same_rows(job.ingested.reports().drop("row_id"), run_sql(INGEST_SALARY_CSV, awkward_dir))
     row_ids = column(job.ingested.reports(), "row_id")
     assert len(set(row_ids)) == len(row_ids)
+    with pytest.raises(ValueError, match="would repeat rows"):
+        ingest_csv(spark, str(tmp_path / "csv"), job.out_dir)
