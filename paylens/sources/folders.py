@@ -1,7 +1,6 @@
 """Folders on whichever file system Spark is configured to reach."""
 
 import re
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -20,6 +19,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they are there."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in order of their names."""
     file_system, location = _locate(spark, pattern)
@@ -34,14 +45,16 @@ def stream_checkpoint(out_dir: str) -> str:
 def shared_folder(spark: SparkSession) -> str:
     """The application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out; it then works under Hadoop's
+    ``hadoop.tmp.dir`` on the default file system.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="paylens-"))
+        hadoop_folder = spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir")
+        context.setCheckpointDir(configured or f"{hadoop_folder}/paylens")
     return context.getCheckpointDir()
 
 
