@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from paylens.sources.folders import scratch_folder, shared_folder
+from paylens.sources.folders import new_run_folder, scratch_folder, shared_folder
 
 MAX_BROADCAST_ROWS = 100_000
 
@@ -49,9 +49,10 @@ def lookup_table(df: DataFrame) -> DataFrame:
     It is marked for broadcast if it proves to have at most ``MAX_BROADCAST_ROWS`` rows. A larger
     one stays on the cluster and is joined by a shuffle, in which Spark splits skewed partitions.
     """
-    head = df.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    computed = checkpointed(df)
+    head = computed.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows > MAX_BROADCAST_ROWS:
-        return checkpointed(df)
+        return computed
     return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
 
 
@@ -78,13 +79,21 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def _write_and_read(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute a table once into the shared folder, as Parquet that later scans can prune."""
+    return _write_and_read(df, new_run_folder(df.sparkSession, purpose))
+
+
 @contextmanager
 def scratch_table(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a table in the shared folder for the length of a block that reads it many times."""
-    spark = df.sparkSession
-    with scratch_folder(spark) as folder:
-        df.write.parquet(f"{folder}/rows")
-        yield spark.read.schema(df.schema).parquet(f"{folder}/rows")
+    with scratch_folder(df.sparkSession) as folder:
+        yield _write_and_read(df, f"{folder}/rows")
 
 
 @contextmanager
@@ -97,8 +106,13 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def concurrently(spark: SparkSession, calls: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent Spark actions side by side and return their results in order."""
+def concurrently(
+    spark: SparkSession, calls: Iterable[Callable[[], T]], at_once: int | None = None
+) -> list[T]:
+    """Run independent Spark actions side by side and return their results in order.
+
+    After a failure, calls that are running may finish, and those still waiting are not started.
+    """
     targets = [inheritable_thread_target(spark)(call) for call in calls]
-    with ThreadPoolExecutor(max_workers=len(targets) or 1) as pool:
-        return [future.result() for future in [pool.submit(target) for target in targets]]
+    with ThreadPoolExecutor(max_workers=at_once or len(targets) or 1) as pool:
+        return list(pool.map(lambda target: target(), targets))

@@ -11,11 +11,6 @@ def total_weight(weight: str | None) -> Column:
     return F.sum(weight) if weight else F.count("*")
 
 
-def weighted_sum(column: str, weight: str | None) -> Column:
-    """The sum of a column over the rows that a group stands for."""
-    return F.expr(f"sum(double({identifier(column)}) * {identifier(weight) if weight else 1})")
-
-
 def _mean(term: str, weight: str) -> str:
     times = identifier(weight)
     return f"sum({term} * {times}) / sum(if({term} IS NULL, NULL, {times}))"

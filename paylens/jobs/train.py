@@ -7,19 +7,19 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paylens.execution import concurrently, local_table
+from paylens.execution import concurrently, local_table, stored_table
 from paylens.jobs.ingest import ingest_csv
 from paylens.models import scoring
-from paylens.models.boosting import BoostedModel, BoostedTrees
+from paylens.models.boosting import BoostedTrees
 from paylens.models.comparison import (
     BOOSTED_TREES,
     STANDARD_LEARNERS,
     Evaluation,
-    Learner,
     compare,
     evaluate,
     fit_and_evaluate,
 )
+from paylens.models.fitted import FittedModel, Learner
 from paylens.models.release import Release, new_release
 from paylens.models.search import STANDARD_SPACES, Folds, SearchSpace, folds_of, tune
 from paylens.operators.categories import RuleSet, class_counts
@@ -47,13 +47,13 @@ class TrainingData:
 
     @classmethod
     def prepare(cls, reports: DataFrame, rules: RuleSet) -> Self:
-        """Fit the fill values and draw the split. The rows themselves stay lazy."""
+        """Fit the fill values, draw the split, and store the narrow rows for all later passes."""
         fills, split = concurrently(
             reports.sparkSession,
             [lambda: FillValues.fit(reports), lambda: Split.draw(labelled(reports), "row_id")],
         )
         rows = split.assign(report_features(clean(reports, fills, rules), "row_id"))
-        return cls(rows, split, fills, rules)
+        return cls(stored_table(rows, "features"), split, fills, rules)
 
     def metrics_table(self, tested: Mapping[str, Evaluation], selected: str = "") -> DataFrame:
         """One row per model with the sizes of the split and its errors on the test rows."""
@@ -64,12 +64,13 @@ class TrainingData:
         ]
         return local_table(self.rows.sparkSession, rows, _METRICS_SCHEMA)
 
-    def export(self, name: str, tested: Evaluation, model_dir: str, after_id: int = 0) -> None:
-        """Save a tested boosted model, with its preprocessing, as the folder's next release."""
+    def export(self, name: str, tested: Evaluation, model_dir: str, after_id: int = 0) -> int:
+        """Save a tested model, with its preprocessing, as the next release; returns its id."""
         spark = self.rows.sparkSession
         model_id = max(model_store.next_model_id(spark, model_dir), after_id + 1)
         release, preprocessing = new_release(name, tested, self.fills, self.rules, model_id)
         model_store.save_release(spark, release, preprocessing, model_dir)
+        return model_id
 
 
 def _best(tested: Mapping[str, Evaluation]) -> str:
@@ -77,10 +78,10 @@ def _best(tested: Mapping[str, Evaluation]) -> str:
 
 
 def write_loss_log(
-    model: BoostedModel, rows: DataFrame, log_dir: str, spec: FeatureSpec = REPORT_FEATURES
+    model: FittedModel, rows: DataFrame, log_dir: str, spec: FeatureSpec = REPORT_FEATURES
 ) -> DataFrame:
     """Log the error on ``rows`` after each tree as tab-separated ``iter`` and ``RMSE``."""
-    losses = scoring.loss_by_round(rows, [model.ensemble], spec)
+    losses = scoring.loss_by_round(rows, [model.predictor], spec)
     lines = losses.selectExpr("tree_no AS iter", "rmse AS RMSE")
     return TextLog(rows.sparkSession, log_dir).write(lines, order="iter")
 
@@ -93,18 +94,19 @@ def train_and_export(
     learners: Mapping[str, Learner] = STANDARD_LEARNERS,
     spaces: Mapping[str, SearchSpace] = STANDARD_SPACES,
     tuning_rows: int | None = None,
+    by_header: bool = True,
 ) -> DataFrame:
     """Compare the learners, tune in each space, and export the tuned model with the best test R².
 
     Returns the test errors of all models. They are stored under ``training`` in the model folder,
-    with reports on the data, each search's candidates and each tuned model's training loss. A job
-    that is started again takes up the searches where they stopped, provided that the rows get the
-    same ids: they do if the files and the number of cores are the same.
+    with reports on the data, each search's candidates and each boosted winner's training loss. A job
+    that is started again on the same files takes up the searches where they stopped.
 
-    Tuning uses all training rows, unless ``tuning_rows`` asks for a random sample of that size.
+    Searches use all training rows, unless ``tuning_rows`` asks for a random sample of that size.
+    Their winners are refitted on all of them either way. ``by_header`` is as in ``ingest_csv``.
     """
     out_dir = f"{model_dir}/training"
-    reports = ingest_csv(spark, csv_dir, out_dir).reports()
+    reports = ingest_csv(spark, csv_dir, out_dir, by_header).reports()
     data = TrainingData.prepare(reports, rules)
 
     def report(name: str, table: DataFrame) -> DataFrame:
@@ -115,9 +117,10 @@ def train_and_export(
         report("class_counts", class_counts(fill_gaps(reports, data.fills), rules))
 
     def tune_and_report(folds: Folds, name: str) -> Evaluation:
-        tuning = tune(folds, held_out_rows(data.rows), spaces[name], f"{out_dir}/{name}/scores")
+        tuning = tune(folds, data.rows, spaces[name], f"{out_dir}/{name}/scores")
         report(f"{name}/candidates", tuning.to_table(spark).coalesce(1))
-        write_loss_log(tuning.best.model, folds.inputs, f"{out_dir}/{name}/loss", folds.spec)
+        if isinstance(spaces[name].base, BoostedTrees):
+            write_loss_log(tuning.best.model, train_rows(data.rows), f"{out_dir}/{name}/loss")
         return tuning.best
 
     to_tune_on = train_rows(data.rows)

@@ -1,221 +1,43 @@
-"""Gradient boosting with squared error in a handful of Spark jobs.
+"""Gradient boosting with squared error, grown by MLlib with every feature open to every split."""
 
-MLlib's boosting scans the training rows once per level of every tree, which for a search over
-long fits comes to more than a hundred thousand scans. Here the trees are grown in blocks:
-
-1. The rows are grouped once into patterns: distinct inputs with a row count and a label sum.
-2. For each block, Spark sums the residuals of all patterns into a *cube* over some of the input
-   columns. A cube has at most ``MAX_CUBE_CELLS`` cells, however many rows there are.
-3. The block's trees take their splits and leaves from that cube, and are exact for all rows.
-
-The leading columns, experience and job title, are in every cube. The others take turns, so this
-is boosting with the columns subsampled per block. Rows are never sampled. Fits that are asked for
-together share every scan, and executors keep no state, so losing one only repeats its tasks.
-"""
-
-import math
-import random
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import ClassVar
 
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from paylens.domain import SEED
-from paylens.execution import scratch_table
-from paylens.models import scoring
-from paylens.models.cubes import Cube, TreeSettings
-from paylens.models.patterns import PatternSpace
-from paylens.models.trees import Ensemble
-from paylens.operators.encoding import Encoding
+from paylens.models.fitted import FittedModel
+from paylens.models.mllib import MAX_DEPTH, grow_trees
+from paylens.operators.condensing import condensed
 from paylens.operators.features import REPORT_FEATURES, FeatureSpec
 
-MAX_CUBE_CELLS = 65_536
-MAX_LEADING_CELLS = 512
-SWEEPS = 2
-
-
-@dataclass(frozen=True)
-class BoostedModel:
-    """Fitted trees. They ask about the encoding's features by name, and about numbers unscaled."""
-
-    encoding: Encoding
-    ensemble: Ensemble
-    spec: FeatureSpec = REPORT_FEATURES
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        """Add ``prediction``."""
-        return df.withColumn("prediction", scoring.prediction(self.ensemble, self.spec))
-
 
 @dataclass(frozen=True)
 class BoostedTrees:
     """The settings of a fit of ``rounds`` trees.
 
-    A leaf is its sum of residuals divided by its number of rows plus ``leaf_penalty``. A
-    ``symmetric`` tree asks the same question in all nodes of a level.
+    The first tree fits the labels, and each later one adds ``learning_rate`` times its fit of the
+    residuals. So the first trees of a long fit are the model of a shorter one.
     """
 
+    takes_condensed: ClassVar[bool] = True
+
     rounds: int = 100
     learning_rate: float = 0.1
     max_depth: int = 5
-    leaf_penalty: float = 1.0
-    symmetric: bool = False
 
     def __post_init__(self) -> None:
-        if self.rounds < 1 or self.max_depth < 1 or self.leaf_penalty < 0:
-            raise ValueError("Boosting needs a tree, a level, and a leaf penalty of 0 or more.")
+        if self.rounds < 1 or not 1 <= self.max_depth <= MAX_DEPTH:
+            raise ValueError(f"Boosting needs at least one tree, of 1 to {MAX_DEPTH} levels.")
         if not 0 < self.learning_rate <= 1:
             raise ValueError("The learning rate must be above 0 and at most 1.")
 
-    def fit(self, train: DataFrame, spec: FeatureSpec = REPORT_FEATURES) -> BoostedModel:
-        """Fit the encoding and the trees on all of the given rows."""
-        return fit_together(train, [self], spec)[0]
-
-
-def fit_together(
-    train: DataFrame,
-    fits: Sequence[BoostedTrees],
-    spec: FeatureSpec = REPORT_FEATURES,
-    seed: int = SEED,
-) -> list[BoostedModel]:
-    """Fit several settings on the same rows. Each model is the one that it would be alone."""
-    space = PatternSpace.fit(train, spec)
-    cubes = plan_cubes(space.shape, seed)
-    with scratch_table(space.patterns(train, spec)) as patterns:
-        booster = _Booster(patterns, space, fits)
-        for block_no, axis_nos in enumerate(cubes):
-            # Each fit's trees are dealt out evenly over the blocks.
-            booster.add_block(axis_nos, [len(range(block_no, f.rounds, len(cubes))) for f in fits])
-    return [BoostedModel(space.encoding, ensemble, spec) for ensemble in booster.finish()]
-
-
-def plan_cubes(shape: Sequence[int], seed: int = SEED) -> list[list[int]]:
-    """The axes of each block's cube. Every sweep deals all axes out anew, as evenly as it can."""
-
-    def cells(axis_nos: Sequence[int]) -> int:
-        return math.prod(shape[no] for no in axis_nos)
-
-    room = min(MAX_LEADING_CELLS, MAX_CUBE_CELLS // max(shape))
-    leading = max(count for count in range(len(shape) + 1) if cells(range(count)) <= room)
-    others = range(leading, len(shape))
-    shuffler, planned = random.Random(seed), []
-    for _ in range(SWEEPS):
-        largest_first = sorted(shuffler.sample(others, len(others)), key=lambda no: -shape[no])
-        for count in range(1, len(shape) + 1):
-            cubes = [list(range(leading)) for _ in range(count)]
-            for no in largest_first:
-                min(cubes, key=cells).append(no)
-            if max(map(cells, cubes)) <= MAX_CUBE_CELLS:
-                break
-        planned += cubes
-    return planned
-
-
-class _Block(NamedTuple):
-    """One fit's trees of one block, laid end to end, and what they add to each cell of the cube."""
-
-    splits: np.ndarray
-    leaves: np.ndarray
-    effect: np.ndarray
-
-
-class _Booster:
-    """Several fits in progress on one table of patterns."""
-
-    def __init__(self, patterns: DataFrame, space: PatternSpace, fits: Sequence[BoostedTrees]):
-        self.patterns, self.space, self.fits = patterns, space, fits
-        self.intercept = patterns.selectExpr("sum(label_sum) / sum(row_count)").first()[0]
-        self.questions = [question for axis in space.axes for question in axis.questions]
-        self._blocks: list[list[_Block]] = []
-        # Per block, its cube's axes and every fit's effect: at most MAX_CUBE_CELLS numbers a fit.
-        self._effects: list[Broadcast] = []
-
-    def add_block(self, axis_nos: Sequence[int], trees: Sequence[int]) -> None:
-        """Give each fit its number of ``trees`` over some of the axes."""
-        grown = self._grow(axis_nos, trees)
-        asked = [question for no in axis_nos for question in self.space.axes[no].questions]
-        question_nos = np.array([self.questions.index(question) for question in asked])
-        self._blocks.append([block._replace(splits=question_nos[block.splits]) for block in grown])
-        effects = np.array([block.effect for block in grown])
-        self._effects.append(self.patterns.sparkSession.sparkContext.broadcast((axis_nos, effects)))
-
-    def finish(self) -> list[Ensemble]:
-        """Each fit's ensemble."""
-        for broadcast in self._effects:
-            broadcast.destroy()
-        return [
-            Ensemble(
-                self.intercept,
-                self.questions,
-                np.concatenate([block.splits for block in blocks]).reshape(fit.rounds, -1),
-                np.concatenate([block.leaves for block in blocks]).reshape(fit.rounds, -1),
-            )
-            for fit, *blocks in zip(self.fits, *self._blocks)
-        ]
-
-    def _residual_cubes(self, axis_nos: Sequence[int]) -> DataFrame:
-        """Each fit's cube as ``(cell, row_count, fit_no, residual)``.
-
-        A residual costs one lookup per earlier block, not one per tree. Each task sums its own
-        patterns, so it sends no more than one cube into the shuffle.
-        """
-        shape, intercept, effects = self.space.shape, self.intercept, self._effects
-        size = math.prod(shape[no] for no in axis_nos)
-        residuals = [f"residual_{no}" for no in range(len(self.fits))]
-        amounts = ["row_count", *residuals]
-
-        def cells_of(levels: Sequence[np.ndarray], nos: Sequence[int]) -> np.ndarray:
-            return np.ravel_multi_index([levels[no] for no in nos], [shape[no] for no in nos])
-
-        def sum_residuals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros((len(amounts), size))
-            for batch in batches:
-                pattern, row_count, label_sum = (column.to_numpy() for column in batch.columns)
-                levels = np.unravel_index(pattern, shape)
-                predicted = np.full((len(residuals), len(pattern)), intercept)
-                for earlier_axes, effect in (broadcast.value for broadcast in effects):
-                    predicted += effect.take(cells_of(levels, earlier_axes), axis=1)
-                cells = cells_of(levels, axis_nos)
-                for total, amount in zip(sums, [row_count, *(label_sum - row_count * predicted)]):
-                    total += np.bincount(cells, amount, size)
-            occupied = np.flatnonzero(sums[0])
-            yield pa.record_batch([occupied, *sums[:, occupied]], ["cell", *amounts])
-
-        schema = ", ".join(["cell bigint", *(f"{name} double" for name in amounts)])
-        each_fit = F.posexplode(F.array(residuals)).alias("fit_no", "residual")
-        return (
-            self.patterns.mapInArrow(sum_residuals, schema)
-            .groupBy("cell")
-            .agg(*[F.expr(f"sum({name}) AS {name}") for name in amounts])
-            .select("cell", "row_count", each_fit)
+    def fit(self, train: DataFrame, spec: FeatureSpec = REPORT_FEATURES) -> FittedModel:
+        """Fit on all of the given rows. Only the first scan reads more than the distinct inputs."""
+        # MLlib fits each tree to twice the residual, so its step is half the learning rate.
+        learner = GBTRegressor(
+            maxIter=self.rounds, stepSize=self.learning_rate / 2, maxDepth=self.max_depth, seed=SEED
         )
-
-    def _grow(self, axis_nos: Sequence[int], trees: Sequence[int]) -> list[_Block]:
-        """Grow the fits side by side, each from its own cube of bounded size."""
-        axes = [self.space.axes[no] for no in axis_nos]
-        size = math.prod(axis.size for axis in axes)
-        settings = [
-            TreeSettings(fit.learning_rate, fit.max_depth, fit.leaf_penalty, fit.symmetric)
-            for fit in self.fits
-        ]
-
-        def grow(table: pa.Table) -> pa.Table:
-            cells, row_counts, fit_nos, residuals = (c.to_numpy() for c in table.columns)
-            no = fit_nos[0]
-            cube = Cube(axes, cells, row_counts)
-            splits, leaves, added = cube.boost(residuals, trees[no], settings[no])
-            block = splits.ravel(), leaves.ravel(), np.bincount(cells, added, size)
-            return pa.table([[no], *([part] for part in block)], ["fit_no", *_Block._fields])
-
-        schema = "fit_no int, splits array<bigint>, leaves array<double>, effect array<double>"
-        cubes = self._residual_cubes(axis_nos).repartitionById(len(trees), "fit_no")
-        grown = cubes.groupBy("fit_no").applyInArrow(grow, schema).toArrow().sort_by("fit_no")
-        return [
-            _Block(*(grown[name][no].values.to_numpy() for name in _Block._fields))
-            for no in range(len(trees))
-        ]
+        with condensed(train, spec) as (inputs, weighted):
+            return grow_trees(learner, inputs, weighted, key=spec.columns)

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 
 from paylens.execution import concurrently
 from paylens.models.boosting import BoostedTrees
-from paylens.models.mllib import ElasticNet, RandomForest
+from paylens.models.elastic_net import ElasticNet
+from paylens.models.fitted import Learner
+from paylens.models.forest import RandomForest
 from paylens.operators.features import REPORT_FEATURES, FeatureSpec
 from paylens.operators.metrics import regression_metrics
 from paylens.operators.sampling import held_out_rows, train_rows
@@ -22,19 +24,10 @@ class Model(Protocol):
         """Add ``prediction``."""
 
 
-class Learner(Protocol):
-    """Anything that fits a :class:`Model`, its encoding included."""
-
-    def fit(self, train: DataFrame, spec: FeatureSpec) -> Model:
-        """Fit on all of the given rows and no others."""
-
-
 ELASTIC_NET = ElasticNet(penalty=0.4, l1_share=0.7)
 RANDOM_FOREST = RandomForest(trees=50, max_depth=12)
 BOOSTED_TREES = BoostedTrees(rounds=100, learning_rate=0.1, max_depth=5)
-SLOW_BOOSTED_TREES = BoostedTrees(
-    rounds=100, learning_rate=0.05, max_depth=6, leaf_penalty=3.0, symmetric=True
-)
+SLOW_BOOSTED_TREES = BoostedTrees(rounds=100, learning_rate=0.05, max_depth=6)
 STANDARD_LEARNERS = {
     "elastic_net": ELASTIC_NET,
     "random_forest": RANDOM_FOREST,

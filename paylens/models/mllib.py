@@ -1,126 +1,107 @@
-"""The elastic net and the random forest: MLlib's learners behind a fitted encoding."""
+"""Growing trees with MLlib, and taking them over as an ``Ensemble``.
+
+MLlib sums split statistics for every feature across all executors, one scan for each tree level.
+"""
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.ml import PipelineModel
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import (
+    GBTRegressionModel,
+    GBTRegressor,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.domain import SEED
-from paylens.functions.moments import weighted_variance
-from paylens.operators.condensing import condensed
-from paylens.operators.encoding import Encoding
-from paylens.operators.features import REPORT_FEATURES, FeatureSpec
-
-_BUNDLES_PER_INPUT = 8
-
-# Each task of a forest sends statistics for every node into a shuffle, so tasks should be few.
-_MIN_ROWS_PER_TASK = 20_000
-_MAX_ROWS_PER_TASK = 500_000
-_MIN_TASKS_OF_LARGE_FIT = 8
-
-
-def _encoded(df: DataFrame, encoding: Encoding) -> DataFrame:
-    if not encoding.row_count:
-        raise ValueError("There are no rows to train on.")
-    return df.withColumn("features", array_to_vector(encoding.features()))
-
+from paylens.execution import checkpointed
+from paylens.models.fitted import FittedModel, fit_encoding
+from paylens.models.trees import Ensemble, Question
+from paylens.operators.features import FeatureSpec
+from paylens.sources.folders import scratch_folder
 
-@dataclass(frozen=True)
-class EncodedModel:
-    """A fitted MLlib regressor with the encoding that it was trained on."""
+# More than the 41 values of experience that the form offers.
+NUMBER_BINS = 64
+# An ensemble stores each tree complete, with 2 ** depth leaves.
+MAX_DEPTH = 16
 
-    encoding: Encoding
-    regressor: PipelineModel
+_MIN_ROWS_PER_TASK = 16_000
+_MAX_ROWS_PER_TASK = 1_000_000
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        """Add ``prediction``."""
-        return self.regressor.transform(_encoded(df, self.encoding)).drop("features")
 
+def _in_fixed_order(df: DataFrame, key: list[str]) -> DataFrame:
+    """Place rows by their key alone, since MLlib draws resamples and thresholds by position.
 
-class LinearModel(EncodedModel):
-    """A linear regressor, whose prediction is a plain expression that needs no vectors."""
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        """Add ``prediction``."""
-        intercept, *weights = self.coefficients().values()
-        return df.withColumn("prediction", self.encoding.dot(weights) + intercept)
-
-    def coefficients(self) -> dict[str, float]:
-        """The intercept, and then the weight of each feature."""
-        (linear,) = self.regressor.stages
-        weights = zip(self.encoding.feature_names, linear.coefficients.toArray().tolist())
-        return {"intercept": linear.intercept, **dict(weights)}
-
-
-@dataclass(frozen=True)
-class ElasticNet:
-    """A linear model that minimises ``mse / 2 + l1 * sum(|w|) + l2 * sum(w²) / 2``.
-
-    ``penalty`` is ``l1 + l2``, and ``l1_share`` is the part of it that is ``l1``.
+    Every task sends statistics for every node into a shuffle, so tasks and their rows both grow
+    with the square root of the table, until a task is full.
     """
-
-    penalty: float = 0.4
-    l1_share: float = 0.7
-
-    def fit(self, train: DataFrame, spec: FeatureSpec = REPORT_FEATURES) -> LinearModel:
-        """Fit the encoding and the weights from one scan of the given rows."""
-        with condensed(train, spec) as (inputs, weighted):
-            encoding = Encoding.fit(inputs, weighted)
-            variance = inputs.agg(weighted_variance(spec.label, weighted.weight)).first()[0]
-            # MLlib divides its L2 term by the label's deviation; multiplying by it undoes that.
-            l1 = self.penalty * self.l1_share
-            l2 = self.penalty * (1 - self.l1_share) * math.sqrt(variance)
-            learner = LinearRegression(
-                labelCol=spec.label,
-                weightCol=weighted.weight,
-                regParam=l1 + l2,
-                elasticNetParam=l1 / (l1 + l2) if l1 else 0.0,
-                standardization=False,
-                solver="normal",
-                tol=1e-15,
-                maxIter=2_000,
-            )
-            return LinearModel(encoding, PipelineModel([learner.fit(_encoded(inputs, encoding))]))
-
-
-@dataclass(frozen=True)
-class RandomForest:
-    """The mean of trees grown on bootstrap resamples, trying every feature at every split."""
-
-    trees: int = 50
-    max_depth: int = 12
-    seed: int = SEED
-
-    def fit(self, train: DataFrame, spec: FeatureSpec = REPORT_FEATURES) -> EncodedModel:
-        """Fit the encoding and the forest on all of the given rows.
-
-        Rows with equal inputs are merged into a few random bundles, and a bundle's rows share
-        their bootstrap draws. So MLlib's many passes grow with the inputs, not with the rows.
-        """
-        bundle = F.pmod(F.xxhash64(*train.columns), F.lit(_BUNDLES_PER_INPUT))
-        with condensed(train.withColumn("bundle", bundle), spec, ["bundle"]) as (inputs, weighted):
-            encoding = Encoding.fit(inputs, weighted).rounded()
-            learner = RandomForestRegressor(
-                labelCol=spec.label,
-                weightCol=weighted.weight,
-                numTrees=self.trees,
-                maxDepth=self.max_depth,
-                featureSubsetStrategy="all",
-                cacheNodeIds=True,
-                seed=self.seed,
-            )
-            placed = _in_fixed_order(inputs, [*spec.columns, "bundle"])
-            return EncodedModel(encoding, PipelineModel([learner.fit(_encoded(placed, encoding))]))
-
-
-def _in_fixed_order(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Place rows by their key alone, since MLlib resamples them by their position."""
     row_count = df.count()
-    few_tasks = min(math.ceil(row_count / _MIN_ROWS_PER_TASK), _MIN_TASKS_OF_LARGE_FIT)
-    tasks = max(few_tasks, math.ceil(row_count / _MAX_ROWS_PER_TASK))
-    return df.repartition(tasks or 1, *key).sortWithinPartitions(*key)
+    balanced = min(row_count // _MIN_ROWS_PER_TASK, math.isqrt(row_count) // 50)
+    tasks = max(balanced, math.ceil(row_count / _MAX_ROWS_PER_TASK))
+    return df.repartition(tasks, *key).sortWithinPartitions(*key)
+
+
+def _complete_tree(nodes: pa.Table, questions: dict[Question, int], features: list[str]):
+    """One tree's splits and leaves. Below an early leaf, both answers lead to that leaf again."""
+    left, right, feature, threshold, value = (
+        nodes[name].to_numpy() for name in ("left", "right", "feature", "threshold", "value")
+    )
+    asked = map(Question, (features[no] for no in feature), threshold.tolist())
+    numbers = np.array([questions.setdefault(question, len(questions)) for question in asked])
+    level, splits = np.zeros(1, np.intp), [np.empty(0, np.intp)]
+    while (left[level] >= 0).any():
+        splits.append(numbers[level])
+        level = np.where(left[level] < 0, level, [left[level], right[level]]).ravel()
+    return np.concatenate(splits), value[level]
+
+
+def _nodes_of(spark: SparkSession, grown: GBTRegressionModel | RandomForestRegressionModel):
+    """The nodes of all trees in order, from the table in which MLlib saves them."""
+    with scratch_folder(spark) as folder:
+        grown.save(f"{folder}/trees")
+        saved = spark.read.parquet(f"{folder}/trees/data").select("treeID", "nodeData.*")
+        nodes = saved.select(
+            "treeID",
+            "id",
+            F.col("leftChild").alias("left"),
+            F.col("rightChild").alias("right"),
+            F.greatest("split.featureIndex", F.lit(0)).alias("feature"),
+            F.zeroifnull(F.get("split.leftCategoriesOrThreshold", 0)).alias("threshold"),
+            F.col("prediction").alias("value"),
+        )
+        return nodes.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
+
+
+def _ensemble(nodes: pa.Table, weights: Sequence[float], features: list[str]) -> Ensemble:
+    bounds = np.searchsorted(nodes["treeID"].to_numpy(), np.arange(len(weights) + 1))
+    questions: dict[Question, int] = {}
+    trees = [_complete_tree(nodes[a:b], questions, features) for a, b in pairwise(bounds)]
+    leaves = [weight * values for weight, (_, values) in zip(weights, trees)]
+    return Ensemble(0.0, list(questions), [splits for splits, _ in trees], leaves)
+
+
+def grow_trees(
+    learner: GBTRegressor | RandomForestRegressor,
+    train: DataFrame,
+    spec: FeatureSpec,
+    key: list[str],
+) -> FittedModel:
+    """Fit the encoding and the trees. Rows that agree in ``key`` must be interchangeable."""
+    encoding, labels = fit_encoding(train, spec), [spec.label]
+    learner.setLabelCol(spec.label).setMaxBins(NUMBER_BINS).setFeatureSubsetStrategy("all")
+    if spec.weight:
+        learner.setWeightCol(spec.weight)
+        labels.append(spec.weight)
+    vectors = array_to_vector(encoding.unscaled_features()).alias("features")
+    # Each of MLlib's many tasks would otherwise carry the whole plan that made its rows.
+    grown = learner.fit(checkpointed(_in_fixed_order(train, key).select(vectors, *labels)))
+    weights = grown.treeWeights
+    if isinstance(learner, RandomForestRegressor):
+        weights = [1 / len(weights)] * len(weights)
+    nodes = _nodes_of(train.sparkSession, grown)
+    return FittedModel(encoding, _ensemble(nodes, weights, encoding.feature_names), spec)

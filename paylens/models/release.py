@@ -1,4 +1,4 @@
-"""A released model: boosted trees with the metadata that serving needs."""
+"""A released model: trees or linear terms, with the metadata that serving needs."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from paylens.domain import FORM_TITLES, SKILLS
 from paylens.models import scoring
 from paylens.models.comparison import Evaluation
+from paylens.models.scoring import Predictor
 from paylens.models.trees import Ensemble
 from paylens.operators.categories import RuleSet
 from paylens.operators.cleaning import FillValues
@@ -43,15 +44,23 @@ class Metadata:
 
 @dataclass(frozen=True)
 class Release:
-    """A model as it is served. ``round_nos`` are the numbers of the ensemble's trees."""
+    """A model as it is served. ``round_nos`` are the numbers of its trees, if it has any."""
 
     metadata: Metadata
-    ensemble: Ensemble
-    round_nos: Sequence[int]
+    predictor: Predictor
+    round_nos: Sequence[int] = ()
+
+    @property
+    def trees(self) -> Ensemble:
+        """The predictor, for work that only trees allow."""
+        if not isinstance(self.predictor, Ensemble):
+            raise ValueError(f"Model {self.metadata.model_id} is not made of trees.")
+        return self.predictor
 
     def transform(self, features: DataFrame) -> DataFrame:
         """Add the unfloored ``prediction`` to the model input of reports."""
-        return features.withColumn("prediction", scoring.prediction(self.ensemble, REPORT_FEATURES))
+        prediction = scoring.prediction(self.predictor, REPORT_FEATURES)
+        return features.withColumn("prediction", prediction)
 
 
 @dataclass(frozen=True)
@@ -70,12 +79,12 @@ def _place_on_form(title: str) -> int:
 def new_release(
     name: str, tested: Evaluation, fills: FillValues, rules: RuleSet, model_id: int = 1
 ) -> tuple[Release, Preprocessing]:
-    """Describe a tested boosted model. Its form offers every class that the rules can give."""
-    ensemble = tested.model.ensemble
+    """Describe a tested model. Its form offers every class that the rules can give."""
+    predictor = tested.model.predictor
     metadata = Metadata(
         model_id=model_id,
         model_name=name,
-        intercept=ensemble.intercept,
+        intercept=predictor.intercept,
         median_exp=fills.median_experience,
         mae=tested.mae,
         r2=tested.r2,
@@ -85,5 +94,6 @@ def new_release(
         locations=rules.classes("location"),
         education_levels=rules.classes("education_level"),
     )
-    release = Release(metadata, ensemble, range(len(ensemble.leaves)))
+    tree_count = len(predictor.leaves) if isinstance(predictor, Ensemble) else 0
+    release = Release(metadata, predictor, range(tree_count))
     return release, Preprocessing(fills, rules, tested.model.encoding)

@@ -1,10 +1,10 @@
-"""Applying boosted trees to tables. Scoring is a map over the rows and never shuffles them.
+"""Applying models to tables. Scoring is a map over the rows and never shuffles them.
 
 Spark derives the features and packs the 0/1 ones into bits, so a row crosses to Python as a few
 numbers. Written as a Spark expression, an ensemble would outgrow what the JVM compiles.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,9 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.functions.bits import in_words, pack_bits
+from paylens.functions.sql import combined, identifier, number_literal
+from paylens.models.linear import Linear
+from paylens.models.shapley import shapley_values
 from paylens.models.trees import Ensemble, Features, Scenario
 from paylens.operators.features import FeatureSpec
 
+Predictor = Ensemble | Linear
+
 
 @dataclass(frozen=True)
 class _Packing:
@@ -32,9 +37,9 @@ class _Packing:
         return features
 
 
-def _pack(ensembles: Sequence[Ensemble], spec: FeatureSpec) -> tuple[_Packing, list[Column]]:
-    """The columns that hold all features of some ensembles, and how to unpack them."""
-    asked = dict.fromkeys(name for ensemble in ensembles for name in ensemble.features)
+def _pack(predictors: Sequence[Predictor], spec: FeatureSpec) -> tuple[_Packing, list[Column]]:
+    """The columns that hold all features of some predictors, and how to unpack them."""
+    asked = dict.fromkeys(name for predictor in predictors for name in predictor.features)
     words = in_words([name for name in asked if name not in spec.numbers])
     columns = [F.col(name).cast("double") for name in spec.numbers]
     for no, names in enumerate(words):
@@ -43,43 +48,68 @@ def _pack(ensembles: Sequence[Ensemble], spec: FeatureSpec) -> tuple[_Packing, l
 
 
 def _list_column(
-    ensembles: Sequence[Ensemble], spec: FeatureSpec, score: Callable[[Features, int], np.ndarray]
+    predictors: Sequence[Predictor], spec: FeatureSpec, score: Callable[[Features, int], np.ndarray]
 ) -> Column:
-    packing, inputs = _pack(ensembles, spec)
+    packing, inputs = _pack(predictors, spec)
 
     @F.arrow_udf("array<double>")
-    def score_trees(*columns: pa.Array) -> pa.Array:
+    def score_batch(*columns: pa.Array) -> pa.Array:
         scores = score(packing.unpack(columns), len(columns[0]))
         offsets = np.arange(scores.shape[1] + 1, dtype=np.int32) * len(scores)
         return pa.ListArray.from_arrays(offsets, scores.T.ravel())
 
-    return score_trees(*inputs)
+    return score_batch(*inputs)
+
 
+def _linear_expression(linear: Linear, spec: FeatureSpec) -> Column:
+    terms = [number_literal(linear.intercept)]
+    for feature, *numbers in linear.terms:
+        weight, mean, deviation = map(number_literal, numbers)
+        if feature in spec.numbers:
+            terms.append(f"coalesce(({identifier(feature)} - {mean}) / {deviation} * {weight}, 0)")
+        else:
+            terms.append(f"if({spec.condition(feature)}, {weight}, 0)")
+    return F.expr(combined("+", terms))
 
-def prediction(ensemble: Ensemble, spec: FeatureSpec) -> Column:
-    """A row's prediction."""
-    packing, inputs = _pack([ensemble], spec)
+
+def prediction(predictor: Predictor, spec: FeatureSpec) -> Column:
+    """A row's prediction. That of a linear model is a plain expression."""
+    if isinstance(predictor, Linear):
+        return _linear_expression(predictor, spec)
+    packing, inputs = _pack([predictor], spec)
 
     @F.arrow_udf("double")
-    def score_trees(*columns: pa.Array) -> pa.Array:
-        return pa.array(ensemble.predict(packing.unpack(columns), len(columns[0])))
+    def score_batch(*columns: pa.Array) -> pa.Array:
+        return pa.array(predictor.predict(packing.unpack(columns), len(columns[0])))
 
-    return score_trees(*inputs)
+    return score_batch(*inputs)
 
 
-def predictions(ensembles: Sequence[Ensemble], spec: FeatureSpec) -> Column:
+def predictions(predictors: Sequence[Predictor], spec: FeatureSpec) -> Column:
     """A list with a row's prediction by each of several models."""
 
     def score(features: Features, row_count: int) -> np.ndarray:
-        scores = [ensemble.predict(features, row_count) for ensemble in ensembles]
-        return np.array(scores).reshape(len(ensembles), row_count)
+        scores = [predictor.predict(features, row_count) for predictor in predictors]
+        return np.array(scores).reshape(len(predictors), row_count)
 
-    return _list_column(ensembles, spec, score)
+    return _list_column(predictors, spec, score)
 
 
-def what_if(ensemble: Ensemble, spec: FeatureSpec, scenarios: Sequence[Scenario]) -> Column:
+def what_if(predictor: Predictor, spec: FeatureSpec, scenarios: Sequence[Scenario]) -> Column:
     """A list with a row's own prediction, followed by its prediction under each scenario."""
-    return _list_column([ensemble], spec, lambda *batch: ensemble.what_if(*batch, scenarios))
+    return _list_column([predictor], spec, lambda *batch: predictor.what_if(*batch, scenarios))
+
+
+def contributions(
+    ensemble: Ensemble,
+    spec: FeatureSpec,
+    reference: Scenario,
+    input_nos: Mapping[str, int],
+    input_count: int,
+) -> Column:
+    """A list with the Shapley value of each of a row's inputs against a reference row."""
+    inputs = reference, input_nos, input_count
+    return _list_column([ensemble], spec, lambda *batch: shapley_values(ensemble, *batch, *inputs))
 
 
 def loss_by_round(df: DataFrame, ensembles: Sequence[Ensemble], spec: FeatureSpec) -> DataFrame:
@@ -116,7 +146,7 @@ def loss_by_round(df: DataFrame, ensembles: Sequence[Ensemble], spec: FeatureSpe
 def greedy_steps(
     df: DataFrame,
     key: str,
-    ensemble: Ensemble,
+    predictor: Predictor,
     spec: FeatureSpec,
     choices: Sequence[str],
     floor: float,
@@ -127,7 +157,7 @@ def greedy_steps(
     Returns a row per step, for as long as one of ``choices`` gains more than ``min_gain``. Ties go
     to the earlier choice. A row's steps depend on that row alone, so all are taken in one scan.
     """
-    packing, inputs = _pack([ensemble], spec)
+    packing, inputs = _pack([predictor], spec)
     scenarios = [{feature: 1.0} for feature in choices]
     names = [key, "step_no", "choice_no", "gain", "prediction"]
 
@@ -135,7 +165,7 @@ def greedy_steps(
         for batch in batches:
             keys, features = batch.column(0), packing.unpack(batch.columns[1:])
             for step_no in range(1, len(choices) + 1):
-                scores = np.maximum(ensemble.what_if(features, len(keys), scenarios), floor)
+                scores = np.maximum(predictor.what_if(features, len(keys), scenarios), floor)
                 gains = scores[1:] - scores[0]
                 going = np.flatnonzero(gains.max(axis=0) > min_gain)
                 if not len(going):

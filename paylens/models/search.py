@@ -1,9 +1,10 @@
-"""Random search over boosting settings with cross-validation, able to go on after a stop."""
+"""Search over a learner's settings with cross-validation, able to go on after a crash."""
 
 import hashlib
 import itertools
 import random
 import statistics
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
@@ -13,10 +14,19 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.domain import SEED
-from paylens.execution import collect_bounded, concurrently, local_table, spread
+from paylens.execution import collect_bounded, concurrently, local_table
 from paylens.models import scoring
-from paylens.models.boosting import BoostedTrees, fit_together
-from paylens.models.comparison import BOOSTED_TREES, SLOW_BOOSTED_TREES, Evaluation, evaluate
+from paylens.models.boosting import BoostedTrees
+from paylens.models.comparison import (
+    BOOSTED_TREES,
+    ELASTIC_NET,
+    RANDOM_FOREST,
+    SLOW_BOOSTED_TREES,
+    Evaluation,
+    fit_and_evaluate,
+)
+from paylens.models.fitted import Learner
+from paylens.models.scoring import Predictor
 from paylens.operators.condensing import condensed, condensed_r2
 from paylens.operators.features import REPORT_FEATURES, FeatureSpec
 from paylens.operators.metrics import best_of
@@ -24,32 +34,35 @@ from paylens.operators.sampling import train_rows
 from paylens.sources.tables import BatchTable
 
 MAX_FOLDS = 100
+FITS_AT_ONCE = 8
 
-_SETTINGS_SCHEMA = "rounds int, max_depth int, learning_rate double, leaf_penalty double"
-SCORES_SCHEMA = (
-    "search_id string, candidate_no int, fold_no int, run_no int, fold_rows bigint, "
-    f"{_SETTINGS_SCHEMA}, r2 double"
-)
-CANDIDATES_SCHEMA = (
-    f"candidate_no int, {_SETTINGS_SCHEMA}, fold_r2 array<double>, mean_r2 double, "
-    "is_best boolean, test_r2 double"
+_SCORES_SCHEMA = "candidate_no int, fold_no int, run_no int, fold_rows bigint, {}, r2 double"
+_CANDIDATES_SCHEMA = (
+    "candidate_no int, {}, fold_r2 array<double>, mean_r2 double, is_best boolean, test_r2 double"
 )
 
 
 @dataclass(frozen=True)
 class SearchSpace:
-    """Values to try for some settings of ``base``, of which ``draws`` combinations are tried."""
+    """Values to try for some settings of ``base``: ``draws`` random combinations, or else all."""
 
-    base: BoostedTrees
+    base: Learner
     values: Mapping[str, Sequence[float]]
-    draws: int
+    draws: int | None = None
     seed: int = SEED
 
-    def candidates(self) -> list[BoostedTrees]:
-        """Different combinations in random order, the same ones on every run."""
+    def candidates(self) -> list[Learner]:
+        """Different combinations, the same ones in the same order on every run."""
         grid = list(itertools.product(*self.values.values()))
-        drawn = random.Random(self.seed).sample(grid, min(self.draws, len(grid)))
-        return [replace(self.base, **dict(zip(self.values, values))) for values in drawn]
+        if self.draws is not None:
+            grid = random.Random(self.seed).sample(grid, min(self.draws, len(grid)))
+        return [replace(self.base, **dict(zip(self.values, values))) for values in grid]
+
+    @property
+    def schema(self) -> str:
+        """The searched settings as columns."""
+        whole = {name: all(isinstance(v, int) for v in of) for name, of in self.values.items()}
+        return ", ".join(f"{name} {'int' if whole[name] else 'double'}" for name in self.values)
 
 
 BOOSTED_TREES_SPACE = SearchSpace(
@@ -59,80 +72,86 @@ BOOSTED_TREES_SPACE = SearchSpace(
 )
 SLOW_BOOSTED_TREES_SPACE = SearchSpace(
     SLOW_BOOSTED_TREES,
-    {
-        "rounds": (600, 800, 1000),
-        "max_depth": (4, 5, 6),
-        "learning_rate": (0.03, 0.05, 0.07),
-        "leaf_penalty": (3.0, 4.0, 5.0),
-    },
+    {"rounds": (600, 800, 1000), "max_depth": (4, 5, 6), "learning_rate": (0.03, 0.05, 0.07)},
     draws=10,
 )
 STANDARD_SPACES = {
     "tuned_boosted_trees": BOOSTED_TREES_SPACE,
     "tuned_slow_boosted_trees": SLOW_BOOSTED_TREES_SPACE,
 }
+BASELINE_SPACES = {
+    "elastic_net": SearchSpace(ELASTIC_NET, {"penalty": (0.04, 0.4, 4.0), "l1_share": (0.3, 0.7)}),
+    "random_forest": SearchSpace(RANDOM_FOREST, {"trees": (25, 50), "max_depth": (8, 12)}),
+}
 
 
 @dataclass(frozen=True)
 class Folds:
-    """The training rows of a split table, condensed per fold, with a digest of each fold."""
+    """The training ``rows`` of a split table, the same condensed per fold, and each fold's digest."""
 
-    inputs: DataFrame
+    rows: DataFrame
     spec: FeatureSpec
+    inputs: DataFrame
+    weighted: FeatureSpec
     digests: dict[int, tuple[int, int]]
 
+    def fit_without(self, fold_no: int, learner: Learner) -> Predictor:
+        """Fit on all other folds."""
+        merged = learner.takes_condensed
+        table, spec = (self.inputs, self.weighted) if merged else (self.rows, self.spec)
+        return learner.fit(table.where(F.col("fold_no") != fold_no), spec).predictor
+
 
 @contextmanager
 def folds_of(rows: DataFrame, spec: FeatureSpec = REPORT_FEATURES) -> Iterator[Folds]:
-    """Scan the training rows once, for any number of searches in the block."""
-    digest = F.bit_xor(F.xxhash64(*rows.columns)).alias("digest")
-    with condensed(train_rows(rows), spec, ["fold_no"], [digest]) as (inputs, weighted):
+    """Condense the training rows once, for any number of searches in the block."""
+    rows, digest = train_rows(rows), F.bit_xor(F.xxhash64(*rows.columns)).alias("digest")
+    with condensed(rows, spec, ["fold_no"], [digest]) as (inputs, weighted):
         contents = inputs.groupBy("fold_no").agg(F.sum(weighted.weight), F.bit_xor("digest"))
         found = sorted(collect_bounded(contents, MAX_FOLDS, "folds"))
         if len(found) < 2:
             raise ValueError("Cross-validation needs rows in at least two folds.")
-        yield Folds(inputs, weighted, {no: (size, digest) for no, size, digest in found})
+        yield Folds(rows, spec, inputs, weighted, {no: (size, sign) for no, size, sign in found})
 
 
 class Search:
     """Cross-validation of a space's candidates.
 
-    Scores are added to a ledger in ``folder`` as their fits finish. They are filed under a digest
-    of the candidates and of the folds, so a restart finds the work that is done, and scores from
-    other data are never mistaken for it.
+    Each fit adds its scores to a ledger in ``folder`` as soon as it ends. The ledger is filed under
+    a digest of the candidates and of the folds, so a restart finds the work that is done, and
+    scores from other data are never mistaken for it. Boosted candidates that differ only in their
+    rounds share the longest one's fit.
     """
 
-    def __init__(self, folds: Folds, space: SearchSpace, folder: str):
+    def __init__(self, folds: Folds, space: SearchSpace, folder: str, at_once: int = FITS_AT_ONCE):
         self.spark = folds.inputs.sparkSession
-        self.folds = folds
+        self.folds, self.at_once = folds, at_once
         self.fold_nos = list(folds.digests)
         self.candidates = space.candidates()
-        self.ledger = BatchTable(self.spark, folder)
-        identity = repr((self.candidates, folds.spec, folds.digests))
-        self.search_id = hashlib.sha256(identity.encode()).hexdigest()
+        self.schema = _SCORES_SCHEMA.format(space.schema)
+        identity = repr((self.candidates, folds.spec, folds.digests)).encode()
+        self.ledger = BatchTable(self.spark, f"{folder}/{hashlib.sha256(identity).hexdigest()}")
 
     def scores(self) -> DataFrame:
-        """One row per finished fit."""
-        stored = self.ledger.read(SCORES_SCHEMA)
-        return stored.where(F.col("search_id") == self.search_id).drop("search_id")
+        """One row per candidate and fold that is finished."""
+        return self.ledger.read(self.schema)
 
     def run(self, stop_after: int | None = None) -> int:
-        """Make the fits that are lacking, of the first ``stop_after`` candidates if that is given.
+        """Add the scores that are lacking, of the first ``stop_after`` candidates if that is given.
 
-        Returns the number of fits made.
+        Returns how many these were.
         """
         finished = self._finished()
         run_no = 1 + max((score.run_no for score in finished.values()), default=0)
-        wanted = range(len(self.candidates))[:stop_after]
-        lacking = {f: [no for no in wanted if (no, f) not in finished] for f in self.fold_nos}
-        first_batch = max(self.ledger.finished(), default=-1) + 1
-        folds = [
-            partial(self._score_fold, fold_no, numbers, run_no, first_batch + fold_no)
-            for fold_no, numbers in lacking.items()
-            if numbers
-        ]
-        concurrently(self.spark, folds)
-        return sum(map(len, lacking.values()))
+        fits = defaultdict(list)
+        for no, candidate in enumerate(self.candidates[:stop_after]):
+            family = replace(candidate, rounds=1) if isinstance(candidate, BoostedTrees) else no
+            for fold_no in self.fold_nos:
+                if (no, fold_no) not in finished:
+                    fits[family, fold_no].append(no)
+        calls = [partial(self._score, nos, fold_no, run_no) for (_, fold_no), nos in fits.items()]
+        concurrently(self.spark, calls, self.at_once)
+        return sum(map(len, fits.values()))
 
     def fold_scores(self) -> list[list[float | None]]:
         """Each candidate's R² on each fold, once the search has run to its end."""
@@ -144,30 +163,33 @@ class Search:
         scores = collect_bounded(self.scores(), fits, "scores in one search")
         return {(score.candidate_no, score.fold_no): score for score in scores}
 
-    def _score_fold(self, fold_no: int, numbers: Sequence[int], run_no: int, batch: int) -> None:
-        inputs, spec, held_out = self.folds.inputs, self.folds.spec, F.col("fold_no") == fold_no
-        fits = [self.candidates[no] for no in numbers]
-        models = fit_together(inputs.where(~held_out), fits, spec)
-        predictions = scoring.predictions([model.ensemble for model in models], spec)
-        each_fit = F.posexplode(predictions).alias("fit_no", "prediction")
-        predicted = spread(inputs.where(held_out)).select("*", each_fit)
-        metrics = condensed_r2(predicted, spec, by=["fit_no"])
-        shared = {"search_id": self.search_id, "fold_no": fold_no, "run_no": run_no}
+    def _fit(self, family: Sequence[Learner], fold_no: int) -> list[Predictor]:
+        if len(family) == 1:
+            return [self.folds.fit_without(fold_no, family[0])]
+        longest = self.folds.fit_without(fold_no, max(family, key=lambda learner: learner.rounds))
+        return [longest.first_trees(learner.rounds) for learner in family]
+
+    def _score(self, numbers: Sequence[int], fold_no: int, run_no: int) -> None:
+        family, spec = [self.candidates[no] for no in numbers], self.folds.weighted
+        predictions = scoring.predictions(self._fit(family, fold_no), spec)
+        held_out = self.folds.inputs.where(F.col("fold_no") == fold_no)
+        predicted = held_out.select("*", F.posexplode(predictions).alias("member", "prediction"))
+        metrics = collect_bounded(condensed_r2(predicted, spec, ["member"]), len(family), "scores")
         scores = [
-            shared
-            | asdict(fits[found.fit_no])
-            | {"candidate_no": numbers[found.fit_no], "fold_rows": found.row_count, "r2": found.r2}
-            for found in collect_bounded(metrics, len(fits), "scores in one fold")
+            asdict(family[member])
+            | {"candidate_no": numbers[member], "fold_no": fold_no, "run_no": run_no}
+            | {"fold_rows": row_count, "r2": r2}
+            for member, row_count, r2 in metrics
         ]
-        table = local_table(self.spark, scores, SCORES_SCHEMA)
-        self.ledger.write(table.coalesce(1), batch)
+        table = local_table(self.spark, scores, self.schema).coalesce(1)
+        self.ledger.write(table, numbers[0] * MAX_FOLDS + self.fold_nos.index(fold_no))
 
 
 @dataclass(frozen=True)
 class Tuning:
     """A finished search, with its winner refitted on all training rows and then tested."""
 
-    candidates: list[BoostedTrees]
+    space: SearchSpace
     fold_scores: list[list[float | None]]
     best_no: int
     best: Evaluation
@@ -177,21 +199,21 @@ class Tuning:
         rows = [
             asdict(candidate)
             | {"candidate_no": no, "fold_r2": scores, "mean_r2": _mean(scores), "is_best": False}
-            for no, (candidate, scores) in enumerate(zip(self.candidates, self.fold_scores))
+            for no, (candidate, scores) in enumerate(zip(self.space.candidates(), self.fold_scores))
         ]
         rows[self.best_no] |= {"is_best": True, "test_r2": self.best.r2}
-        return local_table(spark, rows, CANDIDATES_SCHEMA)
+        return local_table(spark, rows, _CANDIDATES_SCHEMA.format(self.space.schema))
 
 
 def _mean(scores: Sequence[float | None]) -> float | None:
     return None if None in scores else statistics.fmean(scores)
 
 
-def tune(folds: Folds, test: DataFrame, space: SearchSpace, folder: str) -> Tuning:
-    """Run or resume a search, then refit its best candidate and measure it on the test rows."""
+def tune(folds: Folds, rows: DataFrame, space: SearchSpace, folder: str) -> Tuning:
+    """Run or resume a search, then refit and test its best candidate on the split of ``rows``."""
     search = Search(folds, space, folder)
     search.run()
     fold_scores = search.fold_scores()
     best_no = best_of([_mean(scores) for scores in fold_scores])
-    refitted = search.candidates[best_no].fit(folds.inputs, folds.spec)
-    return Tuning(search.candidates, fold_scores, best_no, evaluate(refitted, test, folds.spec))
+    refitted = fit_and_evaluate(rows, search.candidates[best_no], folds.spec)
+    return Tuning(space, fold_scores, best_no, refitted)

@@ -1,4 +1,4 @@
-"""Boosted trees, and their evaluation on one batch of rows inside a task.
+"""Sums of trees, and their evaluation on one batch of rows inside a task.
 
 A question asks whether a feature is strictly above a threshold. A row's leaf number has bit i set
 if it answers yes on level i. A symmetric tree asks one question per level. Any other tree asks
@@ -6,8 +6,8 @@ one per node; these are listed level by level, each level in order of the answer
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import dataclass, replace
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -58,6 +58,10 @@ class Ensemble:
         """The features that the questions ask about."""
         return list(dict.fromkeys(question.feature for question in self.questions))
 
+    def first_trees(self, count: int) -> Self:
+        """The ensemble cut off after so many trees."""
+        return replace(self, splits=self.splits[:count], leaves=self.leaves[:count])
+
     def predict(self, features: Features, row_count: int) -> np.ndarray:
         """The prediction of all trees together."""
         return sum(self._values(features, row_count), np.full(row_count, self.intercept))

@@ -48,7 +48,7 @@ def _with_range(scored: DataFrame, release: Release) -> DataFrame:
 
 def score(forms: DataFrame, release: Release) -> DataFrame:
     """Add ``prediction_inr``, whether it was ``floored``, and the range of one MAE around it."""
-    raw = scoring.prediction(release.ensemble, FORM_FEATURES)
+    raw = scoring.prediction(release.predictor, FORM_FEATURES)
     return _with_range(forms.withColumn("raw_inr", raw), release)
 
 
@@ -59,7 +59,7 @@ def _score_scenarios(forms: DataFrame, release: Release, **lists: Sequence[Scena
     for name, listed in lists.items():
         columns[name] = F.slice("outcomes", start, len(listed))
         start += len(listed)
-    outcomes = scoring.what_if(release.ensemble, FORM_FEATURES, scenarios)
+    outcomes = scoring.what_if(release.predictor, FORM_FEATURES, scenarios)
     scored = forms.withColumn("outcomes", outcomes).withColumns(columns).drop("outcomes")
     return _with_range(scored, release)
 
@@ -163,7 +163,7 @@ def learning_paths(forms: DataFrame, release: Release, key: str) -> DataFrame:
     skills = release.metadata.all_skills
     choices = [indicator("skill", skill) for skill in skills]
     steps = scoring.greedy_steps(
-        forms, key, release.ensemble, FORM_FEATURES, choices, SALARY_FLOOR_INR, MIN_GAIN_INR
+        forms, key, release.predictor, FORM_FEATURES, choices, SALARY_FLOOR_INR, MIN_GAIN_INR
     )
     return steps.select(
         key,
@@ -181,7 +181,7 @@ def career_moves(forms: DataFrame, release: Release, key: str) -> DataFrame:
     scenarios = [
         {
             feature: float(feature == indicator(column, class_name))
-            for feature in release.ensemble.features
+            for feature in release.predictor.features
             if feature.startswith(indicator(column, ""))
         }
         for column, class_name in moves

@@ -14,12 +14,21 @@ from pyspark.sql import functions as F
 
 from paylens.execution import scratch_table
 from paylens.functions.bits import in_words, pack_bits
-from paylens.functions.moments import weighted_mean, weighted_variance
+from paylens.functions.moments import total_weight, weighted_mean, weighted_variance
 from paylens.functions.sql import identifier
 from paylens.operators.features import FeatureSpec
 from paylens.operators.metrics import r_squared
 
 
+def _label_moments(spec: FeatureSpec) -> list[Column]:
+    variance = weighted_variance(spec.label, spec.weight)
+    mean = F.when(variance == 0, F.max(spec.label)).otherwise(weighted_mean(spec.label, spec.weight))
+    if spec.weight:
+        variance += weighted_mean("label_variance", spec.weight)
+    weight = total_weight(spec.weight)
+    return [weight.alias("weight"), variance.alias("label_variance"), mean.alias(spec.label)]
+
+
 @contextmanager
 def condensed(
     rows: DataFrame, spec: FeatureSpec, by: Sequence[str] = (), measures: Sequence[Column] = ()
@@ -27,18 +36,12 @@ def condensed(
     """For the length of a block, one row per input and value of ``by``, and the spec to read it.
 
     A row has its mean label, ``label_variance``, the ``weight`` of its rows and any ``measures``.
+    Rows that are condensed already are merged further, each with its weight.
     """
-    if spec.weight:
-        raise ValueError("The rows are condensed already.")
     words = {f"flags_{no}": flags for no, flags in enumerate(in_words(list(spec.flags.values())))}
     packed = [pack_bits([f"{identifier(f)} = 1" for f in of]).alias(w) for w, of in words.items()]
-    label = identifier(spec.label)
-    inputs = rows.groupBy(*by, *spec.numbers, *spec.classes, *packed).agg(
-        F.expr("count(*) AS weight"),
-        F.expr(f"var_pop({label}) AS label_variance"),
-        F.expr(f"if(var_pop({label}) = 0, max({label}), avg({label})) AS {label}"),
-        *measures,
-    )
+    equal_inputs = rows.groupBy(*by, *spec.numbers, *spec.classes, *packed)
+    inputs = equal_inputs.agg(*_label_moments(spec), *measures)
     unpacked = {
         flag: F.expr(f"int(getbit({word}, {bit}))")
         for word, flags in words.items()

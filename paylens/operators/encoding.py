@@ -1,8 +1,8 @@
 """Turning model input into numbers: scaled numbers, then one-hot classes, then flags."""
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+import sys
+from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from paylens.execution import collect_bounded, local_table
 from paylens.functions.moments import total_weight, weighted_mean, weighted_variance
-from paylens.functions.sql import combined, identifier, number_literal, text_literal
+from paylens.functions.sql import identifier, number_literal, text_literal
 from paylens.operators.features import REPORT_FEATURES, FeatureSpec, indicator
 
 MAX_CLASSES = 2_000
@@ -76,14 +76,6 @@ class Encoding:
         }
         return local_table(spark, [row], self.SCHEMA)
 
-    def rounded(self) -> Self:
-        """The encoding without the last digits of its scales, which depend on summation order."""
-        scales = {
-            name: (float(f"{mean:.9g}"), float(f"{deviation:.9g}"))
-            for name, (mean, deviation) in self.scales.items()
-        }
-        return replace(self, scales=scales)
-
     @property
     def feature_names(self) -> list[str]:
         """The name of each slot, in order."""
@@ -91,19 +83,23 @@ class Encoding:
 
     def features(self) -> Column:
         """A row's slots as an array of doubles. A number that is null stands at its mean."""
-        return F.expr(f"CAST(array({', '.join(self._slots().values())}) AS array<double>)")
+        return self._array(self._slots())
 
-    def dot(self, weights: Sequence[float]) -> Column:
-        """The sum of a row's slots times their weights."""
-        pairs = zip(self._slots().values(), weights, strict=True)
-        terms = [f"{slot} * {number_literal(weight)}" for slot, weight in pairs]
-        return F.expr(combined("+", terms))
+    def unscaled_features(self) -> Column:
+        """The slots for trees, which scaling would not change. A null number is the lowest."""
+        lowest = number_literal(-sys.float_info.max)
+        numbers = {name: f"coalesce({identifier(name)}, {lowest})" for name in self.scales}
+        return self._array(self._slots() | numbers)
 
     def unseen_classes(self) -> Column:
         """How many of a row's classes did not occur in training."""
         unseen = [F.when(F.col(c).isin(seen), 0).otherwise(1) for c, seen in self.classes.items()]
         return sum(unseen, F.lit(0))
 
+    @staticmethod
+    def _array(slots: dict[str, str]) -> Column:
+        return F.expr(f"CAST(array({', '.join(slots.values())}) AS array<double>)")
+
     def _slots(self) -> dict[str, str]:
         slots = {}
         for name, scale in self.scales.items():

@@ -28,7 +28,7 @@ def release_metrics(features: DataFrame, releases: Sequence[Release]) -> DataFra
         [vars(release.metadata) | {"model_no": no} for no, release in enumerate(releases)],
         "model_no int, model_id bigint, model_name string",
     )
-    predictions = scoring.predictions([release.ensemble for release in releases], REPORT_FEATURES)
+    predictions = scoring.predictions([of.predictor for of in releases], REPORT_FEATURES)
     predicted = features.select(SALARY, F.posexplode(predictions).alias("model_no", "prediction"))
     metrics = regression_metrics(predicted, SALARY, "prediction", ["model_no"])
     return rank_models(metrics.join(names, "model_no"), "model_id").selectExpr(
@@ -50,7 +50,8 @@ def errors_by_class(features: DataFrame, release: Release) -> DataFrame:
 
 
 def release_loss_by_round(features: DataFrame, releases: Sequence[Release]) -> DataFrame:
-    """Each release's ``rmse`` when it is cut off after each of its trees."""
+    """Each release's ``rmse`` when it is cut off after each of its trees, if it has any."""
+    releases = [release for release in releases if release.round_nos]
     trees = [
         {"model_no": no, "tree_no": tree_no, "model_id": of.metadata.model_id, "round_no": round_no}
         for no, of in enumerate(releases)
@@ -58,7 +59,7 @@ def release_loss_by_round(features: DataFrame, releases: Sequence[Release]) -> D
     ]
     schema = "model_no int, tree_no int, model_id bigint, round_no int"
     return (
-        scoring.loss_by_round(features, [release.ensemble for release in releases], REPORT_FEATURES)
+        scoring.loss_by_round(features, [release.trees for release in releases], REPORT_FEATURES)
         .join(local_table(features.sparkSession, trees, schema), ["model_no", "tree_no"])
         .select("model_id", "round_no", "rmse")
     )
@@ -66,7 +67,7 @@ def release_loss_by_round(features: DataFrame, releases: Sequence[Release]) -> D
 
 def release_shift(forms: DataFrame, old: Release, new: Release, by: Sequence[str]) -> DataFrame:
     """How far the new release moves each group's shown predictions from those of the old one."""
-    both = scoring.predictions([old.ensemble, new.ensemble], FORM_FEATURES)
+    both = scoring.predictions([old.predictor, new.predictor], FORM_FEATURES)
     return (
         forms.withColumn("both", both)
         .withColumn("shift", floored(F.get("both", 1)) - floored(F.get("both", 0)))

@@ -1,20 +1,23 @@
 """Queries that train, compare, tune, save and promote models."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.domain import SALARY
-from paylens.execution import local_table
-from paylens.jobs import serve, train
+from paylens.execution import concurrently, local_table, stored_table
+from paylens.jobs import predict, serve, train
 from paylens.models.comparison import (
     BOOSTED_TREES,
     ELASTIC_NET,
     RANDOM_FOREST,
     SLOW_BOOSTED_TREES,
-    Learner,
     compare,
 )
+from paylens.models.fitted import Learner
 from paylens.models.search import (
+    BASELINE_SPACES,
     BOOSTED_TREES_SPACE,
     SLOW_BOOSTED_TREES_SPACE,
     Search,
@@ -41,14 +44,18 @@ RELOAD_TOLERANCE_INR = 0.01
 
 def elastic_net_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """What experience and each title, city, degree and skill is worth in the linear model."""
-    weights = ELASTIC_NET.fit(clean_features(spark, data_dir)).coefficients()
+    weights = ELASTIC_NET.fit(clean_features(spark, data_dir)).predictor.coefficients()
     rows = [{"feature": name, "coefficient": weight} for name, weight in weights.items()]
     return local_table(spark, rows, "feature string, coefficient double")
 
 
 def _holdout(spark: SparkSession, data_dir: str, learner: Learner) -> DataFrame:
-    rows = training_data(spark, data_dir).rows
-    predicted = learner.fit(train_rows(rows)).transform(rows)
+    """With no training rows there is at most one test row, and nothing to predict for it but 0."""
+    data = training_data(spark, data_dir)
+    if data.split.train_rows:
+        predicted = learner.fit(train_rows(data.rows)).transform(data.rows)
+    else:
+        predicted = data.rows.withColumn("prediction", F.lit(0.0))
     return predicted.selectExpr("row_id", "split", SALARY, "prediction AS prediction_inr")
 
 
@@ -68,7 +75,7 @@ def boosted_trees_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slow_boosted_trees_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the deeper, symmetric boosted trees with smaller steps, and predict every row."""
+    """Train the deeper boosted trees with smaller steps, and predict every row."""
     return _holdout(spark, data_dir, SLOW_BOOSTED_TREES)
 
 
@@ -82,12 +89,12 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def _tuned(spark: SparkSession, data_dir: str, space: SearchSpace) -> DataFrame:
     rows, folder = training_data(spark, data_dir).rows, new_run_folder(spark, "search")
     with folds_of(rows) as folds:
-        return tune(folds, held_out_rows(rows), space, folder).to_table(spark)
+        return tune(folds, rows, space, folder).to_table(spark)
 
 
 def tune_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate eight random settings of the boosted trees; refit and test the best."""
-    return _tuned(spark, data_dir, BOOSTED_TREES_SPACE).drop("leaf_penalty")
+    return _tuned(spark, data_dir, BOOSTED_TREES_SPACE)
 
 
 def tune_slow_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +102,19 @@ def tune_slow_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tuned(spark, data_dir, SLOW_BOOSTED_TREES_SPACE)
 
 
+def tune_any_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validate a grid each for the elastic net and the forest; refit and test each best."""
+    rows, folder = training_data(spark, data_dir).rows, new_run_folder(spark, "search")
+    with folds_of(rows) as folds:
+        searches = [partial(tune, folds, rows, space, folder) for space in BASELINE_SPACES.values()]
+        tunings = concurrently(spark, searches)
+    tables = [t.to_table(spark).withColumn("model", F.lit(n)) for n, t in zip(BASELINE_SPACES, tunings)]
+    settings = [name for space in BASELINE_SPACES.values() for name in space.values]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables).select(
+        "model", "candidate_no", *settings, "fold_r2", "mean_r2", "is_best", "test_r2"
+    )
+
+
 def resume_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a search after half of its candidates, start it again, and list which run fit what."""
     folder = new_run_folder(spark, "search")
@@ -102,12 +122,12 @@ def resume_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
         Search(folds, BOOSTED_TREES_SPACE, folder).run(stop_after=BOOSTED_TREES_SPACE.draws // 2)
         resumed = Search(folds, BOOSTED_TREES_SPACE, folder)
         resumed.run()
-    return resumed.scores().drop("leaf_penalty")
+    return resumed.scores()
 
 
 def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the slow boosted trees on all clean reports, and log the error after every tree."""
-    rows = clean_features(spark, data_dir)
+    rows = stored_table(clean_features(spark, data_dir), "features")
     logged = train.write_loss_log(SLOW_BOOSTED_TREES.fit(rows), rows, new_run_folder(spark, "loss"))
     return logged.toDF("round_no", "rmse")
 
@@ -140,7 +160,8 @@ def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_and_export_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the training job on the CSV files: compare four models, tune two, export the winner."""
     csv_dir, model_dir = csv_folder(spark, data_dir), new_run_folder(spark, "model")
-    return train.train_and_export(spark, csv_dir, model_dir, class_rules(spark, data_dir))
+    rules = class_rules(spark, data_dir)
+    return train.train_and_export(spark, csv_dir, model_dir, rules, by_header=False)
 
 
 def retrain_and_advise(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,6 +184,30 @@ def retrain_and_advise(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def advise_with_any_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export an elastic net and a forest, and let the serving job advise every profile by each."""
+    data, folder = training_data(spark, data_dir), new_run_folder(spark, "models")
+    profiles = read_table(spark, data_dir, "profiles")
+    form = model_store.deployed_metadata(spark, data_dir)
+    tested = compare(data.rows, {"elastic_net": ELASTIC_NET, "random_forest": RANDOM_FOREST})
+    ids = {name: data.export(name, result, f"{folder}/model") for name, result in tested.items()}
+    advice = [
+        serve.advise_profiles(profiles, f"{folder}/model", f"{folder}/{name}", form, model_id)
+        .select(F.lit(name).alias("model"), "*")
+        .drop("model_id")
+        for name, model_id in ids.items()
+    ]
+    return reduce(DataFrame.union, advice)
+
+
+def predict_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and export a model, then clean and predict each submission from its files alone."""
+    model_dir, out_dir = new_run_folder(spark, "model"), new_run_folder(spark, "predictions")
+    train.retrain(training_data(spark, data_dir), model_dir)
+    reports = read_table(spark, data_dir, "salary_submissions").distinct()
+    return predict.predict_new_reports(reports, model_dir, out_dir, "submission_id", "row_id")
+
+
 def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain with the submissions merged in, and release only if that beats the deployed model."""
     deployed, rules = model_store.load_deployed(spark, data_dir), class_rules(spark, data_dir)

@@ -18,6 +18,8 @@ SETTINGS = {
     # A job runs many small queries, whose generated code should be compiled only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Checkpoints go once no table needs them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -1,134 +1,161 @@
 """Saving and loading models as Parquet tables.
 
-A registry is a folder with the tables ``model_metadata`` and ``model_trees``; its deployed model
-is the one with the highest ``model_id``. A model folder holds a series of such registries, one
-per export, of which the last finished one counts. The loaders take either kind of folder.
+A registry is a folder with the table ``model_metadata`` and, for each model in it, rows in one of:
+
+- ``model_trees``: trees that ask one question per level, so d splits have 2 ** d leaves;
+- ``model_node_trees``: trees that ask one per node, listed level by level, with one more leaf;
+- ``model_terms``: the terms of a linear model.
+
+A model folder holds a series of registries, one per export, and all of them stay loadable. The
+loaders take either kind of folder. The deployed model is the one with the highest ``model_id``.
 """
 
 from collections.abc import Sequence
 from dataclasses import asdict
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.execution import TooManyRowsError, collect_bounded, concurrently, local_table
-from paylens.models.mllib import EncodedModel
+from paylens.models.linear import Linear, Term
 from paylens.models.release import Metadata, Preprocessing, Release
 from paylens.models.trees import Ensemble, Question
 from paylens.operators.categories import RuleSet
 from paylens.operators.cleaning import FillValues
 from paylens.operators.encoding import Encoding
 from paylens.sources import folders
-from paylens.sources.catalog import SCHEMAS, read_table, table_path
+from paylens.sources.catalog import SCHEMAS, table_path
 from paylens.sources.tables import NumberedWrites, write_marked
 
 MAX_MODELS = 10_000
 MAX_TREES = 200_000
 
+_SCHEMAS = SCHEMAS | {
+    "model_node_trees": SCHEMAS["model_trees"],
+    "model_terms": (
+        "model_id bigint, "
+        "terms array<struct<feature: string, weight: double, mean: double, deviation: double>>"
+    ),
+    "fill_values": FillValues.SCHEMA,
+    "encoding": Encoding.SCHEMA,
+}
+_TREE_TABLES = ("model_trees", "model_node_trees")
+
 
 class MissingModelError(FileNotFoundError):
     """A model or its metadata is not where it was looked for."""
 
 
-def _exports(spark: SparkSession, model_dir: str, last_table: str) -> NumberedWrites:
-    return NumberedWrites(spark, model_dir, marker=f"{last_table}.parquet/_SUCCESS")
+def _exports(spark: SparkSession, model_dir: str) -> NumberedWrites:
+    return NumberedWrites(spark, model_dir, marker="model_metadata.parquet/_SUCCESS")
 
 
-def _write_table(table: DataFrame, folder: str, name: str) -> None:
-    write_marked(table.coalesce(1), table_path(folder, name))
+def _registries(spark: SparkSession, folder: str) -> list[str]:
+    return [folder, *_exports(spark, folder).finished().values()]
 
 
 def registry_folder(spark: SparkSession, folder: str) -> str:
     """The last finished export in a model folder; a registry is returned as it is."""
-    exports = _exports(spark, folder, "model_metadata").finished()
-    return exports[max(exports)] if exports else folder
+    return _registries(spark, folder)[-1]
+
 
+def _paths(spark: SparkSession, folder: str, *names: str) -> list[str]:
+    paths = [table_path(registry, name) for registry in _registries(spark, folder) for name in names]
+    return [path for path in paths if folders.exists(spark, path)]
 
-def _registry_table(spark: SparkSession, registry: str, name: str) -> DataFrame:
-    if not folders.exists(spark, table_path(registry, name)):
-        raise MissingModelError(f"No {name} in {registry}. Train and export a model first.")
-    return read_table(spark, registry, name)
+
+def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    if not (paths := _paths(spark, folder, name)):
+        raise MissingModelError(f"No {name} in {folder}. Train and export a model first.")
+    return spark.read.schema(_SCHEMAS[name]).parquet(*paths)
 
 
 def load_metadata(spark: SparkSession, folder: str) -> list[Metadata]:
     """The metadata of every model, oldest first."""
-    table = _registry_table(spark, registry_folder(spark, folder), "model_metadata")
-    return [Metadata(*row) for row in sorted(collect_bounded(table, MAX_MODELS, "models"))]
+    rows = collect_bounded(_read(spark, folder, "model_metadata"), MAX_MODELS, "models")
+    return [Metadata(*row) for row in sorted(rows)]
 
 
-def deployed_metadata(spark: SparkSession, folder: str) -> Metadata:
-    """The metadata of the deployed model."""
-    models = load_metadata(spark, folder)
+def deployed_metadata(spark: SparkSession, folder: str, model_id: int | None = None) -> Metadata:
+    """The metadata of the deployed model, or of the one with the given id."""
+    models = [m for m in load_metadata(spark, folder) if model_id in (None, m.model_id)]
     if not models:
-        raise MissingModelError(f"The model_metadata in {folder} lists no model.")
+        wanted = "model" if model_id is None else f"model {model_id}"
+        raise MissingModelError(f"The model_metadata in {folder} lists no {wanted}.")
     return models[-1]
 
 
 def load_releases(spark: SparkSession, folder: str, last: int | None = None) -> list[Release]:
-    """Every model with its trees, oldest first, or only the ``last`` few."""
-    registry = registry_folder(spark, folder)
-    models = load_metadata(spark, registry)
-    return _with_trees(spark, registry, models[-last:] if last else models)
+    """Every model, oldest first, or only the ``last`` few."""
+    models = load_metadata(spark, folder)
+    return _with_predictors(spark, folder, models[-last:] if last else models)
 
 
-def load_deployed(spark: SparkSession, folder: str) -> Release:
-    """The deployed model with its trees."""
-    registry = registry_folder(spark, folder)
-    return _with_trees(spark, registry, [deployed_metadata(spark, registry)])[0]
+def load_deployed(spark: SparkSession, folder: str, model_id: int | None = None) -> Release:
+    """The deployed model, or the one with the given id."""
+    return _with_predictors(spark, folder, [deployed_metadata(spark, folder, model_id)])[0]
 
 
-def load_for_serving(spark: SparkSession, folder: str) -> Release:
-    """The deployed model, which must have trees: without them everyone gets the same answer."""
-    release = load_deployed(spark, folder)
-    if not release.round_nos:
+def load_for_serving(spark: SparkSession, folder: str, model_id: int | None = None) -> Release:
+    """Like :func:`load_deployed`, but a model that would give everyone one answer is an error."""
+    release = load_deployed(spark, folder, model_id)
+    if isinstance(release.predictor, Ensemble) and not release.round_nos:
         raise MissingModelError(f"Model {release.metadata.model_id} in {folder} has no trees.")
     return release
 
 
-def _with_trees(spark: SparkSession, registry: str, models: Sequence[Metadata]) -> list[Release]:
+def _with_predictors(spark: SparkSession, folder: str, models: Sequence[Metadata]) -> list[Release]:
     wanted = F.col("model_id").isin([model.model_id for model in models])
-    table = _registry_table(spark, registry, "model_trees").where(wanted)
+    tree_paths, terms = _paths(spark, folder, *_TREE_TABLES), {}
+    if _paths(spark, folder, "model_terms"):
+        linear = _read(spark, folder, "model_terms").where(wanted)
+        terms = dict(collect_bounded(linear, MAX_MODELS, "models"))
+    elif not tree_paths:
+        raise MissingModelError(f"No model_trees in {folder}. Train and export a model first.")
+
+    table = spark.read.schema(SCHEMAS["model_trees"]).parquet(*tree_paths).where(wanted)
     trees = table.limit(MAX_TREES + 1).toArrow().sort_by("round_no")
     if trees.num_rows > MAX_TREES:
         raise TooManyRowsError(f"There are more than {MAX_TREES:,} trees to load at once.")
     model_ids = trees["model_id"].to_numpy()
-    return [_release(model, trees.filter(model_ids == model.model_id)) for model in models]
+    return [
+        Release(model, Linear(model.intercept, [Term(*term) for term in terms[model.model_id]]))
+        if model.model_id in terms
+        else _tree_release(model, trees.filter(model_ids == model.model_id))
+        for model in models
+    ]
 
 
-def _release(metadata: Metadata, trees: pa.Table) -> Release:
-    numbers: dict[Question, int] = {}
-    splits = [
-        np.array([numbers.setdefault(Question(**split), len(numbers)) for split in tree], np.intp)
-        for tree in trees["splits"].to_pylist()
-    ]
+def _tree_release(metadata: Metadata, trees: pa.Table) -> Release:
+    listed = trees["splits"].combine_chunks()
+    features, thresholds = (part.to_numpy(False).tolist() for part in listed.flatten().flatten())
+    numbers, questions = pd.factorize(pd.Series(map(Question, features, thresholds), dtype=object))
+    bounds = np.cumsum([0, *listed.value_lengths().to_pylist()])
+    splits = [numbers[start:stop] for start, stop in pairwise(bounds)]
     leaves = [tree.values.to_numpy() for tree in trees["leaves"]]
     for asked, values in zip(splits, leaves):
         depth = len(values).bit_length() - 1
         if len(values) != 2**depth or len(asked) not in (depth, len(values) - 1):
             raise ValueError(f"A tree has {len(asked)} splits, but {len(values)} leaves.")
-    ensemble = Ensemble(metadata.intercept, list(numbers), splits, leaves)
+    ensemble = Ensemble(metadata.intercept, list(questions), splits, leaves)
     return Release(metadata, ensemble, trees["round_no"].to_pylist())
 
 
 def load_preprocessing(spark: SparkSession, folder: str) -> Preprocessing:
-    """The fill values, class rules and encoding that were exported with a model."""
-    registry = registry_folder(spark, folder)
-    rules = _registry_table(spark, registry, "category_rules")
-    fills = spark.read.schema(FillValues.SCHEMA).parquet(table_path(registry, "fill_values"))
+    """The fill values, class rules and encoding that were exported with the deployed model."""
+    read = partial(_read, spark, registry_folder(spark, folder))
     return Preprocessing(
-        FillValues.from_table(fills), RuleSet.from_table(rules), _load_encoding(spark, registry)
+        FillValues.from_table(read("fill_values")),
+        RuleSet.from_table(read("category_rules")),
+        Encoding.from_table(read("encoding")),
     )
 
 
-def _load_encoding(spark: SparkSession, folder: str) -> Encoding:
-    stored = spark.read.schema(Encoding.SCHEMA).parquet(table_path(folder, "encoding"))
-    return Encoding.from_table(stored)
-
-
 def metadata_table(spark: SparkSession, metadata: Metadata) -> DataFrame:
     """One model's row of ``model_metadata``."""
     return local_table(spark, [asdict(metadata)], SCHEMAS["model_metadata"])
@@ -136,50 +163,48 @@ def metadata_table(spark: SparkSession, metadata: Metadata) -> DataFrame:
 
 def next_model_id(spark: SparkSession, model_dir: str) -> int:
     """The id that follows that of a model folder's last export."""
-    exported = _exports(spark, model_dir, "model_metadata").exists()
+    exported = _exports(spark, model_dir).exists()
     return deployed_metadata(spark, model_dir).model_id + 1 if exported else 1
 
 
-def save_release(
-    spark: SparkSession, release: Release, preprocessing: Preprocessing, model_dir: str
-) -> None:
-    """Export a model in place of the folder's current one.
-
-    The metadata is written last, so the old model stays deployed until the new one is whole.
-    """
-    ensemble = release.ensemble
+def _predictor_rows(release: Release) -> tuple[str, list[dict]]:
+    """The table that suits a model, and its rows there."""
+    model_id, predictor = release.metadata.model_id, release.predictor
+    if isinstance(predictor, Linear):
+        return "model_terms", [{"model_id": model_id, "terms": list(map(tuple, predictor.terms))}]
+    questions = list(map(tuple, predictor.questions))
     trees = [
         {
-            "tree_id": round_no + 1,
-            "model_id": release.metadata.model_id,
+            "tree_id": model_id * MAX_TREES + round_no,
+            "model_id": model_id,
             "round_no": round_no,
-            "splits": [tuple(ensemble.questions[no]) for no in splits],
+            "splits": [questions[no] for no in splits],
             "leaves": leaves,
         }
-        for round_no, splits, leaves in zip(release.round_nos, ensemble.splits, ensemble.leaves)
+        for round_no, splits, leaves in zip(release.round_nos, predictor.splits, predictor.leaves)
     ]
+    by_level = all(len(tree["leaves"]) == 2 ** len(tree["splits"]) for tree in trees)
+    return "model_trees" if by_level else "model_node_trees", trees
+
+
+def save_release(
+    spark: SparkSession, release: Release, preprocessing: Preprocessing, model_dir: str
+) -> None:
+    """Export a model of any kind as the folder's deployed one; earlier exports stay loadable.
+
+    The metadata is written last, so the old model stays deployed until the new one is whole.
+    """
+    folder = _exports(spark, model_dir).unused_folder()
+
+    def write(name: str, table: DataFrame) -> None:
+        write_marked(table.coalesce(1), table_path(folder, name))
+
+    kind, rows = _predictor_rows(release)
     tables = {
-        "model_trees": local_table(spark, trees, SCHEMAS["model_trees"]),
+        kind: local_table(spark, rows, _SCHEMAS[kind]),
         "fill_values": preprocessing.fills.to_table(spark),
         "category_rules": preprocessing.rules.to_table(spark),
         "encoding": preprocessing.encoding.to_table(spark),
     }
-    folder = _exports(spark, model_dir, "model_metadata").unused_folder()
-    concurrently(spark, [partial(_write_table, df, folder, name) for name, df in tables.items()])
-    _write_table(metadata_table(spark, release.metadata), folder, "model_metadata")
-
-
-def save_encoded_model(spark: SparkSession, model: EncodedModel, model_dir: str) -> None:
-    """Save an elastic net or a forest with its encoding, in place of the folder's current one."""
-    folder = _exports(spark, model_dir, "encoding").unused_folder()
-    model.regressor.save(f"{folder}/regressor")
-    _write_table(model.encoding.to_table(spark), folder, "encoding")
-
-
-def load_encoded_model(spark: SparkSession, model_dir: str) -> EncodedModel:
-    """Load what :func:`save_encoded_model` saved last."""
-    exports = _exports(spark, model_dir, "encoding")
-    if not exports.exists():
-        raise MissingModelError(f"There is no saved model in {model_dir}.")
-    _, folder = exports.latest()
-    return EncodedModel(_load_encoding(spark, folder), PipelineModel.load(f"{folder}/regressor"))
+    concurrently(spark, [partial(write, name, table) for name, table in tables.items()])
+    write("model_metadata", metadata_table(spark, release.metadata))

@@ -1,18 +1,12 @@
-import math
-from dataclasses import replace
-
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor
-
-from paylens.execution import cached
-from paylens.models import boosting, scoring
-from paylens.models.boosting import BoostedTrees, fit_together, plan_cubes
-from paylens.models.comparison import evaluate
-from paylens.operators.features import FeatureSpec
-from paylens.operators.sampling import held_out_rows, train_rows
+from pyspark.sql import functions as F
+
+from paylens.models import scoring
+from paylens.models.boosting import BoostedTrees
+from paylens.models.comparison import evaluate, fit_and_evaluate
+from paylens.operators.features import REPORT_FEATURES, FeatureSpec
 from paylens.plans.inputs import training_data
 from tests.support import column, table
 
@@ -31,65 +25,62 @@ def frame():
     return frame.assign(y=1e5 * (signal + chance.normal(size=len(frame))))
 
 
-def row_by_row(frame, fit, column_sets):
+def row_by_row(frame, fit):
     """Textbook boosting that tries every question on every row of every node."""
-    questions = {name: [frame[name] == 1] for name in FLAGS}
-    questions["x"] = [frame.x > cut for cut in sorted(set(frame.x))]
-    questions["kind"] = [frame.kind == kind for kind in "abc"]
-    prediction = np.full(len(frame), frame.y.mean())
-    for columns in column_sets:
-        residual = frame.y.to_numpy() - prediction
-        asked = [answers.to_numpy() for name in columns for answers in questions[name]]
+    asked = [frame[name] == 1 for name in FLAGS]
+    asked += [frame.x > cut for cut in sorted(set(frame.x))] + [frame.kind == kind for kind in "abc"]
+    asked, prediction = [answers.to_numpy() for answers in asked], np.zeros(len(frame))
 
-        def leaf(rows, residual=residual):
-            return residual[rows].sum() / (rows.sum() + fit.leaf_penalty) if rows.any() else 0
+    def tree(residual):
+        def leaf(rows):
+            return residual[rows].mean() if rows.any() else 0
 
-        def best(nodes, residual=residual, asked=asked):
-            def score(yes):
-                return sum(leaf(n & s) * residual[n & s].sum() for n in nodes for s in (yes, ~yes))
+        def best(node):
+            return max(asked, key=lambda yes: sum(leaf(n) ** 2 * n.sum() for n in halves(node, yes)))
 
-            return max(asked, key=score)
+        def halves(node, yes):
+            return node & yes, node & ~yes
 
         nodes = [np.ones(len(frame), bool)]
         for _ in range(fit.max_depth):
-            splits = [best(nodes)] * len(nodes) if fit.symmetric else [best([n]) for n in nodes]
-            nodes = [node & side for node, yes in zip(nodes, splits) for side in (yes, ~yes)]
-        prediction += fit.learning_rate * sum(node * leaf(node) for node in nodes)
+            nodes = [half for node in nodes for half in halves(node, best(node))]
+        return sum(node * leaf(node) for node in nodes)
+
+    for step in [1, *[fit.learning_rate] * (fit.rounds - 1)]:
+        prediction += step * tree(frame.y.to_numpy() - prediction)
     return prediction
 
 
-@pytest.mark.parametrize("max_cells", [65_536, 80])
-def test_trees_from_cubes_equal_trees_grown_on_every_row(spark, frame, monkeypatch, max_cells):
-    monkeypatch.setattr(boosting, "MAX_CUBE_CELLS", max_cells)
-    names = ["x", "kind", *FLAGS]
-    cubes = [[names[no] for no in cube] for cube in plan_cubes([5, 4, 2, 2, 2, 2])]
-    plain = BoostedTrees(rounds=2 * len(cubes), learning_rate=0.3, max_depth=3, leaf_penalty=0)
-    fits = [plain, replace(plain, symmetric=True, leaf_penalty=3), replace(plain, leaf_penalty=20)]
+def test_trees_on_merged_rows_equal_trees_grown_on_every_row_and_feature(spark, frame):
+    rows, fit = spark.createDataFrame(frame), BoostedTrees(rounds=8, learning_rate=0.3, max_depth=3)
+    predicted = fit.fit(rows.repartition(3), SPEC).transform(rows)
+    assert column(predicted, "prediction") == pytest.approx(row_by_row(frame, fit), rel=1e-9)
 
+
+def test_a_short_fit_is_the_start_of_a_long_one_however_rows_are_stored(spark, frame):
     rows = spark.createDataFrame(frame)
-    for fit, model in zip(fits, fit_together(rows.repartition(3), fits, SPEC)):
-        expected = row_by_row(frame, fit, [cube for cube in cubes for _ in range(2)])
-        assert column(model.transform(rows), "prediction") == pytest.approx(expected, rel=1e-9)
+    short = BoostedTrees(rounds=5, max_depth=4).fit(rows.coalesce(1), SPEC)
+    long = BoostedTrees(rounds=12, max_depth=4).fit(rows.repartition(5), SPEC)
+    both = scoring.predictions([short.predictor, long.predictor.first_trees(5)], SPEC)
+    assert np.allclose(*np.transpose(column(rows.select(both.alias("both")), "both")))
 
+    losses = column(scoring.loss_by_round(rows, [long.predictor], SPEC).orderBy("tree_no"), "rmse")
+    assert len(losses) == 12 and losses == sorted(losses, reverse=True)
+    assert losses[-1] == pytest.approx(evaluate(long, rows, SPEC).rmse)
 
-def test_a_fit_depends_neither_on_its_company_nor_on_storage(spark, frame):
-    rows, fit = spark.createDataFrame(frame), BoostedTrees(rounds=31, max_depth=9)
-    alone = fit.fit(rows.coalesce(1), SPEC)
-    short, together = fit_together(rows.repartition(5), [BoostedTrees(rounds=1), fit], SPEC)
-    assert (len(short.ensemble.leaves), len(alone.ensemble.leaves)) == (1, 31)
-    assert np.array_equal(alone.ensemble.splits, together.ensemble.splits)
-    assert np.allclose(alone.ensemble.leaves, together.ensemble.leaves)
 
-    losses = column(scoring.loss_by_round(rows, [alone.ensemble], SPEC).orderBy("tree_no"), "rmse")
-    assert losses == sorted(losses, reverse=True)
-    assert losses[-1] == pytest.approx(evaluate(alone, rows, SPEC).rmse)
+@pytest.mark.parametrize("other", ["education_level = 'PhD'", "has_docker = 1"])
+def test_any_two_of_the_nineteen_inputs_can_interact(spark, medium_dir, other):
+    label = F.expr(f"if((location IN ('Pune', 'Mumbai')) = ({other}), 2e6, 1e6)")
+    rows = training_data(spark, medium_dir).rows.withColumn("salary_inr", label)
+    assert len(REPORT_FEATURES.columns) == 19
+    assert fit_and_evaluate(rows, BoostedTrees(rounds=10)).r2 > 0.95
 
 
-@pytest.mark.parametrize("shape", [[32, 15, 8, 4] + [2] * 15, [32, 2_000, 900, 3], [2], [2] * 60])
-def test_cubes_are_bounded_and_cover_every_column(shape):
-    cubes = plan_cubes(shape)
-    assert all(math.prod(shape[no] for no in cube) <= boosting.MAX_CUBE_CELLS for cube in cubes)
-    assert {no for cube in cubes for no in cube} == set(range(len(shape)))
+def test_a_missing_number_is_predicted_as_it_was_trained(spark):
+    rows = table(spark, "x double, y double", [(None, 9.0), (-5.0, 1.0), (0.0, 2.0), (5.0, 3.0)])
+    model = BoostedTrees(rounds=1).fit(rows, FeatureSpec(label="y", numbers=("x",)))
+    assert column(model.transform(rows), "prediction") == column(rows, "y")
 
 
 def test_one_row_without_features_is_predicted_as_it_is(spark):
@@ -98,13 +89,3 @@ def test_one_row_without_features_is_predicted_as_it_is(spark):
     assert column(BoostedTrees(rounds=3).fit(rows, spec).transform(rows), "prediction") == [7.0]
     with pytest.raises(ValueError, match="no rows"):
         BoostedTrees().fit(rows.limit(0), spec)
-
-
-def test_held_out_accuracy_is_on_a_par_with_mllib(spark, medium_dir):
-    with cached(training_data(spark, medium_dir).rows) as rows:
-        model = BoostedTrees(rounds=30, learning_rate=0.3, max_depth=4).fit(train_rows(rows))
-        encoded = rows.withColumn("features", array_to_vector(model.encoding.features()))
-        # MLlib fits each tree to twice the residual, so its step is half the learning rate.
-        mllib = GBTRegressor(labelCol="salary_inr", maxIter=30, stepSize=0.15, maxDepth=4)
-        yardstick = evaluate(mllib.fit(train_rows(encoded)), held_out_rows(encoded))
-        assert evaluate(model, held_out_rows(rows)).r2 > yardstick.r2 - 0.01

@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,19 +30,25 @@ def test_condensed_rows_give_the_same_encoding_model_and_errors(rows):
     with condensed(rows, SPEC) as (inputs, weighted):
         assert inputs.count() == 5 * 3 * 2
         encoding = Encoding.fit(inputs, weighted)
-        assert encoding.rounded() == model.encoding.rounded()
+        assert replace(encoding, scales={}) == replace(model.encoding, scales={})
+        assert encoding.scales["x"] == pytest.approx(model.encoding.scales["x"], rel=1e-9)
         assert_same_rows(learner.fit(inputs, weighted).transform(rows), model.transform(rows))
         assert_same_rows(
-            scoring.loss_by_round(inputs, [model.ensemble], weighted),
-            scoring.loss_by_round(rows, [model.ensemble], SPEC),
+            scoring.loss_by_round(inputs, [model.predictor], weighted),
+            scoring.loss_by_round(rows, [model.predictor], SPEC),
         )
         by_row = regression_metrics(rows.withColumn("p", guess), "y", "p", ["kind"])
         assert_same_rows(
             condensed_r2(inputs.withColumn("prediction", guess), weighted, ["kind"]),
             by_row.select("kind", "row_count", "r2"),
         )
-        with pytest.raises(ValueError, match="already"), condensed(inputs, weighted):
-            pass
+
+
+def test_condensing_in_two_steps_keeps_weights_means_and_variances(rows):
+    halves = rows.withColumn("half", F.expr("y > 1"))
+    with condensed(rows, SPEC) as (at_once, _), condensed(halves, SPEC, ["half"]) as first_step:
+        with condensed(*first_step) as (in_two_steps, _):
+            assert_same_rows(in_two_steps, at_once)
 
 
 def test_more_flags_than_fit_one_word_survive(spark):

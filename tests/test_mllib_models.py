@@ -1,11 +1,11 @@
 import numpy as np
 import pytest
 
-from paylens.models.mllib import ElasticNet, RandomForest
+from paylens.models.elastic_net import ElasticNet
+from paylens.models.forest import RandomForest
 from paylens.operators.features import FeatureSpec
 from paylens.plans.features_sql import ENCODE_TRAINING_ROWS
 from paylens.plans.training import elastic_net_coefficients
-from paylens.sources import model_store
 from tests.support import assert_same_rows, column, run_sql, table
 
 SPEC = FeatureSpec(label="y", numbers=("x",))
@@ -25,7 +25,7 @@ def coordinate_descent(x, y, l1=0.28, l2=0.12):
 def test_elastic_net_on_one_feature_has_a_closed_form(spark):
     rows = table(spark, "x double, y double", [(-1.0, -10.0), (1.0, 10.0)])
     expected = {"intercept": 0, "x": (10 - 0.28) / (1 + 0.12)}
-    assert ElasticNet().fit(rows, SPEC).coefficients() == pytest.approx(expected, abs=1e-6)
+    assert ElasticNet().fit(rows, SPEC).predictor.coefficients() == pytest.approx(expected, abs=1e-6)
 
 
 @pytest.mark.parametrize("tables", ["medium", "awkward", "bare"])
@@ -46,12 +46,17 @@ def test_forest_finds_a_step_however_rows_are_stored(spark):
     assert_same_rows(forest.fit(rows.repartition(7), SPEC).transform(rows), predicted)
 
 
-def test_a_saved_model_replaces_the_older_one_and_predicts_the_same(spark, tmp_path):
-    rows = spark.range(50).selectExpr("double(id) AS x", "sqrt(id) AS y")
-    with pytest.raises(model_store.MissingModelError):
-        model_store.load_encoded_model(spark, str(tmp_path))
-    for learner in [ElasticNet(), RandomForest(trees=2, max_depth=2)]:
-        model = learner.fit(rows, SPEC)
-        model_store.save_encoded_model(spark, model, str(tmp_path))
-        loaded = model_store.load_encoded_model(spark, str(tmp_path))
-        assert_same_rows(loaded.transform(rows), model.transform(rows))
+def test_forest_tells_all_values_of_experience_on_the_form_apart(spark):
+    # Beginners outnumber veterans many times over, as in the survey.
+    rows = spark.range(6_000).selectExpr("floor(41 * pow(id / 6e3, 3)) / 2 AS x", "1e5 * x AS y")
+    predicted = RandomForest(trees=3).fit(rows, SPEC).transform(rows.distinct()).toPandas()
+    assert len(predicted) == 41
+    assert predicted.prediction.tolist() == pytest.approx(predicted.y.tolist())
+
+
+def test_rows_with_equal_inputs_are_drawn_independently(spark):
+    rows = spark.range(2_000).selectExpr("0D AS x", "double(id % 2) AS y")
+    forest = RandomForest(trees=400, max_depth=1).fit(rows, SPEC).predictor
+    means = np.concatenate(forest.leaves) * 400
+    assert len(set(means)) > 380
+    assert means.std() == pytest.approx(0.5 / np.sqrt(2_000), rel=0.12)

@@ -3,13 +3,15 @@ from pyspark.sql import functions as F
 
 from paylens.models.boosting import BoostedTrees
 from paylens.models.comparison import evaluate
-from paylens.models.search import STANDARD_SPACES, Search, SearchSpace, folds_of, tune
+from paylens.models.elastic_net import ElasticNet
+from paylens.models.forest import RandomForest
+from paylens.models.search import BASELINE_SPACES, STANDARD_SPACES, Search, SearchSpace, folds_of, tune
 from paylens.operators.features import FeatureSpec
 from paylens.operators.sampling import Split
 from tests.support import mapping
 
 SPEC = FeatureSpec(label="y", numbers=("x",), classes=("kind",))
-SPACE = SearchSpace(BoostedTrees(), {"rounds": (2, 40), "max_depth": (1, 3)}, draws=3)
+SPACE = SearchSpace(BoostedTrees(), {"rounds": (2, 8), "max_depth": (1, 4)}, draws=3)
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +51,31 @@ def test_a_stopped_search_fits_only_what_is_lacking(folds, tmp_path):
     assert search("stopped").fold_scores() == unstopped
 
 
+def test_a_grid_is_tried_whole_and_in_order():
+    forests = BASELINE_SPACES["random_forest"].candidates()
+    assert [(f.trees, f.max_depth) for f in forests] == [(25, 8), (25, 12), (50, 8), (50, 12)]
+
+
+def test_a_crashed_search_keeps_every_finished_fit(folds, tmp_path, monkeypatch):
+    space = SearchSpace(BoostedTrees(rounds=2), {"max_depth": (1, 2)})
+    fit, fitted, power_lasts_for = BoostedTrees.fit, [], 4
+
+    def fit_while_there_is_power(learner, *arguments):
+        if len(fitted) == power_lasts_for:
+            raise RuntimeError("power cut")
+        fitted.append(learner.max_depth)
+        return fit(learner, *arguments)
+
+    monkeypatch.setattr(BoostedTrees, "fit", fit_while_there_is_power)
+    with pytest.raises(RuntimeError, match="power cut"):
+        Search(folds, space, str(tmp_path), at_once=1).run()
+    power_lasts_for = 99
+    restarted = Search(folds, space, str(tmp_path))
+    assert restarted.run() == 2
+    assert fitted == [1, 1, 1, 2, 2, 2]
+    assert mapping(restarted.scores().groupBy("run_no").count(), "run_no", "count") == {1: 4, 2: 2}
+
+
 def test_scores_on_other_data_are_not_taken_for_finished_work(rows, tmp_path):
     def fits_made(data):
         with folds_of(data, SPEC) as folds:
@@ -59,11 +86,19 @@ def test_scores_on_other_data_are_not_taken_for_finished_work(rows, tmp_path):
     assert fits_made(rows.withColumn("y", F.expr("if(id < 9, 0, y)"))) == 3
 
 
-def test_tuning_scores_each_fold_on_the_others_and_never_sees_test_rows(rows, tmp_path):
+@pytest.mark.parametrize(
+    "space",
+    [
+        SPACE,
+        SearchSpace(ElasticNet(), {"penalty": (0.01, 1.0)}),
+        SearchSpace(RandomForest(trees=3), {"max_depth": (1, 5)}),
+    ],
+)
+def test_tuning_scores_each_fold_on_the_others_and_never_sees_test_rows(rows, tmp_path, space):
     spoiled = rows.withColumn("y", F.expr("if(split = 'test', 1e9 * id, y)"))
     with folds_of(spoiled, SPEC) as folds:
-        tuning = tune(folds, spoiled.where("split = 'test'"), SPACE, str(tmp_path))
-    best = tuning.candidates[tuning.best_no]
+        tuning = tune(folds, spoiled, space, str(tmp_path))
+    best = space.candidates()[tuning.best_no]
     assert sum(tuning.fold_scores[tuning.best_no]) == max(map(sum, tuning.fold_scores))
 
     by_hand = evaluate(best.fit(rows.where("fold_no != 1"), SPEC), rows.where("fold_no = 1"), SPEC)

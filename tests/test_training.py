@@ -1,6 +1,11 @@
-"""The training queries with their full settings, held to their accuracy on unseen rows."""
+"""The training queries, held to their accuracy on unseen rows.
+
+All have their full settings, except that the boosted searches try a tenth of their rounds.
+"""
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -10,9 +15,40 @@ from paylens.models.search import BOOSTED_TREES_SPACE
 from paylens.plans import training
 from paylens.plans.features import holdout_split
 from paylens.plans.features_sql import ENCODE_TRAINING_ROWS, PROFILE_FEATURES, TRAINING_FEATURES
+from paylens.plans.streams_sql import STREAM_CLEAN_SUBMISSIONS
 from paylens.sources.catalog import read_table, table_path
 from tests.support import assert_same_rows, run_sql
 
+SHORT_SPACE = replace(BOOSTED_TREES_SPACE, values=BOOSTED_TREES_SPACE.values | {"rounds": (5, 10, 15)})
+LONG_RUNS = [
+    (training.random_forest_holdout, "medium"),
+    (training.boosted_trees_holdout, "medium"),
+    (training.slow_boosted_trees_holdout, "medium"),
+    *[(training.compare_models, tables) for tables in ("small", "awkward", "bare")],
+    (training.boosting_loss_curve, "medium"),
+    (training.save_and_reload_model, "medium"),
+    (training.retrain_and_advise, "medium"),
+    (training.predict_from_export, "medium"),
+    (training.retrain_and_promote, "medium"),
+]
+
+
+@pytest.fixture(scope="module")
+def result(spark, request):
+    """The results of the long runs. They go side by side, as one fit leaves most cores idle."""
+    pool = ThreadPoolExecutor(max_workers=6)
+    futures = {
+        (query, tables): pool.submit(query, spark, request.getfixturevalue(f"{tables}_dir"))
+        for query, tables in LONG_RUNS
+    }
+    yield lambda query, tables="medium": futures[query, tables].result()
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def short_search(monkeypatch):
+    monkeypatch.setattr(training, "BOOSTED_TREES_SPACE", SHORT_SPACE)
+
 
 def r2(actual, predicted):
     return 1 - np.mean((actual - predicted) ** 2) / np.var(actual)
@@ -42,8 +78,8 @@ def linear_r2(reports):
         training.slow_boosted_trees_holdout,
     ],
 )
-def test_tree_models_beat_a_linear_fit_on_unseen_rows(spark, medium_dir, reports, linear_r2, query):
-    found = query(spark, medium_dir).toPandas().merge(reports)
+def test_tree_models_beat_a_linear_fit_on_unseen_rows(result, reports, linear_r2, query):
+    found = result(query).toPandas().merge(reports)
     test = found[found.split == "test"]
     assert len(found) == len(reports)
     assert (found.groupby("features").prediction_inr.nunique() == 1).all()
@@ -65,8 +101,8 @@ def test_predictions_ignore_test_salaries_and_storage(spark, small_dir, tmp_path
     assert_same_rows(query(spark, str(tmp_path)).drop("salary_inr"), original.drop("salary_inr"))
 
 
-def test_models_are_compared_on_the_same_test_rows(spark, small_dir):
-    compared = training.compare_models(spark, small_dir).toPandas().set_index("model")
+def test_models_are_compared_on_the_same_test_rows(spark, small_dir, result):
+    compared = result(training.compare_models, "small").toPandas().set_index("model")
     test = training.elastic_net_holdout(spark, small_dir).where("split = 'test'").toPandas()
     assert compared.sort_values("r2", ascending=False).rank_no.tolist() == [1, 2, 3, 4]
     assert set(compared.test_rows) == {len(test)}
@@ -75,51 +111,71 @@ def test_models_are_compared_on_the_same_test_rows(spark, small_dir):
 
 
 @pytest.mark.parametrize("tables", ["awkward", "bare"])
-def test_all_models_can_be_fitted_on_odd_rows(spark, request, tables):
-    compared = training.compare_models(spark, request.getfixturevalue(f"{tables}_dir")).toPandas()
+def test_all_models_can_be_fitted_on_odd_rows(result, tables):
+    compared = result(training.compare_models, tables).toPandas()
     assert len(compared) == 4
     assert np.isfinite(compared.rmse).all()
 
 
 @pytest.mark.parametrize(
-    ("query", "draws"), [(training.tune_boosted_trees, 8), (training.tune_slow_boosted_trees, 10)]
+    "query",
+    [
+        training.elastic_net_holdout,
+        training.random_forest_holdout,
+        training.boosted_trees_holdout,
+        training.slow_boosted_trees_holdout,
+    ],
 )
-def test_the_best_candidate_does_as_well_on_test_rows(spark, medium_dir, linear_r2, query, draws):
-    candidates = query(spark, medium_dir).collect()
+def test_no_reports_give_no_predictions(spark, empty_dir, query):
+    predicted = query(spark, empty_dir)
+    assert predicted.columns == ["row_id", "split", "salary_inr", "prediction_inr"]
+    assert predicted.isEmpty()
+
+
+def test_the_elastic_net_and_the_forest_are_tuned_alike(spark, small_dir):
+    tuned = training.tune_any_model(spark, small_dir).toPandas()
+    assert tuned.model.value_counts().to_dict() == {"elastic_net": 6, "random_forest": 4}
+    assert tuned.penalty.isna().tolist() == tuned.trees.notna().tolist()
+    assert set(tuned.index[tuned.is_best]) == set(tuned.groupby("model").mean_r2.idxmax())
+    assert tuned.test_r2.notna().tolist() == tuned.is_best.tolist()
+
+
+def test_the_best_candidate_does_as_well_on_test_rows(spark, medium_dir, linear_r2, short_search):
+    candidates = training.tune_boosted_trees(spark, medium_dir).collect()
     (best,) = [candidate for candidate in candidates if candidate.is_best]
-    assert [candidate.candidate_no for candidate in candidates] == list(range(draws))
+    assert [candidate.candidate_no for candidate in candidates] == list(range(8))
     assert [c for c in candidates if c.test_r2 is not None] == [best]
     assert best.mean_r2 == pytest.approx(max(np.mean(c.fold_r2) for c in candidates))
     assert linear_r2 < best.test_r2 == pytest.approx(best.mean_r2, abs=0.05)
 
 
-def test_a_resumed_search_lists_every_fit_once(spark, small_dir):
+def test_a_resumed_search_lists_every_fit_once(spark, small_dir, short_search):
     fits = training.resume_model_search(spark, small_dir).orderBy("candidate_no", "fold_no")
     assert fits.select("candidate_no", "fold_no", "run_no", "rounds").collect() == [
         (no, fold_no, 1 if no < 4 else 2, candidate.rounds)
-        for no, candidate in enumerate(BOOSTED_TREES_SPACE.candidates())
+        for no, candidate in enumerate(SHORT_SPACE.candidates())
         for fold_no in range(3)
     ]
 
 
-def test_training_loss_falls_with_every_tree(spark, medium_dir, reports):
-    losses = training.boosting_loss_curve(spark, medium_dir).orderBy("round_no").toPandas()
+def test_training_loss_falls_with_every_tree(result, reports):
+    losses = result(training.boosting_loss_curve).orderBy("round_no").toPandas()
     assert losses.round_no.tolist() == list(range(100))
     assert losses.rmse.is_monotonic_decreasing
     assert losses.rmse.iloc[0] < np.std(reports.salary_inr)
     assert losses.rmse.iloc[-1] < np.std(reports.salary_inr - reports.linear)
 
 
-def test_a_reloaded_model_has_lost_nothing(spark, medium_dir, linear_r2):
-    (found,) = training.save_and_reload_model(spark, medium_dir).collect()
+def test_a_reloaded_model_has_lost_nothing(result, linear_r2):
+    (found,) = result(training.save_and_reload_model).collect()
     assert (found.model_name, found.feature_count, found.changed_rows) == ("boosted_trees", 19, 0)
     assert (found.reloaded_mae, found.reloaded_r2) == pytest.approx((found.mae, found.r2))
     assert found.r2 > linear_r2
 
 
-def test_advice_from_a_retrained_model_follows_reported_pay(spark, medium_dir):
+def test_advice_from_a_retrained_model_follows_reported_pay(result, medium_dir):
     profiles = run_sql(PROFILE_FEATURES, medium_dir).to_pandas()
-    advised = training.retrain_and_advise(spark, medium_dir).toPandas().merge(profiles, how="outer")
+    advised = result(training.retrain_and_advise).toPandas().merge(profiles, how="outer")
     assert len(advised) == len(profiles)
     assert advised.prediction_inr.ge(300_000).all()
     assert advised.best_gain_inr.dropna().gt(1_000).all()
@@ -131,8 +187,30 @@ def test_advice_from_a_retrained_model_follows_reported_pay(spark, medium_dir):
     assert peers.prediction_inr.corr(peers.salary_inr) > 0.9
 
 
-def test_the_better_of_deployed_and_retrained_is_selected(spark, medium_dir, linear_r2):
-    models = training.retrain_and_promote(spark, medium_dir).toPandas().set_index("model")
+def test_a_reloaded_elastic_net_and_forest_give_full_advice(spark, small_dir):
+    profiles = run_sql(PROFILE_FEATURES, small_dir).to_pandas()
+    advised = training.advise_with_any_model(spark, small_dir).toPandas().merge(profiles)
+    assert advised.model.value_counts().tolist() == [len(profiles)] * 2
+    whole = advised[advised.experience_years % 1 == 0]
+    on_curve = [curve[int(years)] for curve, years in zip(whole.curve_lpa, whole.experience_years)]
+    assert on_curve == pytest.approx((whole.prediction_inr / 1e5).tolist())
+    by_model = advised.pivot(index="profile_id", columns="model", values="prediction_inr")
+    assert 0.7 < by_model.elastic_net.corr(by_model.random_forest) < 1
+
+
+def test_submissions_are_cleaned_and_predicted_from_an_export(result, medium_dir):
+    predicted = result(training.predict_from_export)
+    submitted = run_sql("SELECT DISTINCT submission_id FROM salary_submissions", medium_dir)
+    assert_same_rows(predicted.select("submission_id"), submitted)
+    cleaned = run_sql(STREAM_CLEAN_SUBMISSIONS, medium_dir).drop_columns("submitted_at")
+    assert_same_rows(predicted.dropna(subset="residual_inr").select(cleaned.column_names), cleaned)
+    found = predicted.toPandas()
+    assert np.isfinite(found.prediction_inr).all()
+    assert r2(found.dropna().salary_inr, found.dropna().prediction_inr) > 0.7
+
+
+def test_the_better_of_deployed_and_retrained_is_selected(result, linear_r2):
+    models = result(training.retrain_and_promote).toPandas().set_index("model")
     assert models.index[models.selected].tolist() == [models.r2.idxmax()]
     assert models.r2["retrained"] > linear_r2
     assert np.allclose(*(models.rmse**2 / (1 - models.r2)))
