@@ -6,22 +6,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paylens.jobs import serve, train
+from paylens.jobs import predict, serve, train
 from paylens.jobs.clean_table import CleanTable
 from paylens.jobs.explore import explore
 from paylens.jobs.ingest import ingest_csv
 from paylens.jobs.submissions import merge_submissions
+from paylens.models.search import STANDARD_SPACES
 from paylens.operators.categories import RuleSet
 from paylens.plans import streams
 from paylens.session import cluster_session
 from paylens.sources import model_store
 from paylens.sources.catalog import SCHEMAS
-from paylens.sources.csv_files import stream_lines
+from paylens.sources.lines import stream_lines
 from paylens.streaming.files import CsvIngestStream
 
 _STREAMS = {
     "clean-submissions": streams.stream_clean_submissions,
     "city-means": streams.stream_city_salary_means,
+    "skill-counts": streams.stream_skill_token_counts,
     "daily-error": streams.stream_daily_model_error,
     "answers": streams.stream_score_requests,
     "latest-scores": streams.stream_latest_scores,
@@ -35,9 +37,15 @@ _ARGUMENTS = {
     "--profiles": {"required": True, "help": "table of saved forms"},
     "--data": {"required": True, "help": "folder with the feeds and the other input tables"},
     "--model": {"required": True, "help": "model folder"},
+    "--model-id": {"type": int, "help": "the release to use (default: the deployed one)"},
     "--out": {"required": True, "help": "output folder"},
     "--rules": {"help": "table of class rules (default: the built-in rules)"},
     "--tuning-rows": {"type": int, "help": "tune on so many training rows (default: all)"},
+    "--search": {
+        "action": "append",
+        "choices": list(STANDARD_SPACES),
+        "help": "run only this search; may be repeated (default: both)",
+    },
     "name": {"choices": list(_STREAMS), "help": "the stream to run"},
 }
 
@@ -68,7 +76,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge submissions into the reports, and bring the clean table up to date."""
     submissions = _read(spark, args.submissions, "salary_submissions")
     merged = merge_submissions(_read(spark, args.reports, "salary_raw"), submissions, args.out)
-    changes = CleanTable(spark, args.out).refresh(merged, _rules(spark, args))
+    changes = CleanTable(spark, args.out).refresh(merged, submissions)
     return changes.groupBy("change_type").count()
 
 
@@ -79,8 +87,10 @@ def _explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compare four regressors, tune the boosted ones and export the winner."""
-    rules = _rules(spark, args)
-    return train.train_and_export(spark, args.csv, args.model, rules, tuning_rows=args.tuning_rows)
+    spaces = {name: STANDARD_SPACES[name] for name in args.search or STANDARD_SPACES}
+    return train.train_and_export(
+        spark, args.csv, args.model, _rules(spark, args), spaces=spaces, tuning_rows=args.tuning_rows
+    )
 
 
 def _promote(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -93,7 +103,14 @@ def _promote(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _advise(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Predict each profile's salary, its growth and the best skills to learn next."""
     profiles = _read(spark, args.profiles, "profiles")
-    return serve.advise_profiles(profiles, args.model, args.out).drop("curve_lpa")
+    advice = serve.advise_profiles(profiles, args.model, args.out, model_id=args.model_id)
+    return advice.drop("curve_lpa")
+
+
+def _predict(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Clean and predict new reports with nothing but an exported model."""
+    reports = _read(spark, args.reports, "salary_raw")
+    return predict.predict_new_reports(reports, args.model, args.out, "row_id").drop("skills")
 
 
 def _ingest_new(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -110,11 +127,12 @@ _COMMANDS = {
     "ingest": (_ingest, ["--csv", "--out"]),
     "ingest-new": (_ingest_new, ["--csv", "--out"]),
     "clean": (_clean, ["--reports", "--out", "--rules"]),
-    "refresh": (_refresh, ["--reports", "--submissions", "--out", "--rules"]),
+    "refresh": (_refresh, ["--reports", "--submissions", "--out"]),
     "explore": (_explore, ["--csv", "--out", "--rules"]),
-    "train": (_train, ["--csv", "--model", "--rules", "--tuning-rows"]),
+    "train": (_train, ["--csv", "--model", "--rules", "--search", "--tuning-rows"]),
     "promote": (_promote, ["--reports", "--model", "--rules"]),
-    "advise": (_advise, ["--profiles", "--model", "--out"]),
+    "advise": (_advise, ["--profiles", "--model", "--model-id", "--out"]),
+    "predict": (_predict, ["--reports", "--model", "--out"]),
     "stream": (_stream, ["name", "--data", "--out"]),
 }
 

@@ -1,34 +1,42 @@
 """Building the stored clean table and keeping it up to date."""
 
 import logging
+import operator
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paylens.domain import REPORT_COLUMNS, SALARY
-from paylens.execution import concurrently, local_table
+from paylens.execution import concurrently, local_table, scratch_table
 from paylens.functions.numbers import to_lpa
 from paylens.operators.categories import RuleSet
-from paylens.operators.changes import apply_changes, find_changes
-from paylens.operators.cleaning import FillValues, clean
+from paylens.operators.changes import find_changes
+from paylens.operators.cleaning import FillValues, clean, labelled
+from paylens.operators.profiling import present_values
 from paylens.sources.catalog import SCHEMAS
+from paylens.sources.keyed_table import KeyedTable
 from paylens.sources.tables import SnapshotTable
 
 log = logging.getLogger(__name__)
 
 
 class CleanTable:
-    """Clean reports, stored with the fill values that made them and a count of dropped rows."""
+    """Clean reports, stored with the fill values and rules that made them and with row counts."""
 
     def __init__(self, spark: SparkSession, out_dir: str):
         self.spark = spark
-        self._rows = SnapshotTable(spark, f"{out_dir}/clean")
+        schema = f"{SCHEMAS['salary_raw']}, salary_lpa double, change_type string, version bigint"
+        self._rows = KeyedTable(spark, f"{out_dir}/clean", schema, "row_id", ("version",))
         self._fills = SnapshotTable(spark, f"{out_dir}/fill_values")
+        self._rules = SnapshotTable(spark, f"{out_dir}/category_rules")
         self._counts = SnapshotTable(spark, f"{out_dir}/row_counts")
         self._changes = SnapshotTable(spark, f"{out_dir}/changes")
 
     def read(self) -> DataFrame:
         """The clean reports."""
-        return self._rows.read(f"{SCHEMAS['salary_raw']}, salary_lpa double")
+        rows = self._rows.read().where("change_type IS DISTINCT FROM 'delete'")
+        return rows.drop("change_type", "version")
 
     def fill_values(self) -> FillValues:
         """The values that filled the table's gaps."""
@@ -42,35 +50,45 @@ class CleanTable:
         """Clean the reports and store them in place of the older table; returns the new one."""
         reports = reports.select("row_id", *REPORT_COLUMNS)
         fills = FillValues.fit(reports)
-        stored, _ = concurrently(
-            self.spark,
-            [
-                lambda: self._rows.write(clean(reports, fills, rules)),
-                lambda: self._record(reports, fills),
-            ],
-        )
-        return stored
+        self._rows.create(clean(reports, fills, rules))
+        self._record(reports, fills, rules)
+        return self.read()
 
-    def refresh(self, reports: DataFrame, rules: RuleSet) -> DataFrame:
+    def refresh(self, reports: DataFrame, touched: DataFrame) -> DataFrame:
         """Refit the fill values on the current reports, then apply and return what changes.
 
-        A new fill value can alter any row, so all rows are compared. If none differs, the stored
-        table is left as it is.
+        ``touched`` has the ``row_id`` of every report that was added, replaced or removed since the
+        last build or refresh. Only those rows are compared and rewritten, together with the rows
+        that have a gap whose fill value has moved. New rules need a new :meth:`build`.
         """
+        rules = RuleSet.from_table(self._rules.read(SCHEMAS["category_rules"]))
         fills = FillValues.fit(reports)
-        old = self.read().drop("salary_lpa")
-        found = find_changes(old, clean(reports, fills, rules), "row_id", REPORT_COLUMNS)
-        changes = self._changes.write(found)
+        refilled = labelled(reports).where(self._has_refilled_gap(reports, fills))
+        ids = touched.select("row_id").union(refilled.select("row_id")).distinct()
+        with scratch_table(ids) as suspects:
+            old = self._rows.lookup(suspects).where("change_type IS DISTINCT FROM 'delete'")
+            new = clean(reports.join(suspects, "row_id", "semi"), fills, rules)
+            changes = self._changes.write(find_changes(old, new, "row_id", REPORT_COLUMNS))
         if not changes.isEmpty():
-            refreshed = apply_changes(old, changes, "row_id")
-            self._rows.write(refreshed.withColumn("salary_lpa", to_lpa(SALARY)))
-        self._record(reports, fills)
+            version = F.lit(self._changes.latest()[0])
+            self._rows.upsert(changes.withColumns({"salary_lpa": to_lpa(SALARY), "version": version}))
+        self._record(reports, fills, rules)
         return changes
 
-    def _record(self, reports: DataFrame, fills: FillValues) -> None:
-        self._fills.write(fills.to_table(self.spark))
+    def _has_refilled_gap(self, reports: DataFrame, fills: FillValues) -> Column:
+        before, values = self.fill_values().by_column(), present_values(reports)
+        moved = [name for name, value in fills.by_column().items() if value != before[name]]
+        return reduce(operator.or_, [F.isnull(values[name]) for name in moved], F.lit(False))
+
+    def _record(self, reports: DataFrame, fills: FillValues, rules: RuleSet) -> None:
+        """This comes after the rows, so that a refresh that is cut short can be repeated."""
         read, kept = reports.count(), fills.labelled_rows
         log.info("Dropped %d of %d reports for lack of a salary.", read - kept, read)
         counts = {"rows_read": read, "rows_kept": kept, "rows_dropped": read - kept}
         schema = ", ".join(f"{name} bigint" for name in counts)
-        self._counts.write(local_table(self.spark, [counts], schema))
+        tables = [
+            (self._fills, fills.to_table(self.spark)),
+            (self._rules, rules.to_table(self.spark)),
+            (self._counts, local_table(self.spark, [counts], schema)),
+        ]
+        concurrently(self.spark, [partial(table.write, rows.coalesce(1)) for table, rows in tables])

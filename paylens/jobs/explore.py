@@ -38,10 +38,10 @@ _OVERVIEW = {
 
 
 def explore(
-    spark: SparkSession, csv_dir: str, out_dir: str, rules: RuleSet
+    spark: SparkSession, csv_dir: str, out_dir: str, rules: RuleSet, by_header: bool = True
 ) -> dict[str, DataFrame]:
     """Load and clean a CSV folder, and store one table per chart in place of earlier ones."""
-    reports = ingest_csv(spark, csv_dir, out_dir).reports()
+    reports = ingest_csv(spark, csv_dir, out_dir, by_header).reports()
     return write_charts(CleanTable(spark, out_dir).build(reports, rules), f"{out_dir}/charts")
 
 

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylens.execution import scratch_table
+from paylens.operators.quantiles import weight_below
 from paylens.sources import folders
 from paylens.sources.catalog import REPORT_SCHEMA
-from paylens.sources.csv_files import SALARY_CSV, parse_lines, read_lines
-from paylens.sources.tables import BatchTable
+from paylens.sources.csv_files import SALARY_CSV, parse_lines, split_by_header, typed_cells
+from paylens.sources.lines import number_lines, read_lines
+from paylens.sources.tables import BatchTable, SnapshotTable
 
 
 class IngestedReports:
@@ -18,11 +21,13 @@ class IngestedReports:
     def __init__(self, spark: SparkSession, out_dir: str):
         self._batches = BatchTable(spark, f"{out_dir}/lines")
 
-    def store(self, lines: DataFrame, batch_no: int = 0, first_row_id: int = 1) -> DataFrame:
-        """Parse and store a batch of lines, in place of any earlier batch of that number."""
-        parsed = parse_lines(lines, SALARY_CSV).withColumns(
+    def store(
+        self, lines: DataFrame, batch_no: int = 0, first_row_id: int = 1, by_header: bool = True
+    ) -> DataFrame:
+        """Parse and store numbered lines, in place of any earlier batch of that number."""
+        parsed = parse_lines(lines, SALARY_CSV, by_header).withColumns(
             {
-                "row_id": F.monotonically_increasing_id() + first_row_id,
+                "row_id": F.col("line_id") + first_row_id,
                 "line_text": F.when(F.isnotnull("reason"), F.col("line_text")),
                 "outcome": F.when(F.isnull("reason"), "loaded").otherwise("rejected"),
             }
@@ -40,10 +45,29 @@ class IngestedReports:
         return self._batches.read(schema, "outcome=rejected")
 
 
-def ingest_csv(spark: SparkSession, csv_dir: str, out_dir: str) -> IngestedReports:
-    """Load all files of a folder. A rerun replaces the earlier load, so it adds no rows."""
+def ingest_csv(
+    spark: SparkSession, csv_dir: str, out_dir: str, by_header: bool = True
+) -> IngestedReports:
+    """Load all files of a folder. A rerun replaces the earlier load, so it adds no rows.
+
+    Fields are found by their names in each file's header; without ``by_header``, by their standard
+    order, which saves a scan. A ``row_id`` is the line's number in the folder, on any cluster.
+    """
     if folders.exists(spark, folders.stream_checkpoint(out_dir)):
         raise ValueError(f"A stream writes to {out_dir}; a full load there would repeat rows.")
     ingested = IngestedReports(spark, out_dir)
-    ingested.store(read_lines(spark, csv_dir))
+    ingested.store(number_lines(read_lines(spark, csv_dir)), by_header=by_header)
     return ingested
+
+
+def load_cells(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
+    """Load files of any columns as typed cells, and store the rejected lines under ``out_dir``.
+
+    ``record_no`` numbers each file's records from 0, by a running total that splits large files.
+    """
+    with scratch_table(split_by_header(number_lines(read_lines(spark, csv_dir)))) as lines:
+        rejected = lines.where("reason IS NOT NULL").drop("header", "fields")
+        SnapshotTable(spark, f"{out_dir}/quarantine").write(rejected)
+        records = lines.where("reason IS NULL").select("file_id", "line_id", "header", "fields")
+        numbered = weight_below(records.withColumn("weight", F.lit(1)), ["file_id"], ["line_id"])
+    return typed_cells(numbered.withColumnRenamed("below", "record_no"), "record_no")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.sources.catalog import SCHEMAS
-from paylens.sources.tables import KeyedTable, SnapshotTable, latest_per_key
+from paylens.sources.keyed_table import KeyedTable
+from paylens.sources.tables import SnapshotTable, latest_per_key
 
 # Of the reports for one row, the one sent last counts; a report that was never submitted is oldest.
 NEWEST_REPORT = ("submitted_at", "submission_id")

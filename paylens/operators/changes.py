@@ -22,9 +22,3 @@ def find_changes(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str
         .select(key, change_type.alias("change_type"), F.coalesce("after", "before").alias("row"))
         .select(key, "change_type", "row.*")
     )
-
-
-def apply_changes(old: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """The table that results from applying the rows of :func:`find_changes`."""
-    kept = old.join(changes.select(key), key, "left_anti")
-    return kept.unionByName(changes.where("change_type != 'delete'").drop("change_type"))

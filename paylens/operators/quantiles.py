@@ -5,12 +5,14 @@ ever held as counts over ranges of values, and just the ranges that contain a wa
 looked at more closely.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paylens.execution import checkpointed, join_groups, lookup_table
+from paylens.execution import join_groups, lookup_table, scratch_table, stored_table
 from paylens.functions.numbers import is_finite, magnitude_bucket
 from paylens.functions.sql import identifier, number_literal
 
@@ -122,38 +124,54 @@ def interpolate(
     return ranked.groupBy(*by, "row_count").agg(*results)
 
 
+def _earlier_in_partition(column: str, kind: str) -> Column:
+    """The sum of a column over the earlier rows of a partition, for which a window would shuffle."""
+
+    def accumulate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        total = 0
+        for batch in batches:
+            sums = np.cumsum(np.append(total, batch.to_numpy()))
+            total = sums[-1]
+            yield pa.array(sums[:-1])
+
+    return F.arrow_udf(accumulate, kind).asNondeterministic()(F.col(column).cast(kind))
+
+
+def slice_and_sum(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort a table in one shuffle, adding ``slice_no``, ``place`` and the weight ``below`` there."""
+    kind = "double" if dict(df.dtypes)["weight"] in ("float", "double") else "bigint"
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    columns = {
+        "slice_no": F.spark_partition_id(),
+        "place": F.monotonically_increasing_id(),
+        "below": _earlier_in_partition("weight", kind),
+    }
+    return ordered.withColumns(columns)
+
+
 def weight_below(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``below``, the ``weight`` of a group's earlier rows, and ``row_count``, all its weight.
 
-    ``order`` must tell all rows of a group apart. The table is range-partitioned, which cuts a
-    large group into as many slices as it needs; each slice is summed on its own and then shifted
-    by the totals of the slices before it.
+    ``order`` must tell all rows of a group apart. The table is computed once and range-partitioned,
+    which cuts a large group into as many slices as it needs; each slice is summed on its own and
+    then shifted by the totals of the slices before it.
     """
-    slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def earlier_weight(window: WindowSpec) -> Column:
-        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.sum("weight").over(so_far) - F.col("weight")
-
     # Range boundaries come from a sample, so they are fixed before two branches rely on them.
-    sliced = checkpointed(
-        df.repartitionByRange(slices, *by, *order)
-        .withColumn("slice_no", F.spark_partition_id())
-        .repartitionById(slices, "slice_no")
-        .withColumn("below", earlier_weight(Window.partitionBy("slice_no", *by).orderBy(*order)))
-    )
+    with scratch_table(df) as computed:
+        sliced = stored_table(slice_and_sum(computed, [*by, *order]), "running-totals")
     group = Window.partitionBy(*by)
+    earlier = group.orderBy("slice_no").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         sliced.groupBy(*by, "slice_no")
-        .agg(F.sum("weight").alias("weight"))
-        .withColumn("offset", earlier_weight(group.orderBy("slice_no")))
+        .agg(F.sum("weight").alias("weight"), F.min_by("below", "place").alias("start"))
+        .withColumn("offset", F.zeroifnull(F.sum("weight").over(earlier)) - F.col("start"))
         .withColumn("row_count", F.sum("weight").over(group))
-        .drop("weight")
+        .drop("weight", "start")
     )
     return (
         join_groups(sliced, lookup_table(offsets), [*by, "slice_no"])
         .withColumn("below", F.expr("below + offset"))
-        .drop("slice_no", "offset")
+        .drop("slice_no", "place", "offset")
     )
 
 

@@ -1,24 +1,19 @@
 """Least-squares lines and their bootstrap confidence bands."""
 
 import math
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylens.domain import SEED
-from paylens.execution import join_groups, lookup_table
-from paylens.functions.numbers import edges_reached, grid_point, is_finite
+from paylens.execution import join_groups, lookup_table, spread
+from paylens.functions.numbers import grid_point, is_finite
 
-BOOTSTRAP_BUNDLES = 4_096
-_RESAMPLING_TASKS = 8
-
-# Where the Poisson(1) distribution steps up, on the scale of a uniform 64-bit hash.
-_POISSON_STEPS = [
-    int((share - 0.5) * 2**64)
-    for share in accumulate(math.exp(-1) / math.factorial(times) for times in range(15))
-]
+_MOMENTS = ("n", "sx", "sy", "sxx", "sxy")
+_DRAWS_AT_ONCE = 1 << 17
 
 
 def _points(df: DataFrame, x: str, y: str, *kept: str) -> DataFrame:
@@ -62,6 +57,39 @@ def trend_line(df: DataFrame, x: str, y: str, points: int = 100) -> DataFrame:
     return _along(line, points).select("point_no", "position", "fitted", "slope", "intercept")
 
 
+def _resampled_moments(points: DataFrame, resamples: int) -> DataFrame:
+    """Each task's moments and range of ``dx`` in each resample of ``(hash, dx, dy)`` rows.
+
+    A row's hash seeds its own SplitMix64 sequence, and every 16 bits of that are one Poisson draw.
+    """
+    shares = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
+    poisson = np.searchsorted(shares, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
+    steps = np.arange(math.ceil(resamples / 4), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    names, rows_at_once = [*_MOMENTS, "least_x", "greatest_x"], max(_DRAWS_AT_ONCE // resamples, 1)
+
+    def draw(hashes: np.ndarray) -> np.ndarray:
+        bits = hashes.view(np.uint64)[:, None] + steps
+        bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+        bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
+        return poisson[(bits ^ (bits >> 31)).view("<u2")[:, :resamples]]
+
+    def sum_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(_MOMENTS), resamples))
+        least, greatest = np.full(resamples, np.inf), np.full(resamples, -np.inf)
+        for batch in batches:
+            for start in range(0, len(batch), rows_at_once):
+                hashes, dx, dy = (c.to_numpy() for c in batch.slice(start, rows_at_once).columns)
+                times = draw(hashes)
+                sums += np.array([np.ones_like(dx), dx, dy, dx * dx, dx * dy]) @ times.astype(float)
+                for row in np.flatnonzero((dx < least.max()) | (dx > greatest.min())):
+                    np.minimum(least, dx[row], out=least, where=times[row] > 0)
+                    np.maximum(greatest, dx[row], out=greatest, where=times[row] > 0)
+        yield pa.record_batch([np.arange(resamples), *sums, least, greatest], ["resample", *names])
+
+    schema = ", ".join(["resample bigint", *(f"{name} double" for name in names)])
+    return points.mapInArrow(sum_moments, schema)
+
+
 def trend_band(
     df: DataFrame,
     x: str,
@@ -74,35 +102,23 @@ def trend_band(
 ) -> DataFrame:
     """The trend line with the percentile band (``lower``, ``upper``) of its bootstrap refits.
 
-    Every row enters a resample a Poisson(1) number of times. Rows are dealt into random bundles
-    by a hash of the unique ``key``, and a bundle's rows share their draw. Random bundles are as
-    independent as the rows themselves, so the band is that of the plain bootstrap to within about
-    1% of its width, but the data is summed once instead of once per resample (Chamandy et al.,
-    "Estimating Uncertainty for Massive Data Streams", 2012).
+    Every row enters every resample a Poisson(1) number of times, drawn from a hash of its unique
+    ``key``, so the band does not depend on how rows are stored. Each task sums its own rows for all
+    resamples, and only those sums are shuffled.
     """
     line = lookup_table(fit_lines(df, x, y).where("slope IS NOT NULL"))
-    bundle = F.pmod(F.xxhash64(F.lit("bootstrap"), F.lit(seed), key), F.lit(BOOTSTRAP_BUNDLES))
-    terms = {"n": "1", "sx": "dx", "sy": "dy", "sxx": "dx * dx", "sxy": "dx * dy"}
-    bundles = (
-        join_groups(_points(df, x, y, key).dropna(), line.select("mean_x", "mean_y"), [])
-        .select(bundle.alias("bundle"), F.expr("x - mean_x AS dx"), F.expr("y - mean_y AS dy"))
-        .groupBy("bundle")
-        .agg(
-            *[F.expr(f"sum({term}) AS {name}") for name, term in terms.items()],
-            F.expr("min(dx) AS least_x"),
-            F.expr("max(dx) AS greatest_x"),
-        )
+    centred = join_groups(_points(df, x, y, key).dropna(), line.select("mean_x", "mean_y"), []).select(
+        F.xxhash64(F.lit("bootstrap"), F.lit(seed), key).alias("hash"),
+        F.expr("x - mean_x AS dx"),
+        F.expr("y - mean_y AS dy"),
     )
     refits = (
-        bundles.repartition(_RESAMPLING_TASKS, "bundle")
-        .withColumn("resample", F.expr(f"explode(sequence(1, {resamples}))"))
-        .withColumn("draw", F.xxhash64(F.lit(seed), "resample", "bundle"))
-        .withColumn("times", edges_reached("draw", _POISSON_STEPS))
+        _resampled_moments(spread(centred), resamples)
         .groupBy("resample")
         .agg(
-            *[F.expr(f"sum(times * {name}) AS {name}") for name in terms],
-            F.expr("min(least_x) FILTER (WHERE times > 0) AS least_x"),
-            F.expr("max(greatest_x) FILTER (WHERE times > 0) AS greatest_x"),
+            *[F.sum(name).alias(name) for name in _MOMENTS],
+            F.min("least_x").alias("least_x"),
+            F.max("greatest_x").alias("greatest_x"),
         )
         .where("least_x < greatest_x")
         .selectExpr(

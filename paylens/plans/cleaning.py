@@ -31,15 +31,18 @@ def missing_values_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_by_stage(reports, FillValues.fit(reports))
 
 
-def imputation_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and store the median experience and the commonest spellings of degree and city."""
-    fills = FillValues.fit(raw_reports(spark, data_dir))
-    return SnapshotTable(spark, new_run_folder(spark, "fill-values")).write(fills.to_table(spark))
+def imputation_values(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit the median experience and the commonest spellings of degree and city.
 
+    They are stored as the snapshot table ``out_dir``, for ``FillValues.from_table``.
+    """
+    stored = SnapshotTable(spark, out_dir or new_run_folder(spark, "fill-values"))
+    return stored.write(FillValues.fit(raw_reports(spark, data_dir)).to_table(spark))
 
-def clean_salary_table(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def clean_salary_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the clean table: labelled reports with gaps filled and standard classes."""
-    table = CleanTable(spark, new_run_folder(spark, "clean"))
+    table = CleanTable(spark, out_dir or new_run_folder(spark, "clean"))
     return table.build(raw_reports(spark, data_dir), class_rules(spark, data_dir))
 
 
@@ -63,10 +66,12 @@ def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.class_counts(*_texts_and_rules(spark, data_dir))
 
 
-def merge_salary_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_salary_submissions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Upsert the submissions into a stored copy of the raw table, so each row has its latest."""
     submissions = read_table(spark, data_dir, "salary_submissions")
-    reports, out_dir = raw_reports(spark, data_dir), new_run_folder(spark, "merge")
+    reports, out_dir = raw_reports(spark, data_dir), out_dir or new_run_folder(spark, "merge")
     return merge_submissions(reports, submissions, out_dir).drop("submitted_at")
 
 
@@ -80,4 +85,4 @@ def refresh_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
             lambda: table.build(raw_reports(spark, data_dir), rules),
         ],
     )
-    return table.refresh(merged, rules)
+    return table.refresh(merged, read_table(spark, data_dir, "salary_submissions"))

@@ -21,7 +21,7 @@ from paylens.sources.folders import new_run_folder
 def explore_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the exploration job on the CSV files, and return its six charts as one long table."""
     csv_dir, out_dir = csv_folder(spark, data_dir), new_run_folder(spark, "explore")
-    return overview(explore(spark, csv_dir, out_dir, class_rules(spark, data_dir)))
+    return overview(explore(spark, csv_dir, out_dir, class_rules(spark, data_dir), by_header=False))
 
 
 def salary_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

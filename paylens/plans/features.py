@@ -37,11 +37,17 @@ def skill_flag_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return mismatches.withColumnRenamed("term", "skill")
 
 
-def encode_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and store scaling and one-hot encoding, and give each report's numeric vector."""
+def encode_training_rows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Fit scaling and one-hot encoding, and give each report's numeric vector.
+
+    The encoding is stored as the snapshot table ``out_dir``, for ``Encoding.from_table``.
+    """
     rows = clean_features(spark, data_dir)
     encoding = Encoding.fit(rows)
-    SnapshotTable(spark, new_run_folder(spark, "encoding")).write(encoding.to_table(spark))
+    stored = SnapshotTable(spark, out_dir or new_run_folder(spark, "encoding"))
+    stored.write(encoding.to_table(spark))
     return rows.select("row_id", encoding.features().alias("features"), SALARY)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paylens.execution import spread
-from paylens.jobs.ingest import ingest_csv
+from paylens.jobs.ingest import ingest_csv, load_cells
 from paylens.plans.inputs import csv_folder
 from paylens.sources.catalog import read_table
 from paylens.sources.csv_files import SALARY_CSV, infer_types, parse_lines
@@ -14,10 +14,15 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "salary_csv_lines").select("file_id", "line_text"))
 
 
-def ingest_salary_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_salary_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the CSV files into a typed table, and set the lines that cannot be read aside."""
-    ingested = ingest_csv(spark, csv_folder(spark, data_dir), new_run_folder(spark, "ingest"))
-    return ingested.reports().drop("row_id")
+    csv_dir, out_dir = csv_folder(spark, data_dir), out_dir or new_run_folder(spark, "ingest")
+    return ingest_csv(spark, csv_dir, out_dir, by_header=False).reports().drop("row_id")
+
+
+def read_csv_by_header(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the CSV files without a schema: a typed value for each record and header name."""
+    return load_cells(spark, csv_folder(spark, data_dir), out_dir or new_run_folder(spark, "cells"))
 
 
 def rejected_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:

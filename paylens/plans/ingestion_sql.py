@@ -12,20 +12,29 @@ def _number(text: str) -> str:
     return f"if(regexp_full_match({text}, '{decimal}') AND isfinite({value}), {value}, NULL)"
 
 
-_SPLIT_LINES = f"""
-SELECT file_id, line_text,
-    regexp_full_match(line_text, '(?:{_FIELD})(?:,(?:{_FIELD}))*') AS well_quoted,
+_UNQUOTED_LINES = f"""
+SELECT *, regexp_full_match(line_text, '(?:{_FIELD})(?:,(?:{_FIELD}))*') AS well_quoted,
     list_transform(
-        list_transform(
-            regexp_extract_all(line_text || ',', '({_FIELD}),', 1),
-            lambda raw: if(raw LIKE '"%', replace(raw[2:-2], '""', '"'), raw)
-        ),
-        lambda field: if(field IN {MISSING_TOKENS}, NULL, field)
-    ) AS fields
-FROM salary_csv_lines
-WHERE line_text NOT IN ('', '{SALARY_CSV.header}')
+        regexp_extract_all(line_text || ',', '({_FIELD}),', 1),
+        lambda raw: if(raw LIKE '"%', replace(raw[2:-2], '""', '"'), raw)
+    ) AS texts
+FROM salary_csv_lines WHERE line_text != ''
+"""
+
+_FIELDS = f"list_transform(texts, lambda field: if(field IN {MISSING_TOKENS}, NULL, field))"
+
+_SPLIT_LINES = f"""
+SELECT file_id, line_text, well_quoted, {_FIELDS} AS fields
+FROM ({_UNQUOTED_LINES}) WHERE NOT (well_quoted AND texts = {list(SALARY_CSV.header)})
 """
 
+_NARROWEST_TYPE = f"""CASE
+    WHEN count(*) = count(try_cast(trim(field) AS BIGINT))
+        FILTER (regexp_full_match(field, ' *[+-]?[0-9]+ *')) THEN 'bigint'
+    WHEN count(field) = count({_number("field")}) THEN 'double'
+    ELSE 'string'
+END"""
+
 PARSED_LINES = f"""
 SELECT file_id, line_text,
     fields[1] AS job_title, {_number("fields[2]")} AS experience_years,
@@ -51,14 +60,32 @@ WITH cells AS (
     SELECT file_id, unnest({SALARY_CSV.columns}) AS column_name, unnest(fields) AS field
     FROM ({_SPLIT_LINES}) WHERE well_quoted AND len(fields) <= 6
 )
-SELECT file_id, column_name,
-    CASE
-        WHEN count(*) = count(try_cast(trim(field) AS BIGINT))
-            FILTER (regexp_full_match(field, ' *[+-]?[0-9]+ *')) THEN 'bigint'
-        WHEN count(field) = count({_number("field")}) THEN 'double'
-        ELSE 'string'
-    END AS inferred_type,
+SELECT file_id, column_name, {_NARROWEST_TYPE} AS inferred_type,
     count(field) AS non_null_count,
     count(*) - count(field) AS null_count
 FROM cells GROUP BY file_id, column_name
 """
+
+READ_CSV_BY_HEADER = f"""
+WITH lines AS ({_UNQUOTED_LINES}),
+headers AS (
+    SELECT file_id, texts AS header FROM lines
+    QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY line_id) = 1
+        AND well_quoted AND list_unique(texts) = len(texts) AND NOT list_contains(texts, '')
+),
+records AS (
+    SELECT file_id, header, {_FIELDS} AS fields,
+        row_number() OVER (PARTITION BY file_id ORDER BY line_id) - 1 AS record_no
+    FROM lines JOIN headers USING (file_id)
+    WHERE well_quoted AND texts != header AND len(texts) <= len(header)
+),
+cells AS (
+    SELECT file_id, record_no, unnest(header) AS column_name, unnest(fields) AS field FROM records
+),
+kinds AS (SELECT file_id, column_name, {_NARROWEST_TYPE} AS inferred_type FROM cells GROUP BY 1, 2)
+SELECT file_id, record_no, column_name, inferred_type,
+    if(inferred_type = 'bigint', try_cast(trim(field) AS BIGINT), NULL) AS long_value,
+    if(inferred_type = 'double', {_number("field")}, NULL) AS double_value,
+    if(inferred_type = 'string', field, NULL) AS text_value
+FROM cells JOIN kinds USING (file_id, column_name)
+"""

@@ -14,8 +14,8 @@ from paylens.operators.features import report_features
 from paylens.operators.forms import check_forms, valid_forms
 from paylens.sources import model_store
 from paylens.sources.catalog import read_table
-from paylens.sources.csv_files import write_lines
 from paylens.sources.folders import new_run_folder
+from paylens.sources.lines import write_lines
 
 
 def class_rules(spark: SparkSession, data_dir: str) -> RuleSet:

@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.domain import SALARY
-from paylens.execution import concurrently
+from paylens.execution import concurrently, spread
 from paylens.operators import monitoring
+from paylens.operators.cleaning import clean
+from paylens.operators.drift import column_drift
+from paylens.operators.explanations import input_importance
+from paylens.operators.features import report_features
 from paylens.operators.wording import describe_models
-from paylens.plans.inputs import clean_features, valid_profiles
+from paylens.plans.inputs import clean_features, fills_and_rules, raw_reports, valid_profiles
 from paylens.sources.catalog import read_table
 from paylens.sources.model_store import MissingModelError, load_deployed, load_releases
 
@@ -42,6 +46,20 @@ def stored_model_loss_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.release_loss_by_round(*_features_and(load_releases, spark, data_dir))
 
 
+def model_input_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the deployed model's error grows when one input is shuffled among the reports."""
+    features, release = _features_and(load_deployed, spark, data_dir)
+    return input_importance(spread(features), release.trees)
+
+
+def submission_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far submitted reports have moved from the survey in each model input and in salary."""
+    cleaning = fills_and_rules(spark, data_dir)
+    old = report_features(clean(raw_reports(spark, data_dir), *cleaning))
+    submitted = clean(read_table(spark, data_dir, "salary_submissions"), *cleaning)
+    return column_drift(old, report_features(submitted, "submission_id").distinct())
+
+
 def model_release_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the deployed model moves predictions from the release before it, if there is one."""
     releases = load_releases(spark, data_dir, last=2)

@@ -1,10 +1,12 @@
 """DuckDB SQL for the queries that watch the released models."""
 
+from paylens.domain import SKILL_FLAGS
 from paylens.plans.inputs_sql import (
     CLEAN_REPORTS,
     DEPLOYED_MODEL,
     SKILL_LIST,
     by_class,
+    cleaned,
     leaf_values,
 )
 from paylens.plans.serving_sql import PROFILE_TABLES, predicted
@@ -83,6 +85,45 @@ FROM (
 GROUP BY job_title, location
 """
 
+_NUMBERS = {"experience_years": "experience_years", "salary_inr": "salary_inr"} | {
+    flag: f"contains(lower(skills), '{skill.lower()}')::DOUBLE" for skill, flag in SKILL_FLAGS.items()
+}
+
+SUBMISSION_DRIFT_REPORT = f"""
+WITH sides AS (
+    SELECT false AS is_new, * FROM ({CLEAN_REPORTS})
+    UNION ALL BY NAME
+    SELECT DISTINCT true AS is_new, * FROM ({cleaned("salary_submissions", fitted_on="salary_raw")})
+),
+sizes AS (SELECT count(*) - count(submission_id) AS old_rows, count(submission_id) AS new_rows FROM sides),
+numbers AS (
+    SELECT is_new, unnest({list(_NUMBERS)}) AS column_name,
+        unnest([{", ".join(_NUMBERS.values())}]) AS number
+    FROM sides
+),
+steps AS (
+    SELECT *, sum((NOT is_new)::INT) OVER up_to / nullif(sum((NOT is_new)::INT) OVER whole, 0)
+        - sum(is_new::INT) OVER up_to / nullif(sum(is_new::INT) OVER whole, 0) AS gap
+    FROM numbers WHERE number IS NOT NULL
+    WINDOW whole AS (PARTITION BY column_name), up_to AS (PARTITION BY column_name ORDER BY number)
+),
+classes AS (
+    SELECT column_name, sum((NOT is_new)::INT) / nullif(old_rows, 0)
+        - sum(is_new::INT) / nullif(new_rows, 0) AS gap
+    FROM ({by_class("FROM sides")}), sizes GROUP BY column_name, class_name, old_rows, new_rows
+),
+measured AS (
+    SELECT column_name, avg(number) FILTER (NOT is_new) AS old_mean,
+        avg(number) FILTER (is_new) AS new_mean, max(abs(gap)) AS distance
+    FROM steps GROUP BY column_name
+    UNION ALL BY NAME
+    SELECT column_name, sum(abs(gap)) / 2 AS distance FROM classes GROUP BY column_name
+)
+SELECT column_name, old_rows, new_rows, old_mean, new_mean, distance
+FROM (SELECT unnest({["job_title", "location", "education_level", *_NUMBERS]}) AS column_name)
+LEFT JOIN measured USING (column_name), sizes
+"""
+
 MODEL_SUMMARY = """
 SELECT model_id, model_name, model_id = max(model_id) OVER () AS is_deployed,
     mae / 100000 AS mae_lpa, format('₹ {:,.2f} (~{:.2f} LPA)', mae, mae_lpa) AS mae_text,

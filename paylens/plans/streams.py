@@ -9,13 +9,18 @@ from paylens.operators.categories import RuleSet
 from paylens.operators.cleaning import FillValues
 from paylens.plans.inputs import class_rules, csv_folder, fills_and_rules, raw_reports
 from paylens.sources.catalog import read_table, stream_table
-from paylens.sources.csv_files import stream_lines
 from paylens.sources.folders import new_run_folder
+from paylens.sources.lines import stream_lines
 from paylens.sources.model_store import load_deployed, load_for_serving
 from paylens.sources.tables import SnapshotTable
 from paylens.streaming.files import CsvIngestStream
 from paylens.streaming.requests import AnswerRequestsStream, HourlyServingStream, LatestScoresStream
-from paylens.streaming.submissions import CityMeansStream, CleanSubmissionsStream, DailyErrorStream
+from paylens.streaming.submissions import (
+    CityMeansStream,
+    CleanSubmissionsStream,
+    DailyErrorStream,
+    SkillCountsStream,
+)
 
 
 def _cleaning(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[FillValues, RuleSet]:
@@ -30,7 +35,7 @@ def _cleaning(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[FillVal
 
 def stream_ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each CSV file exactly once as it arrives, and keep a ledger of its lines."""
-    job = CsvIngestStream(spark, new_run_folder(spark, "ingest"))
+    job = CsvIngestStream(spark, new_run_folder(spark, "ingest"), by_header=False)
     return job.catch_up(stream_lines(spark, csv_folder(spark, data_dir))).result()
 
 
@@ -53,6 +58,15 @@ def stream_city_salary_means(
     return job.catch_up(stream_table(spark, data_dir, "salary_submissions")).result()
 
 
+def stream_skill_token_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Keep the count of each skill current while reports arrive and corrections replace them."""
+    out_dir = out_dir or new_run_folder(spark, "skill-counts")
+    job = SkillCountsStream(spark, out_dir, raw_reports(spark, data_dir))
+    return job.catch_up(stream_table(spark, data_dir, "salary_submissions")).result()
+
+
 def stream_daily_model_error(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

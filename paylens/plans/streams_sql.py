@@ -2,7 +2,7 @@
 
 from paylens.plans.cleaning_sql import MERGE_SALARY_SUBMISSIONS
 from paylens.plans.ingestion_sql import PARSED_LINES
-from paylens.plans.inputs_sql import DEPLOYED_MODEL, REPORT_COLUMNS, cleaned
+from paylens.plans.inputs_sql import DEPLOYED_MODEL, REPORT_COLUMNS, TOKENS, cleaned, filled
 from paylens.plans.monitoring_sql import report_predictions
 from paylens.plans.serving_sql import SCORE_PROFILES, advice_tables
 
@@ -28,6 +28,12 @@ SELECT location, count(*) AS row_count, avg(salary_lpa) AS mean_lpa
 FROM ({cleaned("merged", fitted_on="salary_raw")}) GROUP BY location
 """
 
+STREAM_SKILL_TOKEN_COUNTS = f"""
+WITH merged AS ({MERGE_SALARY_SUBMISSIONS})
+SELECT token, count(*) AS mentions
+FROM (SELECT unnest({TOKENS}) AS token FROM ({filled("merged")})) GROUP BY token
+"""
+
 STREAM_DAILY_MODEL_ERROR = f"""
 SELECT make_timestamp(epoch_us(submitted_at))::DATE AS report_date, count(*) AS row_count,
     avg(residual_inr) AS mean_residual, avg(abs(residual_inr)) AS mae,

@@ -1,20 +1,21 @@
 """Folders of CSV files with one record per line.
 
-Files are read as lines and split by ``from_csv``, because Spark's CSV reader repairs broken
-quoting silently and cannot say why it refuses a line. Large files are split between tasks.
+Files are read as lines and split by the grammar of RFC 4180, because Spark's CSV reader repairs
+broken quoting silently and cannot say why it refuses a line.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.domain import EXPERIENCE, SALARY
-from paylens.execution import collect_bounded
-from paylens.functions.numbers import finite_or_null
-from paylens.functions.sql import identifier, text_literal
-from paylens.sources.catalog import MAX_BATCH_BYTES
+from paylens.execution import collect_bounded, lookup_table
+from paylens.functions.sql import text_list_literal
+from paylens.sources.lines import number_lines, read_lines
+
+MAX_COLUMNS = 10_000
 
 # The spellings of a missing value that spreadsheets, databases and pandas write.
 MISSING_TOKENS = (
@@ -44,119 +45,142 @@ _FIELD = r'(?:"[^"]*+"(?:"[^"]*+")*+|[^",]*+)'
 _RFC_4180_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
-_RFC_4180_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": "\n"}
 
 
 @dataclass(frozen=True)
 class CsvLayout:
     """The declared schema of a kind of CSV file.
 
-    Columns are named by the header in lower case. ``numbers`` maps each number column to the
-    reason for rejecting a line in which it holds something else; the other columns are text.
+    Columns are named by the ``header`` in lower case. ``numbers`` maps each number column to the
+    reason for rejecting a line in which it holds something else. Those among ``integers`` are
+    bigint and the rest double; the other columns are text.
     """
 
-    header: str
-    numbers: dict[str, str]
-    missing_tokens: Sequence[str] = MISSING_TOKENS
+    header: Sequence[str]
+    numbers: Mapping[str, str] = field(default_factory=dict)
+    integers: Sequence[str] = ()
 
     @property
     def columns(self) -> list[str]:
         """The column names in field order."""
-        return self.header.lower().split(",")
+        return [name.lower() for name in self.header]
 
 
 SALARY_CSV = CsvLayout(
-    header="Job_Title,Experience_Years,Education_Level,Location,Skills,Salary_INR",
+    header=("Job_Title", "Experience_Years", "Education_Level", "Location", "Skills", "Salary_INR"),
     numbers={EXPERIENCE: "bad_experience", SALARY: "bad_salary"},
 )
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every file under a folder as ``(file_id, file_path, line_text)``.
+def _fields(line: Column) -> Column:
+    """A line's fields without their quotes, or null if its quoting is broken."""
 
-    Files in a subfolder ``file_id=N`` are the parts of file N. Any other file is identified by
-    a hash of its path.
-    """
-    return _identify(spark.read.text(folder, lineSep="\n", recursiveFileLookup=True))
+    def unquoted(raw: Column) -> Column:
+        inside = F.replace(F.substring(raw, 2, F.length(raw) - 2), F.lit('""'), F.lit('"'))
+        return F.when(raw.startswith('"'), inside).otherwise(raw)
 
+    raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(line.rlike(_RFC_4180_RECORD), F.transform(raw_fields, unquoted))
 
-def stream_lines(
-    spark: SparkSession, folder: str, max_batch_bytes: int = MAX_BATCH_BYTES
-) -> DataFrame:
-    """Like :func:`read_lines`, as a stream that picks up each file once, as it appears."""
-    reader = spark.readStream.option("maxBytesPerTrigger", max_batch_bytes)
-    return _identify(reader.text(folder, lineSep="\n", recursiveFileLookup=True))
 
+def _present(text: Column) -> Column:
+    return F.when(~text.isin(*MISSING_TOKENS), text)
 
-def write_lines(lines: DataFrame, folder: str) -> None:
-    """Write ``(file_id, line_text)`` to a new folder. Each task writes its own part of a file."""
-    # Reading takes a final carriage return for part of the line end, so such a line gets a second.
-    text = r"if(endswith(line_text, '\r'), line_text || '\r', line_text)"
-    lines.selectExpr("file_id", text).write.partitionBy("file_id").text(folder)
 
+def _as_integer(text: Column) -> Column:
+    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 
-def _identify(text: DataFrame) -> DataFrame:
-    stated_id = "substring_index(substring_index(file_path, '/file_id=', -1), '/', 1)"
-    return text.select("_metadata.file_path", "value").selectExpr(
-        f"if(contains(file_path, '/file_id='), bigint({stated_id}), xxhash64(file_path)) file_id",
-        "file_path",
-        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
-    )
 
+def _as_double(text: Column) -> Column:
+    number = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
-def split_fields(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Add a text column per field, null where it is missing, and the line's ``reason``.
 
-    The reason is ``quoting``, ``too_many_fields`` or null. Headers and empty lines are dropped.
-    """
-    names = [identifier(column) for column in layout.columns]
-    line = F.col("line_text")
+def _computed_once(value: Column) -> Column:
+    """Pass a costly value through a generator, since later filters would repeat a projection."""
+    return F.explode(F.array(value))
+
+
+def _headers(numbered: DataFrame) -> DataFrame:
+    """Each file's first filled line as its ``header``; null if broken or if names are not unique."""
+    first_line = F.min_by("line_text", "line_id").alias("line")
+    firsts = numbered.where("line_text != ''").groupBy("file_id").agg(first_line)
+    names = _fields(F.col("line"))
+    usable = F.size(F.array_distinct(F.array_remove(names, ""))) == F.size(names)
+    return firsts.select("file_id", F.when(usable, names).alias("header"))
+
+
+def _split(lines: DataFrame) -> DataFrame:
+    """Add ``fields`` and ``reason`` to lines with a ``header``; drop headers and empty lines."""
     reason = (
-        F.when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(names) - 1}}}+\z"), None)
-        .when(line.rlike(_RFC_4180_RECORD), "too_many_fields")
-        .otherwise("quoting")
+        F.when(F.isnull("header"), "bad_header")
+        .when(F.isnull("fields"), "quoting")
+        .when(F.size("fields") > F.size("header"), "too_many_fields")
     )
-    schema = ", ".join(f"{name} string" for name in names)
-    fields = F.from_csv(F.when(F.isnull("reason"), line), schema, _RFC_4180_OPTIONS)
-    missing = ", ".join(map(text_literal, layout.missing_tokens))
     return (
-        lines.where(~line.isin("", layout.header))
-        .withColumn("reason", _computed_once(reason))
-        .withColumn("fields", _computed_once(fields))
-        .selectExpr(
-            *map(identifier, lines.columns),
-            *[f"if(fields.{n} IN ({missing}), NULL, fields.{n}) AS {n}" for n in names],
-            "reason",
-        )
+        lines.where("line_text != ''")
+        .withColumn("fields", _computed_once(_fields(F.col("line_text"))))
+        .where("coalesce(fields != header, true)")
+        .withColumn("reason", reason)
     )
 
 
-def _computed_once(value: Column) -> Column:
-    """Pass a costly value through a generator, since later filters would repeat a projection."""
-    return F.explode(F.array(value))
+def _bound(lines: DataFrame, layout: CsvLayout, by_header: bool) -> DataFrame:
+    """Add each line's ``header``, and the ``places`` of the layout's columns in it, from 1."""
+    declared = F.expr(text_list_literal(layout.header))
+    if not by_header:
+        places = F.sequence(F.lit(1), F.lit(len(layout.header)))
+        return lines.withColumns({"header": declared, "places": places})
+    names = F.transform("header", lambda name: F.lower(name))
+    recognised = F.arrays_overlap(names, F.expr(text_list_literal(layout.columns)))
+    places = F.array(*[F.array_position(names, column).cast("int") for column in layout.columns])
+    headers = _headers(lines).withColumn("header", F.when(recognised, F.col("header")).otherwise(declared))
+    return lines.join(lookup_table(headers.withColumn("places", places)), "file_id")
 
 
-def _with_numbers(fields: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``NAME_number`` for each column: its finite decimal value, or else null."""
-    decimals = {
-        f"{name}_number": F.when(F.col(name).rlike(_DECIMAL), F.col(name).try_cast("double"))
-        for name in columns
-    }
-    finite = {name: finite_or_null(name) for name in decimals}
-    return fields.withColumns(decimals).withColumns(finite)
+def _text_fields(layout: CsvLayout) -> list[Column]:
+    return [_present(F.get("fields", F.get("places", no) - 1)) for no in range(len(layout.header))]
 
 
-def _is_stray_text(column: str) -> Column:
-    return F.isnotnull(column) & F.isnull(f"{column}_number")
+def parse_lines(lines: DataFrame, layout: CsvLayout, by_header: bool = False) -> DataFrame:
+    """Add each line's typed fields, and in ``reason`` the first thing that stops it loading.
+
+    Fields are taken in the layout's order. With ``by_header``, which needs numbered lines, they are
+    found by the names in their own file's first line, in any case: other columns are ignored and
+    absent ones are null. A file whose first line has none of the names is taken in layout order.
+    """
+    values, bad_numbers = [], []
+    for no, name in enumerate(layout.columns):
+        value = text = F.col(f"text_{no}")
+        if name in layout.numbers:
+            value = _as_integer(text) if name in layout.integers else _as_double(text)
+            bad_numbers.append(F.when(text.isNotNull() & value.isNull(), layout.numbers[name]))
+        values.append(value.alias(name))
+    readable = F.isnull("reason")
+    texts = {f"text_{no}": F.when(readable, text) for no, text in enumerate(_text_fields(layout))}
+    split = _split(_bound(lines, layout, by_header)).withColumns(texts)
+    return split.select(*lines.columns, *values, F.coalesce("reason", *bad_numbers).alias("reason"))
 
 
-def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Add each line's typed fields, and in ``reason`` the first thing that stops it loading."""
-    bad_numbers = [F.when(_is_stray_text(name), why) for name, why in layout.numbers.items()]
-    return _with_numbers(split_fields(lines, layout), list(layout.numbers)).select(
-        *lines.columns,
-        *[F.col(f"{c}_number").alias(c) if c in layout.numbers else c for c in layout.columns],
-        F.coalesce("reason", *bad_numbers).alias("reason"),
+def split_by_header(numbered: DataFrame) -> DataFrame:
+    """Add to each line its own file's ``header``, its ``fields`` and any ``reason`` to reject it."""
+    return _split(numbered.join(lookup_table(_headers(numbered)), "file_id"))
+
+
+def _cells(records: DataFrame, *kept: str) -> DataFrame:
+    each = records.select(*kept, "fields", F.posexplode("header").alias("place", "column_name"))
+    return each.select(*kept, "place", "column_name", _present(F.get("fields", "place")).alias("text"))
+
+
+def _narrowest_type(gaps_are_nan: bool = True) -> Column:
+    """The aggregate over cells that names their type."""
+    text = F.col("text")
+    integers, needed = F.count(_as_integer(text)), F.count("*" if gaps_are_nan else text)
+    return (
+        F.when((integers > 0) & (integers == needed), "bigint")
+        .when(F.count(_as_double(text)) == F.count(text), "double")
+        .otherwise("string")
+        .alias("inferred_type")
     )
 
 
@@ -165,47 +189,55 @@ def infer_types(lines: DataFrame, layout: CsvLayout) -> DataFrame:
 
     A column of integers with a gap is ``double``, since the gap would be loaded as NaN.
     """
-
-    def describe(name: str) -> Column:
-        text = F.col(name)
-        integer = F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
-        kind = (
-            F.when(F.count(integer) == F.count("*"), "bigint")
-            .when(F.bool_or(_is_stray_text(name)), "string")
-            .otherwise("double")
-        )
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            kind.alias("inferred_type"),
-            F.count(name).alias("non_null_count"),
-            F.count_if(F.isnull(name)).alias("null_count"),
+    records = _split(_bound(lines, layout, by_header=False)).where("reason IS NULL")
+    return (
+        _cells(records, "file_id")
+        .groupBy("file_id", F.lower("column_name").alias("column_name"))
+        .agg(
+            _narrowest_type(),
+            F.count("text").alias("non_null_count"),
+            F.count_if(F.isnull("text")).alias("null_count"),
         )
+    )
 
-    fields = split_fields(lines, layout).where("reason IS NULL")
-    return (
-        _with_numbers(fields, layout.columns)
-        .groupBy("file_id")
-        .agg(F.array(*map(describe, layout.columns)).alias("described"))
-        .select("file_id", F.inline("described"))
+
+def typed_cells(records: DataFrame, key: str) -> DataFrame:
+    """One row per record of :func:`split_by_header` and column of its file.
+
+    Types are those of :func:`infer_types`. The value stands in ``long_value``, ``double_value`` or
+    ``text_value``, so files need not have the same columns.
+    """
+    cells, column = _cells(records, "file_id", key), ["file_id", "column_name"]
+    kind, text = F.col("inferred_type"), F.col("text")
+    return cells.join(lookup_table(cells.groupBy(*column).agg(_narrowest_type())), column).select(
+        "file_id",
+        key,
+        "column_name",
+        kind,
+        F.when(kind == "bigint", _as_integer(text)).alias("long_value"),
+        F.when(kind == "double", _as_double(text)).alias("double_value"),
+        F.when(kind == "string", text).alias("text_value"),
+    )
+
+
+def _infer_layout(numbered: DataFrame) -> CsvLayout:
+    cells = _cells(split_by_header(numbered).where("reason IS NULL"))
+    described = cells.groupBy(F.lower("column_name").alias("name")).agg(
+        F.min("place").alias("place"), _narrowest_type(gaps_are_nan=False)
     )
+    found = collect_bounded(described, MAX_COLUMNS, "columns")
+    kinds = {row.name: row.inferred_type for row in sorted(found, key=lambda r: (r.place, r.name))}
+    if not kinds:
+        raise ValueError("There is no record under a header to take the columns from.")
+    numbers = {name: f"bad_{name}" for name, kind in kinds.items() if kind != "string"}
+    return CsvLayout(list(kinds), numbers, [name for name in kinds if kinds[name] == "bigint"])
 
 
 def read_csv(spark: SparkSession, folder: str, layout: CsvLayout | None = None) -> DataFrame:
-    """Read and parse the files under a folder, as :func:`parse_lines` does.
+    """Read the files under a folder as one table, binding fields by each file's own header.
 
-    Without a layout, the header is a file's first line, and a column is a number if it is one in
-    every line of every file. That takes an extra scan.
+    Without a layout, the columns are those of all headers, each with the narrowest type that holds
+    all of its values in all files. That takes an extra scan.
     """
-    return parse_lines(read_lines(spark, folder), layout or _infer_layout(spark, folder))
-
-
-def _infer_layout(spark: SparkSession, folder: str) -> CsvLayout:
-    text = spark.read.text(folder, recursiveFileLookup=True)
-    first_line = text.where("_metadata.file_block_start = 0").first()
-    if first_line is None:
-        raise ValueError(f"There is no header line under {folder}.")
-    untyped = CsvLayout(first_line.value, numbers={})
-    types = infer_types(read_lines(spark, folder), untyped)
-    by_column = types.groupBy("column_name").agg(F.expr("every(inferred_type != 'string')"))
-    is_number = dict(collect_bounded(by_column, len(untyped.columns), "columns"))
-    return replace(untyped, numbers={c: f"bad_{c}" for c in untyped.columns if is_number.get(c)})
+    lines = number_lines(read_lines(spark, folder))
+    return parse_lines(lines, layout or _infer_layout(lines), by_header=True)

@@ -1,5 +1,6 @@
 """Folders on whichever file system Spark is configured to reach."""
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator
@@ -7,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -37,6 +40,12 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or ())
 
 
+def find_backwards(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """Like :func:`find` from the last name on, fetching only as many as are taken."""
+    file_system, location = _locate(spark, pattern)
+    return (found.getPath().toString() for found in reversed(file_system.globStatus(location) or ()))
+
+
 def stream_checkpoint(out_dir: str) -> str:
     """Where the stream that writes to an output folder records its progress."""
     return f"{out_dir}/checkpoint"
@@ -59,14 +68,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
+    """A path in the shared folder that nothing has used yet. It is logged, for others to find."""
+    path = _unused_path(spark, purpose)
+    log.info("Writing %s to %s", purpose, path)
+    return path
+
+
+def _unused_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new folder in the shared folder, removed again when the block ends."""
-    path = new_run_folder(spark, "scratch")
+    path = _unused_path(spark, "scratch")
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     try:

@@ -1,4 +1,4 @@
-"""Parquet tables that jobs replace, append to and upsert into.
+"""Parquet tables that jobs replace and append to.
 
 Every write goes to a new numbered folder and counts only once Spark has put its ``_SUCCESS``
 marker there. So readers never see half a write, a failed job leaves the table as it was, and a
@@ -23,9 +23,13 @@ class MissingTableError(FileNotFoundError):
     """A stored table has no finished write."""
 
 
-def write_marked(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+def write_marked(df: DataFrame, folder: str, partition_by: Sequence[str] = (), **options) -> None:
     """Write to a new folder with a ``_SUCCESS`` marker, even where the cluster turns these off."""
-    df.write.options(**_MARKED).partitionBy(*partition_by).parquet(folder)
+    df.write.options(**_MARKED, **options).partitionBy(*partition_by).parquet(folder)
+
+
+def _number_of(write: str) -> int:
+    return int(write.rpartition("/")[2].partition("-")[0])
 
 
 @dataclass(frozen=True)
@@ -40,23 +44,28 @@ class NumberedWrites:
         """The folder of each finished write, by rising number."""
         markers = folders.find(self.spark, f"{self.path}/{_WRITE_NAME}/{self.marker}")
         paths = [marker.removesuffix(f"/{self.marker}") for marker in markers]
-        return {int(path.rpartition("/")[2].partition("-")[0]): path for path in paths}
+        return {_number_of(path): path for path in paths}
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.finished())
+        return self._last() is not None
 
     def latest(self) -> tuple[int, str]:
         """The number and folder of the last finished write."""
-        finished = self.finished()
-        if not finished:
+        if (path := self._last()) is None:
             raise MissingTableError(f"Nothing has been written to {self.path}.")
-        return max(finished.items())
+        return _number_of(path), path
+
+    def _last(self) -> str | None:
+        """One listing and, as a rule, one look for a marker, however many writes there are."""
+        newest_first = folders.find_backwards(self.spark, f"{self.path}/{_WRITE_NAME}")
+        marked = (p for p in newest_first if folders.exists(self.spark, f"{p}/{self.marker}"))
+        return next(marked, None)
 
     def unused_folder(self, number: int | None = None) -> str:
         """The folder for a new attempt at a write, by default at the next one."""
         if number is None:
-            number = max(self.finished(), default=-1) + 1
+            number = _number_of(last) + 1 if (last := self._last()) else 0
         stem = f"{self.path}/{number:010d}"
         attempts = [int(path.rpartition("-")[2]) for path in folders.find(self.spark, f"{stem}-*")]
         return f"{stem}-{max(attempts, default=-1) + 1:04d}"
@@ -115,71 +124,3 @@ def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     others = [column for column in df.columns if column != key]
     latest = df.groupBy(key).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("latest"))
     return latest.select(key, "latest.*").select(*df.columns)
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table that holds, for each key, the row with the highest ``order`` values ever given.
-
-    An upsert stores only its batch, and reading merges the batches with the base. The winner
-    depends on the rows alone, so batches may come in any order and any number of times. Once
-    ``max_batches`` have piled up, they are folded into a new base.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: str
-    key: str
-    order: tuple[str, ...]
-    max_batches: int = 64
-
-    def exists(self) -> bool:
-        """Whether the table has a base. Without one it starts out empty."""
-        return self._base.exists()
-
-    def create(self, rows: DataFrame) -> DataFrame:
-        """Start over from rows with unique keys, and return them; columns they lack are null."""
-        return self._base.write(self._conform(rows))
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Add rows for new keys, and replace stored rows that are older."""
-        batches = self._batches(self._base.finished())
-        batches.write(latest_per_key(self._conform(rows), self.key, self.order))
-        if len(batches.finished()) >= self.max_batches:
-            self.compact()
-
-    def compact(self) -> None:
-        """Fold the batches into a new base, which makes reading a plain scan again."""
-        self.create(self.read())
-
-    def read(self) -> DataFrame:
-        """The current row of every key. Base rows whose key never changed skip the aggregate."""
-        base, changes = self._parts()
-        changed_keys = changes.select(self.key)
-        contested = base.join(changed_keys, self.key, "left_semi").unionByName(changes)
-        untouched = base.join(changed_keys, self.key, "left_anti")
-        current = untouched.unionByName(latest_per_key(contested, self.key, self.order))
-        return current.select(*base.columns)
-
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows of just the keys in ``keys``."""
-        base, changes = self._parts()
-        wanted = keys.select(self.key).distinct()
-        versions = base.unionByName(changes).join(wanted, self.key, "left_semi")
-        return latest_per_key(versions, self.key, self.order)
-
-    @property
-    def _base(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.path}/base")
-
-    def _batches(self, bases: dict[int, str]) -> BatchTable:
-        """The batches since the last base. They are filed under the base that will absorb them."""
-        return BatchTable(self.spark, f"{self.path}/changes/{max(bases, default=-1) + 1}")
-
-    def _parts(self) -> tuple[DataFrame, DataFrame]:
-        bases = self._base.finished()
-        base = self.spark.read.schema(self.schema).parquet(*list(bases.values())[-1:])
-        return base, self._batches(bases).read(self.schema)
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.to(StructType.fromDDL(self.schema))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.jobs.ingest import IngestedReports
+from paylens.sources.lines import number_lines
 from paylens.sources.tables import BatchTable
 from paylens.streaming.base import StreamJob
 
@@ -16,13 +17,15 @@ _LEDGER_SCHEMA = (
 class CsvIngestStream(StreamJob):
     """Append each file's reports to the typed table once, and keep a ledger per file."""
 
-    def __init__(self, spark: SparkSession, out_dir: str):
+    def __init__(self, spark: SparkSession, out_dir: str, by_header: bool = True):
         super().__init__(spark, out_dir)
+        self.by_header = by_header
         self.ingested = IngestedReports(spark, out_dir)
         self._ledger = BatchTable(spark, f"{out_dir}/ledger")
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        stored = self.ingested.store(batch, batch_no, self._last_row_id_before(batch_no) + 1)
+        first_row_id = self._last_row_id_before(batch_no) + 1
+        stored = self.ingested.store(number_lines(batch), batch_no, first_row_id, self.by_header)
         entries = stored.groupBy("file_id", "file_path").agg(
             F.expr("count_if(reason IS NULL) AS loaded_rows"),
             F.expr("count(reason) AS rejected_lines"),

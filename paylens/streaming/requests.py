@@ -10,7 +10,8 @@ from paylens.models.release import Release
 from paylens.operators import advice
 from paylens.operators.forms import check_forms, invalid_forms, valid_forms
 from paylens.sources.catalog import SCHEMAS
-from paylens.sources.tables import BatchTable, KeyedTable
+from paylens.sources.keyed_table import KeyedTable
+from paylens.sources.tables import BatchTable
 from paylens.streaming.base import StreamJob, first_deliveries
 
 # An update sums up all of its key's requests so far, so the one that counts most is the newest.

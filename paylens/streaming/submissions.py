@@ -3,6 +3,8 @@
 All of them clean with fill values that were fitted beforehand, which the feed never changes.
 """
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +15,14 @@ from paylens.functions.times import utc_date
 from paylens.jobs.submissions import NEWEST_REPORT
 from paylens.models.release import Release
 from paylens.operators.categories import RuleSet, classify
-from paylens.operators.cleaning import FillValues, clean
+from paylens.operators.cleaning import FillValues, clean, fill_gaps
 from paylens.operators.features import report_features
 from paylens.operators.imputation import impute
 from paylens.operators.metrics import regression_metrics
+from paylens.operators.tokens import token_counts
 from paylens.sources.catalog import REPORT_SCHEMA
-from paylens.sources.tables import BatchTable, KeyedTable, SnapshotTable, latest_per_key
+from paylens.sources.keyed_table import KeyedTable
+from paylens.sources.tables import BatchTable, SnapshotTable, latest_per_key
 from paylens.streaming.base import StreamJob, first_deliveries
 
 _MESSAGE_SCHEMA = "submission_id bigint, row_id bigint, submitted_at timestamp"
@@ -45,12 +49,80 @@ class CleanSubmissionsStream(StreamJob):
         return self._clean.read(f"{_MESSAGE_SCHEMA}, {REPORT_SCHEMA}")
 
 
-class CityMeansStream(StreamJob):
-    """Keep each city's mean salary current, over ``reports`` and the submissions that follow them.
+class CurrentReportsStream(StreamJob):
+    """Keep totals over each row's latest report, among ``reports`` and the submissions after them.
 
-    A batch looks up the reports that it replaces, takes them out of their cities' totals and adds
-    the new ones. Totals are kept per band of magnitude, so that an absurd salary leaves no
-    rounding error behind once it has been corrected.
+    A batch looks up the reports that it replaces, takes them out of the totals and adds the new
+    ones, so it costs what its own rows cost.
+    """
+
+    def __init__(self, spark: SparkSession, out_dir: str, reports: DataFrame, fields: str):
+        super().__init__(spark, out_dir)
+        self.reports = reports
+        schema = f"{_MESSAGE_SCHEMA}, {fields}"
+        self._current = KeyedTable(spark, f"{out_dir}/current", schema, "row_id", NEWEST_REPORT)
+
+    @abstractmethod
+    def narrowed(self, reports: DataFrame, *kept: str) -> DataFrame:
+        """The ``kept`` columns of every report, and the fields that the totals need."""
+
+    @abstractmethod
+    def update_totals(self, removed: DataFrame, added: DataFrame, version: int) -> None:
+        """Store that version of the totals, unless it is stored already."""
+
+    def transform(self, feed: DataFrame) -> DataFrame:
+        return self.narrowed(feed, "row_id", *NEWEST_REPORT)
+
+    def write_batch(self, batch: DataFrame, batch_no: int) -> None:
+        # The totals are written first. If they are there, the upsert may have happened as well, and
+        # the replaced reports could no longer be looked up; repeating the upsert changes nothing.
+        with cached(latest_per_key(batch, "row_id", NEWEST_REPORT)) as newest:
+            with cached(self._current.lookup(newest)) as replaced:
+                winners = latest_per_key(replaced.unionByName(newest), "row_id", NEWEST_REPORT)
+                self.update_totals(replaced, winners, batch_no + 1)
+            self._current.upsert(newest)
+
+    def _store_reports(self) -> DataFrame:
+        return self._current.create(self.narrowed(self.reports, "row_id"))
+
+
+class SkillCountsStream(CurrentReportsStream):
+    """Keep the mentions of each skill token current. A batch upserts only the tokens it moves."""
+
+    def __init__(self, spark: SparkSession, out_dir: str, reports: DataFrame):
+        super().__init__(spark, out_dir, reports, f"skills string, {SALARY} double")
+        schema = "token string, mentions bigint, version bigint"
+        self._counts = KeyedTable(spark, f"{out_dir}/counts", schema, "token", ("version",))
+
+    def create_tables(self) -> None:
+        if not self._counts.exists():
+            self._counts.create(self._mentions(self._store_reports()))
+
+    def narrowed(self, reports: DataFrame, *kept: str) -> DataFrame:
+        return reports.select(*kept, "skills", SALARY)
+
+    def update_totals(self, removed: DataFrame, added: DataFrame, version: int) -> None:
+        entries = self._mentions(added).union(self._mentions(removed).selectExpr("token", "-mentions"))
+        sums = entries.groupBy("token").agg(F.sum("mentions").alias("change"))
+        with cached(sums.where("change != 0")) as changes:
+            moved = changes.join(self._counts.lookup(changes), "token", "left")
+            due = moved.where(F.zeroifnull("version") < version).withColumn("version", F.lit(version))
+            self._counts.upsert(due.withColumn("mentions", F.zeroifnull("mentions") + F.col("change")))
+
+    def result(self) -> DataFrame:
+        """Each token that a current report with a salary names, and how often."""
+        return self._counts.read().where("mentions > 0").drop("version")
+
+    @staticmethod
+    def _mentions(reports: DataFrame) -> DataFrame:
+        return token_counts(fill_gaps(reports, FillValues()), "skills")
+
+
+class CityMeansStream(CurrentReportsStream):
+    """Keep each city's mean salary current.
+
+    Totals are kept per band of magnitude, so that an absurd salary leaves no rounding error behind
+    once it has been corrected.
     """
 
     _MEANS_SCHEMA = (
@@ -66,40 +138,25 @@ class CityMeansStream(StreamJob):
         fills: FillValues,
         rules: RuleSet,
     ):
-        super().__init__(spark, out_dir)
-        self.reports, self.fills, self.rules = reports, fills, rules
-        schema = f"{_MESSAGE_SCHEMA}, location string, {SALARY} double"
-        self._current = KeyedTable(spark, f"{out_dir}/current", schema, "row_id", NEWEST_REPORT)
+        super().__init__(spark, out_dir, reports, f"location string, {SALARY} double")
+        self.fills, self.rules = fills, rules
         self._means = SnapshotTable(spark, f"{out_dir}/means")
 
     def create_tables(self) -> None:
         if not self._means.exists():
-            stored = self._current.create(self._placed(self.reports, "row_id"))
-            self._means.write(self._summed(self._entries(stored, 1)), 0)
+            self._means.write(self._summed(self._entries(self._store_reports(), 1)), 0)
 
-    def transform(self, feed: DataFrame) -> DataFrame:
-        return self._placed(feed, "row_id", *NEWEST_REPORT)
-
-    def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        # The means are written first. If they are there, the upsert may have happened as well, and
-        # the replaced reports could no longer be looked up; repeating the upsert changes nothing.
-        with cached(batch):
-            if batch_no + 1 not in self._means.finished():
-                self._update_means(batch, batch_no + 1)
-            self._current.upsert(batch)
+    def update_totals(self, removed: DataFrame, added: DataFrame, version: int) -> None:
+        if self._means.latest()[0] < version:
+            totals = self._means.read(self._MEANS_SCHEMA).select("location", F.inline("totals"))
+            entries = totals.union(self._entries(removed, -1)).union(self._entries(added, 1))
+            self._means.write(self._summed(entries), version)
 
     def result(self) -> DataFrame:
         """Each city's number of current reports and their mean salary."""
         return self._means.read(self._MEANS_SCHEMA).drop("totals")
 
-    def _update_means(self, batch: DataFrame, version: int) -> None:
-        totals = self._means.read(self._MEANS_SCHEMA).select("location", F.inline("totals"))
-        with cached(self._current.lookup(batch)) as replaced:
-            winners = latest_per_key(replaced.unionByName(batch), "row_id", NEWEST_REPORT)
-            entries = totals.union(self._entries(replaced, -1)).union(self._entries(winners, 1))
-            self._means.write(self._summed(entries), version)
-
-    def _placed(self, reports: DataFrame, *kept: str) -> DataFrame:
+    def narrowed(self, reports: DataFrame, *kept: str) -> DataFrame:
         """Assign the city. A report without a salary stays, as it still replaces an older one."""
         filled = impute(reports.select(*kept, "location", SALARY), self.fills.by_column())
         return classify(filled, self.rules)

@@ -12,6 +12,8 @@ from paylens.domain import PROFILE_FIELDS, SKILLS
 from paylens.operators.categories import RuleSet
 from paylens.sources.csv_files import SALARY_CSV
 
+HEADER = ",".join(SALARY_CSV.header)
+
 TEXT, NUMBER, ID, TEXTS = pa.string(), pa.float64(), pa.int64(), pa.list_(pa.string())
 TIME = pa.timestamp("us", "UTC")
 FIELDS = {"job_title": TEXT, "experience_years": NUMBER, "education_level": TEXT, "location": TEXT}
@@ -57,8 +59,9 @@ YEARS = [None, nan, inf, -inf, -1.5, -0.0, 0.0, 0.5, 3.0, 3.0, 3.25, 4.5, 20.0,
 SALARIES = [None, nan, inf, -inf, -250_000.0, 0.0, 12.5, 500_000.0, 500_000.0, 2_750_000.0]
 
 CSV_LINES = [
-    SALARY_CSV.header,
-    SALARY_CSV.header.lower(),
+    HEADER,
+    HEADER.lower(),
+    '"' + HEADER.replace(",", '","') + '"',
     "",
     " ",
     ",,,,,",
@@ -151,7 +154,7 @@ def awkward():
     """Nulls, non-finite numbers, ties, hot keys, odd rules and odd models."""
     chance = random.Random(1)
     lines = [(file_id, line) for file_id in (-3, 5) for line in CSV_LINES * 2]
-    lines += [(6, " 1 ,+2,9223372036854775807,9223372036854775808,,-0"), (7, SALARY_CSV.header)]
+    lines += [(6, " 1 ,+2,9223372036854775807,9223372036854775808,,-0"), (7, HEADER)]
     return _configuration() | {
         "salary_raw": [(row_id, *report(chance)) for row_id in range(390, -10, -1)],
         "salary_csv_lines": [(line_id, *line) for line_id, line in enumerate(lines)],

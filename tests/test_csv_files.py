@@ -6,7 +6,9 @@ import random
 import pandas as pd
 import pytest
 
-from paylens.jobs.ingest import ingest_csv
+from paylens.jobs.ingest import ingest_csv, load_cells
+from paylens.jobs.train import TrainingData
+from paylens.operators.categories import RuleSet
 from paylens.sources.csv_files import (
     MISSING_TOKENS,
     SALARY_CSV,
@@ -14,9 +16,10 @@ from paylens.sources.csv_files import (
     infer_types,
     parse_lines,
     read_csv,
-    read_lines,
-    write_lines,
 )
+from paylens.sources.lines import read_lines, write_lines
+from paylens.sources.tables import SnapshotTable
+from tests.made_up_tables import HEADER
 from tests.support import assert_same_rows, column, mapping, table
 
 LINES = "file_id bigint, line_text string"
@@ -38,11 +41,11 @@ def test_any_text_survives_quoting_writing_reading_and_parsing(spark, tmp_path):
         plain = '"' not in field and "," not in field and chance.random() < 0.7
         return field if plain else '"' + field.replace('"', '""') + '"'
 
-    lines = [(no % 3, ",".join(map(written, record))) for no, record in enumerate(records)]
-    write_lines(table(spark, LINES, lines), str(tmp_path / "csv"))
-    parsed = parse_lines(read_lines(spark, str(tmp_path / "csv")), CsvLayout("A,B,C", {}))
+    lines = [(no % 3, ",".join(map(written, record)), no) for no, record in enumerate(records)]
+    write_lines(table(spark, f"{LINES}, line_id bigint", lines), str(tmp_path / "csv"))
+    parsed = parse_lines(read_lines(spark, str(tmp_path / "csv")), CsvLayout(list("ABC")))
     expected = [(no % 3, *(f or None for f in record), None) for no, record in enumerate(records)]
-    assert_same_rows(parsed.drop("file_path", "line_text"), expected)
+    assert_same_rows(parsed.drop("file_path", "split_start", "line_text"), expected)
 
 
 def test_missing_tokens_are_null_only_when_spelt_exactly(spark):
@@ -82,7 +85,7 @@ def test_very_long_lines_are_read_whole(spark):
 
 def test_types_are_inferred_from_every_line(spark):
     lines = [(1, "1,1,1,1,"), (1, " +2 ,NA,9223372036854775808,2 yrs,"), (1, 'x,"broken')]
-    types = infer_types(table(spark, LINES, lines), CsvLayout("A,B,C,D,E", {}))
+    types = infer_types(table(spark, LINES, lines), CsvLayout(list("ABCDE")))
     expected = {"a": "bigint", "b": "double", "c": "double", "d": "string", "e": "double"}
     assert mapping(types, "column_name", "inferred_type") == expected
 
@@ -99,9 +102,9 @@ def test_ingesting_a_plain_folder_twice_adds_no_rows(spark, tmp_path):
     csv_dir = tmp_path / "csv"
     csv_dir.mkdir()
     report = "QA,1,PhD,Pune,Go,100"
-    windows_text = f"{SALARY_CSV.header}\r\n{report}\r\n\r\n{report}\r\nQA,one\r\n"
+    windows_text = f"{HEADER}\r\n{report}\r\n\r\n{report}\r\nQA,one\r\n"
     (csv_dir / "a.csv").write_bytes(windows_text.encode("utf-8-sig"))
-    (csv_dir / "b.csv.gz").write_bytes(gzip.compress(f"{SALARY_CSV.header}\n{report}".encode()))
+    (csv_dir / "b.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{report}".encode()))
 
     first = ingest_csv(spark, str(csv_dir), str(tmp_path / "out")).reports().toArrow()
     again = ingest_csv(spark, str(csv_dir), str(tmp_path / "out"))
@@ -111,3 +114,60 @@ def test_ingesting_a_plain_folder_twice_adds_no_rows(spark, tmp_path):
     assert len(first["file_id"].unique()) == 2
     assert mapping(again.quarantine(), "line_text", "reason") == {"QA,one": "bad_experience"}
     assert column(again.quarantine(), "file_path")[0].endswith("/a.csv")
+
+
+def write_files(folder, **texts):
+    folder.mkdir()
+    for name, text in texts.items():
+        (folder / f"{name}.csv").write_text(text)
+    return str(folder)
+
+
+def test_reports_are_bound_by_header_names_in_any_order(spark, tmp_path):
+    csv_dir = write_files(
+        tmp_path / "csv",
+        reordered='\n"Location",Education_Level,Notes,salary_inr\nPune,PhD,"a, b",5\n',
+        standard=f"{HEADER}\nQA,1,MS,Noida,Go,7\n",
+        without_header="PM,2,BA,Delhi,SQL,9\n",
+    )
+    reports = ingest_csv(spark, csv_dir, str(tmp_path / "out")).reports().drop("row_id", "file_id")
+    expected = [
+        (None, None, "PhD", "Pune", None, 5.0),
+        ("QA", 1.0, "MS", "Noida", "Go", 7.0),
+        ("PM", 2.0, "BA", "Delhi", "SQL", 9.0),
+    ]
+    assert_same_rows(reports, expected)
+
+
+def test_without_a_layout_quoted_names_and_large_integers_survive(spark, tmp_path):
+    first, second = '"Id","City, state","Pay"\n9007199254740993,"Pune, MH",1.5\n', "Pay,Id\n2,-4\n"
+    found = read_csv(spark, write_files(tmp_path / "csv", a=first, b=second))
+    expected = [(9007199254740993, "Pune, MH", 1.5), (-4, None, 2.0)]
+    assert_same_rows(found.select("id", "city, state", "pay"), expected)
+
+
+def test_files_with_unusable_headers_and_broken_lines_are_quarantined(spark, tmp_path):
+    csv_dir = write_files(tmp_path / "csv", a='x\n1\n"x"\n2,3\n"4\n5\n', b="x,x\n6,7\n")
+    cells = load_cells(spark, csv_dir, str(tmp_path / "out"))
+    assert mapping(cells, "record_no", "long_value") == {0: 1, 1: 5}
+    reasons = mapping(SnapshotTable(spark, f"{tmp_path}/out/quarantine").read(), "line_text", "reason")
+    assert reasons == {"2,3": "too_many_fields", '"4': "quoting"} | dict.fromkeys(
+        ["x,x", "6,7"], "bad_header"
+    )
+
+
+def test_row_ids_and_the_split_do_not_depend_on_how_files_are_scanned(spark, tmp_path):
+    salaries = [range(1_000 * no, 1_000 * no + 40 * (no % 5 + 1)) for no in range(12)]
+    texts = ["".join(f"QA,1,,Pune,Go,{salary}\n" for salary in of_file) for of_file in salaries]
+    csv_dir = write_files(tmp_path / "csv", **{f"f{no:02d}": text for no, text in enumerate(texts)})
+    results, scans = [], set()
+    for split_bytes in (700, 5_000, 10**8):
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        scans.add(read_lines(session, csv_dir).rdd.getNumPartitions())
+        reports = ingest_csv(session, csv_dir, f"{tmp_path}/{split_bytes}").reports()
+        rows = TrainingData.prepare(reports, RuleSet.standard()).rows
+        results.append(rows.select("row_id", "salary_inr", "split").orderBy("row_id").collect())
+    assert len(scans) == 3
+    assert results[0] == results[1] == results[2]
+    assert [row[:2] for row in results[0]] == list(enumerate((s for of in salaries for s in of), 1))

@@ -5,17 +5,22 @@ from pathlib import Path
 import pytest
 
 from paylens import cli
-from paylens.jobs import serve, train
+from paylens.jobs import predict, serve, train
 from paylens.jobs.clean_table import CleanTable
 from paylens.jobs.explore import explore
 from paylens.jobs.ingest import IngestedReports
 from paylens.jobs.submissions import merge_submissions
 from paylens.models.boosting import BoostedTrees
-from paylens.models.comparison import evaluate
+from paylens.models.comparison import compare, evaluate
+from paylens.models.elastic_net import ElasticNet
+from paylens.models.forest import RandomForest
+from paylens.models.search import STANDARD_SPACES
 from paylens.operators.categories import RuleSet
 from paylens.operators.cleaning import FillValues, clean
+from paylens.operators.encoding import Encoding
+from paylens.operators.monitoring import release_metrics
 from paylens.operators.sampling import held_out_rows
-from paylens.plans import inputs
+from paylens.plans import cleaning, features, inputs
 from paylens.plans.cleaning_sql import MERGE_SALARY_SUBMISSIONS
 from paylens.sources import model_store
 from paylens.sources.catalog import read_table, table_path
@@ -23,6 +28,11 @@ from paylens.sources.tables import SnapshotTable
 from tests.support import assert_same_rows, column, mapping, run_sql
 
 RULES = RuleSet.standard()
+QUICK_LEARNERS = {
+    "elastic_net": ElasticNet(),
+    "random_forest": RandomForest(trees=5, max_depth=9),
+    "boosted_trees": BoostedTrees(rounds=8),
+}
 
 
 def stored(spark, folder, name):
@@ -44,12 +54,12 @@ def test_a_refreshed_table_equals_a_rebuilt_one_and_then_stays(spark, awkward_di
     kept = table.build(old, RULES).count()
     assert table.row_counts().collect() == [(400, kept, 400 - kept)]
 
-    assert set(column(table.refresh(new, RULES), "change_type")) == {"update", "delete"}
+    assert set(column(table.refresh(new, old.join(new, "row_id", "anti")), "change_type")) == {"update", "delete"}
     assert table.fill_values() == FillValues.fit(new)
     assert_same_rows(table.read(), clean(new, FillValues.fit(new), RULES))
 
     files = table.read().inputFiles()
-    assert table.refresh(new, RULES).isEmpty()
+    assert table.refresh(new, old.join(new, "row_id", "anti")).isEmpty()
     assert table.read().inputFiles() == files
 
 
@@ -67,7 +77,9 @@ def test_exploring_again_replaces_every_chart(spark, tmp_path):
 
 def test_the_training_job_exports_the_better_tuned_model(spark, medium_dir, tmp_path):
     model_dir = str(tmp_path)
-    metrics = train.train_and_export(spark, inputs.csv_folder(spark, medium_dir), model_dir, RULES)
+    csv_dir, few_rounds = inputs.csv_folder(spark, medium_dir), {"rounds": (5, 15)}
+    spaces = {name: replace(space, values=few_rounds) for name, space in STANDARD_SPACES.items()}
+    metrics = train.train_and_export(spark, csv_dir, model_dir, RULES, spaces=spaces, tuning_rows=3000)
     metrics = metrics.toPandas().set_index("model")
     best = metrics.r2[["tuned_boosted_trees", "tuned_slow_boosted_trees"]].idxmax()
     assert len(metrics) == 6
@@ -101,12 +113,58 @@ def test_only_a_better_model_is_released(spark, small_dir, tmp_path):
 
     assert selected(deployed, BoostedTrees(rounds=1)) == ["deployed"]
     assert not Path(model_dir).exists()
-    drifted = replace(deployed, ensemble=replace(deployed.ensemble, intercept=0.0))
+    drifted = replace(deployed, predictor=replace(deployed.predictor, intercept=0.0))
     assert selected(drifted, BoostedTrees(rounds=1)) == ["retrained"]
     released = model_store.deployed_metadata(spark, model_dir)
     assert released.model_id == deployed.metadata.model_id + 1
 
 
+def test_every_kind_of_release_stays_loadable_and_can_be_compared(spark, small_dir, tmp_path):
+    data, model_dir = inputs.training_data(spark, small_dir), str(tmp_path)
+    tested = compare(data.rows, QUICK_LEARNERS)
+    assert [data.export(name, result, model_dir) for name, result in tested.items()] == [1, 2, 3]
+
+    releases = model_store.load_releases(spark, model_dir)
+    for release, result in zip(releases, tested.values(), strict=True):
+        assert_same_rows(release.transform(data.rows), result.model.transform(data.rows))
+    compared = mapping(release_metrics(held_out_rows(data.rows), releases), "model_name", "mae")
+    assert compared == pytest.approx({name: result.mae for name, result in tested.items()})
+    assert not list(tmp_path.glob("*/model_trees.parquet"))
+    with pytest.raises(model_store.MissingModelError, match="no model 4"):
+        model_store.load_for_serving(spark, model_dir, model_id=4)
+
+    reports = inputs.raw_reports(spark, small_dir)
+    predicted = predict.predict_new_reports(reports, model_dir, f"{model_dir}/out", "row_id")
+    assert_same_rows(
+        predicted.dropna(subset="salary_inr").select("row_id", "prediction_inr"),
+        releases[-1].transform(data.rows).select("row_id", "prediction"),
+    )
+
+
+def test_predicting_stops_without_the_exported_cleaning(spark, small_dir, tmp_path):
+    with pytest.raises(model_store.MissingModelError, match="fill_values"):
+        predict.predict_new_reports(inputs.raw_reports(spark, small_dir), small_dir, str(tmp_path))
+
+
+def test_another_job_loads_the_stored_fill_values_and_encoding(spark, small_dir, tmp_path):
+    cleaning.imputation_values(spark, small_dir, f"{tmp_path}/fills")
+    vectors = features.encode_training_rows(spark, small_dir, f"{tmp_path}/encoding")
+    fills = FillValues.from_table(stored(spark, tmp_path, "fills"))
+    assert fills == FillValues.fit(inputs.raw_reports(spark, small_dir))
+    encoding = Encoding.from_table(stored(spark, tmp_path, "encoding"))
+    rows = inputs.clean_features(spark, small_dir)
+    assert_same_rows(rows.select("row_id", encoding.features(), "salary_inr"), vectors)
+
+
+def test_a_refresh_looks_only_at_touched_rows_and_leaves_the_base_alone(spark, small_dir, tmp_path):
+    old, table = inputs.raw_reports(spark, small_dir), CleanTable(spark, str(tmp_path))
+    built = table.build(old, RULES)
+    touched = built.orderBy("row_id").limit(1)
+    changes = table.refresh(old.withColumn("salary_inr", old.salary_inr + 1), touched)
+    assert column(changes, "row_id") == column(touched, "row_id")
+    assert set(built.inputFiles()) < set(table.read().inputFiles())
+
+
 def test_every_profile_is_advised_or_quarantined(spark, awkward_dir, tmp_path):
     profiles = read_table(spark, awkward_dir, "profiles")
     for _ in range(2):

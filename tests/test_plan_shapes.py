@@ -7,9 +7,13 @@ import sys
 import pytest
 from pyspark import cloudpickle
 
-from paylens.models.cubes import Cube
+from paylens.models.linear import Linear
+from paylens.models.shapley import shapley_values
 from paylens.models.trees import Ensemble
-from paylens.plans import exploration, features, ingestion, monitoring, pay, serving
+from paylens.operators.quantiles import slice_and_sum
+from paylens.plans import exploration, features, ingestion, inputs, monitoring, pay, serving
+from paylens.sources.catalog import stream_table
+from paylens.streaming.base import first_deliveries
 
 
 @pytest.fixture
@@ -31,6 +35,7 @@ def plan_of(spark, small_dir, capsys):
         serving.skill_learning_path,
         serving.career_move_what_if,
         serving.advice_report_text,
+        serving.explain_profile_predictions,
         monitoring.predict_reported_salaries,
     ],
 )
@@ -76,14 +81,29 @@ def test_only_needed_columns_and_labelled_rows_are_read(plan_of):
 
 
 def test_each_line_is_split_once(plan_of):
-    assert plan_of(ingestion.rejected_csv_lines).count("from_csv") == 1
+    assert plan_of(ingestion.rejected_csv_lines).count("regexp_extract_all") == 1
 
 
 def test_top_tokens_are_cut_down_before_they_meet_in_one_task(plan_of):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(pay.top_skills_by_title))
 
 
+def test_training_passes_read_stored_features_and_not_the_raw_reports(plan_of):
+    plan = plan_of(lambda *where: inputs.training_data(*where).rows)
+    assert "salary_raw" not in plan and "skills" not in plan
+
+
+def test_running_totals_take_one_shuffle(plan_of):
+    plan = plan_of(lambda spark, _: slice_and_sum(spark.range(9).selectExpr("-id x", "id weight"), ["x"]))
+    assert plan.count("Exchange") == 1
+
+
+def test_repeated_messages_are_dropped_without_python(plan_of):
+    plan = plan_of(lambda *at: first_deliveries(stream_table(*at, "profile_requests"), "request_id"))
+    assert "Deduplicate" in plan and not re.search("EvalPython|InArrow|InPandas", plan)
+
+
 def test_task_code_loads_where_the_package_is_not_installed():
     load = "import pickle, sys; sys.modules['paylens'] = None; pickle.load(sys.stdin.buffer)"
-    shipped = cloudpickle.dumps((Cube, Ensemble))
+    shipped = cloudpickle.dumps((Ensemble, Linear, shapley_values))
     subprocess.run([sys.executable, "-c", load], input=shipped, check=True, timeout=60)

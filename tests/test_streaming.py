@@ -8,18 +8,24 @@ from paylens.plans import streams, streams_sql
 from paylens.plans.ingestion_sql import INGEST_SALARY_CSV, REJECTED_CSV_LINES
 from paylens.plans.inputs import fills_and_rules, raw_reports
 from paylens.sources.catalog import read_table, stream_table
-from paylens.sources.csv_files import stream_lines
+from paylens.sources.keyed_table import KeyedTable
+from paylens.sources.lines import stream_lines
 from paylens.sources.model_store import load_for_serving
-from paylens.sources.tables import KeyedTable
 from paylens.streaming.files import CsvIngestStream
 from paylens.streaming.requests import AnswerRequestsStream, HourlyServingStream, LatestScoresStream
-from paylens.streaming.submissions import CityMeansStream, CleanSubmissionsStream, DailyErrorStream
+from paylens.streaming.submissions import (
+    CityMeansStream,
+    CleanSubmissionsStream,
+    DailyErrorStream,
+    SkillCountsStream,
+)
 from tests import made_up_tables
 from tests.support import assert_same_rows, column, mapping, run_sql
 
 FEEDS = {
     CleanSubmissionsStream: ("salary_submissions", streams_sql.STREAM_CLEAN_SUBMISSIONS),
     CityMeansStream: ("salary_submissions", streams_sql.STREAM_CITY_SALARY_MEANS),
+    SkillCountsStream: ("salary_submissions", streams_sql.STREAM_SKILL_TOKEN_COUNTS),
     DailyErrorStream: ("salary_submissions", streams_sql.STREAM_DAILY_MODEL_ERROR),
     AnswerRequestsStream: ("profile_requests", streams_sql.STREAM_SCORE_REQUESTS),
     LatestScoresStream: ("profile_requests", streams_sql.STREAM_LATEST_SCORES),
@@ -32,9 +38,10 @@ def new_job(spark, awkward_dir, tmp_path):
     """Makes a job afresh on the same output folder, as a restart does."""
     cleaning, release = fills_and_rules(spark, awkward_dir), load_for_serving(spark, awkward_dir)
     arguments = {
-        CsvIngestStream: [],
+        CsvIngestStream: [False],
         CleanSubmissionsStream: cleaning,
         CityMeansStream: [raw_reports(spark, awkward_dir), *cleaning],
+        SkillCountsStream: [raw_reports(spark, awkward_dir)],
         DailyErrorStream: [release, *cleaning],
         AnswerRequestsStream: [release],
         LatestScoresStream: [release, read_table(spark, awkward_dir, "profiles")],
@@ -104,6 +111,16 @@ def test_city_means_recover_from_half_a_batch_and_from_an_absurd_salary(
     assert_same_rows(job.catch_up(submit(4, "Chennai", None)).result(), before)
 
 
+def test_skill_counts_recover_from_half_a_batch(new_job, deliver, awkward_dir):
+    name, sql = FEEDS[SkillCountsStream]
+    feed, job = deliver(name, made_up_tables.awkward()[name]), new_job(SkillCountsStream)
+    update_totals = job.update_totals
+    job.update_totals = lambda *change: crash(update_totals(*change))
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        job.catch_up(feed)
+    assert_same_rows(new_job(SkillCountsStream).catch_up(feed).result(), run_sql(sql, awkward_dir))
+
+
 def test_a_flood_of_copies_is_answered_once(new_job, deliver):
     times, blank_form = [made_up_tables.START] * 2, [None] * 5
     request_ids = [7] * 30_000 + [8, 7, 9]

@@ -4,7 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from paylens.sources.tables import BatchTable, KeyedTable, MissingTableError, SnapshotTable, TextLog
+from paylens.sources.keyed_table import KeyedTable
+from paylens.sources.tables import BatchTable, MissingTableError, SnapshotTable, TextLog
 from tests.support import assert_same_rows, column, table
 
 SCHEMA = "key bigint, value string, version int"
@@ -62,6 +63,28 @@ def test_upserts_commute_repeat_and_survive_compaction(spark, tmp_path, batches,
     assert_same_rows(found, [(0, "kept", None), (1, "new", 2)])
 
 
+@pytest.mark.parametrize("scattered", [False, True])
+def test_one_key_costs_one_base_file(spark, tmp_path, capsys, scattered):
+    def base_files(df):
+        return {path for path in df.inputFiles() if "/base/" in path}
+
+    rows = spark.range(0, 2_000, numPartitions=2).selectExpr("id AS key", "'old' value", "1 version")
+    keyed = KeyedTable(spark, str(tmp_path), SCHEMA, "key", ("version",), rows_per_file=100)
+    before = base_files(keyed.create(rows.orderBy(F.hash("key")) if scattered else rows))
+    batch = table(spark, SCHEMA, [(777, "new", 2)])
+    assert len(before) >= 20 and len(base_files(keyed.lookup(batch))) == 1
+
+    keyed.upsert(batch)
+    keyed.read().explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Join") == plan.count(f"({len(before)} paths)") == 1
+
+    keyed.compact()
+    reopened = KeyedTable(spark, str(tmp_path), SCHEMA, "key", ("version",))
+    assert len(before - base_files(reopened.read())) == 1
+    assert_same_rows(reopened.read(), rows.where("key != 777").union(batch))
+
+
 def test_text_log_is_one_ordered_file_under_a_header(spark, tmp_path):
     rows = table(spark, "iter int, RMSE double", [(1, 0.1), (0, 0.1 + 0.2)]).repartition(2)
     assert_same_rows(TextLog(spark, str(tmp_path)).write(rows, "iter"), rows)
