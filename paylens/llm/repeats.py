@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from paylens.llm.anchors import anchored_runs
 from paylens.llm.arrays import flat_values, offsets_of, ranges, slices, true_runs
 from paylens.llm.corpus import KEY_TYPE, attach, document_key, unused_name
+from paylens.llm.skew import join_totals
 from paylens.llm.staging import Stage, staging, stored
 from paylens.llm.suffix_arrays import longest_previous_factors, sort_suffixes
 from paylens.llm.tasks import batch_maker, sliced, struct_udf
@@ -46,7 +47,7 @@ def _suspect_runs(texts: DataFrame, min_bytes: int, keep: Stage) -> DataFrame:
     with staging(texts.sparkSession) as stage:
         runs = stage(texts.mapInArrow(find_runs, _RUNS))
         seen = runs.groupBy("anchor").agg(F.sum(1 + F.col("recurs").cast("int")).alias("times"))
-        suspects = runs.join(seen.where("times > 1"), "anchor", "semi")
+        suspects = join_totals(runs, seen.where("times > 1"), "anchor", "semi")
         listed = F.collect_set(F.struct("start", "windows", "anchor"))
         return keep(suspects.repartition("key").groupBy("key").agg(listed.alias("runs")))
 
