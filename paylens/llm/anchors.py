@@ -5,16 +5,25 @@ windows have equal anchors wherever they stand, and neighbouring windows mostly
 text has only about three runs of one anchor for each window length.
 """
 
+from collections.abc import Iterator
+from itertools import groupby
+
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 from paylens.llm.arrays import cut_rows, flat_values, offsets_of, slices
 
 _WINDOWS_AT_ONCE = 1 << 15
+_TELLING_BYTES = 8
 # An odd 64-bit constant with well-mixed bits: 2 ** 64 over the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _gram_size(window: int) -> int:
+    return 1 << max((window // 3).bit_length() - 1, 0)
+
+
 def _gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
     """A hash of the ``size`` bytes at each position; ``size`` is a power of two."""
     width = min(size, 8)
@@ -38,7 +47,7 @@ def _sliding_minima(values: np.ndarray, span: int) -> np.ndarray:
 
 def _runs_in(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, window: int):
     """The runs among the windows that start in the given ranges, with the number of each range."""
-    gram = 1 << max((window // 3).bit_length() - 1, 0)
+    gram = _gram_size(window)
     span = window - gram + 1
     hashes = _gram_hashes(data, gram)
     anchors = _sliding_minima(hashes, span)
@@ -75,3 +84,39 @@ def anchored_runs(texts: pa.Array, window: int) -> list[np.ndarray]:
         text = text_of[sections][section]
         parts.append([text, origin + first - offsets[text], *rest])
     return [np.concatenate(column) for column in zip(*parts)]
+
+
+def _departures(run: np.ndarray, at: int, pivot: np.ndarray, pivot_at: int) -> tuple[int, int]:
+    """The nearest bytes before and from ``at`` in which a run differs from the aligned pivot."""
+    places = np.arange(len(run)) + pivot_at - at
+    differs = (places < 0) | (places >= len(pivot)) | (run != pivot.take(places, mode="clip"))
+    found = np.flatnonzero(differs)
+    return int(found[found < at].max(initial=-1)), int(found[found >= at].min(initial=len(run)))
+
+
+def refined_runs(
+    run: bytes, anchor: int, pivot: bytes, window: int
+) -> Iterator[tuple[int, int, int, bool]]:
+    """Divide a run by where its windows depart from ``pivot``, one fixed run of the same anchor.
+
+    A window's new anchor adds the place of the nearest difference on either side, and up to eight
+    bytes from there on. That still depends on the window's content alone, but it scatters the many
+    surroundings of a common passage. Yields each part's start, number of windows and new anchor,
+    and whether that anchor is settled: it leaves none of the windows' bytes open.
+    """
+    data, other, gram = np.frombuffer(run, np.uint8), np.frombuffer(pivot, np.uint8), _gram_size(window)
+    pivot_at = int(_gram_hashes(other, gram).argmin())
+    grams = np.lib.stride_tricks.sliding_window_view(_gram_hashes(data, gram), window - gram + 1)
+    anchored_at = np.arange(len(grams)) + grams.argmin(axis=1)
+    for at in dict.fromkeys(anchored_at.tolist()):
+        left, right = _departures(data, at, other, pivot_at)
+        starts = np.flatnonzero(anchored_at == at)
+        reaches = np.clip([left + 1 - starts, starts + window - right], 0, _TELLING_BYTES)
+        start = int(starts[0])
+        for (back, on), windows in groupby(reaches.T.tolist()):
+            before = back and (at - left, run[left + 1 - back : left + 1])
+            after = on and (right - at, run[right : right + on])
+            refined = xxhash.xxh3_64_intdigest(repr((anchor, before, after)).encode()) - 2**63
+            count = len(list(windows))
+            yield start, count, refined, max(back, on) < _TELLING_BYTES
+            start += count

@@ -6,19 +6,21 @@ so the suffixes are dealt out by their ``anchors``, which keeps equal windows to
 
 1. Only anchors and positions are shuffled, to find the suspect runs: those whose anchor recurs.
 2. The bytes of the suspects are fetched. Equal runs are merged into their first copy and a count,
-   so a passage that is in a third of all documents is sorted once.
+   so a passage that is in a third of all documents is sorted once. Anchors that still have
+   too many runs are refined.
 3. Suffix arrays over the runs of each anchor clear the windows that have no earlier copy.
 4. Each text loses the bytes under its suspect windows that were not cleared.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.llm.anchors import anchored_runs
+from paylens.llm.anchors import anchored_runs, refined_runs
 from paylens.llm.arrays import flat_values, offsets_of, ranges, slices, true_runs
 from paylens.llm.corpus import KEY_TYPE, attach, document_key, unused_name
 from paylens.llm.skew import join_totals
@@ -109,34 +111,51 @@ def _clear_by_suffix_array(runs: DataFrame, min_bytes: int, keep_first: bool) ->
     return runs.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(clear, _WINDOWS)
 
 
-def _clear_by_window(runs: DataFrame, min_bytes: int, keep_first: bool) -> DataFrame:
-    """Split crowded anchors into single windows, where only the first of equal ones is cleared.
+def _refine(runs: DataFrame, min_bytes: int) -> DataFrame:
+    """Divide runs that have their anchor's ``pivot``, and merge the parts that are equal."""
+    schema = f"{_WINDOWS}, anchor long, settled boolean, bytes binary, copies long"
+    make = batch_maker(schema)
+
+    def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "bytes"):
+            parts = []
+            for run in batch.to_pylist():
+                found = refined_runs(run["bytes"], run["anchor"], run["pivot"], min_bytes)
+                for at, windows, *anchor in found:
+                    content = run["bytes"][at : at + windows + min_bytes - 1]
+                    parts.append((run["key"], run["start"] + at, windows, *anchor, content, run["copies"]))
+            yield make(*zip(*parts))
+
+    return _first_copies(runs.mapInArrow(refine, schema), "anchor", "bytes", "settled")
+
+
+def _uncrowded(runs: DataFrame, min_bytes: int, crowded_runs: int, stage: Stage) -> DataFrame:
+    """The same windows in runs whose anchors are all small enough for one suffix array.
 
     An anchor near the edge of a very common passage has as many distinct runs as the passage has
-    surroundings, which is more than one task should sort.
+    surroundings. Such anchors are refined until they are not crowded, as a rule in one round.
     """
-    each = runs.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)))
-    windows = each.select(
-        F.unhex(F.md5(F.substring("bytes", F.col("step") + 1, min_bytes))).alias("digest"),
-        "key",
-        (F.col("start") + F.col("step")).alias("start"),
-        F.lit(1).alias("windows"),
-        "copies",
-    )
-    first = _first_copies(windows, "digest")
-    return first.where(F.lit(keep_first) | (F.col("copies") == 1)).select("key", "start", "windows")
+    done, runs = [], runs.withColumn("settled", F.lit(False))
+    while True:
+        sizes = runs.where("not settled").groupBy("anchor").count()
+        crowded = stage(sizes.where(F.col("count") > crowded_runs))
+        if crowded.isEmpty():
+            return reduce(DataFrame.unionByName, done, runs)
+        longest = F.max_by("bytes", "windows").alias("pivot")
+        pivots = stage(runs.join(crowded, "anchor", "semi").groupBy("anchor").agg(longest))
+        done.append(runs.join(crowded, "anchor", "anti"))
+        runs = stage(_refine(runs.join(pivots, "anchor"), min_bytes))
 
 
 def _marks(texts: DataFrame, min_bytes: int, keep_first: bool, crowded_runs: int) -> DataFrame:
     """For each document with suspect windows: their runs, and the runs cleared among them."""
     with staging(texts.sparkSession) as stage:
         suspects = _suspect_runs(texts, min_bytes, stage)
-        runs = stage(_distinct_runs(texts, suspects, min_bytes))
-        crowded = stage(runs.groupBy("anchor").count().where(F.col("count") > crowded_runs))
-        cleared = _clear_by_suffix_array(runs.join(crowded, "anchor", "anti"), min_bytes, keep_first)
-        split = _clear_by_window(runs.join(crowded, "anchor", "semi"), min_bytes, keep_first)
+        distinct = stage(_distinct_runs(texts, suspects, min_bytes))
+        runs = _uncrowded(distinct, min_bytes, crowded_runs, stage)
+        cleared = _clear_by_suffix_array(runs, min_bytes, keep_first)
         listed = F.collect_list(F.struct("start", "windows")).alias("cleared")
-        by_document = cleared.union(split).repartition("key").groupBy("key").agg(listed)
+        by_document = cleared.repartition("key").groupBy("key").agg(listed)
         suspect = F.transform("runs", lambda run: run.dropFields("anchor")).alias("suspect")
         both = suspects.join(by_document, "key", "left")
         return stored(both.select("key", F.struct(suspect, "cleared").alias("marks")), "repeats")
