@@ -88,9 +88,8 @@ def _explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compare four regressors, tune the boosted ones and export the winner."""
     spaces = {name: STANDARD_SPACES[name] for name in args.search or STANDARD_SPACES}
-    return train.train_and_export(
-        spark, args.csv, args.model, _rules(spark, args), spaces=spaces, tuning_rows=args.tuning_rows
-    )
+    options = {"spaces": spaces, "tuning_rows": args.tuning_rows}
+    return train.train_and_export(spark, args.csv, args.model, _rules(spark, args), **options)
 
 
 def _promote(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -71,7 +71,8 @@ class CleanTable:
             changes = self._changes.write(find_changes(old, new, "row_id", REPORT_COLUMNS))
         if not changes.isEmpty():
             version = F.lit(self._changes.latest()[0])
-            self._rows.upsert(changes.withColumns({"salary_lpa": to_lpa(SALARY), "version": version}))
+            added = {"salary_lpa": to_lpa(SALARY), "version": version}
+            self._rows.upsert(changes.withColumns(added))
         self._record(reports, fills, rules)
         return changes
 

@@ -99,7 +99,7 @@ def train_and_export(
     """Compare the learners, tune in each space, and export the tuned model with the best test R².
 
     Returns the test errors of all models. They are stored under ``training`` in the model folder,
-    with reports on the data, each search's candidates and each boosted winner's training loss. A job
+    with reports on the data, each search's candidates and each boosted winner's loss curve. A job
     that is started again on the same files takes up the searches where they stopped.
 
     Searches use all training rows, unless ``tuning_rows`` asks for a random sample of that size.

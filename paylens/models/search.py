@@ -87,7 +87,7 @@ BASELINE_SPACES = {
 
 @dataclass(frozen=True)
 class Folds:
-    """The training ``rows`` of a split table, the same condensed per fold, and each fold's digest."""
+    """A split table's training ``rows``, the same condensed per fold, and each fold's digest."""
 
     rows: DataFrame
     spec: FeatureSpec

@@ -22,7 +22,8 @@ from paylens.operators.metrics import r_squared
 
 def _label_moments(spec: FeatureSpec) -> list[Column]:
     variance = weighted_variance(spec.label, spec.weight)
-    mean = F.when(variance == 0, F.max(spec.label)).otherwise(weighted_mean(spec.label, spec.weight))
+    average = weighted_mean(spec.label, spec.weight)
+    mean = F.when(variance == 0, F.max(spec.label)).otherwise(average)
     if spec.weight:
         variance += weighted_mean("label_variance", spec.weight)
     weight = total_weight(spec.weight)

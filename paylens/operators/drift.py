@@ -1,7 +1,5 @@
 """How far the columns of new rows have moved from those of old ones."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +20,8 @@ def _value_counts(old: DataFrame, new: DataFrame) -> DataFrame:
         for name, kind in old.dtypes
     ]
     each_cell, is_new = F.inline(F.array(cells)), F.col("is_new")
-    both = old.select(F.lit(False).alias("is_new"), each_cell).union(new.select(F.lit(True), each_cell))
+    old_cells = old.select(F.lit(False).alias("is_new"), each_cell)
+    both = old_cells.union(new.select(F.lit(True), each_cell))
     values = both.groupBy("column_name", "class", "number")
     return values.agg(F.count_if(~is_new).alias("old"), F.count_if(is_new).alias("new"))
 

@@ -125,7 +125,7 @@ def interpolate(
 
 
 def _earlier_in_partition(column: str, kind: str) -> Column:
-    """The sum of a column over the earlier rows of a partition, for which a window would shuffle."""
+    """The sum of a column over a partition's earlier rows, for which a window would shuffle."""
 
     def accumulate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         total = 0
@@ -138,7 +138,7 @@ def _earlier_in_partition(column: str, kind: str) -> Column:
 
 
 def slice_and_sum(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort a table in one shuffle, adding ``slice_no``, ``place`` and the weight ``below`` there."""
+    """Sort in one shuffle, adding ``slice_no``, ``place`` and the weight ``below`` in the slice."""
     kind = "double" if dict(df.dtypes)["weight"] in ("float", "double") else "bigint"
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     columns = {

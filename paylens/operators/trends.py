@@ -107,7 +107,8 @@ def trend_band(
     resamples, and only those sums are shuffled.
     """
     line = lookup_table(fit_lines(df, x, y).where("slope IS NOT NULL"))
-    centred = join_groups(_points(df, x, y, key).dropna(), line.select("mean_x", "mean_y"), []).select(
+    means = line.select("mean_x", "mean_y")
+    centred = join_groups(_points(df, x, y, key).dropna(), means, []).select(
         F.xxhash64(F.lit("bootstrap"), F.lit(seed), key).alias("hash"),
         F.expr("x - mean_x AS dx"),
         F.expr("y - mean_y AS dy"),

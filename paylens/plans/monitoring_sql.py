@@ -86,7 +86,8 @@ GROUP BY job_title, location
 """
 
 _NUMBERS = {"experience_years": "experience_years", "salary_inr": "salary_inr"} | {
-    flag: f"contains(lower(skills), '{skill.lower()}')::DOUBLE" for skill, flag in SKILL_FLAGS.items()
+    flag: f"contains(lower(skills), '{skill.lower()}')::DOUBLE"
+    for skill, flag in SKILL_FLAGS.items()
 }
 
 SUBMISSION_DRIFT_REPORT = f"""
@@ -95,7 +96,9 @@ WITH sides AS (
     UNION ALL BY NAME
     SELECT DISTINCT true AS is_new, * FROM ({cleaned("salary_submissions", fitted_on="salary_raw")})
 ),
-sizes AS (SELECT count(*) - count(submission_id) AS old_rows, count(submission_id) AS new_rows FROM sides),
+sizes AS (
+    SELECT count(*) - count(submission_id) AS old_rows, count(submission_id) AS new_rows FROM sides
+),
 numbers AS (
     SELECT is_new, unnest({list(_NUMBERS)}) AS column_name,
         unnest([{", ".join(_NUMBERS.values())}]) AS number

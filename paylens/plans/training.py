@@ -108,7 +108,8 @@ def tune_any_model(spark: SparkSession, data_dir: str) -> DataFrame:
     with folds_of(rows) as folds:
         searches = [partial(tune, folds, rows, space, folder) for space in BASELINE_SPACES.values()]
         tunings = concurrently(spark, searches)
-    tables = [t.to_table(spark).withColumn("model", F.lit(n)) for n, t in zip(BASELINE_SPACES, tunings)]
+    named = zip(BASELINE_SPACES, tunings)
+    tables = [tuning.to_table(spark).withColumn("model", F.lit(name)) for name, tuning in named]
     settings = [name for space in BASELINE_SPACES.values() for name in space.values]
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables).select(
         "model", "candidate_no", *settings, "fold_r2", "mean_r2", "is_best", "test_r2"

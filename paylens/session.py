@@ -8,11 +8,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Loaded and rejected lines go to their folders without being sorted first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # Streams remember every message id, which is more than the JVM heap should hold.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the call site of every column operation takes longer than the operation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job runs many small queries, whose generated code should be compiled only once.

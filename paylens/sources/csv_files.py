@@ -102,7 +102,7 @@ def _computed_once(value: Column) -> Column:
 
 
 def _headers(numbered: DataFrame) -> DataFrame:
-    """Each file's first filled line as its ``header``; null if broken or if names are not unique."""
+    """Each file's first filled line as its ``header``; null if broken or if a name repeats."""
     first_line = F.min_by("line_text", "line_id").alias("line")
     firsts = numbered.where("line_text != ''").groupBy("file_id").agg(first_line)
     names = _fields(F.col("line"))
@@ -134,7 +134,8 @@ def _bound(lines: DataFrame, layout: CsvLayout, by_header: bool) -> DataFrame:
     names = F.transform("header", lambda name: F.lower(name))
     recognised = F.arrays_overlap(names, F.expr(text_list_literal(layout.columns)))
     places = F.array(*[F.array_position(names, column).cast("int") for column in layout.columns])
-    headers = _headers(lines).withColumn("header", F.when(recognised, F.col("header")).otherwise(declared))
+    header = F.when(recognised, F.col("header")).otherwise(declared)
+    headers = _headers(lines).withColumn("header", header)
     return lines.join(lookup_table(headers.withColumn("places", places)), "file_id")
 
 
@@ -163,13 +164,14 @@ def parse_lines(lines: DataFrame, layout: CsvLayout, by_header: bool = False) ->
 
 
 def split_by_header(numbered: DataFrame) -> DataFrame:
-    """Add to each line its own file's ``header``, its ``fields`` and any ``reason`` to reject it."""
+    """Add to each line its file's ``header``, its ``fields`` and any ``reason`` to reject it."""
     return _split(numbered.join(lookup_table(_headers(numbered)), "file_id"))
 
 
 def _cells(records: DataFrame, *kept: str) -> DataFrame:
     each = records.select(*kept, "fields", F.posexplode("header").alias("place", "column_name"))
-    return each.select(*kept, "place", "column_name", _present(F.get("fields", "place")).alias("text"))
+    text = _present(F.get("fields", "place")).alias("text")
+    return each.select(*kept, "place", "column_name", text)
 
 
 def _narrowest_type(gaps_are_nan: bool = True) -> Column:

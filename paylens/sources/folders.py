@@ -43,7 +43,8 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
 def find_backwards(spark: SparkSession, pattern: str) -> Iterator[str]:
     """Like :func:`find` from the last name on, fetching only as many as are taken."""
     file_system, location = _locate(spark, pattern)
-    return (found.getPath().toString() for found in reversed(file_system.globStatus(location) or ()))
+    matches = file_system.globStatus(location) or ()
+    return (found.getPath().toString() for found in reversed(matches))
 
 
 def stream_checkpoint(out_dir: str) -> str:

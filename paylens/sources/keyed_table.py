@@ -26,7 +26,7 @@ class KeyedTable:
     Its base is a set of files that each cover a range of keys, listed in a manifest. An upsert
     stores only the current rows of its own keys as a batch, which hides those keys in the base. The
     winner depends on the rows alone, so batches may come in any order and any number of times. Once
-    ``max_batches`` have piled up, they are folded into the files that they touch. Keys are not null.
+    ``max_batches`` have piled up, they are folded into the files that they touch. No key is null.
     """
 
     spark: SparkSession
@@ -125,7 +125,8 @@ class KeyedTable:
 
     def _scan(self, files: pa.Table | None) -> DataFrame:
         names: Sequence[str] = [] if files is None else files["name"].to_pylist()
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/base/{n}" for n in names))
+        paths = [f"{self.path}/base/{name}" for name in names]
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _touched(self, files: pa.Table, keys: DataFrame) -> np.ndarray:
         """Which files have any of the keys in their range. Only file numbers leave the tasks."""

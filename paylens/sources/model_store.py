@@ -65,7 +65,8 @@ def registry_folder(spark: SparkSession, folder: str) -> str:
 
 
 def _paths(spark: SparkSession, folder: str, *names: str) -> list[str]:
-    paths = [table_path(registry, name) for registry in _registries(spark, folder) for name in names]
+    registries = _registries(spark, folder)
+    paths = [table_path(registry, name) for registry in registries for name in names]
     return [path for path in paths if folders.exists(spark, path)]
 
 

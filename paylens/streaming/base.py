@@ -8,6 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paylens.sources.folders import stream_checkpoint
 
+# Streams remember every message id, which is more than the JVM heap should hold. A session that
+# has not chosen otherwise gets these settings.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def first_deliveries(feed: DataFrame, message_id: str) -> DataFrame:
     """Pass each message once.
@@ -49,6 +58,8 @@ class StreamJob(ABC):
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start at an interval like ``"1 minute"``, or else to work off what has arrived so far."""
         self.create_tables()
+        for name, default in _STATE_ON_DISK.items():
+            self.spark.conf.set(name, self.spark.conf.get(name, default))
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.transform(feed)

@@ -102,12 +102,14 @@ class SkillCountsStream(CurrentReportsStream):
         return reports.select(*kept, "skills", SALARY)
 
     def update_totals(self, removed: DataFrame, added: DataFrame, version: int) -> None:
-        entries = self._mentions(added).union(self._mentions(removed).selectExpr("token", "-mentions"))
+        taken_out = self._mentions(removed).selectExpr("token", "-mentions")
+        entries = self._mentions(added).union(taken_out)
         sums = entries.groupBy("token").agg(F.sum("mentions").alias("change"))
         with cached(sums.where("change != 0")) as changes:
             moved = changes.join(self._counts.lookup(changes), "token", "left")
-            due = moved.where(F.zeroifnull("version") < version).withColumn("version", F.lit(version))
-            self._counts.upsert(due.withColumn("mentions", F.zeroifnull("mentions") + F.col("change")))
+            due = moved.where(F.zeroifnull("version") < version)
+            mentions = F.zeroifnull("mentions") + F.col("change")
+            self._counts.upsert(due.withColumns({"mentions": mentions, "version": F.lit(version)}))
 
     def result(self) -> DataFrame:
         """Each token that a current report with a salary names, and how often."""

@@ -28,7 +28,8 @@ def frame():
 def row_by_row(frame, fit):
     """Textbook boosting that tries every question on every row of every node."""
     asked = [frame[name] == 1 for name in FLAGS]
-    asked += [frame.x > cut for cut in sorted(set(frame.x))] + [frame.kind == kind for kind in "abc"]
+    asked += [frame.x > cut for cut in sorted(set(frame.x))]
+    asked += [frame.kind == kind for kind in "abc"]
     asked, prediction = [answers.to_numpy() for answers in asked], np.zeros(len(frame))
 
     def tree(residual):
@@ -36,7 +37,7 @@ def row_by_row(frame, fit):
             return residual[rows].mean() if rows.any() else 0
 
         def best(node):
-            return max(asked, key=lambda yes: sum(leaf(n) ** 2 * n.sum() for n in halves(node, yes)))
+            return max(asked, key=lambda q: sum(leaf(n) ** 2 * n.sum() for n in halves(node, q)))
 
         def halves(node, yes):
             return node & yes, node & ~yes

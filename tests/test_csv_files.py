@@ -150,7 +150,8 @@ def test_files_with_unusable_headers_and_broken_lines_are_quarantined(spark, tmp
     csv_dir = write_files(tmp_path / "csv", a='x\n1\n"x"\n2,3\n"4\n5\n', b="x,x\n6,7\n")
     cells = load_cells(spark, csv_dir, str(tmp_path / "out"))
     assert mapping(cells, "record_no", "long_value") == {0: 1, 1: 5}
-    reasons = mapping(SnapshotTable(spark, f"{tmp_path}/out/quarantine").read(), "line_text", "reason")
+    quarantine = SnapshotTable(spark, f"{tmp_path}/out/quarantine").read()
+    reasons = mapping(quarantine, "line_text", "reason")
     assert reasons == {"2,3": "too_many_fields", '"4': "quoting"} | dict.fromkeys(
         ["x,x", "6,7"], "bad_header"
     )

@@ -35,7 +35,8 @@ def as_inputs(form):
 def by_every_order(ensemble, own):
     names = [name for name in own if own[name] != DEFAULT[name]]
     orders = list(permutations(names))
-    mixes = [DEFAULT | {n: own[n] for n in order[:k]} for order in orders for k in range(len(names) + 1)]
+    taken = [order[:count] for order in orders for count in range(len(names) + 1)]
+    mixes = [DEFAULT | {name: own[name] for name in so_far} for so_far in taken]
     steps = np.diff(predict(ensemble, mixes).reshape(len(orders), -1))
     return {n: np.mean([row[order.index(n)] for row, order in zip(steps, orders)]) for n in names}
 
@@ -70,7 +71,7 @@ def test_contributions_add_up_to_the_gap_from_the_default_form(spark, medium_dir
 def test_importance_is_the_error_over_all_pairs_of_rows(spark, small_dir):
     trees = model_store.load_deployed(spark, small_dir).trees
     reports = inputs.clean_features(spark, small_dir).toPandas()
-    reports = reports.rename(columns={flag: f"skill={skill}" for skill, flag in SKILL_FLAGS.items()})
+    reports = reports.rename(columns={flag: f"skill={name}" for name, flag in SKILL_FLAGS.items()})
     rows, salaries = reports.to_dict("records"), reports.salary_inr.to_numpy()
 
     def mse(change):

@@ -90,3 +90,9 @@ def test_calendar_units_are_in_utc_before_and_after_1970(spark):
     assert days == [date(1969, 12, 31), date(2025, 12, 31)]
     hours = evaluate(spark, "timestamp", instants, times.utc_hour("x"))
     assert hours == [datetime(year, 12, 31, 23, tzinfo=UTC) for year in (1969, 2025)]
+
+
+def test_half_a_last_digit_is_rounded_by_its_exact_value(spark):
+    values = [0.00005, -0.00005, 0.00015, 0.5]
+    texts = evaluate(spark, "double", values, money.decimal_text("x", 4))
+    assert texts == [f"{value:.4f}" for value in values]

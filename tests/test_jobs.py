@@ -54,12 +54,13 @@ def test_a_refreshed_table_equals_a_rebuilt_one_and_then_stays(spark, awkward_di
     kept = table.build(old, RULES).count()
     assert table.row_counts().collect() == [(400, kept, 400 - kept)]
 
-    assert set(column(table.refresh(new, old.join(new, "row_id", "anti")), "change_type")) == {"update", "delete"}
+    removed = old.join(new, "row_id", "anti")
+    assert set(column(table.refresh(new, removed), "change_type")) == {"update", "delete"}
     assert table.fill_values() == FillValues.fit(new)
     assert_same_rows(table.read(), clean(new, FillValues.fit(new), RULES))
 
     files = table.read().inputFiles()
-    assert table.refresh(new, old.join(new, "row_id", "anti")).isEmpty()
+    assert table.refresh(new, removed).isEmpty()
     assert table.read().inputFiles() == files
 
 
@@ -79,7 +80,8 @@ def test_the_training_job_exports_the_better_tuned_model(spark, medium_dir, tmp_
     model_dir = str(tmp_path)
     csv_dir, few_rounds = inputs.csv_folder(spark, medium_dir), {"rounds": (5, 15)}
     spaces = {name: replace(space, values=few_rounds) for name, space in STANDARD_SPACES.items()}
-    metrics = train.train_and_export(spark, csv_dir, model_dir, RULES, spaces=spaces, tuning_rows=3000)
+    options = {"spaces": spaces, "tuning_rows": 3_000}
+    metrics = train.train_and_export(spark, csv_dir, model_dir, RULES, **options)
     metrics = metrics.toPandas().set_index("model")
     best = metrics.r2[["tuned_boosted_trees", "tuned_slow_boosted_trees"]].idxmax()
     assert len(metrics) == 6

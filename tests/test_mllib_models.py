@@ -25,7 +25,8 @@ def coordinate_descent(x, y, l1=0.28, l2=0.12):
 def test_elastic_net_on_one_feature_has_a_closed_form(spark):
     rows = table(spark, "x double, y double", [(-1.0, -10.0), (1.0, 10.0)])
     expected = {"intercept": 0, "x": (10 - 0.28) / (1 + 0.12)}
-    assert ElasticNet().fit(rows, SPEC).predictor.coefficients() == pytest.approx(expected, abs=1e-6)
+    found = ElasticNet().fit(rows, SPEC).predictor.coefficients()
+    assert found == pytest.approx(expected, abs=1e-6)
 
 
 @pytest.mark.parametrize("tables", ["medium", "awkward", "bare"])

@@ -93,13 +93,14 @@ def test_training_passes_read_stored_features_and_not_the_raw_reports(plan_of):
     assert "salary_raw" not in plan and "skills" not in plan
 
 
-def test_running_totals_take_one_shuffle(plan_of):
-    plan = plan_of(lambda spark, _: slice_and_sum(spark.range(9).selectExpr("-id x", "id weight"), ["x"]))
-    assert plan.count("Exchange") == 1
+def test_running_totals_take_one_shuffle(spark, plan_of):
+    summed = slice_and_sum(spark.range(9).selectExpr("-id AS x", "id AS weight"), ["x"])
+    assert plan_of(lambda *_: summed).count("Exchange") == 1
 
 
-def test_repeated_messages_are_dropped_without_python(plan_of):
-    plan = plan_of(lambda *at: first_deliveries(stream_table(*at, "profile_requests"), "request_id"))
+def test_repeated_messages_are_dropped_without_python(spark, small_dir, plan_of):
+    feed = stream_table(spark, small_dir, "profile_requests")
+    plan = plan_of(lambda *_: first_deliveries(feed, "request_id"))
     assert "Deduplicate" in plan and not re.search("EvalPython|InArrow|InPandas", plan)
 
 

@@ -5,7 +5,14 @@ from paylens.models.boosting import BoostedTrees
 from paylens.models.comparison import evaluate
 from paylens.models.elastic_net import ElasticNet
 from paylens.models.forest import RandomForest
-from paylens.models.search import BASELINE_SPACES, STANDARD_SPACES, Search, SearchSpace, folds_of, tune
+from paylens.models.search import (
+    BASELINE_SPACES,
+    STANDARD_SPACES,
+    Search,
+    SearchSpace,
+    folds_of,
+    tune,
+)
 from paylens.operators.features import FeatureSpec
 from paylens.operators.sampling import Split
 from tests.support import mapping

@@ -68,7 +68,7 @@ def test_one_key_costs_one_base_file(spark, tmp_path, capsys, scattered):
     def base_files(df):
         return {path for path in df.inputFiles() if "/base/" in path}
 
-    rows = spark.range(0, 2_000, numPartitions=2).selectExpr("id AS key", "'old' value", "1 version")
+    rows = spark.range(0, 2_000, numPartitions=2).selectExpr("id key", "'old' value", "1 version")
     keyed = KeyedTable(spark, str(tmp_path), SCHEMA, "key", ("version",), rows_per_file=100)
     before = base_files(keyed.create(rows.orderBy(F.hash("key")) if scattered else rows))
     batch = table(spark, SCHEMA, [(777, "new", 2)])

@@ -19,7 +19,8 @@ from paylens.plans.streams_sql import STREAM_CLEAN_SUBMISSIONS
 from paylens.sources.catalog import read_table, table_path
 from tests.support import assert_same_rows, run_sql
 
-SHORT_SPACE = replace(BOOSTED_TREES_SPACE, values=BOOSTED_TREES_SPACE.values | {"rounds": (5, 10, 15)})
+FEW_ROUNDS = {"rounds": (5, 10, 15)}
+SHORT_SPACE = replace(BOOSTED_TREES_SPACE, values=BOOSTED_TREES_SPACE.values | FEW_ROUNDS)
 LONG_RUNS = [
     (training.random_forest_holdout, "medium"),
     (training.boosted_trees_holdout, "medium"),
