@@ -103,12 +103,12 @@ def what_if(predictor: Predictor, spec: FeatureSpec, scenarios: Sequence[Scenari
 def contributions(
     ensemble: Ensemble,
     spec: FeatureSpec,
-    reference: Scenario,
+    baseline: Scenario,
     input_nos: Mapping[str, int],
     input_count: int,
 ) -> Column:
-    """A list with the Shapley value of each of a row's inputs against a reference row."""
-    inputs = reference, input_nos, input_count
+    """A list with the Shapley value of each of a row's inputs against a baseline row."""
+    inputs = baseline, input_nos, input_count
     return _list_column([ensemble], spec, lambda *batch: shapley_values(ensemble, *batch, *inputs))
 
 

@@ -5,6 +5,7 @@ import math
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql.types import StructType
 
 from paylens.execution import local_table
@@ -26,6 +27,18 @@ def mapping(df, key, value):
     return {row[0]: row[1] for row in df.select(key, value).collect()}
 
 
+def lost_once(df):
+    """The same rows, through tasks whose first attempt dies part way."""
+
+    def pass_on(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("executor lost")
+
+    return df.mapInArrow(pass_on, df.schema)
+
+
 def run_sql(sql, data_dir):
     with duckdb.connect() as connection:
         for name in SCHEMAS:

@@ -1,7 +1,6 @@
 """Jobs give the same result when every task that reads their input is lost once, part way."""
 
 import pytest
-from pyspark import TaskContext
 
 from paylens.jobs.clean_table import CleanTable
 from paylens.jobs.ingest import IngestedReports
@@ -12,17 +11,7 @@ from paylens.operators.premiums import place_among_peers
 from paylens.operators.sampling import train_rows
 from paylens.plans import inputs
 from paylens.sources.catalog import read_table
-from tests.support import assert_same_rows
-
-
-def lost_once(df):
-    def pass_on(batches):
-        for batch in batches:
-            yield batch
-            if TaskContext.get().attemptNumber() == 0:
-                raise ConnectionError("executor lost")
-
-    return df.mapInArrow(pass_on, df.schema)
+from tests.support import assert_same_rows, lost_once
 
 
 def ingest(spark, data_dir, out_dir, source):
