@@ -66,10 +66,10 @@ def _number_by_length(items: DataFrame, histogram: dict[int, int]) -> DataFrame:
 def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add to each piece its ``sequence_id`` and its ``offset`` there; other columns are carried.
 
-    Pieces have ``doc_id``, ``piece`` and ``length``. The packing is that of ``plan_packing`` over
+    Of a piece, only its ``length`` is needed. The packing is that of ``plan_packing`` over
     the whole table, however it is partitioned: only the histogram of lengths is collected, and each
     piece finds its place in the plan by its number among the pieces of its length. Sequences are
-    numbered from 0 and have no gaps. Pieces of equal length are taken in a fixed hash order.
+    numbered from 0 and have no gaps. Pieces of one length go in order of a hash of their rows.
     """
     spark = pieces.sparkSession
     pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
@@ -79,8 +79,9 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     plan = F.broadcast(local_table(spark, placements, _PLAN))
 
     carried = unused_name(pieces, "carried")
-    draw = F.xxhash64("doc_id", "piece").alias("draw")
-    items = _number_by_length(pieces.select(F.struct("*").alias(carried), "length", draw), histogram)
+    draw = F.xxhash64(F.struct("*")).alias("draw")
+    drawn = pieces.select(F.struct("*").alias(carried), "length", draw)
+    items = _number_by_length(drawn, histogram)
     planned = items.join(plan, "length").withColumn("nth", F.col("item") - F.col("first_item"))
     return planned.where("nth >= 0 and nth < count").select(
         f"{carried}.*",
