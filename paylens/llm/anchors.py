@@ -72,7 +72,8 @@ def anchored_runs(texts: pa.Array, window: int) -> list[np.ndarray]:
     texts are taken in sections at fixed places, so the runs of a text depend on that text alone.
     """
     data, offsets = flat_values(texts)
-    text_of, skipped, sizes = cut_rows(np.maximum(np.diff(offsets) - window + 1, 0), _WINDOWS_AT_ONCE)
+    window_counts = np.maximum(np.diff(offsets) - window + 1, 0)
+    text_of, skipped, sizes = cut_rows(window_counts, _WINDOWS_AT_ONCE)
     starts = offsets[text_of] + skipped
     parts = [[np.empty(0, np.int64)] * 4 + [np.empty(0, bool)]]
     for sections in slices(offsets_of(sizes), _WINDOWS_AT_ONCE):
@@ -104,7 +105,8 @@ def refined_runs(
     surroundings of a common passage. Yields each part's start, number of windows and new anchor,
     and whether that anchor is settled: it leaves none of the windows' bytes open.
     """
-    data, other, gram = np.frombuffer(run, np.uint8), np.frombuffer(pivot, np.uint8), _gram_size(window)
+    data, other = np.frombuffer(run, np.uint8), np.frombuffer(pivot, np.uint8)
+    gram = _gram_size(window)
     pivot_at = int(_gram_hashes(other, gram).argmin())
     grams = np.lib.stride_tricks.sliding_window_view(_gram_hashes(data, gram), window - gram + 1)
     anchored_at = np.arange(len(grams)) + grams.argmin(axis=1)

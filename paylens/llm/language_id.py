@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -109,7 +110,7 @@ def fit_language_id(docs: DataFrame) -> LanguageIdentifier:
     counts[:, 0] = 0
     has_text = counts.any(axis=1)
     if has_text.any():
-        languages, counts = [name for name, has in zip(languages, has_text) if has], counts[has_text]
+        languages, counts = list(compress(languages, has_text)), counts[has_text]
     code = output_codes.codewords(len(languages))
     if len(languages) < 2:
         return LanguageIdentifier(languages, code, np.empty((0, _FEATURES)), code)

@@ -159,7 +159,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     fields = "n_tokens long, n_listed long, listed_score double, gain double, rare array<binary>"
     found = docs.select("doc_id", struct_udf(score, fields, _SLICE_BYTES)("text").alias("found"))
     with staging(docs.sparkSession) as stage:
-        rows = stage(found.select(F.monotonically_increasing_id().alias("row"), "doc_id", "found.*"))
+        row = F.monotonically_increasing_id().alias("row")
+        rows = stage(found.select(row, "doc_id", "found.*"))
         rare = rows.select("row", F.explode("rare").alias("value"))
         by_row = rare.join(model.word_counts, "value", "left").groupBy("row")
         log_unigram = model.log_unigram(F.zeroifnull("count"))

@@ -123,7 +123,8 @@ def _refine(runs: DataFrame, min_bytes: int) -> DataFrame:
                 found = refined_runs(run["bytes"], run["anchor"], run["pivot"], min_bytes)
                 for at, windows, *anchor in found:
                     content = run["bytes"][at : at + windows + min_bytes - 1]
-                    parts.append((run["key"], run["start"] + at, windows, *anchor, content, run["copies"]))
+                    place = run["key"], run["start"] + at, windows
+                    parts.append((*place, *anchor, content, run["copies"]))
             yield make(*zip(*parts))
 
     return _first_copies(runs.mapInArrow(refine, schema), "anchor", "bytes", "settled")
@@ -164,7 +165,8 @@ def _marks(texts: DataFrame, min_bytes: int, keep_first: bool, crowded_runs: int
 def _window_starts(runs: pa.ListArray, offsets: np.ndarray) -> np.ndarray:
     """Where the windows of each text's runs start, counted through all texts."""
     flat, text_of = runs.flatten(), runs.value_parent_indices().to_numpy()
-    return ranges(offsets[text_of] + flat.field("start").to_numpy(), flat.field("windows").to_numpy())
+    starts, windows = (flat.field(name).to_numpy() for name in ("start", "windows"))
+    return ranges(offsets[text_of] + starts, windows)
 
 
 def _cut(texts: pa.Array, marks: pa.StructArray, min_bytes: int, whole_characters: bool):

@@ -118,7 +118,7 @@ class SuffixTree:
                     retained=below.retained[needed],
                     log_backoff=below.log_backoff[needed],
                 )
-            kept = {"grams": level.grams[needed], "log_probabilities": level.log_probabilities[needed]}
+            kept = {name: getattr(level, name)[needed] for name in ("grams", "log_probabilities")}
             levels.insert(0, replace(level, suffixes=np.empty(0, np.int64), **kept))
         return replace(self, levels=tuple(levels))
 

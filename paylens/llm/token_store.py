@@ -37,7 +37,9 @@ def shard_path(folder: str, shard: int) -> str:
     return f"{folder}/ids/{shard:06d}.bin"
 
 
-def write_tokens(docs: DataFrame, folder: str, encoder: Encoder, block_ids: int = BLOCK_IDS) -> None:
+def write_tokens(
+    docs: DataFrame, folder: str, encoder: Encoder, block_ids: int = BLOCK_IDS
+) -> None:
     """Encode every text and write the ids to a new folder, in as few bits as the vocabulary needs.
 
     Documents lie in order of ``doc_id``, null ids last. A null text is empty, so it has the end id

@@ -13,7 +13,8 @@ CLASHING = (
 
 def prose(seed, n_words, letters="abcdefghijklmnopqrstuvwxyzéü"):
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(letters, k=chance.randint(2, 8))) for _ in range(n_words))
+    words = ("".join(chance.choices(letters, k=chance.randint(2, 8))) for _ in range(n_words))
+    return " ".join(words)
 
 
 def edited(text, seed, n_edits):

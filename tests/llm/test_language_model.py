@@ -58,7 +58,8 @@ def test_a_text_scores_alike_whatever_precedes_it(tree):
 def test_base_scores_are_exact_and_word_order_counts(spark):
     training = [*((n, f"The cat sat on mat{n % 3} rare{n}") for n in range(60)), *ODD_ROWS]
     rows = [(100, "the CAT sat on mat1"), (101, "mat1 on sat cat the"), (102, "new rare7 new")]
-    scores = score_texts(corpus(spark, rows + ODD_ROWS), fit_language_model(corpus(spark, training)))
+    model = fit_language_model(corpus(spark, training))
+    scores = score_texts(corpus(spark, rows + ODD_ROWS), model)
 
     counts = Counter(token for _, text in training for token in [*words(text), "end"])
     total, expected = counts.total() + 0.5 * (len(counts) + 1), []

@@ -72,7 +72,7 @@ def test_groups_are_those_of_brute_force(spark, shingle_words, crowded_bucket):
 
 
 def test_texts_that_only_share_a_passage_are_never_paired(spark):
-    rows = [(node, node, [*range(60), *range(node * 100, node * 100 + 10)]) for node in range(1, 99)]
+    rows = [(n, n, [*range(60), *range(n * 100, n * 100 + 10)]) for n in range(1, 99)]
     sets = table(spark, "node long, component long, shingles array<long>", rows)
     with staging(spark) as stage:
         assert rare_shingle_pairs(sets, Similarity().fraction, stage).count() == 0

@@ -16,7 +16,7 @@ JUNK = " $$$ ### !!! "
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     shapes = ByteCnn.untrained(random).weights
-    network = ByteCnn({name: random.normal(0, 0.3, values.shape) for name, values in shapes.items()})
+    network = ByteCnn({name: random.normal(0, 0.3, shapes[name].shape) for name in shapes})
     texts, labels = pa.array([prose(1, 120), "short", None, "ab" * 300]), np.array([1.0, 0, 1, 0])
 
     def loss():

@@ -15,6 +15,7 @@ from tests.llm.brute_force import without_repeats
 from tests.llm.corpora import ODD_ROWS, corpus, edited, prose
 from tests.support import assert_same_rows
 
+FRAGMENTS = ["a", "b", "ab" * 9, "abc" * 5, "quite another"]
 PASSAGE, ORIGINAL = prose("passage", 60), prose("original", 300)
 TEXTS = [
     ORIGINAL,
@@ -78,7 +79,7 @@ def refined(texts, size):
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.lists(st.lists(st.sampled_from(["a", "b", "ab" * 9, "abc" * 5, "quite another"]), max_size=20)))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=20)))
 def test_equal_windows_still_share_an_anchor_after_refinement(fragments):
     anchors = {}
     for anchor, runs in refined(["", *map("".join, fragments)], 30)[1].items():
