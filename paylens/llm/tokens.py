@@ -1,7 +1,10 @@
 """Token ids of whole columns of text, from a vocabulary file of the ``tokenizers`` library."""
 
+import codecs
 import json
 import os
+import re
+import struct
 from pathlib import Path
 
 import numpy as np
@@ -16,9 +19,16 @@ ENCODING_SLICE_BYTES = 2 << 20
 
 _CACHED_PIECES = 400_000
 _CACHED_PIECE_BYTES = 32
-_PIECES_PER_CALL = 2048
 # First bytes of the UTF-8 forms of all white space outside ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+_PUNCTUATION = b"!\"#$%&'()*+,-./:;?"
+# Latin letters after at most one space, which a byte-level tokenizer takes as one word.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+# Byte-level vocabularies spell a printable byte as itself, and the others in order from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = "".join(
+    chr(0x100 + _UNPRINTABLE.index(code) if code in _UNPRINTABLE else code) for code in range(256)
+)
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -30,7 +40,7 @@ def _splits_at_white_space(config: dict) -> bool:
     """Whether no token of this tokenizer can reach over the cuts of ``_piece_offsets``."""
     splitter = config.get("pre_tokenizer") or {}
     plain_additions = all(
-        len(token["content"].split()) == 1 and not (token["lstrip"] or token["rstrip"])
+        re.fullmatch(r"<[|\w]+>", token["content"]) and not (token["lstrip"] or token["rstrip"])
         for token in config.get("added_tokens", [])
     )
     return (
@@ -43,10 +53,12 @@ def _splits_at_white_space(config: dict) -> bool:
 
 
 def _piece_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Cut where white space follows a visible character, and before the space that leads a word."""
-    visible = (data > 0x20) & (data < 0x7F)
+    """Cut at the end of a word or of visible text, and before the space that leads a word."""
+    visible, letter = (data > 0x20) & (data < 0x7F), (data | 0x20) - ord("a") < 26
+    marks = data.tobytes().translate(bytes(code in _PUNCTUATION for code in range(256)))
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = visible[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+    cuts[1:-1] |= letter[:-1] & np.frombuffer(marks, bool)[1:]
     spaces = np.flatnonzero((data[:-1] == 0x20) & ~cuts[:-2])
     following = data[spaces + 1]
     cuts[spaces] = (following > 0x20) & ~np.isin(following, _WIDE_SPACE_LEADS)
@@ -92,22 +104,20 @@ class Encoder:
         return tokenizer
 
     def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, pieces))
-        missing = [number for number, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _PIECES_PER_CALL):
-            numbers = missing[start : start + _PIECES_PER_CALL]
-            new = [pieces[number] for number in numbers]
-            has_room = len(self._known) < _CACHED_PIECES
-            for number, piece, ids in zip(numbers, new, self._tokenize(new), strict=True):
-                found[number] = ids
-                if has_room and len(piece) <= _CACHED_PIECE_BYTES:
-                    self._known[piece] = ids
-        return found
-
-    def _tokenize(self, pieces: list[bytes]) -> list[bytes]:
         if self._tokenizer is None:
             self._tokenizer = self._load()
-        texts = [piece.decode(errors="replace") for piece in pieces]
-        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(pieces) + 1))
-        return byte_strings(binary_column(np.array(encoding.ids, ID_TYPE), offsets))
+        merge, known = self._tokenizer.model.tokenize, self._known
+
+        def tokenize(piece: bytes) -> bytes:
+            text = piece.decode(errors="replace")
+            if self._by_word and _PLAIN_WORD.fullmatch(text):
+                spelt, _ = codecs.charmap_decode(piece, "strict", _BYTE_SPELLING)
+                ids = [token.id for token in merge(spelt)]
+            else:
+                ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+            packed = struct.pack(f"<{len(ids)}I", *ids)
+            if len(known) < _CACHED_PIECES and len(piece) <= _CACHED_PIECE_BYTES:
+                known[piece] = packed
+            return packed
+
+        return [known.get(piece) or tokenize(piece) for piece in pieces]
