@@ -8,6 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paylens.llm.skew import join_totals
 from paylens.llm.staging import Stage
 
 
@@ -19,14 +20,15 @@ def pivot_pairs(collisions: DataFrame, weights: DataFrame) -> DataFrame:
     """
     heaviest = [F.max_by("node", "weight").alias("pivot"), F.max("weight").alias("weight")]
     pivots = collisions.join(weights, "node").groupBy("bucket").agg(*heaviest)
-    pairs = collisions.join(pivots, "bucket").groupBy("node").agg(F.max_by("pivot", "weight"))
-    return pairs.toDF("left", "right").where("left != right")
+    offered = join_totals(collisions, pivots, "bucket").groupBy("node")
+    return offered.agg(F.max_by("pivot", "weight")).toDF("left", "right").where("left != right")
 
 
 def unsettled(collisions: DataFrame) -> DataFrame:
     """The rows of the buckets that hold more than one ``component``."""
     mixed = (F.min("component") != F.max("component")).alias("mixed")
-    return collisions.join(collisions.groupBy("bucket").agg(mixed).where("mixed"), "bucket", "semi")
+    buckets = collisions.groupBy("bucket").agg(mixed).where("mixed")
+    return join_totals(collisions, buckets, "bucket", "semi")
 
 
 def small_bucket_pairs(collisions: DataFrame) -> DataFrame:
@@ -48,12 +50,13 @@ def rare_shingle_pairs(sets: DataFrame, threshold: Fraction, stage: Stage) -> Da
     members = sets.select("node", "component", size, F.explode("shingles").alias("shingle"))
     shared = members.groupBy("shingle").count().where("count > 1")
     from_the_end = Window.partitionBy("node").orderBy(F.desc("count"), F.desc("shingle"))
-    ranked = members.join(shared, "shingle").withColumn("room", F.count("*").over(from_the_end))
+    room = F.count("*").over(from_the_end)
+    ranked = join_totals(members, shared, "shingle").withColumn("room", room)
     prefixes = stage(ranked.where(f"room * {below} >= size * {above}").drop("count"))
 
     by_component = prefixes.groupBy("shingle", "component").count().groupBy("shingle")
-    leaders = by_component.agg(F.max_by("component", "count").alias("leader"), F.count("*").alias("n"))
-    contested = stage(prefixes.join(leaders.where("n > 1"), "shingle"))
+    leaders = by_component.agg(F.expr("max_by(component, count) leader"), F.expr("count(*) n"))
+    contested = stage(join_totals(prefixes, leaders.where("n > 1"), "shingle"))
     outsiders = contested.where("component != leader")
     pairs = outsiders.alias("a").join(contested.alias("b"), "shingle")
     once = "b.component = b.leader or a.component < b.component"

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paylens.llm.skew import join_totals
 from paylens.llm.staging import Stage
 
 
@@ -12,14 +13,14 @@ def _lowest(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to that end's own lowest neighbour."""
-    onward = edges.join(_lowest(edges).toDF("component", "lowest"), "component", "left")
+    onward = join_totals(edges, _lowest(edges).toDF("component", "lowest"), "component", "left")
     return onward.select("node", F.coalesce("lowest", "component").alias("component"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and all its lower neighbours to the lowest of them."""
-    moved = F.when(F.col("component") == F.col("lowest"), F.col("node")).otherwise(F.col("component"))
-    tied = edges.join(_lowest(edges), "node").select(moved, "lowest")
+    moved = F.expr("if(component = lowest, node, component)")
+    tied = join_totals(edges, _lowest(edges), "node").select(moved, "lowest")
     return tied.toDF("node", "component").distinct()
 
 

@@ -22,6 +22,7 @@ from paylens.llm.arrays import flat_values, list_column, matrix_column
 from paylens.llm.components import connected_components
 from paylens.llm.corpus import document_key, unused_name
 from paylens.llm.hyperminhash import BUCKETS
+from paylens.llm.skew import join_totals
 from paylens.llm.staging import Stage, staging, stored
 from paylens.llm.tasks import struct_udf
 
@@ -87,7 +88,7 @@ def _collisions(nodes: DataFrame, band_rows: int) -> DataFrame:
     found = struct_udf(buckets, "buckets array<long>")("registers")
     banded = nodes.select("node", found.alias("found"))
     rows = banded.select("node", F.explode("found.buckets").alias("bucket"))
-    return rows.join(rows.groupBy("bucket").count().where("count > 1"), "bucket")
+    return join_totals(rows, rows.groupBy("bucket").count().where("count > 1"), "bucket")
 
 
 def _colliding_sets(docs: DataFrame, nodes: DataFrame, collisions: DataFrame, words: int):
@@ -159,7 +160,8 @@ def _components(
     if largest > crowded_bucket:
         crowd = unsettled.where(F.col("count") > crowded_bucket).select("node", "component")
         crowd_sets = sets.join(crowd.distinct(), "node")
-        pairs = pairs.union(candidate_pairs.rare_shingle_pairs(crowd_sets, similarity.fraction, stage))
+        rare = candidate_pairs.rare_shingle_pairs(crowd_sets, similarity.fraction, stage)
+        pairs = pairs.union(rare)
     links = _links(pairs.distinct(), sets, similarity)
     return connected_components(links.union(components), stage)
 
@@ -184,7 +186,7 @@ def near_duplicate_groups(
         nodes = stage(_nodes(sketches))
         labelled = _labelled(nodes, _components(docs, nodes, similarity, crowded_bucket, stage))
         firsts = [F.min("doc_id").alias("first_id"), F.min("key").alias("first_key")]
-        groups = labelled.join(labelled.groupBy("component").agg(*firsts), "component")
+        groups = join_totals(labelled, labelled.groupBy("component").agg(*firsts), "component")
         by_set = groups.select("fingerprint", "first_id", "first_key")
         result = sketches.join(by_set, "fingerprint", "left").select(
             "doc_id",
