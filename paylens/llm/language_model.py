@@ -1,176 +1,178 @@
 """Scoring texts by a word-level probabilistic suffix tree that is learned from the corpus.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end token. All
-counts are exact and cover all training text. A word or gram is listed in the tree if it makes up
-``min_share`` of the tokens, so each depth has at most ``1 / min_share`` entries and the tree can be
-broadcast. All other words are one symbol in the tree. They divide its probability by their own
-counts, which stay in a table that grows with the corpus and is joined.
+counts cover all training text. The counts of words and the tree are tables that grow with the
+corpus: any word may be part of a context, and a context needs the same evidence at every size.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.llm.arrays import binary_column, flat_values, list_column, row_sums
+from paylens.llm.arrays import list_column, row_sums
+from paylens.llm.gram_shards import SHARD_PLACES, count_grams, fit_router, sum_weights
+from paylens.llm.grams import PACKED, START, Router, pack, symbol_stream
 from paylens.llm.staging import staging, stored
-from paylens.llm.suffix_tree import END, Smoothing, SuffixTree
+from paylens.llm.suffix_tree import Smoothing, grow_tree
 from paylens.llm.tasks import batch_maker, share, sliced, struct_udf
 from paylens.llm.words import split_words
 
 MAX_CONTEXT = 3
-MIN_SHARE = 5e-7
 MIN_COUNT = 3
+LISTED_SHARE = 5e-7
 
-_RARE = 1
-_FIRST_WORD = 2
 _SLICE_BYTES = 4 << 20
 _COUNTED_AT_ONCE = 3 << 20
+_SLICES_AT_ONCE = 8
+_WORD_COUNTS = "word binary, count long"
+_DESCRIBED = f"n_tokens long, n_listed long, listed_score double, rare array<binary>, {PACKED}"
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """A tree over the end token, the rare symbol and ``words``, and the counts of all words."""
+class Vocabulary:
+    """The ``counts`` of all words, and a copy of the frequent ones, small enough to share."""
 
-    tree: SuffixTree
-    words: pa.Array
-    word_counts: DataFrame
+    counts: DataFrame
+    listed: pa.Array
+    listed_counts: np.ndarray
     n_texts: int
     n_tokens: int
     n_distinct: int
 
-    def log_unigram(self, count: Column) -> Column:
-        """The add-half log10 probability of a token, with one more share for all unseen words."""
-        return F.log10((count + 0.5) / (self.n_tokens + 0.5 * (self.n_distinct + 1)))
+    def probability(self, count):
+        """The add-half probability of a token, with one more share for all unseen words."""
+        return (count + 0.5) / (self.n_tokens + 0.5 * (self.n_distinct + 1))
 
 
-def _symbols(words: pa.Array, offsets: np.ndarray, listed: pa.Array):
-    """The symbol stream of some texts with its offsets, and the numbers of their rare words."""
-    numbers = pc.index_in(words, listed).fill_null(_RARE - _FIRST_WORD).to_numpy() + _FIRST_WORD
-    stream = np.insert(numbers, offsets[1:], END)
-    return stream, offsets + np.arange(len(offsets)), np.flatnonzero(numbers == _RARE)
+@dataclass(frozen=True)
+class LanguageModel:
+    """The root's counts, the ``tree`` as ``grow_tree`` gives it, and the way to its shards."""
 
+    vocabulary: Vocabulary
+    tree: DataFrame
+    router: Router
 
-def _counted(df: DataFrame, values_of: Callable[[pa.Array], pa.Array], kind: str) -> DataFrame:
-    """Count the values that a function finds in a table's only column, first within each task."""
-    schema = f"value {kind}, count long"
-    make, name = batch_maker(schema), df.columns[0]
+
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """Words are counted within each task first."""
+    make = batch_maker(_WORD_COUNTS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = []
-        for batch in sliced(batches, name, _SLICE_BYTES):
-            waiting.append(values_of(batch[name]))
-            if sum(map(len, waiting)) >= _COUNTED_AT_ONCE or len(waiting) >= 8:
+        for batch in sliced(batches, "text", _SLICE_BYTES):
+            waiting.append(split_words(batch["text"])[0])
+            if sum(map(len, waiting)) >= _COUNTED_AT_ONCE or len(waiting) >= _SLICES_AT_ONCE:
                 yield make(*pc.value_counts(pa.chunked_array(waiting)).flatten())
                 waiting = []
         if waiting:
             yield make(*pc.value_counts(pa.chunked_array(waiting)).flatten())
 
-    return df.mapInArrow(count, schema).groupBy("value").agg(F.sum("count").alias("count"))
-
+    return texts.mapInArrow(count, _WORD_COUNTS).groupBy("word").agg(F.sum("count").alias("count"))
 
-def _frequent(counts: DataFrame, threshold: int) -> tuple[pa.Array, np.ndarray]:
-    table = counts.where(F.col("count") >= threshold).toArrow().sort_by("value")
-    return table["value"].combine_chunks(), table["count"].to_numpy()
 
+def _vocabulary(texts: DataFrame, listed_share: float) -> Vocabulary:
+    counts, n_texts = stored(_word_counts(texts), "words"), texts.count()
+    n_words, n_distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+    frequent = counts.where(F.col("count") >= math.ceil(listed_share * n_words)).toArrow()
+    frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
+    listed = frequent["word"].combine_chunks(), frequent["count"].to_numpy()
+    return Vocabulary(counts, *listed, n_texts, n_words + n_texts, n_distinct + (n_texts > 0))
 
-def _frequent_extensions(streams: DataFrame, tree: SuffixTree, threshold: int):
-    shared = share(streams.sparkSession, tree)
 
-    def extensions(column: pa.Array) -> pa.Array:
-        return pa.array(shared.value.extensions(flat_values(column, np.int32)[0]))
-
-    with staging(streams.sparkSession) as stage:
-        counts = _counted(streams, extensions, "long")
-        keys, counts = _frequent(stage(counts.where(F.col("count") >= threshold)), threshold)
-    shared.destroy()
-    return keys.to_numpy(), counts
+def _numbered(found: DataFrame) -> DataFrame:
+    """Open the struct ``found`` and add a ``row`` number, which holds once the table is written."""
+    return found.select(F.monotonically_increasing_id().alias("row"), "*", "found.*").drop("found")
 
 
 def fit_language_model(
     docs: DataFrame,
     max_context: int = MAX_CONTEXT,
-    min_share: float = MIN_SHARE,
     min_count: int = MIN_COUNT,
     smoothing: Smoothing = Smoothing(),
+    listed_share: float = LISTED_SHARE,
+    shard_places: int = SHARD_PLACES,
 ) -> LanguageModel:
     """Learn contexts of up to ``max_context`` words from every text; a null text is empty.
 
-    The tree grows one level for each pass, which counts only extensions of what is frequent:
-    ``min_share`` of all tokens and ``min_count`` at least. Repeated rows count as often as they
-    occur. Without any text, every token is an unseen word.
+    A context lists each token that follows it ``min_count`` times. Repeated rows count as often as
+    they occur. Without any text, every token is an unseen word.
+
+    The last two settings divide the work and change no score. Words that make up ``listed_share``
+    of all are broadcast, so at most its inverse of them, and the others are joined. A shard holds
+    about ``shard_places`` tokens.
     """
+    if max_context < 1 or min_count < 1:
+        raise ValueError("A context needs at least one word and one occurrence.")
     spark, texts = docs.sparkSession, docs.select("text")
-    word_counts = stored(_counted(texts, lambda text: split_words(text)[0], "binary"), "words")
-    n_words, n_distinct = word_counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    n_texts = texts.count()
-    threshold = max(min_count, math.ceil(min_share * (n_words + n_texts)))
-    words, counts = _frequent(word_counts, threshold)
-
-    counts = np.concatenate([[n_texts, n_words - counts.sum()], counts])
-    shares = counts + 0.5
-    shares[_RARE] += 0.5 * (n_distinct - len(words))
-    n_tokens, n_distinct = n_words + n_texts, n_distinct + (n_texts > 0)
-    tree = SuffixTree(np.log10(shares / (n_tokens + 0.5 * (n_distinct + 1))))
-
-    listed = share(spark, words)
+    vocabulary = _vocabulary(texts, listed_share)
+    listed = share(spark, vocabulary.listed)
 
     def encode(column: pa.Array):
-        return [binary_column(*_symbols(*split_words(column), listed.value)[:2])]
+        return pack(*symbol_stream(*split_words(column), listed.value)[:2])
 
+    encoded = struct_udf(encode, PACKED, _SLICE_BYTES)("text")
     with staging(spark) as stage:
-        encoded = struct_udf(encode, "symbols binary", _SLICE_BYTES)("text")
-        streams = stage(texts.select(encoded["symbols"].alias("symbols")))
-        for _ in range(max_context):
-            keys, gram_counts = _frequent_extensions(streams, tree, threshold)
-            if not len(keys):
-                break
-            tree, counts = tree.deepened(keys, gram_counts, counts, smoothing), gram_counts
-    return LanguageModel(tree.pruned(), words, word_counts, n_texts, n_tokens, n_distinct)
+        streams = stage(_numbered(texts.select(encoded.alias("found"))))
+        router = fit_router(streams, max_context + 1, shard_places)
+        grams = count_grams(streams, router, min_count, stage)
+        root = vocabulary.probability(F.col("count"))
+        tree = stored(grow_tree(grams, root, max_context, smoothing, stage), "suffix-tree")
+    return LanguageModel(vocabulary, tree, router)
+
+
+def _described(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each text's symbols, the root's score of its listed tokens, and its other words."""
+    symbol_counts = np.concatenate([[0, vocabulary.n_texts], vocabulary.listed_counts])
+    log_root = np.log10(vocabulary.probability(symbol_counts))
+    log_root[START] = 0
+    shared = share(docs.sparkSession, (vocabulary.listed, log_root))
+    end_known = vocabulary.n_texts > 0
+
+    def describe(texts: pa.Array):
+        listed, log_root = shared.value
+        words, word_offsets = split_words(texts)
+        symbols, offsets, rare = symbol_stream(words, word_offsets, listed)
+        n_words, rare_offsets = np.diff(word_offsets), np.searchsorted(rare, word_offsets)
+        return (
+            n_words + 1,
+            n_words - np.diff(rare_offsets) + end_known,
+            row_sums(log_root[np.maximum(symbols, START)], offsets),
+            list_column(words.take(rare), rare_offsets),
+            *pack(symbols, offsets),
+        )
+
+    found = struct_udf(describe, _DESCRIBED, _SLICE_BYTES)("text")
+    return _numbered(docs.select("doc_id", found.alias("found")))
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row for each document: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score``.
 
-    ``score`` is the text's log10 probability under the tree and ``base_score`` under its root
-    alone, an add-half unigram model. ``n_known`` counts the tokens seen in training. A null or
-    empty text has the end token alone, and rows are scored one by one whatever their ids.
+    ``score`` is the text's log10 probability, each token's in the longest state that precedes it.
+    ``base_score`` is that under the root alone, an add-half unigram model. ``n_known`` counts the
+    tokens seen in training. A null or empty text has the end token alone, and rows are scored one
+    by one whatever their ids.
     """
-    shared, end_known = share(docs.sparkSession, (model.tree, model.words)), model.n_texts > 0
-
-    def score(texts: pa.Array):
-        tree, listed = shared.value
-        words, word_offsets = split_words(texts)
-        symbols, offsets, rare = _symbols(words, word_offsets, listed)
-        log_root, rare_offsets = tree.log_root[symbols], np.searchsorted(rare, word_offsets)
-        return (
-            np.diff(offsets),
-            np.diff(word_offsets) - np.diff(rare_offsets) + end_known,
-            row_sums(np.where(symbols == _RARE, 0, log_root), offsets),
-            row_sums(tree.log_probabilities(symbols) - log_root, offsets),
-            list_column(words.take(rare), rare_offsets),
-        )
-
-    fields = "n_tokens long, n_listed long, listed_score double, gain double, rare array<binary>"
-    found = docs.select("doc_id", struct_udf(score, fields, _SLICE_BYTES)("text").alias("found"))
+    vocabulary = model.vocabulary
     with staging(docs.sparkSession) as stage:
-        row = F.monotonically_increasing_id().alias("row")
-        rows = stage(found.select(row, "doc_id", "found.*"))
-        rare = rows.select("row", F.explode("rare").alias("value"))
-        by_row = rare.join(model.word_counts, "value", "left").groupBy("row")
-        log_unigram = model.log_unigram(F.zeroifnull("count"))
-        sums = by_row.agg(F.count("count").alias("n_seen"), F.sum(log_unigram).alias("rare_score"))
+        rows = stage(_described(docs, vocabulary))
+        steps = stage(sum_weights(rows.select("row", "codes", "escaped"), model.tree, model.router))
+        rare = rows.select("row", F.explode("rare").alias("word"))
+        by_row = rare.join(vocabulary.counts, "word", "left").groupBy("row")
+        log_root = F.log10(vocabulary.probability(F.zeroifnull("count")))
+        sums = by_row.agg(F.count("count").alias("n_seen"), F.sum(log_root).alias("rare_score"))
         base_score = F.col("listed_score") + F.zeroifnull("rare_score")
-        scores = rows.join(sums, "row", "left").select(
+        scores = rows.join(sums, "row", "left").join(steps, "row", "left").select(
             "doc_id",
             "n_tokens",
             (F.col("n_listed") + F.zeroifnull("n_seen")).alias("n_known"),
             base_score.alias("base_score"),
-            (base_score + F.col("gain")).alias("score"),
+            (base_score + F.zeroifnull("weight")).alias("score"),
         )
         return stored(scores, "scores")

@@ -1,33 +1,24 @@
-"""A probabilistic suffix tree over integer symbols, held as one table of grams for each depth.
+"""A probabilistic suffix tree of any size, grown depth by depth from a table of gram counts.
 
-A gram at depth d is a context of d symbols and the symbol after it. Its row number names it as a
-context at depth d + 1, and at depth 1 a context is named by its symbol. Texts are read as one
-stream in which ``END`` closes a text and is all the context that the next one starts with.
-"""
-
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+A gram of depth d is a context of d symbols and the symbol after it. A context becomes a state of
+the tree if what follows it diverges from what its suffixes predict. A state gives its listed
+symbols probabilities of their own, and all others their inherited ones times its ``backoff``.
 
-import numpy as np
-import pandas as pd
-
-END = 0
+The tree is stored as the steps that a walk from the root to the longest matching state takes.
+Entering a state multiplies the root's probability by the backoff, and meeting one of its listed
+symbols replaces the product so far by that symbol's own probability. In logarithms each step is a
+weight of one gram, so a text can be scored by many tasks that each hold only part of the tree.
+"""
 
+from dataclasses import dataclass
+from functools import reduce
 
-@dataclass(frozen=True)
-class Level:
-    """The grams of one depth by ``context * alphabet + symbol``, and their contexts' weights.
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-    ``suffixes`` names each gram without its oldest symbol, one level up. A symbol that is not
-    listed after a context gets the probability it has after the context's suffix, times
-    ``backoff``. Probabilities and weights are base-10 logarithms.
-    """
+from paylens.llm.staging import Stage
 
-    grams: pd.Index
-    suffixes: np.ndarray
-    log_probabilities: np.ndarray
-    retained: np.ndarray
-    log_backoff: np.ndarray
+_LEAST_MASS = 1e-12
 
 
 @dataclass(frozen=True)
@@ -44,98 +35,56 @@ class Smoothing:
     min_gain: float = 1.0
 
 
-@dataclass(frozen=True)
-class SuffixTree:
-    """The root's log10 distribution over all symbols, and the levels below it."""
-
-    log_root: np.ndarray
-    levels: tuple[Level, ...] = ()
-
-    def log_probabilities(self, symbols: np.ndarray) -> np.ndarray:
-        """Each symbol's log10 probability in the longest retained context that precedes it."""
-        result = self.log_root[symbols]
-        for level, (places, contexts, grams) in zip(self.levels, self._walk(symbols)):
-            result[places] += level.log_backoff[contexts]
-            result[places[grams >= 0]] = level.log_probabilities[grams[grams >= 0]]
-        return result
-
-    def extensions(self, symbols: np.ndarray) -> np.ndarray:
-        """The keys of the stream's grams one level deeper whose context and suffix are listed.
-
-        No other gram can be as frequent as the listed ones are.
-        """
-        names = symbols
-        for places, _, grams in self._walk(symbols):
-            names = np.full(len(symbols), -1)
-            names[places] = grams
-        places, contexts = _contexts(symbols, names, len(self.levels))
-        return (contexts * len(self.log_root) + symbols[places])[names[places] >= 0]
-
-    def deepened(
-        self, keys: np.ndarray, counts: np.ndarray, context_counts: np.ndarray, smoothing: Smoothing
-    ) -> "SuffixTree":
-        """Add a level of frequent grams; ``context_counts`` are the counts of the level above."""
-        contexts, suffixes = np.divmod(keys, len(self.log_root))
-        if self.levels:
-            above = self.levels[-1]
-            suffix_keys = above.suffixes[contexts] * len(self.log_root) + suffixes
-            suffixes = above.grams.get_indexer(suffix_keys)
-        inherited = 10 ** (above.log_probabilities if self.levels else self.log_root)[suffixes]
-
-        def per_context(values=None) -> np.ndarray:
-            return np.bincount(contexts, values, len(context_counts))
-
-        totals = np.maximum(context_counts, 1)
-        listed, rest = per_context(), context_counts - per_context(counts)
-        rest_inherited = np.maximum(1 - per_context(inherited), 1e-12)
-        gain = per_context(counts * np.log(counts / (totals[contexts] * inherited)))
-        gain += rest * np.log(np.maximum(rest, 1) / (totals * rest_inherited))
-        retained = (listed > 0) & (gain > smoothing.min_gain * listed)
-
-        weight = totals + smoothing.prior
-        spread = (smoothing.prior + smoothing.discount * listed) / weight
-        own = (counts - smoothing.discount) / weight[contexts] + spread[contexts] * inherited
-        backoff = np.where(retained, spread + rest / (weight * rest_inherited), 1)
-        log_own = np.log10(np.where(retained[contexts], own, inherited))
-        level = Level(pd.Index(keys), suffixes, log_own, retained, np.log10(backoff))
-        return replace(self, levels=(*self.levels, level))
-
-    def pruned(self) -> "SuffixTree":
-        """Drop the grams that neither belong to a retained context nor lead to one.
-
-        The pruned tree scores alike, but cannot be deepened any more.
-        """
-        size, levels = len(self.log_root), []
-        for level in reversed(self.levels):
-            needed = level.retained[level.grams.to_numpy() // size]
-            if levels:
-                below = levels[0]
-                contexts, symbols = np.divmod(below.grams.to_numpy(), size)
-                needed[contexts] = True
-                levels[0] = replace(
-                    below,
-                    grams=pd.Index((np.cumsum(needed) - 1)[contexts] * size + symbols),
-                    retained=below.retained[needed],
-                    log_backoff=below.log_backoff[needed],
-                )
-            kept = {name: getattr(level, name)[needed] for name in ("grams", "log_probabilities")}
-            levels.insert(0, replace(level, suffixes=np.empty(0, np.int64), **kept))
-        return replace(self, levels=tuple(levels))
-
-    def _walk(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each depth: the places that follow a known context, that context and their gram."""
-        names = symbols
-        for depth, level in enumerate(self.levels):
-            places, contexts = _contexts(symbols, names, depth)
-            grams = level.grams.get_indexer(contexts * len(self.log_root) + symbols[places])
-            yield places, contexts, grams
-            names = np.full(len(symbols), -1)
-            names[places] = grams
-
-
-def _contexts(symbols: np.ndarray, names: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places that follow a named gram within their own text, and that gram's name."""
-    if depth == 0:
-        return np.arange(len(symbols)), np.append(END, names[:-1]).astype(np.int64)
-    before = np.flatnonzero((names[:-1] >= 0) & (symbols[:-1] != END))
-    return before + 1, names[before]
+def _states(level: DataFrame, above: DataFrame, smoothing: Smoothing) -> DataFrame:
+    """The contexts that pass the divergence test, in which all unlisted symbols count as one."""
+    sums = level.groupBy("context").agg(
+        F.count("*").alias("listed"),
+        F.sum("count").alias("seen"),
+        F.sum("inherited").alias("covered"),
+        F.expr("sum(count * ln(count / inherited))").alias("surprise"),
+    )
+    total = F.col("total")
+    rest, rest_inherited = total - F.col("seen"), F.greatest(1 - sums.covered, F.lit(_LEAST_MASS))
+    gain = F.col("surprise") - F.col("seen") * F.ln(total)
+    gain += rest * F.ln(F.greatest(rest, F.lit(1)) / (total * rest_inherited))
+    mass = total + smoothing.prior
+    spread = (smoothing.prior + smoothing.discount * F.col("listed")) / mass
+    backoff = spread + rest / (mass * rest_inherited)
+    contexts = sums.join(above.selectExpr("key AS context", "route", "count AS total"), "context")
+    return contexts.where(gain > smoothing.min_gain * F.col("listed")).select(
+        "context", "route", mass.alias("mass"), spread.alias("spread"), backoff.alias("backoff")
+    )
+
+
+def _smoothed(level: DataFrame, states: DataFrame, smoothing: Smoothing) -> DataFrame:
+    """Each gram's ``probability``, and its ``weight``, which is null outside a state."""
+    inherited = F.col("inherited")
+    own = (F.col("count") - smoothing.discount) / F.col("mass") + F.col("spread") * inherited
+    return level.join(states.drop("route"), "context", "left").select(
+        "key",
+        "route",
+        "count",
+        F.coalesce(own, inherited).alias("probability"),
+        F.log10(own / (inherited * F.col("backoff"))).alias("weight"),
+    )
+
+
+def grow_tree(
+    grams: DataFrame, root: Column, max_depth: int, smoothing: Smoothing, stage: Stage
+) -> DataFrame:
+    """The steps of the tree: ``depth``, ``is_state``, ``key``, ``route`` and a log10 ``weight``.
+
+    ``grams`` are as ``count_grams`` gives them, and ``root`` is a single symbol's probability in
+    terms of its ``count``. A context may be retained although its suffix is not.
+    """
+    above, steps = grams.where("depth = 0").withColumn("probability", root), []
+    for depth in range(1, max_depth + 1):
+        suffixes = above.selectExpr("key AS suffix", "probability AS inherited")
+        level = grams.where(F.col("depth") == depth).join(suffixes, "suffix")
+        level = stage(level.drop("depth", "suffix"))
+        states = stage(_states(level, above, smoothing))
+        above = stage(_smoothed(level, states, smoothing))
+        entered = states.select(F.lit(depth), F.lit(True), "context", "route", F.log10("backoff"))
+        met = above.select(F.lit(depth), F.lit(False), "key", "route", "weight")
+        steps += [entered, met.where("weight IS NOT NULL")]
+    return reduce(DataFrame.union, steps).toDF("depth", "is_state", "key", "route", "weight")

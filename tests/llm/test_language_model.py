@@ -1,77 +1,139 @@
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from paylens.llm import queries
+from paylens.llm import grams, queries
+from paylens.llm.arrays import offsets_of
 from paylens.llm.language_model import fit_language_model, score_texts
-from paylens.llm.suffix_tree import END, Smoothing, SuffixTree
+from paylens.llm.suffix_tree import Smoothing
 from tests.llm.brute_force import words
 from tests.llm.corpora import ODD_ROWS, corpus
-from tests.support import assert_same_rows, mapping
+from tests.support import assert_same_rows, lost_once, mapping
+
+
+class PlainTree:
+    """The model by its definition, in dictionaries."""
+
+    def __init__(self, texts, max_context=3, min_count=3, smoothing=Smoothing()):
+        self.max_context, self.states, following = max_context, {}, defaultdict(Counter)
+        for text in texts:
+            for history, token in self.steps(text):
+                for start in range(len(history) + 1):
+                    following[history[start:]][token] += 1
+        self.counts = following.pop((), Counter())
+        self.mass = self.counts.total() + 0.5 * (len(self.counts) + 1)
+        for context in sorted(following, key=len):
+            listed = {token: n for token, n in following[context].items() if n >= min_count}
+            if listed:
+                self.consider(context, listed, following[context].total(), smoothing)
+
+    def steps(self, text):
+        tokens = ("start", *words(text), "end")
+        for at in range(1, len(tokens)):
+            yield tokens[max(at - self.max_context, 0) : at], tokens[at]
+
+    def consider(self, context, listed, total, smoothing):
+        inherited = {token: self.probability(context[1:], token) for token in listed}
+        rest, rest_inherited = total - sum(listed.values()), 1 - sum(inherited.values())
+        cells = [*zip(listed.values(), inherited.values()), (rest, rest_inherited)]
+        gain = sum(n * math.log(n / total / expected) for n, expected in cells if n)
+        if gain > smoothing.min_gain * len(listed):
+            freed = smoothing.prior + smoothing.discount * len(listed)
+            shares = {t: n - smoothing.discount + freed * inherited[t] for t, n in listed.items()}
+            own = {token: share / (total + smoothing.prior) for token, share in shares.items()}
+            self.states[context] = own, (1 - sum(own.values())) / rest_inherited
+
+    def probability(self, history, token):
+        while history and history not in self.states:
+            history = history[1:]
+        if not history:
+            return (self.counts[token] + 0.5) / self.mass
+        own, backoff = self.states[history]
+        return own.get(token) or backoff * self.probability(history[1:], token)
+
+    def scores(self, doc_id, text):
+        steps = list(self.steps(text))
+        known = sum(token in self.counts for _, token in steps)
+        base = sum(math.log10(self.probability((), token)) for _, token in steps)
+        score = sum(math.log10(self.probability(*step)) for step in steps)
+        return doc_id, len(steps), known, base, score
+
+
+def chain(seed):
+    """Random letters as words, except that c always follows a and b."""
+    chance, letters = random.Random(seed), []
+    for _ in range(chance.randrange(40)):
+        letters.append("c" if letters[-2:] == ["a", "b"] else chance.choice("aabbcde"))
+    return " ".join(letters)
+
+
+TRAINING = [
+    *((n, f"The cat sat on mat{n % 3} rare{n} thrice{n % 20} then{n % 20}") for n in range(60)),
+    *((1000 + n, chain(n)) for n in range(400)),
+    *ODD_ROWS,
+]
+SCORED = [
+    (100, "the CAT sat on mat1"),
+    (101, "mat1 on sat cat the"),
+    (102, "new rare7 new thrice4 then4"),
+    *((200 + n, "unseen " * 500 + chain(-n)) for n in range(30)),
+    *TRAINING[::7],
+    *ODD_ROWS,
+]
 
 
 @pytest.fixture(scope="module")
-def stream():
-    """Random symbols, except that 3 always follows 1 and 2."""
-    chance, symbols = random.Random(0), []
-    while len(symbols) < 20_000:
-        symbols.append(3 if symbols[-2:] == [1, 2] else chance.choice([END, *[1, 2, 3, 4, 5] * 4]))
-    return np.array([*symbols, END])
-
-
-@pytest.fixture(scope="module")
-def tree(stream):
-    counts = np.bincount(stream, minlength=7)
-    tree = SuffixTree(np.log10((counts + 0.5) / (counts + 0.5).sum()))
-    for _ in range(3):
-        keys, found = np.unique(tree.extensions(stream), return_counts=True)
-        keys, found = keys[found >= 20], found[found >= 20]
-        tree, counts = tree.deepened(keys, found, counts, Smoothing(min_gain=5)), found
-    return tree
-
-
-@pytest.mark.parametrize("history", [[], [1], [1, 2], [4, 1, 2], [4, 2], [6, 6], [1, END, 2]])
-def test_each_context_gives_a_distribution(tree, history):
-    last = [tree.log_probabilities(np.array([*history, symbol]))[-1] for symbol in range(7)]
-    assert np.isfinite(last).all()
-    assert (10 ** np.array(last)).sum() == pytest.approx(1)
-
-
-def test_only_contexts_that_tell_something_are_retained(tree, stream):
-    first, second, _ = tree.levels
-    assert {key % 7 for key in first.grams[second.retained]} == {2}
-    assert 10 ** tree.log_probabilities(np.array([5, 1, 2, 3]))[-1] > 0.95
-    pruned = tree.pruned()
-    assert len(pruned.levels[2].grams) < len(tree.levels[2].grams) / 10
-    assert pruned.log_probabilities(stream) == pytest.approx(tree.log_probabilities(stream))
-
-
-def test_a_text_scores_alike_whatever_precedes_it(tree):
-    alone = tree.log_probabilities(np.array([2, 3, END]))
-    assert tree.log_probabilities(np.array([4, 1, END, 2, 3, END]))[3:] == pytest.approx(alone)
-
-
-def test_base_scores_are_exact_and_word_order_counts(spark):
-    training = [*((n, f"The cat sat on mat{n % 3} rare{n}") for n in range(60)), *ODD_ROWS]
-    rows = [(100, "the CAT sat on mat1"), (101, "mat1 on sat cat the"), (102, "new rare7 new")]
-    model = fit_language_model(corpus(spark, training))
-    scores = score_texts(corpus(spark, rows + ODD_ROWS), model)
-
-    counts = Counter(token for _, text in training for token in [*words(text), "end"])
-    total, expected = counts.total() + 0.5 * (len(counts) + 1), []
-    for doc_id, text in rows + ODD_ROWS:
-        own = [counts[token] for token in [*words(text), "end"]]
-        base = sum(math.log10((count + 0.5) / total) for count in own)
-        expected.append((doc_id, len(own), sum(map(bool, own)), base))
-    assert_same_rows(scores.drop("score"), expected)
+def plain():
+    return PlainTree(text for _, text in TRAINING)
+
+
+@pytest.mark.parametrize("history", ["", "a", "a b", "d a b", "new b", "cat sat on"])
+def test_the_definition_gives_each_history_a_distribution(plain, history):
+    shares = [plain.probability(tuple(words(history)), token) for token in [*plain.counts, "new"]]
+    assert min(shares) > 0 and sum(shares) == pytest.approx(1)
+
+
+@pytest.mark.parametrize(
+    "division, read",
+    [({}, lambda df: df), ({"listed_share": 0.01, "shard_places": 512}, lost_once)],
+    ids=["roomy shards", "hot grams, joined words and lost tasks"],
+)
+def test_scores_follow_the_definition_however_the_work_is_divided(spark, plain, division, read):
+    training = read(corpus(spark, TRAINING).select("text"))
+    model = fit_language_model(training, **division)
+    assert model.router.hot.empty == (not division)
+    states = mapping(model.tree.where("is_state").groupBy("depth").count(), "depth", "count")
+    assert states == Counter(map(len, plain.states))
+
+    scores = score_texts(corpus(spark, SCORED), model)
+    assert_same_rows(scores, [plain.scores(*row) for row in SCORED])
     score, base = mapping(scores, "doc_id", "score"), mapping(scores, "doc_id", "base_score")
     assert score[100] > base[100] > score[101]
 
 
+def test_a_word_that_fills_a_third_of_the_text_crowds_no_route():
+    stream = np.random.default_rng(0).integers(10, 1000, 30_000)
+    stream[::3] = 5
+    keys = grams.gram_keys(grams.windows_of(stream, 4))
+    routes = grams.Router(4, 1000, pd.Index(keys[0, :1])).routes(keys)
+    assert np.unique(routes, return_counts=True)[1].max() < 100
+
+
+@given(st.lists(st.lists(st.integers(-(2**63), 2**21) | st.integers(65_533, 65_537)), min_size=1))
+def test_packed_symbols_come_back_unchanged(rows):
+    symbols, offsets = np.array(sum(rows, []), np.int64), offsets_of(list(map(len, rows)))
+    found = grams.unpack(pa.table(list(grams.pack(symbols, offsets)), ["codes", "escaped"]))
+    assert [part.tolist() for part in found] == [symbols.tolist(), offsets.tolist()]
+
+
 def test_the_tree_beats_its_root_on_held_out_texts(spark, medium_dir):
     held_out = queries.language_model_scores(spark, medium_dir).where("held_out")
     score, base = held_out.agg(F.sum("score"), F.sum("base_score")).first()
