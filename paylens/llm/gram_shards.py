@@ -2,11 +2,13 @@
 
 ``streams`` is a table of packed symbol streams, one text in each row. Its places are dealt by route
 into as many shards of bounded size as it takes. Samples only balance the shards; no count and no
-sum depends on them.
+sum depends on them. Windows are three times as large as their text, so the shards take their turns
+in ``WAVES`` shuffles, each of which is freed before the next.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -16,12 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylens.execution import lookup_table
-from paylens.llm.arrays import binary_column, flat_values
+from paylens.llm.arrays import binary_column, flat_values, row_numbers
 from paylens.llm.grams import (
     CODE_TYPE,
+    EMPTY_GRAM,
     NO_GRAM,
     PACKED,
+    START,
     Router,
+    extended,
     gram_keys,
     pack,
     unpack,
@@ -32,12 +37,14 @@ from paylens.llm.tasks import batch_maker, share, sliced
 
 SHARD_PLACES = 1 << 19
 MAX_HOT_GRAMS = 1 << 21
+WAVES = 3
 
 _HOT_SHARE_OF_SHARD = 1 / 8
 _SAMPLES_PER_SHARD = 1 << 10
 _SLICE_BYTES = 1 << 19
 _BLOCKS = f"shard int, rows binary, {PACKED}"
 _GRAMS = "depth int, key long, suffix long, context long, route long, count long"
+_SUMS = "row long, weight double"
 
 
 def _task_random() -> np.random.Generator:
@@ -48,14 +55,14 @@ def _task_random() -> np.random.Generator:
 def _estimated_counts(
     streams: DataFrame, width: int, shard_places: int, values_of: Callable[[np.ndarray], np.ndarray]
 ) -> DataFrame:
-    """At about how many ``places`` a function of the gram keys gives each ``value``."""
+    """At about how many ``places`` a function of the windows gives each ``value``."""
     rate, make = min(_SAMPLES_PER_SHARD / shard_places, 1), batch_maker("value long")
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chance = _task_random()
         for batch in sliced(batches, "codes", _SLICE_BYTES):
             windows = windows_of(unpack(batch)[0], width)
-            values = values_of(gram_keys(windows[chance.random(len(windows)) < rate]))
+            values = values_of(windows[chance.random(len(windows)) < rate])
             yield make(values[values != NO_GRAM])
 
     sampled = streams.mapInArrow(sample, "value long")
@@ -64,7 +71,7 @@ def _estimated_counts(
 
 def fit_router(streams: DataFrame, width: int, shard_places: int = SHARD_PLACES) -> Router:
     """Find the grams of up to ``width`` symbols that would crowd a shard."""
-    counts = _estimated_counts(streams, width, shard_places, np.ravel)
+    counts = _estimated_counts(streams, width, shard_places, gram_keys)
     crowded = counts.where(F.col("places") >= _HOT_SHARE_OF_SHARD * shard_places)
     hot = crowded.orderBy(F.desc("places"), "value").limit(MAX_HOT_GRAMS).toArrow()
     return Router(width, shard_places, pd.Index(hot["value"].to_numpy()))
@@ -76,29 +83,47 @@ def _shard_count(streams: DataFrame, router: Router, other_rows: int = 0) -> int
     return max(needed, streams.sparkSession.sparkContext.defaultParallelism)
 
 
-def _dealt(streams: DataFrame, router: Broadcast, n_shards: int) -> DataFrame:
+def _dealt(streams: DataFrame, router: Broadcast, n_shards: int, wave: int) -> DataFrame:
     """Blocks of the windows that a slice of texts sends to a shard, with the ``row`` of each."""
     make = batch_maker(_BLOCKS)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chance, width = _task_random(), router.value.width
+        width = router.value.width
         for batch in sliced(batches, "codes", _SLICE_BYTES):
             stream, offsets = unpack(batch)
-            windows = windows_of(stream, width)
-            routes = router.value.routes(gram_keys(windows))
+            windows, texts = windows_of(stream, width), row_numbers(np.diff(offsets))
+            rows, routes = batch["row"].to_numpy(), router.value.routes(windows)
+            # A place without a route goes by where it is, on which all waves and retries agree.
             free = np.flatnonzero(routes == NO_GRAM)
-            routes[free] = chance.integers(n_shards, size=len(free))
+            routes[free] = extended(EMPTY_GRAM, rows[texts[free]]) + free - offsets[texts[free]]
             shards = (routes % n_shards).astype(np.min_scalar_type(n_shards))
-            order = np.argsort(shards, kind="stable")
-            starts = np.flatnonzero(np.diff(shards[order], prepend=-1))
-            bounds = np.append(starts, len(order))
-            rows = np.repeat(batch["row"].to_numpy(), np.diff(offsets))
-            packed = pack(windows[order].ravel(), bounds * width)
-            yield make(shards[order[starts]], binary_column(rows[order], bounds), *packed)
+            due = np.flatnonzero(shards % WAVES == wave)
+            due = due[np.argsort(shards[due], kind="stable")]
+            starts = np.flatnonzero(np.diff(shards[due], prepend=-1))
+            bounds = np.append(starts, len(due))
+            packed = pack(windows[due].ravel(), bounds * width)
+            yield make(shards[due[starts]], binary_column(rows[texts[due]], bounds), *packed)
 
     return streams.mapInArrow(deal, _BLOCKS)
 
 
+def _frequent_grams(windows: np.ndarray, router: Router, min_count: int) -> Iterator[tuple]:
+    """A shard's frequent or hot grams, depth by depth. Only such grams are worth extending."""
+    places, suffixes = np.arange(len(windows)), np.full(len(windows), EMPTY_GRAM)
+    for depth, symbols in enumerate(windows.T[::-1]):
+        earlier = symbols[places]
+        numbers, keys = pd.factorize(extended(suffixes, earlier))
+        counts, examples = np.bincount(numbers), np.empty(len(keys), np.intp)
+        examples[numbers] = np.arange(len(numbers))
+        kept = (counts >= min_count) | router.is_hot(keys)
+        grams = windows[places[examples[kept]], -depth - 1 :]
+        contexts = reduce(extended, grams.T[-2::-1], np.full(len(grams), EMPTY_GRAM))
+        links = suffixes[examples[kept]], contexts, router.routes(grams)
+        yield np.full(len(grams), depth), keys[kept], *links, counts[kept]
+        onward = np.flatnonzero(kept[numbers] & (earlier != START))
+        places, suffixes = places[onward], keys[numbers[onward]]
+
+
 def count_grams(streams: DataFrame, router: Router, min_count: int, stage: Stage) -> DataFrame:
     """All grams that occur ``min_count`` times: ``depth``, ``key``, ``route`` and exact ``count``.
 
@@ -106,51 +131,45 @@ def count_grams(streams: DataFrame, router: Router, min_count: int, stage: Stage
     last. A gram with a route is complete in its shard; those without are summed over all shards.
     """
     shared, make = share(streams.sparkSession, router), batch_maker(_GRAMS)
+    n_shards = _shard_count(streams, router)
 
     def count(blocks: pa.Table) -> pa.Table:
         windows = unpack(blocks)[0].reshape(-1, shared.value.width)
-        keys, levels = gram_keys(windows), []
-        for depth, level in enumerate(keys):
-            numbers, distinct = pd.factorize(level)
-            counts, places = np.bincount(numbers), np.empty(len(distinct), np.intp)
-            places[numbers] = np.arange(len(numbers))
-            kept = ((counts >= min_count) | shared.value.is_hot(distinct)) & (distinct != NO_GRAM)
-            own = keys[: depth + 1, places[kept]]
-            suffixes = contexts = np.full(own.shape[1], NO_GRAM)
-            if depth:
-                suffixes, contexts = own[-2], gram_keys(windows[places[kept], :-1])[depth - 1]
-            depths, routes = np.full(own.shape[1], depth), shared.value.routes(own)
-            levels.append(make(depths, own[-1], suffixes, contexts, routes, counts[kept]))
-        return pa.Table.from_batches(levels)
-
-    blocks = _dealt(streams, shared, _shard_count(streams, router)).drop("rows")
-    found = stage(blocks.groupBy("shard").applyInArrow(count, _GRAMS))
+        levels = _frequent_grams(windows, shared.value, min_count)
+        return pa.Table.from_batches([make(*level) for level in levels])
+
+    def counted(wave: int) -> DataFrame:
+        blocks = _dealt(streams, shared, n_shards, wave).drop("rows")
+        return stage(blocks.groupBy("shard").applyInArrow(count, _GRAMS))
+
+    found = reduce(DataFrame.union, map(counted, range(WAVES)))
     scattered = found.where(F.col("route") == NO_GRAM).groupBy(*found.drop("count").columns)
-    summed = scattered.agg(F.sum("count").alias("count"))
+    summed = stage(scattered.agg(F.sum("count").alias("count")))
     complete = found.where(F.col("route") != NO_GRAM).unionByName(summed)
     return complete.where(F.col("count") >= min_count)
 
 
 def _by_key(weights: pa.Table) -> pd.Series:
-    return weights.select(["key", "weight"]).to_pandas().groupby("key", sort=False)["weight"].sum()
+    numbers, keys = pd.factorize(weights["key"].to_numpy())
+    return pd.Series(np.bincount(numbers, weights["weight"].to_numpy()), keys)
 
 
 def _crowded_shards(streams: DataFrame, router: Broadcast, n_shards: int) -> DataFrame:
     """Into how many ``parts`` to cut each shard that is crowded by grams the router never saw."""
     width, shard_places = router.value.width, router.value.shard_places
-    counts = _estimated_counts(streams, width, shard_places, lambda keys: router.value.routes(keys))
+    counts = _estimated_counts(streams, width, shard_places, lambda at: router.value.routes(at))
     by_shard = counts.groupBy(F.pmod("value", n_shards).cast("int").alias("shard"))
     parts = F.ceil(F.sum("places") / (2 * shard_places)).cast("int")
     return lookup_table(by_shard.agg(parts.alias("parts")).where("parts > 1"))
 
 
-def sum_weights(streams: DataFrame, weights: DataFrame, router: Router) -> DataFrame:
+def sum_weights(streams: DataFrame, weights: DataFrame, router: Router, stage: Stage) -> DataFrame:
     """For each ``row`` of ``streams``, the summed ``weight`` of all occurrences of listed grams.
 
     ``weights`` has a ``key``, ``route`` and ``weight``; those of one key add up. Only grams without
     a route are broadcast, which ``MAX_HOT_GRAMS`` bounds. A row without any listed gram is absent.
     """
-    spark, make = streams.sparkSession, batch_maker("row long, weight double")
+    spark, make = streams.sparkSession, batch_maker(_SUMS)
     shared, n_shards = share(spark, router), _shard_count(streams, router, weights.count())
     everywhere = share(spark, _by_key(weights.where(F.col("route") == NO_GRAM).toArrow()))
 
@@ -168,12 +187,19 @@ def sum_weights(streams: DataFrame, weights: DataFrame, router: Router) -> DataF
         return pa.table(make(distinct, np.bincount(numbers, totals[totals != 0])))
 
     crowded, parts = _crowded_shards(streams, shared, n_shards), F.coalesce("parts", F.lit(1))
-    blocks = _dealt(streams, shared, n_shards).join(crowded, "shard", "left")
-    blocks = blocks.withColumn("part", F.pmod(F.hash("rows"), parts)).drop("parts")
     routed = weights.where(F.col("route") != NO_GRAM)
     routed = routed.select(F.pmod("route", n_shards).cast("int").alias("shard"), "key", "weight")
     every_part = F.explode(F.sequence(F.lit(0), parts - 1))
     routed = routed.join(crowded, "shard", "left").withColumn("part", every_part).drop("parts")
-    together = blocks.groupBy("shard", "part").cogroup(routed.groupBy("shard", "part"))
-    sums = together.applyInArrow(add_up, "row long, weight double")
-    return sums.groupBy("row").agg(F.sum("weight").alias("weight"))
+
+    def by_row(sums: DataFrame) -> DataFrame:
+        return sums.groupBy("row").agg(F.sum("weight").alias("weight"))
+
+    def summed(wave: int) -> DataFrame:
+        blocks = _dealt(streams, shared, n_shards, wave).join(crowded, "shard", "left")
+        blocks = blocks.withColumn("part", F.pmod(F.hash("rows"), parts)).drop("parts")
+        due = routed.where(F.col("shard") % WAVES == wave)
+        together = blocks.groupBy("shard", "part").cogroup(due.groupBy("shard", "part"))
+        return stage(by_row(together.applyInArrow(add_up, _SUMS)))
+
+    return by_row(reduce(DataFrame.union, map(summed, range(WAVES))))

@@ -6,6 +6,7 @@ d symbols before it. It is known by a 64-bit key, and never reaches back beyond
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -16,7 +17,7 @@ import xxhash
 from paylens.llm.arrays import binary_column, byte_strings, flat_values, mix, ranges
 
 START, END, FIRST_WORD = range(3)
-NO_GRAM = 0
+NO_GRAM, EMPTY_GRAM = range(2)
 PACKED = "codes binary, escaped binary"
 CODE_TYPE = np.dtype("<u2")
 
@@ -61,15 +62,20 @@ def windows_of(stream: np.ndarray, width: int) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(padded, width)
 
 
+def extended(keys: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    """The keys of grams after each has got one more symbol in front."""
+    return mix((keys + earlier).view(np.uint64)).view(np.int64)
+
+
 def gram_keys(windows: np.ndarray) -> np.ndarray:
     """The windows' keys in one row for each depth, with ``NO_GRAM`` where a text is too short."""
-    keys = np.empty(windows.shape[::-1], np.uint64)
-    key, in_text = np.uint64(1), np.ones(len(windows), bool)
+    keys = np.empty(windows.shape[::-1], np.int64)
+    key, in_text = EMPTY_GRAM, np.ones(len(windows), bool)
     for level, symbols in zip(keys, windows.T[::-1]):
-        key = mix(key + symbols.view(np.uint64))
+        key = extended(key, symbols)
         np.multiply(key, in_text, out=level)
         in_text &= symbols != START
-    return keys.view(np.int64)
+    return keys
 
 
 @dataclass(frozen=True)
@@ -88,12 +94,13 @@ class Router:
         """Which of these grams are too frequent to be a route."""
         return self.hot.get_indexer(keys) >= 0
 
-    def routes(self, keys: np.ndarray) -> np.ndarray:
-        """The route of the deepest gram in each column of ``gram_keys``."""
-        routes, waiting = np.full(keys.shape[1], NO_GRAM), np.arange(keys.shape[1])
-        for level in keys:
-            suffixes = level[waiting]
-            hot = self.is_hot(suffixes)
-            routes[waiting] = np.where(hot, NO_GRAM, suffixes)
-            waiting = waiting[hot]
+    def routes(self, windows: np.ndarray) -> np.ndarray:
+        """The route of each window's deepest gram."""
+        routes = extended(EMPTY_GRAM, windows[:, -1])
+        waiting = np.flatnonzero(self.is_hot(routes))
+        for later, earlier in pairwise(windows.T[::-1]):
+            longer = extended(routes[waiting], earlier[waiting])
+            routes[waiting] = np.where(later[waiting] == START, NO_GRAM, longer)
+            waiting = waiting[self.is_hot(routes[waiting])]
+        routes[waiting] = NO_GRAM
         return routes

@@ -162,7 +162,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     vocabulary = model.vocabulary
     with staging(docs.sparkSession) as stage:
         rows = stage(_described(docs, vocabulary))
-        steps = stage(sum_weights(rows.select("row", "codes", "escaped"), model.tree, model.router))
+        steps = sum_weights(rows.select("row", "codes", "escaped"), model.tree, model.router, stage)
         rare = rows.select("row", F.explode("rare").alias("word"))
         by_row = rare.join(vocabulary.counts, "word", "left").groupBy("row")
         log_root = F.log10(vocabulary.probability(F.zeroifnull("count")))

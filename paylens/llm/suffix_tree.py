@@ -83,7 +83,9 @@ def grow_tree(
         level = grams.where(F.col("depth") == depth).join(suffixes, "suffix")
         level = stage(level.drop("depth", "suffix"))
         states = stage(_states(level, above, smoothing))
-        above = stage(_smoothed(level, states, smoothing))
+        above = _smoothed(level, states, smoothing)
+        if depth < max_depth:
+            above = stage(above)
         entered = states.select(F.lit(depth), F.lit(True), "context", "route", F.log10("backoff"))
         met = above.select(F.lit(depth), F.lit(False), "key", "route", "weight")
         steps += [entered, met.where("weight IS NOT NULL")]

@@ -122,9 +122,9 @@ def test_scores_follow_the_definition_however_the_work_is_divided(spark, plain,
 def test_a_word_that_fills_a_third_of_the_text_crowds_no_route():
     stream = np.random.default_rng(0).integers(10, 1000, 30_000)
     stream[::3] = 5
-    keys = grams.gram_keys(grams.windows_of(stream, 4))
-    routes = grams.Router(4, 1000, pd.Index(keys[0, :1])).routes(keys)
-    assert np.unique(routes, return_counts=True)[1].max() < 100
+    windows = grams.windows_of(stream, 4)
+    routes = grams.Router(4, 1000, pd.Index(grams.gram_keys(windows)[0, :1])).routes(windows)
+    assert len(routes) == len(stream) and np.unique(routes, return_counts=True)[1].max() < 100
 
 
 @given(st.lists(st.lists(st.integers(-(2**63), 2**21) | st.integers(65_533, 65_537)), min_size=1))
