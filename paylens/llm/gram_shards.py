@@ -9,16 +9,17 @@ in ``WAVES`` shuffles, each of which is freed before the next.
 import math
 from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from paylens.execution import lookup_table
-from paylens.llm.arrays import binary_column, flat_values, row_numbers
+from paylens.llm.arrays import binary_column, flat_values, list_column, row_numbers
 from paylens.llm.grams import (
     CODE_TYPE,
     EMPTY_GRAM,
@@ -42,9 +43,11 @@ WAVES = 3
 _HOT_SHARE_OF_SHARD = 1 / 8
 _SAMPLES_PER_SHARD = 1 << 10
 _SLICE_BYTES = 1 << 19
+_BATCHES_AT_ONCE = 32
 _BLOCKS = f"shard int, rows binary, {PACKED}"
 _GRAMS = "depth int, key long, suffix long, context long, route long, count long"
-_SUMS = "row long, weight double"
+_ENTRIES = "shard int, keys binary, values binary"
+_TOTALS = "row long, totals array<double>"
 
 
 def _task_random() -> np.random.Generator:
@@ -83,6 +86,17 @@ def _shard_count(streams: DataFrame, router: Router, other_rows: int = 0) -> int
     return max(needed, streams.sparkSession.sparkContext.defaultParallelism)
 
 
+def _shards_of(routes: np.ndarray, n_shards: int) -> np.ndarray:
+    return (routes % n_shards).astype(np.min_scalar_type(n_shards))
+
+
+def _in_blocks(shards: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that puts equal shards together, each block's shard, and the blocks' offsets."""
+    order = np.argsort(shards, kind="stable")
+    starts = np.flatnonzero(np.diff(shards[order], prepend=-1))
+    return order, shards[order[starts]], np.append(starts, len(order))
+
+
 def _dealt(streams: DataFrame, router: Broadcast, n_shards: int, wave: int) -> DataFrame:
     """Blocks of the windows that a slice of texts sends to a shard, with the ``row`` of each."""
     make = batch_maker(_BLOCKS)
@@ -96,13 +110,11 @@ def _dealt(streams: DataFrame, router: Broadcast, n_shards: int, wave: int) -> D
             # A place without a route goes by where it is, on which all waves and retries agree.
             free = np.flatnonzero(routes == NO_GRAM)
             routes[free] = extended(EMPTY_GRAM, rows[texts[free]]) + free - offsets[texts[free]]
-            shards = (routes % n_shards).astype(np.min_scalar_type(n_shards))
+            shards = _shards_of(routes, n_shards)
             due = np.flatnonzero(shards % WAVES == wave)
-            due = due[np.argsort(shards[due], kind="stable")]
-            starts = np.flatnonzero(np.diff(shards[due], prepend=-1))
-            bounds = np.append(starts, len(due))
-            packed = pack(windows[due].ravel(), bounds * width)
-            yield make(shards[due[starts]], binary_column(rows[texts[due]], bounds), *packed)
+            order, numbers, bounds = _in_blocks(shards[due])
+            packed = pack(windows[due[order]].ravel(), bounds * width)
+            yield make(numbers, binary_column(rows[texts[due[order]]], bounds), *packed)
 
     return streams.mapInArrow(deal, _BLOCKS)
 
@@ -149,9 +161,47 @@ def count_grams(streams: DataFrame, router: Router, min_count: int, stage: Stage
     return complete.where(F.col("count") >= min_count)
 
 
-def _by_key(weights: pa.Table) -> pd.Series:
-    numbers, keys = pd.factorize(weights["key"].to_numpy())
-    return pd.Series(np.bincount(numbers, weights["weight"].to_numpy()), keys)
+def _entries(keys: np.ndarray, values: np.ndarray, shards: np.ndarray) -> tuple:
+    """Keys with a row of values each, as the columns of one block for each shard."""
+    order, numbers, bounds = _in_blocks(shards)
+    flat, width = values.take(order, axis=0).ravel(), values.shape[1]
+    return numbers, binary_column(keys[order], bounds), binary_column(flat, bounds * width)
+
+
+def _opened(entries: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    if not len(entries):
+        return np.empty(0, np.int64), np.empty((0, width))
+    values = flat_values(entries["values"], np.float64)[0]
+    return flat_values(entries["keys"], np.int64)[0], values.reshape(-1, width)
+
+
+def _totals(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    numbers, distinct = pd.factorize(keys)
+    return distinct, np.column_stack([np.bincount(numbers, column) for column in values.T])
+
+
+def _lookup(keys: np.ndarray, values: np.ndarray) -> tuple[pd.Index, np.ndarray]:
+    """An index of the keys and their totals, with a last row of zeros for any other key."""
+    distinct, totals = _totals(keys, values)
+    return pd.Index(distinct), np.pad(totals, ((0, 1), (0, 0)))
+
+
+def _keyed(weights: pa.Table, columns: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    values = np.column_stack([weights[name].to_numpy() for name in columns])
+    return weights["key"].to_numpy(), values
+
+
+def _dealt_weights(weights: DataFrame, columns: list[str], n_shards: int, wave: int) -> DataFrame:
+    make = batch_maker(_ENTRIES)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, _BATCHES_AT_ONCE)):
+            table = pa.Table.from_batches(some)
+            shards = _shards_of(table["route"].to_numpy(), n_shards)
+            yield make(*_entries(*_keyed(table, columns), shards))
+
+    due = (F.col("route") != NO_GRAM) & (F.pmod("route", n_shards) % WAVES == wave)
+    return weights.where(due).mapInArrow(deal, _ENTRIES)
 
 
 def _crowded_shards(streams: DataFrame, router: Broadcast, n_shards: int) -> DataFrame:
@@ -164,42 +214,48 @@ def _crowded_shards(streams: DataFrame, router: Broadcast, n_shards: int) -> Dat
 
 
 def sum_weights(streams: DataFrame, weights: DataFrame, router: Router, stage: Stage) -> DataFrame:
-    """For each ``row`` of ``streams``, the summed ``weight`` of all occurrences of listed grams.
+    """For each ``row`` of ``streams``, the sums of the weights of all the grams that occur in it.
 
-    ``weights`` has a ``key``, ``route`` and ``weight``; those of one key add up. Only grams without
-    a route are broadcast, which ``MAX_HOT_GRAMS`` bounds. A row without any listed gram is absent.
+    ``weights`` has a ``key``, a ``route`` and any columns of doubles, which are summed under their
+    names; a key may have several rows or none. Only grams without a route are broadcast, which
+    ``MAX_HOT_GRAMS`` bounds. A shard sends back one sum for each text, so never more than it got.
     """
-    spark, make = streams.sparkSession, batch_maker(_SUMS)
+    spark, columns = streams.sparkSession, weights.drop("key", "route").columns
+    make_entries, make_totals, width = batch_maker(_ENTRIES), batch_maker(_TOTALS), len(columns)
     shared, n_shards = share(spark, router), _shard_count(streams, router, weights.count())
-    everywhere = share(spark, _by_key(weights.where(F.col("route") == NO_GRAM).toArrow()))
+    unrouted = weights.where(F.col("route") == NO_GRAM).toArrow()
+    everywhere = share(spark, _lookup(*_keyed(unrouted, columns)))
 
-    def add_up(blocks: pa.Table, own: pa.Table) -> pa.Table:
+    def look_up(blocks: pa.Table, own: pa.Table) -> pa.Table:
         if not len(blocks):
-            return pa.table(make([], []))
+            return pa.table(make_entries([], [], []))
         rows = flat_values(blocks["rows"], np.int64)[0]
         keys = gram_keys(unpack(blocks)[0].reshape(len(rows), -1))
-        totals = np.zeros(len(rows))
-        for listed in (everywhere.value, _by_key(own)):
-            values = np.append(listed.to_numpy(), 0)
+        found = np.zeros((len(rows), width))
+        for index, values in (everywhere.value, _lookup(*_opened(own, width))):
             for level in keys:
-                totals += values[listed.index.get_indexer(level)]
-        numbers, distinct = pd.factorize(rows[totals != 0])
-        return pa.table(make(distinct, np.bincount(numbers, totals[totals != 0])))
+                found += values.take(index.get_indexer(level), axis=0)
+        rows, sums = _totals(rows, found)
+        homes = _shards_of(extended(EMPTY_GRAM, rows), math.ceil(n_shards / WAVES))
+        return pa.table(make_entries(*_entries(rows, sums, homes)))
+
+    def add_up(entries: pa.Table) -> pa.Table:
+        rows, sums = _totals(*_opened(entries, width))
+        offsets = np.arange(len(rows) + 1) * width
+        return pa.table(make_totals(rows, list_column(sums.ravel(), offsets)))
 
     crowded, parts = _crowded_shards(streams, shared, n_shards), F.coalesce("parts", F.lit(1))
-    routed = weights.where(F.col("route") != NO_GRAM)
-    routed = routed.select(F.pmod("route", n_shards).cast("int").alias("shard"), "key", "weight")
-    every_part = F.explode(F.sequence(F.lit(0), parts - 1))
-    routed = routed.join(crowded, "shard", "left").withColumn("part", every_part).drop("parts")
 
-    def by_row(sums: DataFrame) -> DataFrame:
-        return sums.groupBy("row").agg(F.sum("weight").alias("weight"))
+    def in_parts(blocks: DataFrame, part: Column) -> GroupedData:
+        cut = blocks.join(crowded, "shard", "left").withColumn("part", part)
+        return cut.drop("parts").groupBy("shard", "part")
 
     def summed(wave: int) -> DataFrame:
-        blocks = _dealt(streams, shared, n_shards, wave).join(crowded, "shard", "left")
-        blocks = blocks.withColumn("part", F.pmod(F.hash("rows"), parts)).drop("parts")
-        due = routed.where(F.col("shard") % WAVES == wave)
-        together = blocks.groupBy("shard", "part").cogroup(due.groupBy("shard", "part"))
-        return stage(by_row(together.applyInArrow(add_up, _SUMS)))
-
-    return by_row(reduce(DataFrame.union, map(summed, range(WAVES))))
+        blocks = in_parts(_dealt(streams, shared, n_shards, wave), F.pmod(F.hash("rows"), parts))
+        every_part = F.explode(F.sequence(F.lit(0), parts - 1))
+        own = in_parts(_dealt_weights(weights, columns, n_shards, wave), every_part)
+        sums = blocks.cogroup(own).applyInArrow(look_up, _ENTRIES)
+        return stage(sums.groupBy("shard").applyInArrow(add_up, _TOTALS))
+
+    by_row = reduce(DataFrame.union, map(summed, range(WAVES))).groupBy("row")
+    return by_row.agg(*[F.sum(F.get("totals", no)).alias(name) for no, name in enumerate(columns)])

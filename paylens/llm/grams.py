@@ -25,19 +25,24 @@ _ESCAPE = np.iinfo(CODE_TYPE).max
 _SIGN_BIT = np.iinfo(np.int64).min
 
 
+def hashed_symbols(words: pa.Array) -> np.ndarray:
+    """The symbols of words that are not listed."""
+    hashes = map(xxhash.xxh3_64_intdigest, byte_strings(words))
+    return np.fromiter(hashes, np.uint64).view(np.int64) | _SIGN_BIT
+
+
 def symbol_stream(words: pa.Array, offsets: np.ndarray, listed: pa.Array):
-    """The symbols of some texts, their offsets, and the numbers of the words that are unlisted."""
+    """The symbols of some texts, and their offsets."""
     numbers = pc.index_in(words, listed).fill_null(-1).to_numpy()
     unlisted = np.flatnonzero(numbers < 0)
-    hashes = map(xxhash.xxh3_64_intdigest, byte_strings(words.take(unlisted)))
     symbols = numbers.astype(np.int64) + FIRST_WORD
-    symbols[unlisted] = np.fromiter(hashes, np.uint64).view(np.int64) | _SIGN_BIT
+    symbols[unlisted] = hashed_symbols(words.take(unlisted))
 
     bounds = offsets + 2 * np.arange(len(offsets))
     stream = np.full(bounds[-1], END)
     stream[bounds[:-1]] = START
     stream[ranges(bounds[:-1] + 1, np.diff(offsets))] = symbols
-    return stream, bounds, unlisted
+    return stream, bounds
 
 
 def pack(symbols: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, pa.Array]:

@@ -15,9 +15,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.llm.arrays import list_column, row_sums
+from paylens.llm.arrays import row_sums
 from paylens.llm.gram_shards import SHARD_PLACES, count_grams, fit_router, sum_weights
-from paylens.llm.grams import PACKED, START, Router, pack, symbol_stream
+from paylens.llm.grams import (
+    FIRST_WORD,
+    PACKED,
+    START,
+    Router,
+    gram_keys,
+    hashed_symbols,
+    pack,
+    symbol_stream,
+)
 from paylens.llm.staging import staging, stored
 from paylens.llm.suffix_tree import Smoothing, grow_tree
 from paylens.llm.tasks import batch_maker, share, sliced, struct_udf
@@ -31,7 +40,8 @@ _SLICE_BYTES = 4 << 20
 _COUNTED_AT_ONCE = 3 << 20
 _SLICES_AT_ONCE = 8
 _WORD_COUNTS = "word binary, count long"
-_DESCRIBED = f"n_tokens long, n_listed long, listed_score double, rare array<binary>, {PACKED}"
+_DESCRIBED = f"n_tokens long, n_listed long, least_score double, {PACKED}"
+_KEYED_COUNTS = "key long, route long, count long"
 
 
 @dataclass(frozen=True)
@@ -41,6 +51,7 @@ class Vocabulary:
     counts: DataFrame
     listed: pa.Array
     listed_counts: np.ndarray
+    listed_from: int
     n_texts: int
     n_tokens: int
     n_distinct: int
@@ -79,9 +90,10 @@ def _word_counts(texts: DataFrame) -> DataFrame:
 def _vocabulary(texts: DataFrame, listed_share: float) -> Vocabulary:
     counts, n_texts = stored(_word_counts(texts), "words"), texts.count()
     n_words, n_distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    frequent = counts.where(F.col("count") >= math.ceil(listed_share * n_words)).toArrow()
+    listed_from = math.ceil(listed_share * n_words)
+    frequent = counts.where(F.col("count") >= listed_from).toArrow()
     frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
-    listed = frequent["word"].combine_chunks(), frequent["count"].to_numpy()
+    listed = frequent["word"].combine_chunks(), frequent["count"].to_numpy(), listed_from
     return Vocabulary(counts, *listed, n_texts, n_words + n_texts, n_distinct + (n_texts > 0))
 
 
@@ -104,8 +116,8 @@ def fit_language_model(
     they occur. Without any text, every token is an unseen word.
 
     The last two settings divide the work and change no score. Words that make up ``listed_share``
-    of all are broadcast, so at most its inverse of them, and the others are joined. A shard holds
-    about ``shard_places`` tokens.
+    of all are broadcast, so at most its inverse of them. The others, and all grams, are looked up
+    by their hashes in shards of about ``shard_places`` tokens.
     """
     if max_context < 1 or min_count < 1:
         raise ValueError("A context needs at least one word and one occurrence.")
@@ -114,7 +126,7 @@ def fit_language_model(
     listed = share(spark, vocabulary.listed)
 
     def encode(column: pa.Array):
-        return pack(*symbol_stream(*split_words(column), listed.value)[:2])
+        return pack(*symbol_stream(*split_words(column), listed.value))
 
     encoded = struct_udf(encode, PACKED, _SLICE_BYTES)("text")
     with staging(spark) as stage:
@@ -127,8 +139,8 @@ def fit_language_model(
 
 
 def _described(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each text's symbols, the root's score of its listed tokens, and its other words."""
-    symbol_counts = np.concatenate([[0, vocabulary.n_texts], vocabulary.listed_counts])
+    """Each text's symbols, and the root's score of it if all its unlisted words were unseen."""
+    symbol_counts = np.concatenate([[0, vocabulary.n_texts], vocabulary.listed_counts, [0]])
     log_root = np.log10(vocabulary.probability(symbol_counts))
     log_root[START] = 0
     shared = share(docs.sparkSession, (vocabulary.listed, log_root))
@@ -136,21 +148,29 @@ def _described(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def describe(texts: pa.Array):
         listed, log_root = shared.value
-        words, word_offsets = split_words(texts)
-        symbols, offsets, rare = symbol_stream(words, word_offsets, listed)
-        n_words, rare_offsets = np.diff(word_offsets), np.searchsorted(rare, word_offsets)
-        return (
-            n_words + 1,
-            n_words - np.diff(rare_offsets) + end_known,
-            row_sums(log_root[np.maximum(symbols, START)], offsets),
-            list_column(words.take(rare), rare_offsets),
-            *pack(symbols, offsets),
-        )
+        symbols, offsets = symbol_stream(*split_words(texts), listed)
+        n_listed = row_sums((symbols >= FIRST_WORD).astype(np.int64), offsets) + end_known
+        least_score = row_sums(log_root[np.maximum(symbols, -1)], offsets)
+        return np.diff(offsets) - 1, n_listed, least_score, *pack(symbols, offsets)
 
     found = struct_udf(describe, _DESCRIBED, _SLICE_BYTES)("text")
     return _numbered(docs.select("doc_id", found.alias("found")))
 
 
+def _unlisted_counts(model: LanguageModel) -> DataFrame:
+    """The words that are not broadcast, as grams of one symbol."""
+    vocabulary, make = model.vocabulary, batch_maker(_KEYED_COUNTS)
+    router = share(model.tree.sparkSession, model.router)
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            windows = hashed_symbols(batch["word"])[:, None]
+            yield make(gram_keys(windows)[0], router.value.routes(windows), batch["count"])
+
+    unlisted = vocabulary.counts.where(F.col("count") < vocabulary.listed_from)
+    return unlisted.mapInArrow(keyed, _KEYED_COUNTS)
+
+
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row for each document: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score``.
 
@@ -159,20 +179,19 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     tokens seen in training. A null or empty text has the end token alone, and rows are scored one
     by one whatever their ids.
     """
-    vocabulary = model.vocabulary
     with staging(docs.sparkSession) as stage:
-        rows = stage(_described(docs, vocabulary))
-        steps = sum_weights(rows.select("row", "codes", "escaped"), model.tree, model.router, stage)
-        rare = rows.select("row", F.explode("rare").alias("word"))
-        by_row = rare.join(vocabulary.counts, "word", "left").groupBy("row")
-        log_root = F.log10(vocabulary.probability(F.zeroifnull("count")))
-        sums = by_row.agg(F.count("count").alias("n_seen"), F.sum(log_root).alias("rare_score"))
-        base_score = F.col("listed_score") + F.zeroifnull("rare_score")
-        scores = rows.join(sums, "row", "left").join(steps, "row", "left").select(
+        rows = stage(_described(docs, model.vocabulary))
+        steps = model.tree.selectExpr("key", "route", "weight AS gain", "0D AS seen", "0D AS known")
+        words = stage(_unlisted_counts(model))
+        words = words.selectExpr("key", "route", "0D", "log10((count + 0.5D) / 0.5D)", "1D")
+        streams = rows.select("row", "codes", "escaped")
+        sums = sum_weights(streams, steps.union(words), model.router, stage)
+        base_score = F.col("least_score") + F.col("seen")
+        scores = rows.join(sums, "row").select(
             "doc_id",
             "n_tokens",
-            (F.col("n_listed") + F.zeroifnull("n_seen")).alias("n_known"),
+            (F.col("n_listed") + F.col("known").cast("long")).alias("n_known"),
             base_score.alias("base_score"),
-            (base_score + F.zeroifnull("weight")).alias("score"),
+            (base_score + F.col("gain")).alias("score"),
         )
         return stored(scores, "scores")

@@ -104,7 +104,7 @@ def test_the_definition_gives_each_history_a_distribution(plain, history):
 @pytest.mark.parametrize(
     "division, read",
     [({}, lambda df: df), ({"listed_share": 0.01, "shard_places": 512}, lost_once)],
-    ids=["roomy shards", "hot grams, joined words and lost tasks"],
+    ids=["roomy shards", "hot grams, unlisted words and lost tasks"],
 )
 def test_scores_follow_the_definition_however_the_work_is_divided(spark, plain, division, read):
     training = read(corpus(spark, TRAINING).select("text"))
