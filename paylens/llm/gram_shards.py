@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from paylens.execution import lookup_table
-from paylens.llm.arrays import binary_column, flat_values, list_column, row_numbers
+from paylens.llm.arrays import binary_column, flat_values, row_numbers
 from paylens.llm.grams import (
     CODE_TYPE,
     EMPTY_GRAM,
@@ -31,6 +31,7 @@ from paylens.llm.grams import (
     gram_keys,
     pack,
     unpack,
+    windows_at,
     windows_of,
 )
 from paylens.llm.staging import Stage
@@ -44,10 +45,11 @@ _HOT_SHARE_OF_SHARD = 1 / 8
 _SAMPLES_PER_SHARD = 1 << 10
 _SLICE_BYTES = 1 << 19
 _BATCHES_AT_ONCE = 32
-_BLOCKS = f"shard int, rows binary, {PACKED}"
+_LOOKED_UP_BYTES = 1 << 18
 _GRAMS = "depth int, key long, suffix long, context long, route long, count long"
 _ENTRIES = "shard int, keys binary, values binary"
-_TOTALS = "row long, totals array<double>"
+_SUMS = ("gram_weights", "word_weights", "word_hits")
+_TOTALS = "row long, gram_weights double, word_weights double, word_hits long"
 
 
 def _task_random() -> np.random.Generator:
@@ -65,7 +67,8 @@ def _estimated_counts(
         chance = _task_random()
         for batch in sliced(batches, "codes", _SLICE_BYTES):
             windows = windows_of(unpack(batch)[0], width)
-            values = values_of(windows[chance.random(len(windows)) < rate])
+            drawn = chance.choice(len(windows), chance.binomial(len(windows), rate), replace=False)
+            values = values_of(windows_at(windows, drawn))
             yield make(values[values != NO_GRAM])
 
     sampled = streams.mapInArrow(sample, "value long")
@@ -87,7 +90,8 @@ def _shard_count(streams: DataFrame, router: Router, other_rows: int = 0) -> int
 
 
 def _shards_of(routes: np.ndarray, n_shards: int) -> np.ndarray:
-    return (routes % n_shards).astype(np.min_scalar_type(n_shards))
+    """The remainders of the routes. NumPy vectorises the division, but not ``%``."""
+    return (routes - routes // n_shards * n_shards).astype(np.min_scalar_type(n_shards))
 
 
 def _in_blocks(shards: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -97,12 +101,15 @@ def _in_blocks(shards: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return order, shards[order[starts]], np.append(starts, len(order))
 
 
-def _dealt(streams: DataFrame, router: Broadcast, n_shards: int, wave: int) -> DataFrame:
-    """Blocks of the windows that a slice of texts sends to a shard, with the ``row`` of each."""
-    make = batch_maker(_BLOCKS)
+def _dealt(
+    streams: DataFrame, router: Broadcast, n_shards: int, wave: int, with_rows: bool = False
+) -> DataFrame:
+    """Blocks of the windows that a slice of texts sends to a shard, and if asked their ``rows``."""
+    schema = f"shard int, {PACKED}" + (", rows binary" if with_rows else "")
+    make = batch_maker(schema)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = router.value.width
+        width, is_due = router.value.width, np.arange(n_shards) % WAVES == wave
         for batch in sliced(batches, "codes", _SLICE_BYTES):
             stream, offsets = unpack(batch)
             windows, texts = windows_of(stream, width), row_numbers(np.diff(offsets))
@@ -111,12 +118,14 @@ def _dealt(streams: DataFrame, router: Broadcast, n_shards: int, wave: int) -> D
             free = np.flatnonzero(routes == NO_GRAM)
             routes[free] = extended(EMPTY_GRAM, rows[texts[free]]) + free - offsets[texts[free]]
             shards = _shards_of(routes, n_shards)
-            due = np.flatnonzero(shards % WAVES == wave)
+            due = np.flatnonzero(is_due.take(shards))
             order, numbers, bounds = _in_blocks(shards[due])
-            packed = pack(windows[due[order]].ravel(), bounds * width)
-            yield make(numbers, binary_column(rows[texts[due[order]]], bounds), *packed)
+            places = due[order]
+            packed = pack(windows_at(windows, places).ravel(), bounds * width)
+            origins = [binary_column(rows[texts[places]], bounds)] if with_rows else []
+            yield make(numbers, *packed, *origins)
 
-    return streams.mapInArrow(deal, _BLOCKS)
+    return streams.mapInArrow(deal, schema)
 
 
 def _frequent_grams(windows: np.ndarray, router: Router, min_count: int) -> Iterator[tuple]:
@@ -128,7 +137,7 @@ def _frequent_grams(windows: np.ndarray, router: Router, min_count: int) -> Iter
         counts, examples = np.bincount(numbers), np.empty(len(keys), np.intp)
         examples[numbers] = np.arange(len(numbers))
         kept = (counts >= min_count) | router.is_hot(keys)
-        grams = windows[places[examples[kept]], -depth - 1 :]
+        grams = windows_at(windows, places[examples[kept]])[:, -depth - 1 :]
         contexts = reduce(extended, grams.T[-2::-1], np.full(len(grams), EMPTY_GRAM))
         links = suffixes[examples[kept]], contexts, router.routes(grams)
         yield np.full(len(grams), depth), keys[kept], *links, counts[kept]
@@ -151,7 +160,7 @@ def count_grams(streams: DataFrame, router: Router, min_count: int, stage: Stage
         return pa.Table.from_batches([make(*level) for level in levels])
 
     def counted(wave: int) -> DataFrame:
-        blocks = _dealt(streams, shared, n_shards, wave).drop("rows")
+        blocks = _dealt(streams, shared, n_shards, wave)
         return stage(blocks.groupBy("shard").applyInArrow(count, _GRAMS))
 
     found = reduce(DataFrame.union, map(counted, range(WAVES)))
@@ -180,30 +189,49 @@ def _totals(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return distinct, np.column_stack([np.bincount(numbers, column) for column in values.T])
 
 
-def _lookup(keys: np.ndarray, values: np.ndarray) -> tuple[pd.Index, np.ndarray]:
-    """An index of the keys and their totals, with a last row of zeros for any other key."""
-    distinct, totals = _totals(keys, values)
-    return pd.Index(distinct), np.pad(totals, ((0, 1), (0, 0)))
+class _Weights:
+    """The total weight of each of some keys; any other key weighs nothing."""
+
+    def __init__(self, keys: np.ndarray, weights: np.ndarray):
+        distinct, totals = _totals(keys, weights)
+        self._index, self._totals = pd.Index(distinct), np.append(totals, 0.0)
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        """The weights of an array of keys of any shape."""
+        return self._totals.take(self._index.get_indexer(keys.ravel())).reshape(keys.shape)
 
 
-def _keyed(weights: pa.Table, columns: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    values = np.column_stack([weights[name].to_numpy() for name in columns])
-    return weights["key"].to_numpy(), values
+def _keyed(weights: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return weights["key"].to_numpy(), weights["weight"].to_numpy()[:, None]
 
 
-def _dealt_weights(weights: DataFrame, columns: list[str], n_shards: int, wave: int) -> DataFrame:
+def _dealt_weights(weights: DataFrame, n_shards: int, wave: int) -> DataFrame:
     make = batch_maker(_ENTRIES)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while some := list(islice(batches, _BATCHES_AT_ONCE)):
             table = pa.Table.from_batches(some)
             shards = _shards_of(table["route"].to_numpy(), n_shards)
-            yield make(*_entries(*_keyed(table, columns), shards))
+            yield make(*_entries(*_keyed(table), shards))
 
     due = (F.col("route") != NO_GRAM) & (F.pmod("route", n_shards) % WAVES == wave)
     return weights.where(due).mapInArrow(deal, _ENTRIES)
 
 
+def _run_sums(blocks: pa.RecordBatch, tables: list[_Weights]) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the ``_SUMS`` of each run of windows that come from one text."""
+    rows = flat_values(blocks["rows"], np.int64)[0]
+    windows = unpack(blocks)[0].reshape(len(rows), -1)
+    keys, hashed = gram_keys(windows), np.flatnonzero(windows[:, -1] < 0)
+    gram_weights, word_weights, word_hits = found = np.zeros((len(_SUMS), len(rows)))
+    for table in tables:
+        gram_weights += table.of(keys).sum(axis=0)
+        word_weights[hashed] += table.of(windows[hashed, -1])
+    word_hits[hashed] = word_weights[hashed] != 0
+    starts = np.flatnonzero(np.diff(rows, prepend=-1))
+    return rows[starts], np.add.reduceat(found, starts, axis=1).T
+
+
 def _crowded_shards(streams: DataFrame, router: Broadcast, n_shards: int) -> DataFrame:
     """Into how many ``parts`` to cut each shard that is crowded by grams the router never saw."""
     width, shard_places = router.value.width, router.value.shard_places
@@ -214,35 +242,32 @@ def _crowded_shards(streams: DataFrame, router: Broadcast, n_shards: int) -> Dat
 
 
 def sum_weights(streams: DataFrame, weights: DataFrame, router: Router, stage: Stage) -> DataFrame:
-    """For each ``row`` of ``streams``, the sums of the weights of all the grams that occur in it.
+    """For each ``row`` of ``streams``, the sums of the weights of all that occurs in it.
 
-    ``weights`` has a ``key``, a ``route`` and any columns of doubles, which are summed under their
-    names; a key may have several rows or none. Only grams without a route are broadcast, which
-    ``MAX_HOT_GRAMS`` bounds. A shard sends back one sum for each text, so never more than it got.
+    ``weights`` has a ``key``, a ``route`` and a ``weight``; a key may have several rows or none.
+    Keys of grams add to ``gram_weights``. The key of an unlisted word is its symbol; it adds to
+    ``word_weights``, and ``word_hits`` counts how often. Only keys without a route are broadcast,
+    which ``MAX_HOT_GRAMS`` bounds. A shard sends back one entry for each text that it met.
     """
-    spark, columns = streams.sparkSession, weights.drop("key", "route").columns
-    make_entries, make_totals, width = batch_maker(_ENTRIES), batch_maker(_TOTALS), len(columns)
+    spark = streams.sparkSession
+    make_entries, make_totals = batch_maker(_ENTRIES), batch_maker(_TOTALS)
     shared, n_shards = share(spark, router), _shard_count(streams, router, weights.count())
     unrouted = weights.where(F.col("route") == NO_GRAM).toArrow()
-    everywhere = share(spark, _lookup(*_keyed(unrouted, columns)))
+    everywhere = share(spark, _Weights(*_keyed(unrouted)))
 
     def look_up(blocks: pa.Table, own: pa.Table) -> pa.Table:
         if not len(blocks):
             return pa.table(make_entries([], [], []))
-        rows = flat_values(blocks["rows"], np.int64)[0]
-        keys = gram_keys(unpack(blocks)[0].reshape(len(rows), -1))
-        found = np.zeros((len(rows), width))
-        for index, values in (everywhere.value, _lookup(*_opened(own, width))):
-            for level in keys:
-                found += values.take(index.get_indexer(level), axis=0)
-        rows, sums = _totals(rows, found)
+        tables = [everywhere.value, _Weights(*_opened(own, 1))]
+        # A few blocks at a time, so that their keys stay in the processor's cache.
+        few = sliced(blocks.to_batches(), "codes", _LOOKED_UP_BYTES)
+        rows, sums = _totals(*map(np.concatenate, zip(*(_run_sums(some, tables) for some in few))))
         homes = _shards_of(extended(EMPTY_GRAM, rows), math.ceil(n_shards / WAVES))
         return pa.table(make_entries(*_entries(rows, sums, homes)))
 
     def add_up(entries: pa.Table) -> pa.Table:
-        rows, sums = _totals(*_opened(entries, width))
-        offsets = np.arange(len(rows) + 1) * width
-        return pa.table(make_totals(rows, list_column(sums.ravel(), offsets)))
+        rows, sums = _totals(*_opened(entries, len(_SUMS)))
+        return pa.table(make_totals(rows, *sums.T))
 
     crowded, parts = _crowded_shards(streams, shared, n_shards), F.coalesce("parts", F.lit(1))
 
@@ -251,11 +276,12 @@ def sum_weights(streams: DataFrame, weights: DataFrame, router: Router, stage: S
         return cut.drop("parts").groupBy("shard", "part")
 
     def summed(wave: int) -> DataFrame:
-        blocks = in_parts(_dealt(streams, shared, n_shards, wave), F.pmod(F.hash("rows"), parts))
+        windows = _dealt(streams, shared, n_shards, wave, with_rows=True)
+        blocks = in_parts(windows, F.when(parts > 1, F.pmod(F.hash("rows"), parts)).otherwise(0))
         every_part = F.explode(F.sequence(F.lit(0), parts - 1))
-        own = in_parts(_dealt_weights(weights, columns, n_shards, wave), every_part)
+        own = in_parts(_dealt_weights(weights, n_shards, wave), every_part)
         sums = blocks.cogroup(own).applyInArrow(look_up, _ENTRIES)
         return stage(sums.groupBy("shard").applyInArrow(add_up, _TOTALS))
 
     by_row = reduce(DataFrame.union, map(summed, range(WAVES))).groupBy("row")
-    return by_row.agg(*[F.sum(F.get("totals", no)).alias(name) for no, name in enumerate(columns)])
+    return by_row.agg(*[F.sum(name).alias(name) for name in _SUMS])

@@ -57,7 +57,7 @@ def unpack(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The symbols and offsets that the ``PACKED`` columns hold."""
     codes, offsets = flat_values(rows["codes"], CODE_TYPE)
     symbols = codes.astype(np.int64)
-    symbols[codes == _ESCAPE] = flat_values(rows["escaped"], np.int64)[0]
+    symbols[np.flatnonzero(codes == _ESCAPE)] = flat_values(rows["escaped"], np.int64)[0]
     return symbols, offsets
 
 
@@ -67,6 +67,13 @@ def windows_of(stream: np.ndarray, width: int) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(padded, width)
 
 
+def windows_at(windows: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``windows[places]``, several times faster because each window is copied as one value."""
+    width = windows.shape[1]
+    whole = windows.view(f"V{width * windows.itemsize}")[:, 0]
+    return whole[places].view(windows.dtype).reshape(-1, width)
+
+
 def extended(keys: np.ndarray, earlier: np.ndarray) -> np.ndarray:
     """The keys of grams after each has got one more symbol in front."""
     return mix((keys + earlier).view(np.uint64)).view(np.int64)

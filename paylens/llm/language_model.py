@@ -12,38 +12,46 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.llm.arrays import row_sums
 from paylens.llm.gram_shards import SHARD_PLACES, count_grams, fit_router, sum_weights
-from paylens.llm.grams import (
-    FIRST_WORD,
-    PACKED,
-    START,
-    Router,
-    gram_keys,
-    hashed_symbols,
-    pack,
-    symbol_stream,
-)
+from paylens.llm.grams import FIRST_WORD, PACKED, START, Router, hashed_symbols, pack, symbol_stream
 from paylens.llm.staging import staging, stored
 from paylens.llm.suffix_tree import Smoothing, grow_tree
 from paylens.llm.tasks import batch_maker, share, sliced, struct_udf
 from paylens.llm.words import split_words
 
-MAX_CONTEXT = 3
-MIN_COUNT = 3
-LISTED_SHARE = 5e-7
-
 _SLICE_BYTES = 4 << 20
 _COUNTED_AT_ONCE = 3 << 20
 _SLICES_AT_ONCE = 8
 _WORD_COUNTS = "word binary, count long"
 _DESCRIBED = f"n_tokens long, n_listed long, least_score double, {PACKED}"
+_STREAM_COLUMNS = ("row", "codes", "escaped")
 _KEYED_COUNTS = "key long, route long, count long"
 
 
+@dataclass(frozen=True)
+class TreeSettings:
+    """Contexts have up to ``max_context`` words, and list what follows them ``min_count`` times.
+
+    The last two settings divide the work and change no score. Words that make up ``listed_share``
+    of all are broadcast, so at most its inverse of them. The others, and all grams, are looked up
+    by their hashes in shards of about ``shard_places`` tokens.
+    """
+
+    max_context: int = 3
+    min_count: int = 3
+    smoothing: Smoothing = Smoothing()
+    listed_share: float = 5e-7
+    shard_places: int = SHARD_PLACES
+
+    def __post_init__(self):
+        if self.max_context < 1 or self.min_count < 1:
+            raise ValueError("A context needs at least one word and one occurrence.")
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The ``counts`` of all words, and a copy of the frequent ones, small enough to share."""
@@ -97,49 +105,11 @@ def _vocabulary(texts: DataFrame, listed_share: float) -> Vocabulary:
     return Vocabulary(counts, *listed, n_texts, n_words + n_texts, n_distinct + (n_texts > 0))
 
 
-def _numbered(found: DataFrame) -> DataFrame:
-    """Open the struct ``found`` and add a ``row`` number, which holds once the table is written."""
-    return found.select(F.monotonically_increasing_id().alias("row"), "*", "found.*").drop("found")
-
+def _described(docs: DataFrame, vocabulary: Vocabulary, *carried: Column | str) -> DataFrame:
+    """Each text's symbols, and the root's score of it if all its unlisted words were unseen.
 
-def fit_language_model(
-    docs: DataFrame,
-    max_context: int = MAX_CONTEXT,
-    min_count: int = MIN_COUNT,
-    smoothing: Smoothing = Smoothing(),
-    listed_share: float = LISTED_SHARE,
-    shard_places: int = SHARD_PLACES,
-) -> LanguageModel:
-    """Learn contexts of up to ``max_context`` words from every text; a null text is empty.
-
-    A context lists each token that follows it ``min_count`` times. Repeated rows count as often as
-    they occur. Without any text, every token is an unseen word.
-
-    The last two settings divide the work and change no score. Words that make up ``listed_share``
-    of all are broadcast, so at most its inverse of them. The others, and all grams, are looked up
-    by their hashes in shards of about ``shard_places`` tokens.
+    The texts get a ``row`` number, which holds once the table is written.
     """
-    if max_context < 1 or min_count < 1:
-        raise ValueError("A context needs at least one word and one occurrence.")
-    spark, texts = docs.sparkSession, docs.select("text")
-    vocabulary = _vocabulary(texts, listed_share)
-    listed = share(spark, vocabulary.listed)
-
-    def encode(column: pa.Array):
-        return pack(*symbol_stream(*split_words(column), listed.value))
-
-    encoded = struct_udf(encode, PACKED, _SLICE_BYTES)("text")
-    with staging(spark) as stage:
-        streams = stage(_numbered(texts.select(encoded.alias("found"))))
-        router = fit_router(streams, max_context + 1, shard_places)
-        grams = count_grams(streams, router, min_count, stage)
-        root = vocabulary.probability(F.col("count"))
-        tree = stored(grow_tree(grams, root, max_context, smoothing, stage), "suffix-tree")
-    return LanguageModel(vocabulary, tree, router)
-
-
-def _described(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each text's symbols, and the root's score of it if all its unlisted words were unseen."""
     symbol_counts = np.concatenate([[0, vocabulary.n_texts], vocabulary.listed_counts, [0]])
     log_root = np.log10(vocabulary.probability(symbol_counts))
     log_root[START] = 0
@@ -153,24 +123,61 @@ def _described(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         least_score = row_sums(log_root[np.maximum(symbols, -1)], offsets)
         return np.diff(offsets) - 1, n_listed, least_score, *pack(symbols, offsets)
 
-    found = struct_udf(describe, _DESCRIBED, _SLICE_BYTES)("text")
-    return _numbered(docs.select("doc_id", found.alias("found")))
+    found = struct_udf(describe, _DESCRIBED, _SLICE_BYTES)("text").alias("found")
+    row = F.monotonically_increasing_id().alias("row")
+    return docs.select(*carried, found).select(row, "*", "found.*").drop("found")
+
+
+def _grown(rows: DataFrame, vocabulary: Vocabulary, settings: TreeSettings) -> LanguageModel:
+    streams, root = rows.select(*_STREAM_COLUMNS), vocabulary.probability(F.col("count"))
+    router = fit_router(streams, settings.max_context + 1, settings.shard_places)
+    with staging(rows.sparkSession) as stage:
+        grams = count_grams(streams, router, settings.min_count, stage)
+        steps = grow_tree(grams, root, settings.max_context, settings.smoothing, stage)
+        return LanguageModel(vocabulary, stored(steps, "suffix-tree"), router)
 
 
 def _unlisted_counts(model: LanguageModel) -> DataFrame:
-    """The words that are not broadcast, as grams of one symbol."""
+    """The words that are not broadcast, keyed by their symbols and routed like their grams."""
     vocabulary, make = model.vocabulary, batch_maker(_KEYED_COUNTS)
     router = share(model.tree.sparkSession, model.router)
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            windows = hashed_symbols(batch["word"])[:, None]
-            yield make(gram_keys(windows)[0], router.value.routes(windows), batch["count"])
+            symbols = hashed_symbols(batch["word"])
+            yield make(symbols, router.value.routes(symbols[:, None]), batch["count"])
 
     unlisted = vocabulary.counts.where(F.col("count") < vocabulary.listed_from)
     return unlisted.mapInArrow(keyed, _KEYED_COUNTS)
 
 
+def _scores(rows: DataFrame, model: LanguageModel) -> DataFrame:
+    with staging(rows.sparkSession) as stage:
+        words = stage(_unlisted_counts(model))
+        above_unseen = words.selectExpr("key", "route", "log10((count + 0.5D) / 0.5D)")
+        weights = model.tree.select("key", "route", "weight").union(above_unseen)
+        sums = sum_weights(rows.select(*_STREAM_COLUMNS), weights, model.router, stage)
+        base_score = F.col("least_score") + F.col("word_weights")
+        scores = rows.join(sums, "row").select(
+            "doc_id",
+            "n_tokens",
+            (F.col("n_listed") + F.col("word_hits")).alias("n_known"),
+            base_score.alias("base_score"),
+            (base_score + F.col("gram_weights")).alias("score"),
+        )
+        return stored(scores, "scores")
+
+
+def fit_language_model(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> LanguageModel:
+    """Learn a suffix tree from every text; a null text is empty.
+
+    Repeated rows count as often as they occur. Without any text, every token is an unseen word.
+    """
+    vocabulary = _vocabulary(docs.select("text"), settings.listed_share)
+    with staging(docs.sparkSession) as stage:
+        return _grown(stage(_described(docs, vocabulary)), vocabulary, settings)
+
+
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row for each document: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score``.
 
@@ -180,18 +187,19 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     by one whatever their ids.
     """
     with staging(docs.sparkSession) as stage:
-        rows = stage(_described(docs, model.vocabulary))
-        steps = model.tree.selectExpr("key", "route", "weight AS gain", "0D AS seen", "0D AS known")
-        words = stage(_unlisted_counts(model))
-        words = words.selectExpr("key", "route", "0D", "log10((count + 0.5D) / 0.5D)", "1D")
-        streams = rows.select("row", "codes", "escaped")
-        sums = sum_weights(streams, steps.union(words), model.router, stage)
-        base_score = F.col("least_score") + F.col("seen")
-        scores = rows.join(sums, "row").select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_listed") + F.col("known").cast("long")).alias("n_known"),
-            base_score.alias("base_score"),
-            (base_score + F.col("gain")).alias("score"),
-        )
-        return stored(scores, "scores")
+        return _scores(stage(_described(docs, model.vocabulary, "doc_id")), model)
+
+
+def fit_and_score(
+    docs: DataFrame, training: Column, settings: TreeSettings = TreeSettings()
+) -> tuple[LanguageModel, DataFrame]:
+    """Learn from the documents for which ``training`` is true, and score all of them.
+
+    The results are those of ``fit_language_model`` and ``score_texts``, but the texts are turned
+    into symbols only once. ``training`` must be deterministic; where it is null, it is false.
+    """
+    vocabulary = _vocabulary(docs.where(training).select("text"), settings.listed_share)
+    with staging(docs.sparkSession) as stage:
+        rows = stage(_described(docs, vocabulary, "doc_id", training.alias("training")))
+        model = _grown(rows.where("training"), vocabulary, settings)
+        return model, _scores(rows, model)

@@ -8,7 +8,7 @@ from paylens.llm.corpus import in_fold
 from paylens.llm.decontamination import find_contamination
 from paylens.llm.hamming_search import nearest_codes, sign_code
 from paylens.llm.language_id import fit_language_id, identify_language
-from paylens.llm.language_model import fit_language_model, score_texts
+from paylens.llm.language_model import fit_and_score
 from paylens.llm.near_duplicates import Similarity, near_duplicate_groups
 from paylens.llm.packing import cut_pieces, place_pieces
 from paylens.llm.quality import fit_quality, score_quality
@@ -101,8 +101,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of every text, by a model learned from four fifths of them."""
     docs, held_out = _documents(spark, data_dir), in_fold(5, 1)
-    model = fit_language_model(docs.where(~held_out))
-    return score_texts(docs, model).select(
+    model, scores = fit_and_score(docs, training=~held_out)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

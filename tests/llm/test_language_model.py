@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from paylens.llm import grams, queries
 from paylens.llm.arrays import offsets_of
-from paylens.llm.language_model import fit_language_model, score_texts
+from paylens.llm.language_model import TreeSettings, fit_and_score, fit_language_model, score_texts
 from paylens.llm.suffix_tree import Smoothing
 from tests.llm.brute_force import words
 from tests.llm.corpora import ODD_ROWS, corpus
@@ -108,7 +108,7 @@ def test_the_definition_gives_each_history_a_distribution(plain, history):
 )
 def test_scores_follow_the_definition_however_the_work_is_divided(spark, plain, division, read):
     training = read(corpus(spark, TRAINING).select("text"))
-    model = fit_language_model(training, **division)
+    model = fit_language_model(training, TreeSettings(**division))
     assert model.router.hot.empty == (not division)
     states = mapping(model.tree.where("is_state").groupBy("depth").count(), "depth", "count")
     assert states == Counter(map(len, plain.states))
@@ -119,6 +119,20 @@ def test_scores_follow_the_definition_however_the_work_is_divided(spark, plain,
     assert score[100] > base[100] > score[101]
 
 
+def test_fitting_and_scoring_together_learns_only_from_the_chosen_rows(spark):
+    rows = TRAINING + SCORED
+    chosen = PlainTree(text for doc_id, text in rows if doc_id is not None and doc_id % 4)
+    settings = TreeSettings(listed_share=0.2, shard_places=512)
+    _, scores = fit_and_score(corpus(spark, rows), F.col("doc_id") % 4 != 0, settings)
+    assert_same_rows(scores, [chosen.scores(*row) for row in rows])
+
+
+@given(st.integers(1, 5), st.lists(st.integers(0, 19)))
+def test_windows_are_gathered_as_by_plain_indexing(width, places):
+    windows, places = grams.windows_of(np.arange(-10, 10), width), np.array(places, np.intp)
+    assert np.array_equal(grams.windows_at(windows, places), windows[places])
+
+
 def test_a_word_that_fills_a_third_of_the_text_crowds_no_route():
     stream = np.random.default_rng(0).integers(10, 1000, 30_000)
     stream[::3] = 5
