@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paylens.domain import CLASS_COLUMNS, EXPERIENCE
+from paylens.domain import CLASS_COLUMNS, EXPERIENCE, SALARY
+from paylens.execution import stored_table
 from paylens.jobs.explore import explore, overview
 from paylens.operators import charts
 from paylens.operators.tokens import frequent_tokens
@@ -49,14 +50,20 @@ def experience_trend_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.experience_trend_band(filled_reports(spark, data_dir, EXPERIENCE))
 
 
+def _salary_boxes(spark: SparkSession, data_dir: str) -> charts.SalaryBoxes:
+    """Exact quartiles take several passes, so the reports are cleaned once into a narrow table."""
+    clean = clean_reports(spark, data_dir, *CLASS_COLUMNS).select("row_id", *CLASS_COLUMNS, SALARY)
+    return charts.SalaryBoxes(stored_table(clean, "classed-salaries"))
+
+
 def salary_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact box-plot numbers of salary for each title, city and degree."""
-    return charts.SalaryBoxes(clean_reports(spark, data_dir, *CLASS_COLUMNS)).boxes()
+    return _salary_boxes(spark, data_dir).boxes()
 
 
 def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports whose salary lies beyond the whiskers of their title, city or degree."""
-    return charts.SalaryBoxes(clean_reports(spark, data_dir, *CLASS_COLUMNS)).outliers()
+    return _salary_boxes(spark, data_dir).outliers()
 
 
 def mean_salary_by_city(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,6 +93,12 @@ def test_training_passes_read_stored_features_and_not_the_raw_reports(plan_of):
     assert "salary_raw" not in plan and "skills" not in plan
 
 
+@pytest.mark.parametrize("query", [exploration.salary_box_stats, exploration.salary_outliers])
+def test_box_plot_passes_read_stored_classes_and_not_the_raw_reports(spark, small_dir, query):
+    files = query(spark, small_dir).inputFiles()
+    assert files and not any("salary_raw" in name for name in files)
+
+
 def test_running_totals_take_one_shuffle(spark, plan_of):
     summed = slice_and_sum(spark.range(9).selectExpr("-id AS x", "id AS weight"), ["x"])
     assert plan_of(lambda *_: summed).count("Exchange") == 1
