@@ -23,7 +23,7 @@ from paylens.llm.components import connected_components
 from paylens.llm.corpus import document_key, unused_name
 from paylens.llm.hyperminhash import BUCKETS
 from paylens.llm.skew import join_totals
-from paylens.llm.staging import Stage, staging, stored
+from paylens.llm.staging import Stage, measured_broadcasts, staging, stored
 from paylens.llm.tasks import struct_udf
 
 CROWDED_BUCKET = 16
@@ -181,7 +181,7 @@ def near_duplicate_groups(
     share an id are told apart by their ``document_key``, and repeated rows get equal results.
     ``crowded_bucket`` is the size above which a bucket's members are not paired directly.
     """
-    with staging(docs.sparkSession) as stage:
+    with measured_broadcasts(docs.sparkSession), staging(docs.sparkSession) as stage:
         sketches = stage(_sketches(docs, similarity.shingle_words))
         nodes = stage(_nodes(sketches))
         labelled = _labelled(nodes, _components(docs, nodes, similarity, crowded_bucket, stage))
@@ -203,4 +203,4 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     key = unused_name(docs, "key")
     firsts = near_duplicate_groups(docs, similarity).where("first").select(F.col("key").alias(key))
     distinct = docs.withColumn(key, document_key()).dropDuplicates([key])
-    return distinct.join(firsts.distinct(), key, "semi").drop(key)
+    return distinct.join(firsts.distinct().hint("merge"), key, "semi").drop(key)

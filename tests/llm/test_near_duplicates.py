@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from paylens.llm import hyperminhash
 from paylens.llm.arrays import offsets_of
@@ -83,3 +84,19 @@ def test_exactly_one_row_of_each_group_stays(spark):
     rows = [(5, base), (3, edited(base, 1, 2)), (None, base), (8, edited(base, 2, 100))]
     kept = drop_near_duplicates(corpus(spark, [*rows, *ODD_ROWS]))
     assert_same_rows(kept, corpus(spark, [rows[1], rows[3], *dict.fromkeys(ODD_ROWS)]))
+
+
+def test_no_table_is_broadcast_by_the_size_of_its_files(spark, monkeypatch, capsys):
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        writer._df.explain()
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    threshold, base = spark.conf.get("spark.sql.autoBroadcastJoinThreshold"), prose("base", 300)
+    drop_near_duplicates(corpus(spark, [(1, base), (2, edited(base, 1, 2))])).explain()
+    plans = capsys.readouterr().out
+    assert "right_shingles" in plans and "Broadcast" not in plans
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == threshold
+    assert spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) is None
