@@ -1,4 +1,8 @@
-"""Gradient boosting with squared error, grown by MLlib with every feature open to every split."""
+"""Gradient boosting with squared error, with every feature open to every split.
+
+MLlib visits each feature of each row on each level of each tree. Large tables are therefore binned
+at MLlib's thresholds and merged first, and the same trees are grown from sums over their codes.
+"""
 
 from dataclasses import dataclass
 from typing import ClassVar
@@ -7,11 +11,16 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 
 from paylens.domain import SEED
+from paylens.models.binned_boosting import MAX_BINNED_DEPTH, boost
+from paylens.models.binning import binned
 from paylens.models.fitted import FittedModel
 from paylens.models.mllib import MAX_DEPTH, grow_trees
 from paylens.operators.condensing import condensed
 from paylens.operators.features import REPORT_FEATURES, FeatureSpec
 
+# With fewer distinct inputs a fit's time goes into starting jobs, which binning does not save.
+MIN_BINNED_INPUTS = 200_000
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
@@ -40,4 +49,8 @@ class BoostedTrees:
             maxIter=self.rounds, stepSize=self.learning_rate / 2, maxDepth=self.max_depth, seed=SEED
         )
         with condensed(train, spec) as (inputs, weighted):
-            return grow_trees(learner, inputs, weighted, key=spec.columns)
+            if self.max_depth > MAX_BINNED_DEPTH or inputs.count() < MIN_BINNED_INPUTS:
+                return grow_trees(learner, inputs, weighted, key=spec.columns)
+            steps = [1.0, *[self.learning_rate] * (self.rounds - 1)]
+            with binned(inputs, weighted) as rows:
+                return FittedModel(rows.encoding, boost(rows, steps, self.max_depth), weighted)

@@ -4,6 +4,7 @@ MLlib sums split statistics for every feature across all executors, one scan for
 """
 
 import math
+import sys
 from collections.abc import Sequence
 from itertools import pairwise
 
@@ -19,6 +20,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylens.domain import SEED
 from paylens.execution import checkpointed
 from paylens.models.fitted import FittedModel, fit_encoding
 from paylens.models.trees import Ensemble, Question
@@ -32,6 +34,8 @@ MAX_DEPTH = 16
 
 _MIN_ROWS_PER_TASK = 16_000
 _MAX_ROWS_PER_TASK = 1_000_000
+_RANK_STEPS = 1_000
+_MLLIB_MAX_DEPTH = 30
 
 
 def _in_fixed_order(df: DataFrame, key: list[str]) -> DataFrame:
@@ -85,6 +89,29 @@ def _ensemble(nodes: pa.Table, weights: Sequence[float], features: list[str]) ->
     return Ensemble(0.0, list(questions), [splits for splits, _ in trees], leaves)
 
 
+def number_thresholds(inputs: DataFrame, spec: FeatureSpec, name: str) -> list[float]:
+    """The thresholds that MLlib's boosting offers for a number of condensed rows, in order.
+
+    MLlib shows them only in a model, and a deep tree that learns the number's rank uses them all.
+    """
+    number = F.coalesce(F.col(name).cast("double"), F.lit(-sys.float_info.max)).alias(name)
+    rows = _in_fixed_order(inputs, spec.columns).select(number, spec.weight)
+    distinct, shares = inputs.select(number).distinct(), np.linspace(0, 1, _RANK_STEPS + 1)
+    knots = np.unique(distinct.approxQuantile(name, shares.tolist(), 0.1 / _RANK_STEPS))
+
+    @F.arrow_udf("double")
+    def rank(values: pa.Array) -> pa.Array:
+        return pa.array(np.interp(values.to_numpy(), knots, np.arange(len(knots))))
+
+    vectors = array_to_vector(F.array(name)).alias("features")
+    learner = GBTRegressor(
+        maxIter=1, maxDepth=_MLLIB_MAX_DEPTH, maxBins=NUMBER_BINS, weightCol=spec.weight, seed=SEED
+    )
+    grown = learner.fit(checkpointed(rows.select(vectors, rank(name).alias("label"), spec.weight)))
+    nodes = _nodes_of(inputs.sparkSession, grown)
+    return np.unique(nodes["threshold"].to_numpy()[nodes["left"].to_numpy() >= 0]).tolist()
+
+
 def grow_trees(
     learner: GBTRegressor | RandomForestRegressor,
     train: DataFrame,

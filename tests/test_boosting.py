@@ -3,10 +3,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from paylens.models import scoring
+from paylens.models import boosting, scoring
 from paylens.models.boosting import BoostedTrees
 from paylens.models.comparison import evaluate, fit_and_evaluate
 from paylens.operators.features import REPORT_FEATURES, FeatureSpec
+from paylens.operators.sampling import train_rows
 from paylens.plans.inputs import training_data
 from tests.support import column, table
 
@@ -90,3 +91,31 @@ def test_one_row_without_features_is_predicted_as_it_is(spark):
     assert column(BoostedTrees(rounds=3).fit(rows, spec).transform(rows), "prediction") == [7.0]
     with pytest.raises(ValueError, match="no rows"):
         BoostedTrees().fit(rows.limit(0), spec)
+
+
+def fit_as_if_large(monkeypatch, learner, *arguments):
+    monkeypatch.setattr(boosting, "MIN_BINNED_INPUTS", 1)
+    monkeypatch.setattr(boosting, "grow_trees", None)
+    monkeypatch.setattr("paylens.models.binned_boosting._ROWS_PER_TASK", 100)
+    return learner.fit(*arguments)
+
+
+def test_trees_on_binned_rows_equal_trees_grown_on_every_row(spark, frame, monkeypatch):
+    rows, fit = spark.createDataFrame(frame), BoostedTrees(rounds=8, learning_rate=0.3, max_depth=3)
+    predicted = fit_as_if_large(monkeypatch, fit, rows, SPEC).transform(rows)
+    assert column(predicted, "prediction") == pytest.approx(row_by_row(frame, fit), rel=1e-9)
+
+
+def test_binning_keeps_the_thresholds_and_deep_trees_of_mllib(spark, medium_dir, monkeypatch):
+    rows, fit = train_rows(training_data(spark, medium_dir).rows), BoostedTrees(3, max_depth=8)
+    expected = column(fit.fit(rows).transform(rows), "prediction")
+    predicted = fit_as_if_large(monkeypatch, fit, rows).transform(rows)
+    assert column(predicted, "prediction") == pytest.approx(expected, rel=1e-9)
+
+
+@pytest.mark.parametrize("values", [[(None, 7.0)], [(None, 9.0), (-5.0, 1.0), (1e300, 3.0)]])
+def test_binned_rows_may_lack_numbers_and_classes(spark, monkeypatch, values):
+    spec = FeatureSpec(label="y", numbers=("x",), classes=("kind",))
+    rows = table(spark, "x double, y double", values).withColumn("kind", F.lit(None).cast("string"))
+    model = fit_as_if_large(monkeypatch, BoostedTrees(rounds=2), rows, spec)
+    assert column(model.transform(rows), "prediction") == column(rows, "y")
