@@ -4,6 +4,8 @@ MLlib visits each feature of each row on each level of each tree. Large tables a
 at MLlib's thresholds and merged first, and the same trees are grown from sums over their codes.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from paylens.domain import SEED
 from paylens.models.binned_boosting import MAX_BINNED_DEPTH, boost
-from paylens.models.binning import binned
+from paylens.models.binning import BinnedRows, binned
 from paylens.models.fitted import FittedModel
 from paylens.models.mllib import MAX_DEPTH, grow_trees
 from paylens.operators.condensing import condensed
@@ -42,15 +44,31 @@ class BoostedTrees:
         if not 0 < self.learning_rate <= 1:
             raise ValueError("The learning rate must be above 0 and at most 1.")
 
-    def fit(self, train: DataFrame, spec: FeatureSpec = REPORT_FEATURES) -> FittedModel:
+    def fit(
+        self, train: DataFrame | BinnedRows, spec: FeatureSpec = REPORT_FEATURES
+    ) -> FittedModel:
         """Fit on all of the given rows. Only the first scan reads more than the distinct inputs."""
+        if isinstance(train, BinnedRows):
+            steps = [1.0, *[self.learning_rate] * (self.rounds - 1)]
+            return FittedModel(train.encoding, boost(train, steps, self.max_depth), spec)
         # MLlib fits each tree to twice the residual, so its step is half the learning rate.
         learner = GBTRegressor(
             maxIter=self.rounds, stepSize=self.learning_rate / 2, maxDepth=self.max_depth, seed=SEED
         )
-        with condensed(train, spec) as (inputs, weighted):
-            if self.max_depth > MAX_BINNED_DEPTH or inputs.count() < MIN_BINNED_INPUTS:
-                return grow_trees(learner, inputs, weighted, key=spec.columns)
-            steps = [1.0, *[self.learning_rate] * (self.rounds - 1)]
+        with boosting_rows(train, spec, self.max_depth) as (rows, weighted):
+            if isinstance(rows, BinnedRows):
+                return self.fit(rows, weighted)
+            return grow_trees(learner, rows, weighted, key=spec.columns)
+
+
+@contextmanager
+def boosting_rows(
+    train: DataFrame, spec: FeatureSpec, max_depth: int
+) -> Iterator[tuple[DataFrame | BinnedRows, FeatureSpec]]:
+    """For a block of fits, the condensed rows, binned if that pays, and the spec to read them."""
+    with condensed(train, spec) as (inputs, weighted):
+        if max_depth > MAX_BINNED_DEPTH or inputs.count() < MIN_BINNED_INPUTS:
+            yield inputs, weighted
+        else:
             with binned(inputs, weighted) as rows:
-                return FittedModel(rows.encoding, boost(rows, steps, self.max_depth), weighted)
+                yield rows, weighted

@@ -5,10 +5,11 @@ import itertools
 import random
 import statistics
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from paylens.domain import SEED
 from paylens.execution import collect_bounded, concurrently, local_table
 from paylens.models import scoring
-from paylens.models.boosting import BoostedTrees
+from paylens.models.binning import BinnedRows
+from paylens.models.boosting import BoostedTrees, boosting_rows
 from paylens.models.comparison import (
     BOOSTED_TREES,
     ELASTIC_NET,
@@ -94,9 +96,29 @@ class Folds:
     inputs: DataFrame
     weighted: FeatureSpec
     digests: dict[int, tuple[int, int]]
+    binned: Mapping[int, BinnedRows] = field(default_factory=dict)
+
+    @contextmanager
+    def ready_for(self, learners: Sequence[Learner], fold_nos: Collection[int]) -> Iterator[Self]:
+        """For a block, bin the rows outside each of some folds once for all boosted fits."""
+        depths = [learner.max_depth for learner in learners if isinstance(learner, BoostedTrees)]
+        binned = {}
+        with ExitStack() as stack:
+
+            def bin_without(fold_no: int) -> None:
+                train = self.inputs.where(F.col("fold_no") != fold_no)
+                rows, _ = stack.enter_context(boosting_rows(train, self.weighted, max(depths)))
+                if isinstance(rows, BinnedRows):
+                    binned[fold_no] = rows
+
+            if depths:
+                concurrently(self.rows.sparkSession, [partial(bin_without, no) for no in fold_nos])
+            yield replace(self, binned=binned)
 
     def fit_without(self, fold_no: int, learner: Learner) -> Predictor:
         """Fit on all other folds."""
+        if isinstance(learner, BoostedTrees) and fold_no in self.binned:
+            return learner.fit(self.binned[fold_no], self.weighted).predictor
         merged = learner.takes_condensed
         table, spec = (self.inputs, self.weighted) if merged else (self.rows, self.spec)
         return learner.fit(table.where(F.col("fold_no") != fold_no), spec).predictor
@@ -149,8 +171,9 @@ class Search:
             for fold_no in self.fold_nos:
                 if (no, fold_no) not in finished:
                     fits[family, fold_no].append(no)
-        calls = [partial(self._score, nos, fold_no, run_no) for (_, fold_no), nos in fits.items()]
-        concurrently(self.spark, calls, self.at_once)
+        with self.folds.ready_for(self.candidates, {fold_no for _, fold_no in fits}) as folds:
+            calls = [partial(self._score, folds, nos, no, run_no) for (_, no), nos in fits.items()]
+            concurrently(self.spark, calls, self.at_once)
         return sum(map(len, fits.values()))
 
     def fold_scores(self) -> list[list[float | None]]:
@@ -163,16 +186,17 @@ class Search:
         scores = collect_bounded(self.scores(), fits, "scores in one search")
         return {(score.candidate_no, score.fold_no): score for score in scores}
 
-    def _fit(self, family: Sequence[Learner], fold_no: int) -> list[Predictor]:
+    @staticmethod
+    def _fit(folds: Folds, family: Sequence[Learner], fold_no: int) -> list[Predictor]:
         if len(family) == 1:
-            return [self.folds.fit_without(fold_no, family[0])]
-        longest = self.folds.fit_without(fold_no, max(family, key=lambda learner: learner.rounds))
+            return [folds.fit_without(fold_no, family[0])]
+        longest = folds.fit_without(fold_no, max(family, key=lambda learner: learner.rounds))
         return [longest.first_trees(learner.rounds) for learner in family]
 
-    def _score(self, numbers: Sequence[int], fold_no: int, run_no: int) -> None:
-        family, spec = [self.candidates[no] for no in numbers], self.folds.weighted
-        predictions = scoring.predictions(self._fit(family, fold_no), spec)
-        held_out = self.folds.inputs.where(F.col("fold_no") == fold_no)
+    def _score(self, folds: Folds, numbers: Sequence[int], fold_no: int, run_no: int) -> None:
+        family, spec = [self.candidates[no] for no in numbers], folds.weighted
+        predictions = scoring.predictions(self._fit(folds, family, fold_no), spec)
+        held_out = folds.inputs.where(F.col("fold_no") == fold_no)
         predicted = held_out.select("*", F.posexplode(predictions).alias("member", "prediction"))
         metrics = collect_bounded(condensed_r2(predicted, spec, ["member"]), len(family), "scores")
         scores = [

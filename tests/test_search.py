@@ -1,6 +1,9 @@
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
+from paylens.models import boosting
 from paylens.models.boosting import BoostedTrees
 from paylens.models.comparison import evaluate
 from paylens.models.elastic_net import ElasticNet
@@ -112,3 +115,13 @@ def test_tuning_scores_each_fold_on_the_others_and_never_sees_test_rows(rows, tm
     assert tuning.fold_scores[tuning.best_no][1] == pytest.approx(by_hand.r2, rel=1e-9)
     assert tuning.best.model.encoding.row_count == 480
     assert evaluate(tuning.best.model, rows.where("split = 'test'"), SPEC).r2 > 0.7
+
+
+def test_large_folds_are_binned_once_for_all_candidates(folds, tmp_path, monkeypatch):
+    space = SearchSpace(BoostedTrees(rounds=3), {"max_depth": (1, 2)})
+    plain, large = (Search(folds, space, str(tmp_path / name)) for name in ("plain", "large"))
+    plain.run()
+    monkeypatch.setattr(boosting, "MIN_BINNED_INPUTS", 1)
+    monkeypatch.setattr(boosting, "binned", Mock(wraps=boosting.binned))
+    assert (large.run(), large.run(), boosting.binned.call_count) == (6, 0, 3)
+    assert large.fold_scores() == [pytest.approx(r2, rel=1e-9) for r2 in plain.fold_scores()]
