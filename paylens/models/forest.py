@@ -1,5 +1,6 @@
 """The random forest, grown by MLlib."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from paylens.domain import SEED
 from paylens.models.fitted import FittedModel
-from paylens.models.mllib import MAX_DEPTH, grow_trees
+from paylens.models.mllib import MAX_DEPTH, grow_to_depths
 from paylens.operators.features import REPORT_FEATURES, FeatureSpec
 
 
@@ -28,9 +29,15 @@ class RandomForest:
 
     def fit(self, train: DataFrame, spec: FeatureSpec = REPORT_FEATURES) -> FittedModel:
         """Fit on all of the given rows. Each row is drawn on its own for each tree."""
+        return self.fit_depths(train, spec, [self.max_depth])[0]
+
+    def fit_depths(
+        self, train: DataFrame, spec: FeatureSpec, depths: Sequence[int]
+    ) -> list[FittedModel]:
+        """The forest for each of several depths. A shallow tree is the top of the deepest one."""
         if spec.weight:
             raise ValueError("A forest resamples single rows, so it cannot take condensed ones.")
         learner = RandomForestRegressor(
-            numTrees=self.trees, maxDepth=self.max_depth, cacheNodeIds=True, seed=self.seed
+            numTrees=self.trees, maxDepth=max(depths), cacheNodeIds=True, seed=self.seed
         )
-        return grow_trees(learner, train, spec, key=train.columns)
+        return grow_to_depths(learner, train, spec, train.columns, depths)

@@ -50,7 +50,9 @@ def _in_fixed_order(df: DataFrame, key: list[str]) -> DataFrame:
     return df.repartition(tasks, *key).sortWithinPartitions(*key)
 
 
-def _complete_tree(nodes: pa.Table, questions: dict[Question, int], features: list[str]):
+def _complete_tree(
+    nodes: pa.Table, questions: dict[Question, int], features: list[str], depth: int
+):
     """One tree's splits and leaves. Below an early leaf, both answers lead to that leaf again."""
     left, right, feature, threshold, value = (
         nodes[name].to_numpy() for name in ("left", "right", "feature", "threshold", "value")
@@ -58,7 +60,7 @@ def _complete_tree(nodes: pa.Table, questions: dict[Question, int], features: li
     asked = map(Question, (features[no] for no in feature), threshold.tolist())
     numbers = np.array([questions.setdefault(question, len(questions)) for question in asked])
     level, splits = np.zeros(1, np.intp), [np.empty(0, np.intp)]
-    while (left[level] >= 0).any():
+    while len(splits) <= depth and (left[level] >= 0).any():
         splits.append(numbers[level])
         level = np.where(left[level] < 0, level, [left[level], right[level]]).ravel()
     return np.concatenate(splits), value[level]
@@ -81,10 +83,12 @@ def _nodes_of(spark: SparkSession, grown: GBTRegressionModel | RandomForestRegre
         return nodes.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
 
 
-def _ensemble(nodes: pa.Table, weights: Sequence[float], features: list[str]) -> Ensemble:
+def _ensemble(
+    nodes: pa.Table, weights: Sequence[float], features: list[str], depth: int
+) -> Ensemble:
     bounds = np.searchsorted(nodes["treeID"].to_numpy(), np.arange(len(weights) + 1))
     questions: dict[Question, int] = {}
-    trees = [_complete_tree(nodes[a:b], questions, features) for a, b in pairwise(bounds)]
+    trees = [_complete_tree(nodes[a:b], questions, features, depth) for a, b in pairwise(bounds)]
     leaves = [weight * values for weight, (_, values) in zip(weights, trees)]
     return Ensemble(0.0, list(questions), [splits for splits, _ in trees], leaves)
 
@@ -119,6 +123,17 @@ def grow_trees(
     key: list[str],
 ) -> FittedModel:
     """Fit the encoding and the trees. Rows that agree in ``key`` must be interchangeable."""
+    return grow_to_depths(learner, train, spec, key, [learner.getMaxDepth()])[0]
+
+
+def grow_to_depths(
+    learner: GBTRegressor | RandomForestRegressor,
+    train: DataFrame,
+    spec: FeatureSpec,
+    key: list[str],
+    depths: Sequence[int],
+) -> list[FittedModel]:
+    """One fit as in :func:`grow_trees`, with its trees cut off at each of several depths."""
     encoding, labels = fit_encoding(train, spec), [spec.label]
     learner.setLabelCol(spec.label).setMaxBins(NUMBER_BINS).setFeatureSubsetStrategy("all")
     if spec.weight:
@@ -131,4 +146,5 @@ def grow_trees(
     if isinstance(learner, RandomForestRegressor):
         weights = [1 / len(weights)] * len(weights)
     nodes = _nodes_of(train.sparkSession, grown)
-    return FittedModel(encoding, _ensemble(nodes, weights, encoding.feature_names), spec)
+    ensembles = [_ensemble(nodes, weights, encoding.feature_names, depth) for depth in depths]
+    return [FittedModel(encoding, ensemble, spec) for ensemble in ensembles]

@@ -28,6 +28,7 @@ from paylens.models.comparison import (
     fit_and_evaluate,
 )
 from paylens.models.fitted import Learner
+from paylens.models.forest import RandomForest
 from paylens.models.scoring import Predictor
 from paylens.operators.condensing import condensed, condensed_r2
 from paylens.operators.features import REPORT_FEATURES, FeatureSpec
@@ -142,7 +143,7 @@ class Search:
     Each fit adds its scores to a ledger in ``folder`` as soon as it ends. The ledger is filed under
     a digest of the candidates and of the folds, so a restart finds the work that is done, and
     scores from other data are never mistaken for it. Boosted candidates that differ only in their
-    rounds share the longest one's fit.
+    rounds share the longest one's fit, and forests that differ only in depth the deepest one's.
     """
 
     def __init__(self, folds: Folds, space: SearchSpace, folder: str, at_once: int = FITS_AT_ONCE):
@@ -168,6 +169,8 @@ class Search:
         fits = defaultdict(list)
         for no, candidate in enumerate(self.candidates[:stop_after]):
             family = replace(candidate, rounds=1) if isinstance(candidate, BoostedTrees) else no
+            if isinstance(candidate, RandomForest):
+                family = replace(candidate, max_depth=1)
             for fold_no in self.fold_nos:
                 if (no, fold_no) not in finished:
                     fits[family, fold_no].append(no)
@@ -190,6 +193,10 @@ class Search:
     def _fit(folds: Folds, family: Sequence[Learner], fold_no: int) -> list[Predictor]:
         if len(family) == 1:
             return [folds.fit_without(fold_no, family[0])]
+        if isinstance(family[0], RandomForest):
+            train = folds.rows.where(F.col("fold_no") != fold_no)
+            depths = [forest.max_depth for forest in family]
+            return [model.predictor for model in family[0].fit_depths(train, folds.spec, depths)]
         longest = folds.fit_without(fold_no, max(family, key=lambda learner: learner.rounds))
         return [longest.first_trees(learner.rounds) for learner in family]
 

@@ -3,7 +3,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from paylens.models import boosting
+from paylens.models import boosting, forest
 from paylens.models.boosting import BoostedTrees
 from paylens.models.comparison import evaluate
 from paylens.models.elastic_net import ElasticNet
@@ -125,3 +125,13 @@ def test_large_folds_are_binned_once_for_all_candidates(folds, tmp_path, monkeyp
     monkeypatch.setattr(boosting, "binned", Mock(wraps=boosting.binned))
     assert (large.run(), large.run(), boosting.binned.call_count) == (6, 0, 3)
     assert large.fold_scores() == [pytest.approx(r2, rel=1e-9) for r2 in plain.fold_scores()]
+
+
+def test_forests_that_differ_only_in_depth_share_a_fit(rows, folds, tmp_path, monkeypatch):
+    monkeypatch.setattr(forest, "RandomForestRegressor", Mock(wraps=forest.RandomForestRegressor))
+    search = Search(folds, SearchSpace(RandomForest(trees=3), {"max_depth": (2, 5)}), str(tmp_path))
+    assert (search.run(), forest.RandomForestRegressor.call_count) == (6, 3)
+    for candidate, scores in zip(search.candidates, search.fold_scores()):
+        alone = candidate.fit(rows.where("fold_no != 1"), SPEC)
+        by_hand = evaluate(alone, rows.where("fold_no = 1"), SPEC)
+        assert scores[1] == pytest.approx(by_hand.r2, rel=1e-9)
