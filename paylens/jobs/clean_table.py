@@ -15,6 +15,7 @@ from paylens.operators.changes import find_changes
 from paylens.operators.cleaning import FillValues, clean, labelled
 from paylens.operators.profiling import present_values
 from paylens.sources.catalog import SCHEMAS
+from paylens.sources.key_filters import with_keys
 from paylens.sources.keyed_table import KeyedTable
 from paylens.sources.tables import SnapshotTable
 
@@ -67,7 +68,7 @@ class CleanTable:
         ids = touched.select("row_id").union(refilled.select("row_id")).distinct()
         with scratch_table(ids) as suspects:
             old = self._rows.lookup(suspects).where("change_type IS DISTINCT FROM 'delete'")
-            new = clean(reports.join(suspects, "row_id", "semi"), fills, rules)
+            new = clean(with_keys(reports, suspects), fills, rules)
             changes = self._changes.write(find_changes(old, new, "row_id", REPORT_COLUMNS))
         if not changes.isEmpty():
             version = F.lit(self._changes.latest()[0])

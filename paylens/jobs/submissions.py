@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.sources.catalog import SCHEMAS
+from paylens.sources.key_filters import without_keys
 from paylens.sources.keyed_table import KeyedTable
 from paylens.sources.tables import SnapshotTable, latest_per_key
 
@@ -25,7 +26,7 @@ def with_submissions(reports: DataFrame, submissions: DataFrame, out_dir: str) -
     """
     winners = latest_per_key(submissions, "row_id", NEWEST_REPORT).select(*reports.columns)
     stored = SnapshotTable(reports.sparkSession, f"{out_dir}/latest_submissions").write(winners)
-    return reports.join(stored.select("row_id"), "row_id", "left_anti").unionByName(stored)
+    return without_keys(reports, stored.select("row_id")).unionByName(stored)
 
 
 def by_arrival(feed: DataFrame, batches: int) -> list[DataFrame]:

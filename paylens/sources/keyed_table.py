@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paylens.sources.key_filters import with_keys
 from paylens.sources.tables import BatchTable, SnapshotTable, latest_per_key, write_marked
 
 
@@ -79,7 +80,9 @@ class KeyedTable:
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows of just the keys in ``keys``, from just the files that can hold them."""
         files, batches = self._state()
-        changes = batches.read(self.schema).join(keys.select(self.key), self.key, "semi")
+        changes = batches.read(self.schema)
+        if batches.exists():
+            changes = with_keys(changes, keys.select(self.key))
         return self._latest(changes if files is None else self._with_stored(changes, files, keys))
 
     @property
@@ -121,7 +124,7 @@ class KeyedTable:
         if not len(files):
             return rows
         stored = self._scan(files.filter(self._touched(files, keys)))
-        return rows.unionByName(stored.join(keys.select(self.key).distinct(), self.key, "semi"))
+        return rows.unionByName(with_keys(stored, keys.select(self.key)))
 
     def _scan(self, files: pa.Table | None) -> DataFrame:
         names: Sequence[str] = [] if files is None else files["name"].to_pylist()

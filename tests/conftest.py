@@ -17,6 +17,15 @@ def spark():
     return session
 
 
+@pytest.fixture
+def many_keys(spark, monkeypatch):
+    """Treat every table as too large to broadcast."""
+    monkeypatch.setattr("paylens.sources.key_filters.MAX_BROADCAST_ROWS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
