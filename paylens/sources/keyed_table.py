@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paylens.sources.key_filters import with_keys
+from paylens.sources.key_filters import with_keys, without_keys
 from paylens.sources.tables import BatchTable, SnapshotTable, latest_per_key, write_marked
 
 
@@ -116,7 +116,7 @@ class KeyedTable:
         return StructType.fromDDL(self.schema).names
 
     def _merged(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = base.join(changes.select(self.key), self.key, "anti").select(self._columns)
+        untouched = without_keys(base, changes.select(self.key))
         return untouched.union(self._latest(changes))
 
     def _with_stored(self, rows: DataFrame, files: pa.Table, keys: DataFrame) -> DataFrame:

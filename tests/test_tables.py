@@ -90,3 +90,13 @@ def test_text_log_is_one_ordered_file_under_a_header(spark, tmp_path):
     assert_same_rows(TextLog(spark, str(tmp_path)).write(rows, "iter"), rows)
     (log,) = Path(tmp_path).glob("*/*.csv")
     assert log.read_text() == "iter\tRMSE\n0\t0.30000000000000004\n1\t0.1\n"
+
+
+def test_many_changes_do_not_sort_the_base(spark, tmp_path, capsys, many_keys):
+    keyed = KeyedTable(spark, str(tmp_path), SCHEMA, "key", ("version",))
+    keyed.create(table(spark, SCHEMA, [(1, "kept", 1), (2, "old", 1)]))
+    keyed.upsert(table(spark, SCHEMA, [(2, "new", 2), (3, "added", 1)]))
+    keyed.read().explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert_same_rows(keyed.read(), [(1, "kept", 1), (2, "new", 2), (3, "added", 1)])
