@@ -9,6 +9,7 @@ from paylens.llm.arrays import offsets_of
 from paylens.llm.candidate_pairs import rare_shingle_pairs
 from paylens.llm.components import connected_components
 from paylens.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
+from paylens.llm.queries import near_duplicate_components
 from paylens.llm.staging import staging
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, corpus, edited, prose
@@ -86,7 +87,8 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_same_rows(kept, corpus(spark, [rows[1], rows[3], *dict.fromkeys(ODD_ROWS)]))
 
 
-def test_no_table_is_broadcast_by_the_size_of_its_files(spark, monkeypatch, capsys):
+@pytest.fixture
+def explained_writes(monkeypatch):
     write = DataFrameWriter.parquet
 
     def explain_and_write(writer, *arguments, **options):
@@ -94,9 +96,18 @@ def test_no_table_is_broadcast_by_the_size_of_its_files(spark, monkeypatch, caps
         write(writer, *arguments, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+
+
+def test_no_table_is_broadcast_by_the_size_of_its_files(spark, explained_writes, capsys):
     threshold, base = spark.conf.get("spark.sql.autoBroadcastJoinThreshold"), prose("base", 300)
     drop_near_duplicates(corpus(spark, [(1, base), (2, edited(base, 1, 2))])).explain()
     plans = capsys.readouterr().out
     assert "right_shingles" in plans and "Broadcast" not in plans
     assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == threshold
     assert spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) is None
+
+
+def test_sets_of_word_pairs_are_joined_by_shuffle(spark, small_dir, explained_writes, capsys):
+    near_duplicate_components(spark, small_dir)
+    plans = capsys.readouterr().out
+    assert "right_shingles" in plans and "Broadcast" not in plans
