@@ -2,13 +2,12 @@
 
 Each level of a tree is one aggregate: every task sums its rows' weights and residuals by node and
 question, and Spark adds these sums up. Only they reach the driver, whatever the size of the table.
-A weight and its weighted residual are the two parts of one complex number, so they add up together.
+Several fits on the same rows advance together, so that one aggregate serves a level of each.
 """
 
 import math
-import operator
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -17,8 +16,18 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
+from paylens.models.binned_trees import (
+    Tree,
+    add_rows,
+    deepened,
+    exempt_modules_from_collection,
+    new_tally,
+    router,
+    to_ensemble,
+    yes_sums,
+)
 from paylens.models.binning import BinnedRows, Coding
-from paylens.models.trees import Ensemble, Question
+from paylens.models.trees import Ensemble
 
 # A task holds a sum for each value of each code in each node of a level.
 MAX_BINNED_DEPTH = 10
@@ -26,27 +35,26 @@ MAX_BINNED_DEPTH = 10
 _ROWS_PER_TASK = 300_000
 _ROUNDS_PER_CACHE = 2
 _ROUNDS_PER_CHECKPOINT = 10 * _ROUNDS_PER_CACHE
-# Gains that differ only by rounding are equal, and the earlier question wins.
-_TIE = 1e-10
 
-Block = tuple[np.ndarray, np.ndarray]
+# Some rows' codes, their weights, and their weighted residuals in each numbered fit.
+Block = tuple[np.ndarray, np.ndarray, dict[int, np.ndarray]]
 
 
-class _Tree(NamedTuple):
-    """The questions of each level and the leaves, in the order of an ``Ensemble``."""
+class Schedule(NamedTuple):
+    """A fit of one tree for each step, by which that tree is scaled."""
 
-    levels: list[np.ndarray]
-    leaves: np.ndarray
+    steps: Sequence[float]
+    max_depth: int
 
 
-def _as_blocks(rows: DataFrame) -> RDD:
-    """The codes and sums of some thousand rows at a time, in at most one task for each core."""
+def _as_blocks(rows: DataFrame, fit_count: int) -> RDD:
+    """Blocks of some thousand rows, in at most one task for each core."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             *codes, weight, label_sum = (column.to_numpy() for column in batch.columns)
-            block = pickle.dumps((np.array(codes), weight + 1j * label_sum))
-            yield pa.record_batch({"block": [block]})
+            block = np.array(codes), weight, dict.fromkeys(range(fit_count), label_sum)
+            yield pa.record_batch({"block": [pickle.dumps(block)]})
 
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks, codes = min(math.ceil(rows.count() / _ROWS_PER_TASK), cores), rows.columns[:-2]
@@ -54,112 +62,65 @@ def _as_blocks(rows: DataFrame) -> RDD:
     return placed.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
 
 
-def _router(coding: Coding, levels: Sequence[np.ndarray]) -> Callable[[np.ndarray], np.ndarray]:
-    """A function from rows' codes to their nodes below some levels.
-
-    Each value of a code has a bit for every node that it can reach. A row's codes share just one.
-    """
-    answers = np.unpackbits(coding.bitmaps, axis=1)
-    nodes = np.arange(max(2 ** len(levels), 64))
-    asked = np.unique(np.concatenate([[0], *levels]))
-    barred = np.zeros((len(asked), 2, len(nodes)), bool)
-    for level, questions in enumerate(levels):
-        at = np.searchsorted(asked, questions[nodes % 2**level])
-        barred[at, 1 - (nodes >> level & 1), nodes] = True
-    barred[..., 2 ** len(levels) :] = True
-    open_to = np.packbits(~barred, axis=2, bitorder="little").view("<u8")
-    reach = np.full((len(nodes) // 64, coding.code_count, answers.shape[1]), ~np.uint64(0))
-    for question, by_answer in zip(asked, open_to):
-        reach[:, coding.code_nos[question]] &= by_answer.T.take(answers[question], axis=1)
-
-    def route(codes: np.ndarray) -> np.ndarray:
-        node = None
-        for word in reach[::-1]:
-            shared = word[0].take(codes[0], mode="clip")
-            for of_value, code in zip(word[1:], codes[1:]):
-                shared &= of_value.take(code, mode="clip")
-            bit = np.bitwise_count(shared - np.uint64(1)).astype(np.int16)
-            node = bit if node is None else bit + (bit >> 6) * node
-        return node.astype(np.intp)
-
-    return route
-
-
-def _less_trees(coding: Coding, trees: Sequence[_Tree], blocks: Iterator[Block]) -> Iterator[Block]:
-    """Take what some trees predict out of the residuals."""
-    routes = [(_router(coding, levels), leaves) for levels, leaves in trees]
-    for codes, sums in blocks:
-        for route, leaves in routes:
-            sums = sums.copy()
-            sums.imag -= sums.real * leaves.take(route(codes), mode="clip")
-        yield codes, sums
-
-
-def _yes_sums(coding: Coding, levels: Sequence[np.ndarray], blocks: Iterator[Block]):
-    """For each node, the sums of the rows that say yes to each question, and last those of all."""
-    answers, route = np.unpackbits(coding.bitmaps, axis=1).view(bool), _router(coding, levels)
-    node_count = 2 ** len(levels)
-    by_value = np.zeros((coding.code_count, answers.shape[1], node_count), complex)
-    for codes, sums in blocks:
-        # NumPy adds ten times faster with its own data type than with an unpickled copy of it.
-        codes, sums = codes.astype(np.intp), sums.view(np.complex128)
-        node = route(codes)
-        codes <<= len(levels)
-        codes += node
-        for cells, of_code in zip(codes, by_value):
-            np.add.at(of_code.ravel(), cells, sums)
-    yes = [by_value[no, says].sum(axis=0) for no, says in zip(coding.code_nos, answers[:-1])]
-    yield np.array([*yes, by_value[0].sum(axis=0)])
-
-
-def _grow(blocks: RDD, coding: Coding, max_depth: int) -> _Tree:
-    """Split each node by the question that lowers its squared error most, if any does."""
-    levels, means = [], np.zeros(1)
-    while len(levels) < max_depth:
-        sums = blocks.mapPartitions(partial(_yes_sums, coding, levels)).reduce(operator.add)
-        whole, nodes = sums[-1].copy(), np.arange(len(means))
-        np.divide(whole.imag, whole.real, out=means, where=whole.real > 0)
-        sums[-1] = 0
-        spread = sums.real * (whole.real - sums.real)
-        gains = np.zeros(sums.shape)
-        np.divide((sums.imag - sums.real * means) ** 2, spread, out=gains, where=spread > 0)
-        best = gains.max(axis=0)
-        if not best.any():
+def _less_trees(
+    coding: Coding, trees: Mapping[int, Sequence[Tree]], blocks: Iterator[Block]
+) -> Iterator[Block]:
+    """Keep the residuals of the given fits, less what some of their trees predict."""
+    routes = [(no, router(coding, t.levels), t.leaves) for no in trees for t in trees[no]]
+    for codes, weight, residuals in blocks:
+        kept, indexes = {no: residuals[no] for no in trees}, codes.astype(np.intp)
+        for no, route, leaves in routes:
+            kept[no] = kept[no] - weight * leaves.take(route(indexes), mode="clip")
+        yield codes, weight, kept
+
+
+def _leaf_sums(coding: Coding, trees: Mapping[int, Tree], blocks: Iterator[Block]):
+    """The ``yes_sums`` of the leaves of each fit's tree, over all rows of a task."""
+    exempt_modules_from_collection()
+    routes = {no: router(coding, tree.levels) for no, tree in trees.items()}
+    tallies = {no: new_tally(coding, len(tree.leaves)) for no, tree in trees.items()}
+    for codes, weight, residuals in blocks:
+        codes, sums = codes.astype(np.intp), weight.astype(complex)
+        for no, route in routes.items():
+            sums.imag = residuals[no]
+            add_rows(tallies[no], codes, route(codes), sums)
+    yield {no: yes_sums(coding, tally) for no, tally in tallies.items()}
+
+
+def _grow(blocks: RDD, coding: Coding, depths: Mapping[int, int]) -> dict[int, Tree]:
+    """One tree for each numbered fit, of at most that fit's depth."""
+    trees = dict.fromkeys(depths, Tree([], np.zeros(1)))
+    for level in range(max(depths.values())):
+        growing = {no: tree for no, tree in trees.items() if len(tree.levels) == level < depths[no]}
+        if not growing:
             break
-        chosen = np.where(best > 0, (gains >= best * (1 - _TIE)).argmax(axis=0), len(sums) - 1)
-        halves = np.concatenate([whole - sums[chosen, nodes], sums[chosen, nodes]])
-        means = np.divide(halves.imag, halves.real, out=np.tile(means, 2), where=halves.real > 0)
-        levels = [*levels, chosen]
-    return _Tree(levels, means)
-
-
-def _ensemble(trees: Sequence[_Tree], questions: Sequence[Question]) -> Ensemble:
-    """Below a node that is not split all leaves are equal, so it may ask the first question."""
-    asked = [np.concatenate([np.empty(0, np.intp), *tree.levels]) for tree in trees]
-    asked = [np.where(numbers < len(questions), numbers, 0) for numbers in asked]
-    used = np.unique(np.concatenate(asked))
-    splits = [np.searchsorted(used, numbers) for numbers in asked]
-    return Ensemble(0.0, [questions[no] for no in used], splits, [tree.leaves for tree in trees])
-
-
-def boost(binned: BinnedRows, steps: Sequence[float], max_depth: int) -> Ensemble:
-    """Fit one tree for each step to the residuals of the rows, and scale it by that step."""
-    blocks, coding = _as_blocks(binned.rows), binned.coding
-    trees, pending, caches = [], [], []
+        of_tasks = blocks.mapPartitions(partial(_leaf_sums, coding, growing))
+        sums = of_tasks.reduce(lambda one, other: {no: one[no] + other[no] for no in one})
+        trees |= {no: deepened(tree, sums[no]) for no, tree in growing.items()}
+    return trees
+
+
+def boost(binned: BinnedRows, fits: Sequence[Schedule]) -> Iterator[tuple[int, Ensemble]]:
+    """Run some fits in the same passes, and yield each one's position and trees when it ends."""
+    blocks, coding = _as_blocks(binned.rows, len(fits)), binned.coding
+    trees, caches, cached_rounds = [[] for _ in fits], [], 0
     try:
-        for round_no, step in enumerate(steps):
+        for round_no in range(max(len(fit.steps) for fit in fits)):
+            depths = {no: fit.max_depth for no, fit in enumerate(fits) if round_no < len(fit.steps)}
+            pending = {no: trees[no][cached_rounds:] for no in depths}
             residuals = blocks.mapPartitions(partial(_less_trees, coding, pending))
             if round_no % _ROUNDS_PER_CACHE == 0:
-                blocks, pending = residuals.persist(StorageLevel.MEMORY_AND_DISK), []
+                blocks, cached_rounds = residuals.persist(StorageLevel.MEMORY_AND_DISK), round_no
                 caches.append(blocks)
                 if round_no % _ROUNDS_PER_CHECKPOINT == 0:
                     blocks.checkpoint()
-            levels, means = _grow(residuals, coding, max_depth)
-            trees.append(_Tree(levels, step * means))
-            pending = [*pending, trees[-1]]
+            grown = _grow(residuals, coding, depths)
             while len(caches) > 1:
                 caches.pop(0).unpersist()
+            for no, (levels, means) in grown.items():
+                trees[no].append(Tree(levels, fits[no].steps[round_no] * means))
+                if len(trees[no]) == len(fits[no].steps):
+                    yield no, to_ensemble(trees[no], binned.questions)
     finally:
         for cache in caches:
             cache.unpersist()
-    return _ensemble(trees, binned.questions)

@@ -13,7 +13,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 
 from paylens.domain import SEED
-from paylens.models.binned_boosting import MAX_BINNED_DEPTH, boost
+from paylens.models.binned_boosting import MAX_BINNED_DEPTH, Schedule, boost
 from paylens.models.binning import BinnedRows, binned
 from paylens.models.fitted import FittedModel
 from paylens.models.mllib import MAX_DEPTH, grow_trees
@@ -44,13 +44,18 @@ class BoostedTrees:
         if not 0 < self.learning_rate <= 1:
             raise ValueError("The learning rate must be above 0 and at most 1.")
 
+    @property
+    def schedule(self) -> Schedule:
+        """The weight of each tree, and their greatest depth."""
+        return Schedule([1.0, *[self.learning_rate] * (self.rounds - 1)], self.max_depth)
+
     def fit(
         self, train: DataFrame | BinnedRows, spec: FeatureSpec = REPORT_FEATURES
     ) -> FittedModel:
         """Fit on all of the given rows. Only the first scan reads more than the distinct inputs."""
         if isinstance(train, BinnedRows):
-            steps = [1.0, *[self.learning_rate] * (self.rounds - 1)]
-            return FittedModel(train.encoding, boost(train, steps, self.max_depth), spec)
+            ((_, ensemble),) = boost(train, [self.schedule])
+            return FittedModel(train.encoding, ensemble, spec)
         # MLlib fits each tree to twice the residual, so its step is half the learning rate.
         learner = GBTRegressor(
             maxIter=self.rounds, stepSize=self.learning_rate / 2, maxDepth=self.max_depth, seed=SEED
@@ -63,11 +68,14 @@ class BoostedTrees:
 
 @contextmanager
 def boosting_rows(
-    train: DataFrame, spec: FeatureSpec, max_depth: int
+    train: DataFrame, spec: FeatureSpec, max_depth: int, fits: int = 1
 ) -> Iterator[tuple[DataFrame | BinnedRows, FeatureSpec]]:
-    """For a block of fits, the condensed rows, binned if that pays, and the spec to read them."""
+    """For a block of fits, the condensed rows, binned if that pays, and the spec to read them.
+
+    It pays the sooner the more ``fits`` share their passes over the binned rows.
+    """
     with condensed(train, spec) as (inputs, weighted):
-        if max_depth > MAX_BINNED_DEPTH or inputs.count() < MIN_BINNED_INPUTS:
+        if max_depth > MAX_BINNED_DEPTH or fits * inputs.count() < MIN_BINNED_INPUTS:
             yield inputs, weighted
         else:
             with binned(inputs, weighted) as rows:

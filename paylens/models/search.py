@@ -6,7 +6,7 @@ import random
 import statistics
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Self
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from paylens.domain import SEED
 from paylens.execution import collect_bounded, concurrently, local_table
 from paylens.models import scoring
+from paylens.models.binned_boosting import boost
 from paylens.models.binning import BinnedRows
 from paylens.models.boosting import BoostedTrees, boosting_rows
 from paylens.models.comparison import (
@@ -108,7 +109,8 @@ class Folds:
 
             def bin_without(fold_no: int) -> None:
                 train = self.inputs.where(F.col("fold_no") != fold_no)
-                rows, _ = stack.enter_context(boosting_rows(train, self.weighted, max(depths)))
+                prepared = boosting_rows(train, self.weighted, max(depths), len(depths))
+                rows, _ = stack.enter_context(prepared)
                 if isinstance(rows, BinnedRows):
                     binned[fold_no] = rows
 
@@ -144,6 +146,7 @@ class Search:
     a digest of the candidates and of the folds, so a restart finds the work that is done, and
     scores from other data are never mistaken for it. Boosted candidates that differ only in their
     rounds share the longest one's fit, and forests that differ only in depth the deepest one's.
+    Boosted fits on the same large fold also share their passes over its rows.
     """
 
     def __init__(self, folds: Folds, space: SearchSpace, folder: str, at_once: int = FITS_AT_ONCE):
@@ -175,7 +178,13 @@ class Search:
                 if (no, fold_no) not in finished:
                     fits[family, fold_no].append(no)
         with self.folds.ready_for(self.candidates, {fold_no for _, fold_no in fits}) as folds:
-            calls = [partial(self._score, folds, nos, no, run_no) for (_, no), nos in fits.items()]
+            alone = [(nos, no) for (_, no), nos in fits.items() if no not in folds.binned]
+            calls = [partial(self._run_alone, folds, nos, no, run_no) for nos, no in alone]
+            for fold_no in folds.binned:
+                families = [nos for (_, no), nos in fits.items() if no == fold_no]
+                for start in range(0, len(families), FITS_AT_ONCE):
+                    together = families[start : start + FITS_AT_ONCE]
+                    calls.append(partial(self._run_together, folds, together, fold_no, run_no))
             concurrently(self.spark, calls, self.at_once)
         return sum(map(len, fits.values()))
 
@@ -200,10 +209,26 @@ class Search:
         longest = folds.fit_without(fold_no, max(family, key=lambda learner: learner.rounds))
         return [longest.first_trees(learner.rounds) for learner in family]
 
-    def _score(self, folds: Folds, numbers: Sequence[int], fold_no: int, run_no: int) -> None:
-        family, spec = [self.candidates[no] for no in numbers], folds.weighted
-        predictions = scoring.predictions(self._fit(folds, family, fold_no), spec)
-        held_out = folds.inputs.where(F.col("fold_no") == fold_no)
+    def _run_alone(self, folds: Folds, numbers: Sequence[int], fold_no: int, run_no: int) -> None:
+        family = [self.candidates[no] for no in numbers]
+        self._score(self._fit(folds, family, fold_no), numbers, fold_no, run_no)
+
+    def _run_together(
+        self, folds: Folds, families: Sequence[Sequence[int]], fold_no: int, run_no: int
+    ) -> None:
+        learners = [[self.candidates[no] for no in numbers] for numbers in families]
+        longest = [max(family, key=lambda learner: learner.rounds).schedule for family in learners]
+        with closing(boost(folds.binned[fold_no], longest)) as ended:
+            for at, ensemble in ended:
+                predictors = [ensemble.first_trees(learner.rounds) for learner in learners[at]]
+                self._score(predictors, families[at], fold_no, run_no)
+
+    def _score(
+        self, predictors: Sequence[Predictor], numbers: Sequence[int], fold_no: int, run_no: int
+    ) -> None:
+        family, spec = [self.candidates[no] for no in numbers], self.folds.weighted
+        predictions = scoring.predictions(predictors, spec)
+        held_out = self.folds.inputs.where(F.col("fold_no") == fold_no)
         predicted = held_out.select("*", F.posexplode(predictions).alias("member", "prediction"))
         metrics = collect_bounded(condensed_r2(predicted, spec, ["member"]), len(family), "scores")
         scores = [

@@ -1,6 +1,7 @@
 from unittest.mock import Mock
 
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from paylens.models import boosting, forest
@@ -127,6 +128,19 @@ def test_large_folds_are_binned_once_for_all_candidates(folds, tmp_path, monkeyp
     assert large.fold_scores() == [pytest.approx(r2, rel=1e-9) for r2 in plain.fold_scores()]
 
 
+def test_boosted_fits_on_a_large_fold_share_their_passes(folds, tmp_path, monkeypatch):
+    values = {"rounds": (1, 2, 3), "max_depth": (1, 2), "learning_rate": (0.1, 0.5)}
+    space = SearchSpace(BoostedTrees(), values, draws=5)
+    plain, large = (Search(folds, space, str(tmp_path / name)) for name in ("plain", "large"))
+    plain.run()
+    passes = Mock(wraps=RDD.reduce)
+    monkeypatch.setattr(RDD, "reduce", lambda *arguments: passes(*arguments))
+    monkeypatch.setattr(boosting, "MIN_BINNED_INPUTS", 1)
+    assert large.run() == 15
+    assert passes.call_count == 3 * max(c.rounds * c.max_depth for c in large.candidates)
+    assert large.fold_scores() == [pytest.approx(r2, rel=1e-9) for r2 in plain.fold_scores()]
+
+
 def test_forests_that_differ_only_in_depth_share_a_fit(rows, folds, tmp_path, monkeypatch):
     monkeypatch.setattr(forest, "RandomForestRegressor", Mock(wraps=forest.RandomForestRegressor))
     search = Search(folds, SearchSpace(RandomForest(trees=3), {"max_depth": (2, 5)}), str(tmp_path))
