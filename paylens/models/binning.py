@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.execution import scratch_table
@@ -90,11 +90,10 @@ def _in_codes(digits: Sequence[_Digit]) -> list[list[_Digit]]:
     return codes
 
 
-@contextmanager
-def binned(inputs: DataFrame, spec: FeatureSpec) -> Iterator[BinnedRows]:
-    """For the length of a block, condensed rows merged by their codes, at MLlib's thresholds."""
-    encoding = fit_encoding(inputs, spec)
-    thresholds = {name: number_thresholds(inputs, spec, name) for name in spec.numbers}
+def code_columns(
+    encoding: Encoding, thresholds: Mapping[str, Sequence[float]]
+) -> tuple[list[Column], list[Question], Coding]:
+    """A row's codes, the questions that they answer, and how they answer them."""
     codes = _in_codes(_digits(encoding, thresholds))
     values = np.arange(max(math.prod(digit.size for digit in code) for code in codes))
     columns, questions, code_nos, answers = [], [], [], []
@@ -108,8 +107,16 @@ def binned(inputs: DataFrame, spec: FeatureSpec) -> Iterator[BinnedRows]:
             unit *= size
         columns.append(F.expr(combined("+", terms)).cast("short").alias(f"code_{code_no}"))
     bitmaps = np.packbits([*answers, np.zeros(len(values), bool)], axis=1)
+    return columns, questions, Coding(len(codes), np.array([*code_nos, 0]), bitmaps)
+
+
+@contextmanager
+def binned(inputs: DataFrame, spec: FeatureSpec) -> Iterator[BinnedRows]:
+    """For the length of a block, condensed rows merged by their codes, at MLlib's thresholds."""
+    encoding = fit_encoding(inputs, spec)
+    thresholds = {name: number_thresholds(inputs, spec, name) for name in spec.numbers}
+    columns, questions, coding = code_columns(encoding, thresholds)
     weight = F.col(spec.weight).cast("double")
     sums = F.sum(weight).alias("weight"), F.sum(weight * F.col(spec.label)).alias("label_sum")
-    coding = Coding(len(codes), np.array([*code_nos, 0]), bitmaps)
     with scratch_table(inputs.groupBy(columns).agg(*sums)) as rows:
         yield BinnedRows(rows, encoding, questions, coding)

@@ -1,4 +1,8 @@
-"""The random forest, grown by MLlib."""
+"""The random forest.
+
+MLlib visits each feature of each row on each level of each tree. On large tables, each tree's
+resample is therefore binned and merged first, and the tree is grown from sums over its codes.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,10 +12,14 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from paylens.domain import SEED
+from paylens.models.binned_forest import MAX_BINNED_DEPTH, grow_forests
 from paylens.models.fitted import FittedModel
 from paylens.models.mllib import MAX_DEPTH, grow_to_depths
 from paylens.operators.features import REPORT_FEATURES, FeatureSpec
 
+# In a smaller table few rows share their codes, so there is little to merge.
+MIN_BINNED_ROWS = 200_000
+
 
 @dataclass(frozen=True)
 class RandomForest:
@@ -37,6 +45,8 @@ class RandomForest:
         """The forest for each of several depths. A shallow tree is the top of the deepest one."""
         if spec.weight:
             raise ValueError("A forest resamples single rows, so it cannot take condensed ones.")
+        if max(depths) <= MAX_BINNED_DEPTH and train.count() >= MIN_BINNED_ROWS:
+            return grow_forests(train, spec, self.trees, depths, self.seed)
         learner = RandomForestRegressor(
             numTrees=self.trees, maxDepth=max(depths), cacheNodeIds=True, seed=self.seed
         )

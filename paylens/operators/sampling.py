@@ -149,3 +149,23 @@ def sample_exact(
     return drawn.join(lookup_table(offsets), "bucket").select(
         (F.col("offset") + in_bucket).alias("draw_no"), *df.columns
     )
+
+
+def poisson_draws(resample_nos: range) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from rows' hashes to how often each row enters each of some bootstrap resamples.
+
+    A row's hash seeds its own SplitMix64 sequence, and every 16 bits of that are one Poisson draw.
+    """
+    shares = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
+    poisson = np.searchsorted(shares, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
+    first, skipped = divmod(resample_nos.start, 4)
+    steps = np.arange(first, math.ceil(resample_nos.stop / 4), dtype=np.uint64)
+    wanted = slice(skipped, skipped + len(resample_nos))
+
+    def draw(hashes: np.ndarray) -> np.ndarray:
+        bits = hashes.view(np.uint64)[:, None] + steps * np.uint64(0x9E3779B97F4A7C15)
+        bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+        bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
+        return poisson[(bits ^ (bits >> 31)).view("<u2")[:, wanted]]
+
+    return draw

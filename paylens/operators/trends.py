@@ -1,6 +1,5 @@
 """Least-squares lines and their bootstrap confidence bands."""
 
-import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from paylens.domain import SEED
 from paylens.execution import join_groups, lookup_table, spread
 from paylens.functions.numbers import grid_point, is_finite
+from paylens.operators.sampling import poisson_draws
 
 _MOMENTS = ("n", "sx", "sy", "sxx", "sxy")
 _DRAWS_AT_ONCE = 1 << 17
@@ -58,20 +58,9 @@ def trend_line(df: DataFrame, x: str, y: str, points: int = 100) -> DataFrame:
 
 
 def _resampled_moments(points: DataFrame, resamples: int) -> DataFrame:
-    """Each task's moments and range of ``dx`` in each resample of ``(hash, dx, dy)`` rows.
-
-    A row's hash seeds its own SplitMix64 sequence, and every 16 bits of that are one Poisson draw.
-    """
-    shares = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
-    poisson = np.searchsorted(shares, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
-    steps = np.arange(math.ceil(resamples / 4), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    """Each task's moments and range of ``dx`` in each resample of ``(hash, dx, dy)`` rows."""
     names, rows_at_once = [*_MOMENTS, "least_x", "greatest_x"], max(_DRAWS_AT_ONCE // resamples, 1)
-
-    def draw(hashes: np.ndarray) -> np.ndarray:
-        bits = hashes.view(np.uint64)[:, None] + steps
-        bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-        bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
-        return poisson[(bits ^ (bits >> 31)).view("<u2")[:, :resamples]]
+    draw = poisson_draws(range(resamples))
 
     def sum_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((len(_MOMENTS), resamples))
