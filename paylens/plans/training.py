@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.domain import SALARY
-from paylens.execution import concurrently, local_table, stored_table
+from paylens.execution import concurrently, local_table
 from paylens.jobs import predict, serve, train
 from paylens.models.comparison import (
     BOOSTED_TREES,
@@ -25,6 +25,8 @@ from paylens.models.search import (
     folds_of,
     tune,
 )
+from paylens.operators.condensing import condensed
+from paylens.operators.features import REPORT_FEATURES
 from paylens.operators.metrics import error_measures, rank_models
 from paylens.operators.sampling import held_out_rows, train_rows
 from paylens.plans.inputs import (
@@ -128,8 +130,9 @@ def resume_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the slow boosted trees on all clean reports, and log the error after every tree."""
-    rows = stored_table(clean_features(spark, data_dir), "features")
-    logged = train.write_loss_log(SLOW_BOOSTED_TREES.fit(rows), rows, new_run_folder(spark, "loss"))
+    with condensed(clean_features(spark, data_dir), REPORT_FEATURES) as (inputs, weighted):
+        model = SLOW_BOOSTED_TREES.fit(inputs, weighted)
+        logged = train.write_loss_log(model, inputs, new_run_folder(spark, "loss"), weighted)
     return logged.toDF("round_no", "rmse")
 
 

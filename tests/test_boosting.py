@@ -8,8 +8,9 @@ from paylens.models.boosting import BoostedTrees
 from paylens.models.comparison import evaluate, fit_and_evaluate
 from paylens.operators.features import REPORT_FEATURES, FeatureSpec
 from paylens.operators.sampling import train_rows
+from paylens.plans import training
 from paylens.plans.inputs import training_data
-from tests.support import column, table
+from tests.support import assert_same_rows, column, table
 
 FLAGS = {f"f{no}": f"f{no}" for no in range(4)}
 SPEC = FeatureSpec(label="y", numbers=("x",), classes=("kind",), flags=FLAGS)
@@ -93,6 +94,28 @@ def test_one_row_without_features_is_predicted_as_it_is(spark):
         BoostedTrees().fit(rows.limit(0), spec)
 
 
+def test_the_loss_curve_scores_each_distinct_input_once(spark, monkeypatch):
+    rows = spark.range(300).selectExpr(
+        "double(id % 5) AS experience_years",
+        *[f"string(id % 2) AS {name}" for name in REPORT_FEATURES.classes],
+        *[f"0 AS {name}" for name in REPORT_FEATURES.flags.values()],
+        "1e5 * (id % 10 + sin(id)) AS salary_inr",
+    )
+    learner = BoostedTrees(rounds=3, max_depth=2)
+    by_row = scoring.loss_by_round(rows, [learner.fit(rows).predictor], REPORT_FEATURES)
+    monkeypatch.setattr(training, "clean_features", lambda *_: rows)
+    monkeypatch.setattr(training, "SLOW_BOOSTED_TREES", learner)
+    loss_by_round, scored = scoring.loss_by_round, []
+
+    def count_and_score(df, *arguments):
+        scored.append(df.count())
+        return loss_by_round(df, *arguments)
+
+    monkeypatch.setattr(scoring, "loss_by_round", count_and_score)
+    assert_same_rows(training.boosting_loss_curve(spark, ""), by_row.select("tree_no", "rmse"))
+    assert scored == [10]
+
+
 def fit_as_if_large(monkeypatch, learner, *arguments):
     monkeypatch.setattr(boosting, "MIN_BINNED_INPUTS", 1)
     monkeypatch.setattr(boosting, "grow_trees", None)
