@@ -23,7 +23,7 @@ from paylens.models.fitted import FittedModel, Learner
 from paylens.models.release import Release, new_release
 from paylens.models.search import STANDARD_SPACES, Folds, SearchSpace, folds_of, tune
 from paylens.operators.categories import RuleSet, class_counts
-from paylens.operators.cleaning import FillValues, clean, fill_gaps, labelled, missing_by_stage
+from paylens.operators.cleaning import FillValues, clean, fill_gaps, missing_by_stage
 from paylens.operators.features import REPORT_FEATURES, FeatureSpec, report_features
 from paylens.operators.metrics import best_of
 from paylens.operators.sampling import Split, held_out_rows, sample_exact, train_rows
@@ -47,13 +47,14 @@ class TrainingData:
 
     @classmethod
     def prepare(cls, reports: DataFrame, rules: RuleSet) -> Self:
-        """Fit the fill values, draw the split, and store the narrow rows for all later passes."""
-        fills, split = concurrently(
-            reports.sparkSession,
-            [lambda: FillValues.fit(reports), lambda: Split.draw(labelled(reports), "row_id")],
-        )
-        rows = split.assign(report_features(clean(reports, fills, rules), "row_id"))
-        return cls(stored_table(rows, "features"), split, fills, rules)
+        """Fit the fill values, store the narrow rows for all later passes, and draw the split.
+
+        ``reports`` may be a costly view, so the scans that draw the split read the stored keys.
+        """
+        fills = FillValues.fit(reports)
+        rows = stored_table(report_features(clean(reports, fills, rules), "row_id"), "features")
+        split = Split.draw(rows, "row_id")
+        return cls(split.assign(rows), split, fills, rules)
 
     def metrics_table(self, tested: Mapping[str, Evaluation], selected: str = "") -> DataFrame:
         """One row per model with the sizes of the split and its errors on the test rows."""
