@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paylens.models.binned_trees import (
     Tree,
@@ -32,6 +33,7 @@ from paylens.models.trees import Ensemble
 # A task holds a sum for each value of each code in each node of a level.
 MAX_BINNED_DEPTH = 10
 
+_ROWS_PER_BLOCK = 40_000
 _ROWS_PER_TASK = 300_000
 _ROUNDS_PER_CACHE = 2
 _ROUNDS_PER_CHECKPOINT = 10 * _ROUNDS_PER_CACHE
@@ -48,17 +50,26 @@ class Schedule(NamedTuple):
 
 
 def _as_blocks(rows: DataFrame, fit_count: int) -> RDD:
-    """Blocks of some thousand rows, in at most one task for each core."""
+    """Blocks in which rows with equal codes are merged, in at most one task for each core.
+
+    Equal codes are brought together by their hash, since one number sorts faster than several.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            *codes, weight, label_sum = (column.to_numpy() for column in batch.columns)
-            block = np.array(codes), weight, dict.fromkeys(range(fit_count), label_sum)
+        for first in batches:
+            table = pa.table(first)
+            while len(table) < _ROWS_PER_BLOCK and (batch := next(batches, None)) is not None:
+                table = pa.concat_tables([table, pa.table(batch)])
+            columns = [column.to_numpy() for column in table.columns]
+            codes = np.array(columns[:-2])
+            starts = np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
+            weight, label_sum = (np.add.reduceat(sums, starts) for sums in columns[-2:])
+            block = codes.take(starts, axis=1), weight, dict.fromkeys(range(fit_count), label_sum)
             yield pa.record_batch({"block": [pickle.dumps(block)]})
 
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks, codes = min(math.ceil(rows.count() / _ROWS_PER_TASK), cores), rows.columns[:-2]
-    placed = rows.repartition(tasks, *codes).sortWithinPartitions(*codes)
+    placed = rows.repartition(tasks, *codes).sortWithinPartitions(F.xxhash64(*codes))
     return placed.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
 
 

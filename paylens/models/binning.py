@@ -6,8 +6,7 @@ equal codes share every leaf, and are merged.
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,7 +14,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paylens.execution import scratch_table
 from paylens.functions.sql import combined, identifier, number_literal, text_literal
 from paylens.models.fitted import fit_encoding
 from paylens.models.mllib import number_thresholds
@@ -49,7 +47,7 @@ class Coding:
 
 @dataclass(frozen=True)
 class BinnedRows:
-    """Distinct codes with their ``weight`` and ``label_sum``, and the questions they answer."""
+    """Rows' codes with their ``weight`` and ``label_sum``, and the questions they answer."""
 
     rows: DataFrame
     encoding: Encoding
@@ -57,13 +55,17 @@ class BinnedRows:
     coding: Coding
 
 
-def _bin_sql(name: str, cuts: Sequence[float], first: int = 0) -> str:
-    """How many of the ordered cuts a number exceeds, by bisection. Null exceeds none."""
+def _bin_sql(name: str, cuts: Sequence[float]) -> str:
+    """How many of the ordered cuts a number exceeds, by bisection. Null exceeds none.
+
+    It is a loop, because a branch for each cut would outgrow what the JVM compiles.
+    """
     if not cuts:
-        return str(first)
-    at = len(cuts) // 2
-    below, above = _bin_sql(name, cuts[:at], first), _bin_sql(name, cuts[at + 1 :], first + at + 1)
-    return f"if({identifier(name)} > {number_literal(cuts[at])}, {above}, {below})"
+        return "0"
+    steps = ", ".join(str(2**power) for power in reversed(range(len(cuts).bit_length())))
+    cut = f"get(array({', '.join(map(number_literal, cuts))}), _passed + _step - 1)"
+    advance = f"if({identifier(name)} > {cut}, _passed + _step, _passed)"
+    return f"aggregate(array({steps}), 0, (_passed, _step) -> {advance})"
 
 
 def _digits(encoding: Encoding, thresholds: Mapping[str, Sequence[float]]) -> list[_Digit]:
@@ -110,13 +112,11 @@ def code_columns(
     return columns, questions, Coding(len(codes), np.array([*code_nos, 0]), bitmaps)
 
 
-@contextmanager
-def binned(inputs: DataFrame, spec: FeatureSpec) -> Iterator[BinnedRows]:
-    """For the length of a block, condensed rows merged by their codes, at MLlib's thresholds."""
+def binned(inputs: DataFrame, spec: FeatureSpec) -> BinnedRows:
+    """A view of condensed rows as their codes, at MLlib's thresholds."""
     encoding = fit_encoding(inputs, spec)
     thresholds = {name: number_thresholds(inputs, spec, name) for name in spec.numbers}
     columns, questions, coding = code_columns(encoding, thresholds)
     weight = F.col(spec.weight).cast("double")
-    sums = F.sum(weight).alias("weight"), F.sum(weight * F.col(spec.label)).alias("label_sum")
-    with scratch_table(inputs.groupBy(columns).agg(*sums)) as rows:
-        yield BinnedRows(rows, encoding, questions, coding)
+    sums = weight.alias("weight"), (weight * F.col(spec.label)).alias("label_sum")
+    return BinnedRows(inputs.select(*columns, *sums), encoding, questions, coding)

@@ -78,5 +78,4 @@ def boosting_rows(
         if max_depth > MAX_BINNED_DEPTH or fits * inputs.count() < MIN_BINNED_INPUTS:
             yield inputs, weighted
         else:
-            with binned(inputs, weighted) as rows:
-                yield rows, weighted
+            yield binned(inputs, weighted), weighted
