@@ -2,12 +2,13 @@
 
 Each level of a tree is one aggregate: every task sums its rows' weights and residuals by node and
 question, and Spark adds these sums up. Only they reach the driver, whatever the size of the table.
+Of two siblings only the lighter is summed, since the other has the rest of their parent's sums.
 Several fits on the same rows advance together, so that one aggregate serves a level of each.
 """
 
 import math
 import pickle
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -37,6 +38,8 @@ _ROWS_PER_BLOCK = 40_000
 _ROWS_PER_TASK = 300_000
 _ROUNDS_PER_CACHE = 2
 _ROUNDS_PER_CHECKPOINT = 10 * _ROUNDS_PER_CACHE
+# A difference below this share of its terms has lost too many digits.
+_MIN_DIFFERENCE = 1e-4
 
 # Some rows' codes, their weights, and their weighted residuals in each numbered fit.
 Block = tuple[np.ndarray, np.ndarray, dict[int, np.ndarray]]
@@ -49,6 +52,14 @@ class Schedule(NamedTuple):
     max_depth: int
 
 
+class _Growth(NamedTuple):
+    """A tree so far, which of its leaves to sum, and the trees that the cached residuals lack."""
+
+    tree: Tree
+    wanted: np.ndarray
+    pending: Sequence[Tree]
+
+
 def _as_blocks(rows: DataFrame, fit_count: int) -> RDD:
     """Blocks in which rows with equal codes are merged, in at most one task for each core.
 
@@ -73,41 +84,82 @@ def _as_blocks(rows: DataFrame, fit_count: int) -> RDD:
     return placed.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
 
 
+def _subtractor(coding: Coding, trees: Sequence[Tree]) -> Callable[..., np.ndarray]:
+    """A function from rows' codes, weights and residuals to what some trees leave of the last."""
+    routes = [(router(coding, tree.levels), tree.leaves) for tree in trees]
+
+    def subtract(codes: np.ndarray, weight: np.ndarray, residual: np.ndarray) -> np.ndarray:
+        for route, leaves in routes:
+            residual = residual - weight * leaves.take(route(codes), mode="clip")
+        return residual
+
+    return subtract
+
+
 def _less_trees(
     coding: Coding, trees: Mapping[int, Sequence[Tree]], blocks: Iterator[Block]
 ) -> Iterator[Block]:
     """Keep the residuals of the given fits, less what some of their trees predict."""
-    routes = [(no, router(coding, t.levels), t.leaves) for no in trees for t in trees[no]]
+    less = {no: _subtractor(coding, of_fit) for no, of_fit in trees.items()}
     for codes, weight, residuals in blocks:
-        kept, indexes = {no: residuals[no] for no in trees}, codes.astype(np.intp)
-        for no, route, leaves in routes:
-            kept[no] = kept[no] - weight * leaves.take(route(indexes), mode="clip")
-        yield codes, weight, kept
+        indexes = codes.astype(np.intp)
+        yield codes, weight, {no: less[no](indexes, weight, residuals[no]) for no in trees}
 
 
-def _leaf_sums(coding: Coding, trees: Mapping[int, Tree], blocks: Iterator[Block]):
-    """The ``yes_sums`` of the leaves of each fit's tree, over all rows of a task."""
+def _leaf_sums(coding: Coding, growing: Mapping[int, _Growth], blocks: Iterator[Block]):
+    """The ``yes_sums`` of the wanted leaves of each fit's tree, over all rows of a task."""
     exempt_modules_from_collection()
-    routes = {no: router(coding, tree.levels) for no, tree in trees.items()}
-    tallies = {no: new_tally(coding, len(tree.leaves)) for no, tree in trees.items()}
-    for codes, weight, residuals in blocks:
-        codes, sums = codes.astype(np.intp), weight.astype(complex)
-        for no, route in routes.items():
-            sums.imag = residuals[no]
-            add_rows(tallies[no], codes, route(codes), sums)
+    routes = {no: router(coding, fit.tree.levels) for no, fit in growing.items()}
+    less = {no: _subtractor(coding, fit.pending) for no, fit in growing.items()}
+    tallies = {no: new_tally(coding, fit.wanted.sum()) for no, fit in growing.items()}
+    for all_codes, weights, residuals in blocks:
+        all_codes = all_codes.astype(np.intp)
+        for no, (tree, wanted, _) in growing.items():
+            codes, weight, residual, leaf = all_codes, weights, residuals[no], routes[no](all_codes)
+            if tree.levels:
+                rows = np.flatnonzero(wanted.take(leaf, mode="clip"))
+                codes, weight, residual, leaf = (
+                    of_all.take(rows, axis=-1) for of_all in (codes, weight, residual, leaf)
+                )
+                leaf = (wanted.cumsum() - 1).take(leaf)
+            sums = weight.astype(complex)
+            sums.imag = less[no](codes, weight, residual)
+            add_rows(tallies[no], codes, leaf, sums)
     yield {no: yes_sums(coding, tally) for no, tally in tallies.items()}
 
 
-def _grow(blocks: RDD, coding: Coding, depths: Mapping[int, int]) -> dict[int, Tree]:
+def _wanted_leaves(asked: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """Which children of some nodes to sum: the lighter, or both where rounding hides the other."""
+    yes = np.where(asked < len(sums) - 1, sums[asked, np.arange(len(asked))], 0)
+    no = sums[-1] - yes
+    lighter = np.array([no.real < yes.real, no.real >= yes.real])
+    drowned = np.abs([no.imag, yes.imag]) < _MIN_DIFFERENCE * np.abs(sums.imag).max(axis=0)
+    return (lighter | drowned).ravel()
+
+
+def _with_siblings(found: np.ndarray, wanted: np.ndarray, parents: np.ndarray) -> np.ndarray:
+    """The sums of all leaves, from those of the wanted ones and of the level above."""
+    sums = np.zeros((len(found), len(wanted)), complex)
+    sums[:, wanted] = found
+    return np.where(wanted, sums, np.tile(parents, 2) - np.roll(sums, parents.shape[1], axis=1))
+
+
+def _grow(
+    blocks: RDD, coding: Coding, depths: Mapping[int, int], pending: Mapping[int, Sequence[Tree]]
+) -> dict[int, Tree]:
     """One tree for each numbered fit, of at most that fit's depth."""
-    trees = dict.fromkeys(depths, Tree([], np.zeros(1)))
-    for level in range(max(depths.values())):
-        growing = {no: tree for no, tree in trees.items() if len(tree.levels) == level < depths[no]}
-        if not growing:
-            break
+    trees, sums = dict.fromkeys(depths, Tree([], np.zeros(1))), {}
+    growing = {no: _Growth(trees[no], np.ones(1, bool), pending[no]) for no in depths}
+    while growing:
         of_tasks = blocks.mapPartitions(partial(_leaf_sums, coding, growing))
-        sums = of_tasks.reduce(lambda one, other: {no: one[no] + other[no] for no in one})
-        trees |= {no: deepened(tree, sums[no]) for no, tree in growing.items()}
+        found = of_tasks.reduce(lambda one, other: {no: one[no] + other[no] for no in one})
+        summed, growing = growing, {}
+        for no, (tree, wanted, _) in summed.items():
+            sums[no] = _with_siblings(found[no], wanted, sums[no]) if tree.levels else found[no]
+            trees[no] = deepened(tree, sums[no])
+            if len(tree.levels) < len(trees[no].levels) < depths[no]:
+                wanted = _wanted_leaves(trees[no].levels[-1], sums[no])
+                growing[no] = _Growth(trees[no], wanted, pending[no])
     return trees
 
 
@@ -119,13 +171,14 @@ def boost(binned: BinnedRows, fits: Sequence[Schedule]) -> Iterator[tuple[int, E
         for round_no in range(max(len(fit.steps) for fit in fits)):
             depths = {no: fit.max_depth for no, fit in enumerate(fits) if round_no < len(fit.steps)}
             pending = {no: trees[no][cached_rounds:] for no in depths}
-            residuals = blocks.mapPartitions(partial(_less_trees, coding, pending))
             if round_no % _ROUNDS_PER_CACHE == 0:
-                blocks, cached_rounds = residuals.persist(StorageLevel.MEMORY_AND_DISK), round_no
-                caches.append(blocks)
+                blocks = blocks.mapPartitions(partial(_less_trees, coding, pending))
+                # Blocks are bytes already. Stored as serialized, every pass would decompress them.
+                caches.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
+                pending, cached_rounds = dict.fromkeys(depths, ()), round_no
                 if round_no % _ROUNDS_PER_CHECKPOINT == 0:
                     blocks.checkpoint()
-            grown = _grow(residuals, coding, depths)
+            grown = _grow(blocks, coding, depths, pending)
             while len(caches) > 1:
                 caches.pop(0).unpersist()
             for no, (levels, means) in grown.items():

@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from paylens.models import boosting, scoring
+from paylens.models import binned_boosting, boosting, scoring
 from paylens.models.boosting import BoostedTrees
 from paylens.models.comparison import evaluate, fit_and_evaluate
 from paylens.operators.features import REPORT_FEATURES, FeatureSpec
@@ -142,3 +142,23 @@ def test_binned_rows_may_lack_numbers_and_classes(spark, monkeypatch, values):
     rows = table(spark, "x double, y double", values).withColumn("kind", F.lit(None).cast("string"))
     model = fit_as_if_large(monkeypatch, BoostedTrees(rounds=2), rows, spec)
     assert column(model.transform(rows), "prediction") == column(rows, "y")
+
+
+def test_below_the_root_at_most_half_of_the_rows_are_summed(spark, frame, monkeypatch):
+    summed, add_rows = spark.sparkContext.accumulator(0.0), binned_boosting.add_rows
+
+    def count_and_add(tally, codes, node, sums):
+        summed.add(sums.real.sum())
+        add_rows(tally, codes, node, sums)
+
+    monkeypatch.setattr(binned_boosting, "add_rows", count_and_add)
+    fit = BoostedTrees(rounds=3, max_depth=5)
+    fit_as_if_large(monkeypatch, fit, spark.createDataFrame(frame), SPEC)
+    assert 1 < summed.value / (fit.rounds * len(frame)) <= 1 + (fit.max_depth - 1) / 2
+
+
+def test_a_huge_label_does_not_drown_the_sums_of_other_leaves(spark, monkeypatch):
+    values = [(0.0, 1.0), (1.0, 2.0), (2.0, 7.0), (3.0, 9.0), (4.0, 1e30)]
+    rows, spec = table(spark, "x double, y double", values), FeatureSpec(label="y", numbers=("x",))
+    model = fit_as_if_large(monkeypatch, BoostedTrees(rounds=1), rows, spec)
+    assert column(model.transform(rows), "prediction") == column(rows, "y")
