@@ -24,7 +24,7 @@ from paylens.models.release import Release, new_release
 from paylens.models.search import STANDARD_SPACES, Folds, SearchSpace, folds_of, tune
 from paylens.operators.categories import RuleSet, class_counts
 from paylens.operators.cleaning import FillValues, clean, fill_gaps, missing_by_stage
-from paylens.operators.features import REPORT_FEATURES, FeatureSpec, report_features
+from paylens.operators.features import REPORT_FEATURES, FeatureSpec, flag_words, report_features
 from paylens.operators.metrics import best_of
 from paylens.operators.sampling import Split, held_out_rows, sample_exact, train_rows
 from paylens.sources import model_store
@@ -36,6 +36,13 @@ _METRICS_SCHEMA = (
 )
 
 
+def _stored_features(rows: DataFrame) -> DataFrame:
+    """Store model input with its flags as bits, since Parquet takes its time for every column."""
+    words, flags = flag_words(list(REPORT_FEATURES.flags.values()))
+    stored = stored_table(rows.withColumns(words).drop(*flags), "features")
+    return stored.withColumns(flags).select(rows.columns)
+
+
 @dataclass(frozen=True)
 class TrainingData:
     """The model input of all clean reports with their split and folds, and what it took to make."""
@@ -52,7 +59,7 @@ class TrainingData:
         ``reports`` may be a costly view, so the scans that draw the split read the stored keys.
         """
         fills = FillValues.fit(reports)
-        rows = stored_table(report_features(clean(reports, fills, rules), "row_id"), "features")
+        rows = _stored_features(report_features(clean(reports, fills, rules), "row_id"))
         split = Split.draw(rows, "row_id")
         return cls(split.assign(rows), split, fills, rules)
 

@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.execution import scratch_table
-from paylens.functions.bits import in_words, pack_bits
 from paylens.functions.moments import total_weight, weighted_mean, weighted_variance
 from paylens.functions.sql import identifier
-from paylens.operators.features import FeatureSpec
+from paylens.operators.features import FeatureSpec, flag_words
 from paylens.operators.metrics import r_squared
 
 
@@ -39,15 +38,10 @@ def condensed(
     A row has its mean label, ``label_variance``, the ``weight`` of its rows and any ``measures``.
     Rows that are condensed already are merged further, each with its weight.
     """
-    words = {f"flags_{no}": flags for no, flags in enumerate(in_words(list(spec.flags.values())))}
-    packed = [pack_bits([f"{identifier(f)} = 1" for f in of]).alias(w) for w, of in words.items()]
+    words, unpacked = flag_words(list(spec.flags.values()))
+    packed = [word.alias(name) for name, word in words.items()]
     equal_inputs = rows.groupBy(*by, *spec.numbers, *spec.classes, *packed)
     inputs = equal_inputs.agg(*_label_moments(spec), *measures)
-    unpacked = {
-        flag: F.expr(f"int(getbit({word}, {bit}))")
-        for word, flags in words.items()
-        for bit, flag in enumerate(flags)
-    }
     with scratch_table(inputs) as stored:
         yield stored.withColumns(unpacked).drop(*words), replace(spec, weight="weight")
 

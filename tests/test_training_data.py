@@ -38,3 +38,8 @@ def test_reports_are_read_once_to_fit_and_once_to_clean(spark, reports):
     assert data.rows.dtypes == expected.dtypes
     assert_same_rows(data.rows, expected)
     assert rows_read.value == 2 * reports.count()
+
+
+def test_all_skill_flags_are_stored_in_one_column(spark, reports):
+    rows = TrainingData.prepare(reports, RULES).rows
+    assert len(spark.read.parquet(*rows.inputFiles()).columns) == len(reports.columns)
