@@ -58,7 +58,7 @@ class BinnedRows:
 def _bin_sql(name: str, cuts: Sequence[float]) -> str:
     """How many of the ordered cuts a number exceeds, by bisection. Null exceeds none.
 
-    It is a loop, because a branch for each cut would outgrow what the JVM compiles.
+    It is a loop, so that the generated code does not grow with the number of cuts.
     """
     if not cuts:
         return "0"

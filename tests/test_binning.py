@@ -4,8 +4,10 @@ import numpy as np
 import pytest
 
 from paylens.execution import scratch_table
+from paylens.models import boosting
 from paylens.models.binning import code_columns
 from paylens.operators.encoding import Encoding
+from paylens.operators.features import FeatureSpec
 from tests.support import column, table
 
 # The JVM interprets a method of more bytes than this, and never compiles it.
@@ -33,3 +35,10 @@ def test_coding_a_row_stays_small_enough_to_be_compiled(spark, capsys):
         stored.select(codes).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) < MAX_COMPILED_BYTES
+
+
+def test_binned_rows_are_read_from_the_condensed_table_and_not_stored_again(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "MIN_BINNED_INPUTS", 1)
+    rows = spark.range(4).selectExpr("double(id % 2) AS x", "double(id) AS y")
+    with boosting.boosting_rows(rows, FeatureSpec("y", numbers=("x",)), 1) as (binned, _):
+        assert "label_variance" in spark.read.parquet(*binned.rows.inputFiles()).columns
