@@ -14,6 +14,7 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -46,7 +47,10 @@ _SAMPLES_PER_SHARD = 1 << 10
 _SLICE_BYTES = 1 << 19
 _BATCHES_AT_ONCE = 32
 _LOOKED_UP_BYTES = 1 << 18
-_GRAMS = "depth int, key long, suffix long, context long, route long, count long"
+_GRAMS = (
+    "depth int, key long, suffix long, context long, route long, count long, hot_context boolean"
+)
+_LINKED_GRAMS = f"{_GRAMS}, suffix_count long, may_be_suffix boolean"
 _ENTRIES = "shard int, keys binary, values binary"
 _SUMS = ("gram_weights", "word_weights", "word_hits")
 _TOTALS = "row long, gram_weights double, word_weights double, word_hits long"
@@ -140,16 +144,29 @@ def _frequent_grams(windows: np.ndarray, router: Router, min_count: int) -> Iter
         grams = windows_at(windows, places[examples[kept]])[:, -depth - 1 :]
         contexts = reduce(extended, grams.T[-2::-1], np.full(len(grams), EMPTY_GRAM))
         links = suffixes[examples[kept]], contexts, router.routes(grams)
-        yield np.full(len(grams), depth), keys[kept], *links, counts[kept]
+        hot_context = router.routes(grams[:, :-1]) == NO_GRAM if depth else pa.nulls(len(grams))
+        yield np.full(len(grams), depth), keys[kept], *links, counts[kept], hot_context
         onward = np.flatnonzero(kept[numbers] & (earlier != START))
         places, suffixes = places[onward], keys[numbers[onward]]
 
 
+def _linked(grams: pa.Table) -> pa.Table:
+    """Add what a shard knows of suffixes: a gram with a route lies with all its extensions."""
+    has_route = pc.not_equal(grams["route"], NO_GRAM)
+    complete = grams.select(["key", "count"]).filter(has_route)
+    suffix_count = complete["count"].take(pc.index_in(grams["suffix"], complete["key"]))
+    may_be_suffix = pc.or_(pc.is_in(grams["key"], grams["suffix"]), pc.invert(has_route))
+    grams = grams.append_column("suffix_count", suffix_count)
+    return grams.append_column("may_be_suffix", may_be_suffix)
+
+
 def count_grams(streams: DataFrame, router: Router, min_count: int, stage: Stage) -> DataFrame:
     """All grams that occur ``min_count`` times: ``depth``, ``key``, ``route`` and exact ``count``.
 
     ``suffix`` is the key of the gram without its first symbol and ``context`` that without its
     last. A gram with a route is complete in its shard; those without are summed over all shards.
+    ``hot_context`` says that the context has no route, and ``suffix_count`` is null if the suffix
+    has none. Where ``may_be_suffix`` is false, the gram is the suffix of no other.
     """
     shared, make = share(streams.sparkSession, router), batch_maker(_GRAMS)
     n_shards = _shard_count(streams, router)
@@ -157,11 +174,11 @@ def count_grams(streams: DataFrame, router: Router, min_count: int, stage: Stage
     def count(blocks: pa.Table) -> pa.Table:
         windows = unpack(blocks)[0].reshape(-1, shared.value.width)
         levels = _frequent_grams(windows, shared.value, min_count)
-        return pa.Table.from_batches([make(*level) for level in levels])
+        return _linked(pa.Table.from_batches([make(*level) for level in levels]))
 
     def counted(wave: int) -> DataFrame:
         blocks = _dealt(streams, shared, n_shards, wave)
-        return stage(blocks.groupBy("shard").applyInArrow(count, _GRAMS))
+        return stage(blocks.groupBy("shard").applyInArrow(count, _LINKED_GRAMS))
 
     found = reduce(DataFrame.union, map(counted, range(WAVES)))
     scattered = found.where(F.col("route") == NO_GRAM).groupBy(*found.drop("count").columns)

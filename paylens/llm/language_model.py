@@ -129,7 +129,7 @@ def _described(docs: DataFrame, vocabulary: Vocabulary, *carried: Column | str)
 
 
 def _grown(rows: DataFrame, vocabulary: Vocabulary, settings: TreeSettings) -> LanguageModel:
-    streams, root = rows.select(*_STREAM_COLUMNS), vocabulary.probability(F.col("count"))
+    streams, root = rows.select(*_STREAM_COLUMNS), vocabulary.probability
     router = fit_router(streams, settings.max_context + 1, settings.shard_places)
     with staging(rows.sparkSession) as stage:
         grams = count_grams(streams, router, settings.min_count, stage)

@@ -10,15 +10,22 @@ symbols replaces the product so far by that symbol's own probability. In logarit
 weight of one gram, so a text can be scored by many tasks that each hold only part of the tree.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paylens.execution import lookup_table
+from paylens.llm.grams import NO_GRAM
 from paylens.llm.staging import Stage
 
+Root = Callable[[Column], Column]
+
 _LEAST_MASS = 1e-12
+_LEVEL_COLUMNS = ("key", "route", "count", "context", "hot_context", "may_be_suffix", "inherited")
+_STATE_COLUMNS = ("state_key", "state_route", "state_weight")
 
 
 @dataclass(frozen=True)
@@ -35,58 +42,100 @@ class Smoothing:
     min_gain: float = 1.0
 
 
-def _states(level: DataFrame, above: DataFrame, smoothing: Smoothing) -> DataFrame:
-    """The contexts that pass the divergence test, in which all unlisted symbols count as one."""
-    sums = level.groupBy("context").agg(
-        F.count("*").alias("listed"),
-        F.sum("count").alias("seen"),
-        F.sum("inherited").alias("covered"),
-        F.expr("sum(count * ln(count / inherited))").alias("surprise"),
-    )
-    total = F.col("total")
-    rest, rest_inherited = total - F.col("seen"), F.greatest(1 - sums.covered, F.lit(_LEAST_MASS))
+def _inheriting_from_root(pairs: DataFrame, hot: DataFrame, root: Root) -> DataFrame:
+    """A pair brings the count of its last symbol, so only those of hot symbols are looked up."""
+    hot_counts = hot.selectExpr("key AS suffix", "count AS hot_count")
+    inherited = root(F.coalesce("suffix_count", "hot_count"))
+    return pairs.join(hot_counts, "suffix", "left").withColumn("inherited", inherited)
+
+
+def _inheriting(level: DataFrame, above: DataFrame) -> DataFrame:
+    suffixes = above.where("may_be_suffix").selectExpr("key AS suffix", "probability AS inherited")
+    return level.join(suffixes, "suffix")
+
+
+def _as_contexts(grams: DataFrame) -> DataFrame:
+    return grams.selectExpr("key AS context", "route AS context_route", "count AS total")
+
+
+def _with_context_sums(level: DataFrame, above: DataFrame, hot: DataFrame) -> DataFrame:
+    """Give each gram the count and route of its context, and the sums over that context's grams.
+
+    A context with a route is rare enough to fit a shard, so its grams are summed where the join
+    has put them. A hot one may have a gram for every word, and these never meet in one task.
+    """
+    sums = {
+        "listed": F.count("*"),
+        "seen": F.sum("count"),
+        "covered": F.sum("inherited"),
+        "surprise": F.sum(F.expr("count * ln(count / inherited)")),
+        "first_key": F.min("key"),
+    }
+    ordinary = level.where("NOT hot_context").join(_as_contexts(above), "context")
+    in_place = {name: value.over(Window.partitionBy("context")) for name, value in sums.items()}
+
+    crowded = level.where("hot_context")
+    summed = crowded.groupBy("context").agg(*[value.alias(name) for name, value in sums.items()])
+    hot_contexts = lookup_table(summed.join(_as_contexts(hot), "context"))
+    return ordinary.withColumns(in_place).unionByName(crowded.join(hot_contexts, "context"))
+
+
+def _states(level: DataFrame, above: DataFrame, hot: DataFrame, smoothing: Smoothing) -> DataFrame:
+    """Add ``mass``, ``spread`` and ``backoff``, null unless the context passes the divergence test.
+
+    In that test all unlisted symbols count as one.
+    """
+    total, covered = F.col("total"), F.col("covered")
+    rest, rest_inherited = total - F.col("seen"), F.greatest(1 - covered, F.lit(_LEAST_MASS))
     gain = F.col("surprise") - F.col("seen") * F.ln(total)
     gain += rest * F.ln(F.greatest(rest, F.lit(1)) / (total * rest_inherited))
-    mass = total + smoothing.prior
-    spread = (smoothing.prior + smoothing.discount * F.col("listed")) / mass
-    backoff = spread + rest / (mass * rest_inherited)
-    contexts = sums.join(above.selectExpr("key AS context", "route", "count AS total"), "context")
-    return contexts.where(gain > smoothing.min_gain * F.col("listed")).select(
-        "context", "route", mass.alias("mass"), spread.alias("spread"), backoff.alias("backoff")
-    )
+    mass = F.when(gain > smoothing.min_gain * F.col("listed"), total + smoothing.prior)
+    spread = (smoothing.prior + smoothing.discount * F.col("listed")) / F.col("mass")
+    backoff = spread + rest / (F.col("mass") * rest_inherited)
+    tested = _with_context_sums(level, above, hot).withColumn("mass", mass)
+    return tested.withColumns({"spread": spread, "backoff": backoff})
+
 
+def _smoothed(level: DataFrame, smoothing: Smoothing) -> DataFrame:
+    """Each gram's ``probability``, and its ``weight``, which is null outside a state.
 
-def _smoothed(level: DataFrame, states: DataFrame, smoothing: Smoothing) -> DataFrame:
-    """Each gram's ``probability``, and its ``weight``, which is null outside a state."""
+    The first gram of each state also has the key, route and weight of that state.
+    """
     inherited = F.col("inherited")
     own = (F.col("count") - smoothing.discount) / F.col("mass") + F.col("spread") * inherited
-    return level.join(states.drop("route"), "context", "left").select(
+    is_first = F.isnotnull("mass") & (F.col("key") == F.col("first_key"))
+    return level.select(
         "key",
         "route",
         "count",
+        "may_be_suffix",
         F.coalesce(own, inherited).alias("probability"),
         F.log10(own / (inherited * F.col("backoff"))).alias("weight"),
+        F.when(is_first, F.col("context")).alias("state_key"),
+        F.when(is_first, F.col("context_route")).alias("state_route"),
+        F.when(is_first, F.log10("backoff")).alias("state_weight"),
     )
 
 
 def grow_tree(
-    grams: DataFrame, root: Column, max_depth: int, smoothing: Smoothing, stage: Stage
+    grams: DataFrame, root: Root, max_depth: int, smoothing: Smoothing, stage: Stage
 ) -> DataFrame:
     """The steps of the tree: ``depth``, ``is_state``, ``key``, ``route`` and a log10 ``weight``.
 
-    ``grams`` are as ``count_grams`` gives them, and ``root`` is a single symbol's probability in
-    terms of its ``count``. A context may be retained although its suffix is not.
+    ``grams`` are as ``count_grams`` gives them, and ``root`` gives a single symbol's probability
+    from its count. A context may be retained although its suffix is not.
     """
-    above, steps = grams.where("depth = 0").withColumn("probability", root), []
+    hot = lookup_table(grams.where(F.col("route") == NO_GRAM).select("key", "route", "count"))
+    above, steps = grams.where("depth = 0"), []
     for depth in range(1, max_depth + 1):
-        suffixes = above.selectExpr("key AS suffix", "probability AS inherited")
-        level = grams.where(F.col("depth") == depth).join(suffixes, "suffix")
-        level = stage(level.drop("depth", "suffix"))
-        states = stage(_states(level, above, smoothing))
-        above = _smoothed(level, states, smoothing)
-        if depth < max_depth:
-            above = stage(above)
-        entered = states.select(F.lit(depth), F.lit(True), "context", "route", F.log10("backoff"))
+        found = grams.where(F.col("depth") == depth)
+        if depth == 1:
+            found = _inheriting_from_root(found, hot, root)
+        else:
+            found = _inheriting(found, above)
+        level = stage(found.select(*_LEVEL_COLUMNS))
+        above = stage(_smoothed(_states(level, above, hot, smoothing), smoothing))
+        entered = above.select(F.lit(depth), F.lit(True), *_STATE_COLUMNS)
         met = above.select(F.lit(depth), F.lit(False), "key", "route", "weight")
-        steps += [entered, met.where("weight IS NOT NULL")]
+        steps += [entered.where("state_key IS NOT NULL"), met.where("weight IS NOT NULL")]
     return reduce(DataFrame.union, steps).toDF("depth", "is_state", "key", "route", "weight")

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from paylens.llm import grams, queries
@@ -127,6 +128,30 @@ def test_fitting_and_scoring_together_learns_only_from_the_chosen_rows(spark):
     assert_same_rows(scores, [chosen.scores(*row) for row in rows])
 
 
+def test_a_level_of_the_tree_is_shuffled_by_context_once(spark, monkeypatch, capsys, many_keys):
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        writer._df.explain()
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    fit_language_model(corpus(spark, TRAINING), TreeSettings(max_context=2, shard_places=512))
+    plans = capsys.readouterr().out
+    # Both sides of one join on each level, and of one more on the second.
+    assert plans.count("Exchange hashpartitioning(context") == 4
+    assert plans.count("Exchange hashpartitioning(suffix") == 2
+
+
+def test_hot_contexts_need_no_broadcast_and_odd_rows_keep_their_scores(spark, monkeypatch):
+    monkeypatch.setattr("paylens.execution.MAX_BROADCAST_ROWS", 0)
+    rows = [*TRAINING, *ODD_ROWS, *ODD_ROWS]
+    model, scores = fit_and_score(corpus(spark, rows), F.lit(True), TreeSettings(shard_places=512))
+    assert not model.router.hot.empty
+    expected = PlainTree(text for _, text in rows)
+    assert_same_rows(scores, [expected.scores(*row) for row in rows])
+
+
 @given(st.integers(1, 5), st.lists(st.integers(0, 19)))
 def test_windows_are_gathered_as_by_plain_indexing(width, places):
     windows, places = grams.windows_of(np.arange(-10, 10), width), np.array(places, np.intp)
