@@ -4,15 +4,15 @@ import logging
 import operator
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.domain import REPORT_COLUMNS, SALARY
 from paylens.execution import concurrently, local_table, scratch_table
-from paylens.functions.numbers import to_lpa
+from paylens.functions.numbers import is_finite, to_lpa
 from paylens.operators.categories import RuleSet
 from paylens.operators.changes import find_changes
-from paylens.operators.cleaning import FillValues, clean, labelled
+from paylens.operators.cleaning import FillValues, clean
 from paylens.operators.profiling import present_values
 from paylens.sources.catalog import SCHEMAS
 from paylens.sources.key_filters import with_keys
@@ -50,9 +50,9 @@ class CleanTable:
     def build(self, reports: DataFrame, rules: RuleSet) -> DataFrame:
         """Clean the reports and store them in place of the older table; returns the new one."""
         reports = reports.select("row_id", *REPORT_COLUMNS)
-        fills = FillValues.fit(reports)
-        self._rows.create(clean(reports, fills, rules))
-        self._record(reports, fills, rules)
+        fills, seen = FillValues.fit(reports), Observation()
+        self._rows.create(clean(reports.observe(seen, F.count("*").alias("reports")), fills, rules))
+        self._record(seen.get["reports"], fills, rules)
         return self.read()
 
     def refresh(self, reports: DataFrame, touched: DataFrame) -> DataFrame:
@@ -64,27 +64,36 @@ class CleanTable:
         """
         rules = RuleSet.from_table(self._rules.read(SCHEMAS["category_rules"]))
         fills = FillValues.fit(reports)
-        refilled = labelled(reports).where(self._has_refilled_gap(reports, fills))
-        ids = touched.select("row_id").union(refilled.select("row_id")).distinct()
-        with scratch_table(ids) as suspects:
-            old = self._rows.lookup(suspects).where("change_type IS DISTINCT FROM 'delete'")
-            new = clean(with_keys(reports, suspects), fills, rules)
-            changes = self._changes.write(find_changes(old, new, "row_id", REPORT_COLUMNS))
+        with scratch_table(self._count_by_refilled_id(reports, fills)) as counts:
+            (read,) = counts.agg(F.zeroifnull(F.sum("count"))).first()
+            ids = touched.select("row_id").union(counts.select("row_id").dropna()).distinct()
+            with scratch_table(ids) as suspects:
+                old = self._rows.lookup(suspects).where("change_type IS DISTINCT FROM 'delete'")
+                new = clean(with_keys(reports, suspects), fills, rules)
+                changes = self._changes.write(find_changes(old, new, "row_id", REPORT_COLUMNS))
         if not changes.isEmpty():
             version = F.lit(self._changes.latest()[0])
             added = {"salary_lpa": to_lpa(SALARY), "version": version}
             self._rows.upsert(changes.withColumns(added))
-        self._record(reports, fills, rules)
+        self._record(read, fills, rules)
         return changes
 
+    def _count_by_refilled_id(self, reports: DataFrame, fills: FillValues) -> DataFrame:
+        """Find the labelled reports with a refilled gap, and count all reports in the same scan.
+
+        All others are counted under a null ``row_id``, which takes one row from each task.
+        """
+        refilled = is_finite(SALARY) & self._has_refilled_gap(reports, fills)
+        return reports.groupBy(F.when(refilled, F.col("row_id")).alias("row_id")).count()
+
     def _has_refilled_gap(self, reports: DataFrame, fills: FillValues) -> Column:
         before, values = self.fill_values().by_column(), present_values(reports)
         moved = [name for name, value in fills.by_column().items() if value != before[name]]
         return reduce(operator.or_, [F.isnull(values[name]) for name in moved], F.lit(False))
 
-    def _record(self, reports: DataFrame, fills: FillValues, rules: RuleSet) -> None:
+    def _record(self, read: int, fills: FillValues, rules: RuleSet) -> None:
         """This comes after the rows, so that a refresh that is cut short can be repeated."""
-        read, kept = reports.count(), fills.labelled_rows
+        kept = fills.labelled_rows
         log.info("Dropped %d of %d reports for lack of a salary.", read - kept, read)
         counts = {"rows_read": read, "rows_kept": kept, "rows_dropped": read - kept}
         schema = ", ".join(f"{name} bigint" for name in counts)

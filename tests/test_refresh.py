@@ -1,8 +1,17 @@
 from pyspark.sql import DataFrameWriter
 
+from paylens.jobs.clean_table import CleanTable
+from paylens.operators.categories import RuleSet
 from paylens.plans.cleaning import refresh_clean_table
 from paylens.plans.cleaning_sql import REFRESH_CLEAN_TABLE
-from tests.support import assert_same_rows, run_sql
+from paylens.sources.catalog import SCHEMAS
+from tests.support import assert_same_rows, lost_once, run_sql, table
+
+
+def reports(spark, rows):
+    """Made-up reports from their id, experience and salary."""
+    full = [(row_id, None, years, "PhD", "Pune", None, salary) for row_id, years, salary in rows]
+    return table(spark, SCHEMAS["salary_raw"], full)
 
 
 def test_a_large_refresh_sorts_no_whole_table(spark, small_dir, monkeypatch, capsys, many_keys):
@@ -17,3 +26,45 @@ def test_a_large_refresh_sorts_no_whole_table(spark, small_dir, monkeypatch, cap
     lines = capsys.readouterr().out.splitlines()
     filters = [line for line in lines if "LeftSemi" in line or "LeftAnti" in line]
     assert filters and all("ShuffledHashJoin" in line for line in filters)
+
+
+def test_counting_the_reports_takes_no_pass_of_its_own(spark, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def tallied(years):
+        rows = reports(spark, [(1, years, 5.0), (2, None, 6.0), (3, 9.0, None)])
+        return rows.mapInArrow(tally, rows.schema)
+
+    stored = CleanTable(spark, str(tmp_path))
+    stored.build(tallied(1.0), RuleSet.standard())
+    assert rows_read.value == 2 * 3
+
+    rows_read.value = 0
+    changes = stored.refresh(tallied(4.0), table(spark, "row_id bigint", [1]))
+    assert rows_read.value == 3 * 3
+    assert_same_rows(changes.select("row_id", "experience_years"), [(1, 4.0), (2, 4.0)])
+
+
+def test_odd_reports_are_all_counted_even_if_tasks_are_lost(spark, tmp_path):
+    odd = [(None, None, 5.0), (2, None, 6.0), (2, None, 6.0), (3, None, float("nan"))]
+    stored = CleanTable(spark, str(tmp_path))
+    stored.build(lost_once(reports(spark, [(1, 1.0, 5.0), *odd[1:]])), RuleSet.standard())
+    assert stored.row_counts().collect() == [(4, 3, 1)]
+
+    current = lost_once(reports(spark, [(1, 4.0, 5.0), (4, None, None), *odd]))
+    changes = stored.refresh(current, table(spark, "row_id bigint", [1, 1, 4, 99, None]))
+    assert_same_rows(changes.select("row_id", "change_type"), [(1, "update"), *[(2, "update")] * 2])
+    assert stored.row_counts().collect() == [(6, 4, 2)]
+
+
+def test_no_reports_count_as_zero(spark, tmp_path):
+    stored, nothing = CleanTable(spark, str(tmp_path)), reports(spark, [])
+    assert stored.build(nothing, RuleSet.standard()).isEmpty()
+    assert stored.row_counts().collect() == [(0, 0, 0)]
+    assert stored.refresh(nothing, nothing).isEmpty()
+    assert stored.row_counts().collect() == [(0, 0, 0)]
