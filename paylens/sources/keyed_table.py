stream_latest_scores: update the state once per batch

Symptom: Keeping scores current for 300,000 requests took 1,671 CPU seconds a GB, nearly all in the JVM.
Evidence: The upsert read each micro-batch four times to compare it with starting rows that always lose. Every read loaded, updated and committed the aggregate's state again.
Fix: Store starting rows without a request count, so an upsert need not look them up; the result still shows 0. Once compacted updates must be compared, the batch is stored first and read from there.
Effect: at 1 GB of input CPU 751 -> 365 s, shuffle 0.37 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.19 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 1065 -> 652 s, shuffle 2.72 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.00 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 537 -> 482 s, shuffle 0.34 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.19 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -43,6 +43,11 @@ class KeyedTable:
         """Whether the table has a base. Without one it starts out empty."""
         return self._manifests.exists()
 
+    def has_ordered_base(self) -> bool:
+        """Whether an upsert must compare its rows with the base, and so reads them repeatedly."""
+        files, _ = self._state()
+        return files is not None and any(files["has_order"].to_pylist())
+
     def create(self, rows: DataFrame) -> DataFrame:
         """Start over from rows with unique keys, and return them; columns they lack are null."""
         files = self._write_files(rows.to(StructType.fromDDL(self.schema)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paylens.execution import cached
+from paylens.execution import cached, scratch_table
 from paylens.functions.times import utc_hour
 from paylens.models.release import Release
 from paylens.operators import advice
@@ -66,7 +66,8 @@ class LatestScoresStream(StreamJob):
 
     def create_tables(self) -> None:
         if not self._scores.exists():
-            self._scores.create(self._scored(self.profiles).withColumn("request_count", F.lit(0)))
+            # Stored without a count, a starting row loses to any update and is never looked up.
+            self._scores.create(self._scored(self.profiles).select("profile_id", "prediction_inr"))
 
     def transform(self, feed: DataFrame) -> DataFrame:
         answer = ("requested_at", "request_id", "prediction_inr")
@@ -79,11 +80,16 @@ class LatestScoresStream(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        self._scores.upsert(batch)
+        if not self._scores.has_ordered_base():
+            self._scores.upsert(batch)
+            return
+        # Each read of the batch itself would load, update and commit the stream's state again.
+        with scratch_table(batch) as updates:
+            self._scores.upsert(updates)
 
     def result(self) -> DataFrame:
         """Each profile's current prediction, the request behind it and its number of requests."""
-        return self._scores.read()
+        return self._scores.read().fillna({"request_count": 0})
 
     def _scored(self, forms: DataFrame) -> DataFrame:
         return advice.score(valid_forms(check_forms(forms, self.release.metadata)), self.release)

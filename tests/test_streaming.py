@@ -7,7 +7,7 @@ from paylens.jobs.ingest import ingest_csv
 from paylens.plans import streams, streams_sql
 from paylens.plans.ingestion_sql import INGEST_SALARY_CSV, REJECTED_CSV_LINES
 from paylens.plans.inputs import fills_and_rules, raw_reports
-from paylens.sources.catalog import read_table, stream_table
+from paylens.sources.catalog import SCHEMAS, read_table, stream_table
 from paylens.sources.keyed_table import KeyedTable
 from paylens.sources.lines import stream_lines
 from paylens.sources.model_store import load_for_serving
@@ -20,7 +20,7 @@ from paylens.streaming.submissions import (
     SkillCountsStream,
 )
 from tests import made_up_tables
-from tests.support import assert_same_rows, column, mapping, run_sql
+from tests.support import assert_same_rows, column, mapping, run_sql, table
 
 FEEDS = {
     CleanSubmissionsStream: ("salary_submissions", streams_sql.STREAM_CLEAN_SUBMISSIONS),
@@ -129,6 +129,39 @@ def test_a_flood_of_copies_is_answered_once(new_job, deliver):
     assert sorted(column(answers, "request_id")) == [7, 8, 9]
 
 
+def blank_requests(*ids):
+    """Made-up requests with the default form, from their request and profile ids."""
+    return [(*pair, *[made_up_tables.START] * 2, *[None] * 5) for pair in ids]
+
+
+def test_a_batch_of_scores_updates_the_state_once(new_job, deliver):
+    job = new_job(LatestScoresStream)
+
+    def state_updates(request_id):
+        query = job.start(deliver("profile_requests", blank_requests((request_id, 9_999))))
+        query.awaitTermination()
+        return [operator.numRowsUpdated for operator in query.lastProgress.stateOperators]
+
+    assert state_updates(2) == [1, 1]
+    job._scores.compact()
+    assert state_updates(1) == [1, 1]
+    requested = job.result().where("request_count > 0")
+    assert_same_rows(requested.select("profile_id", "request_id", "request_count"), [(9_999, 2, 2)])
+
+
+def test_scores_count_neither_copies_nor_requests_without_a_profile(spark, new_job, deliver):
+    job = new_job(LatestScoresStream)
+    job.profiles = table(spark, SCHEMAS["profiles"], [(no, *[None] * 5) for no in (1, 1, 2)])
+
+    def counts_after(*ids):
+        job.catch_up(deliver("profile_requests", blank_requests(*ids)))
+        return job.result().select("profile_id", "request_id", "request_count")
+
+    assert_same_rows(counts_after(), [(1, None, 0), (1, None, 0), (2, None, 0)])
+    found = counts_after((7, 1), (7, 1), (8, None), (9, 3))
+    assert_same_rows(found, [(1, 7, 1), (2, None, 0), (3, 9, 1)])
+
+
 def test_a_restarted_stream_keeps_its_first_fill_values(spark, deliver, tmp_path):
     tables = made_up_tables.bare()
     blank_report = tables.pop("salary_submissions")[0][1:-1]
